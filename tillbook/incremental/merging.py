@@ -1,0 +1,68 @@
+"""Writes that can be repeated: each compares with what is stored and changes only the difference.
+
+A job that stopped anywhere between such writes is mended by running it again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from tillbook.operators.joins import matching, new_rows, not_matching
+from tillbook.session import materialize
+from tillbook.sources.warehouse import Warehouse
+
+
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a partition column: months or years, so the calendar bounds them."""
+    return [row[0] for row in rows.selectExpr(f"string({column})").distinct().collect()]
+
+
+def append_new(
+    warehouse: Warehouse, table: str, rows: DataFrame, label: str | None = None
+) -> DataFrame:
+    """Add the distinct rows that the table does not have yet, and return the table."""
+    if not warehouse.exists(table):
+        return warehouse.replace(table, rows.distinct(), label=label)
+    return warehouse.append(table, new_rows(rows, warehouse.read(table)), label=label)
+
+
+def replace_keys(
+    warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, partition_by: str
+) -> DataFrame:
+    """Put ``rows`` in place of all stored rows that have one of the ``keys``; return the table.
+
+    A key without new rows is deleted. Only partitions in which a row really changes are
+    rewritten. ``rows`` has no repeats and is read twice, so it should be stored.
+    """
+    if not warehouse.partitioned(table, partition_by):
+        return warehouse.replace(table, rows, partition_by)
+    stored = warehouse.read(table)
+    both = matching(stored, keys, keys.columns, nulls_match=True).unionByName(rows)
+    changed = partitions_of(both.groupBy(*rows.columns).count().where("count = 1"), partition_by)
+    if not changed:
+        return stored
+    others = not_matching(warehouse.read(table, changed), keys, keys.columns, nulls_match=True)
+    return warehouse.replace_partitions(table, others.unionByName(rows), partition_by, changed)
+
+
+def upsert(
+    warehouse: Warehouse,
+    table: str,
+    key: Sequence[str],
+    arrivals: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+    partition_by: str,
+) -> DataFrame:
+    """Merge ``arrivals`` into a table with one row for each key, and return the table.
+
+    ``resolve`` gets the arrivals together with the stored rows of their keys, and returns the row
+    to keep for each key, with the partition column.
+    """
+    if not warehouse.exists(table):
+        return warehouse.replace(table, resolve(arrivals), partition_by)
+    arrivals = materialize(arrivals)
+    current = matching(warehouse.read(table), arrivals, key).select(*arrivals.columns)
+    winners = materialize(resolve(current.unionByName(arrivals)))
+    return replace_keys(warehouse, table, winners.select(*key), winners, partition_by)
