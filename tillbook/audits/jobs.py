@@ -11,7 +11,7 @@ from tillbook.audits.return_limits import cap_returns
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.operators.joins import stack
 from tillbook.plans.cleaning import unreadable_numbers
-from tillbook.plans.tables import Tables, open_warehouse
+from tillbook.plans.tables import Tables, store
 from tillbook.sources.extracts import read_feed_lines
 
 
@@ -20,7 +20,7 @@ def sales_quarantine(
 ) -> DataFrame:
     """Store the rejected order lines and their broken rules as ``quarantine.sales``."""
     rejected = rejects.rejected_sales(Tables(spark, data_dir).raw(SALES))
-    return open_warehouse(spark, warehouse_dir).replace("quarantine.sales", rejected)
+    return store(spark, warehouse_dir, "quarantine.sales", rejected)
 
 
 def returns_quarantine(
@@ -29,7 +29,7 @@ def returns_quarantine(
     """Store the rejected returns and their broken rules as ``quarantine.returns``."""
     tables = Tables(spark, data_dir)
     rejected = rejects.rejected_returns(tables.raw(RETURNS), tables.raw(SALES))
-    return open_warehouse(spark, warehouse_dir).replace("quarantine.returns", rejected)
+    return store(spark, warehouse_dir, "quarantine.returns", rejected)
 
 
 def master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,7 @@ def fact_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines whose accepted returns do not fit the sale."""
-    tables = Tables(spark, data_dir)
-    return plausibility.doubtful_returns(tables.returns, tables.sales)
+    return plausibility.doubtful_returns(*Tables(spark, data_dir).returns_with_sales())
 
 
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +109,7 @@ def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_capped_at_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted returns judged again, cumulatively against the units that their line sold."""
-    tables = Tables(spark, data_dir)
-    return cap_returns(tables.returns, tables.sales)
+    return cap_returns(*Tables(spark, data_dir).returns_with_sales())
 
 
 def unknown_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

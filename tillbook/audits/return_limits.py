@@ -13,9 +13,9 @@ from tillbook.plans.cleaning import LINE, units_sold
 RETURN_ORDER = ("return_date", "return_qty", "refund_amount", "return_reason")
 
 
-def cap_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
+def cap_returns(returns: DataFrame, returned_sales: DataFrame) -> DataFrame:
     """Take each line's returns in date order and accept those that still fit its units."""
-    limited = lookup(returns, units_sold(sales, returns), LINE, "inner")
+    limited = lookup(returns, units_sold(returned_sales), LINE, "inner")
     return grant_in_order(limited, LINE, RETURN_ORDER, "return_qty", "units_sold").select(
         *RETURNS.columns,
         F.col("position").alias("return_no"),

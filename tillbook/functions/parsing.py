@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,13 +22,16 @@ _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
 
 
-def _shape(date_format: str) -> str:
-    with_year = re.escape(date_format).replace("yyyy", "(?!0000)[0-9]{4}")
-    return r"\A" + re.sub("dd|MM", "[0-9]{2}", with_year) + r"\z"
+def _has_shape(text: Column, date_format: str) -> Column:
+    with_year = re.escape(date_format).replace("yyyy", r"(?!0000)\d\d\d\d")
+    shape = r"\A" + with_year.replace("MM", r"\d\d").replace("dd", r"\d\d") + r"\z"
+    # Looking for the separator is far cheaper than trying the pattern of every notation.
+    separator = date_format.strip("yMd")[:1]
+    return text.contains(separator) & text.rlike(shape)
 
 
 def _by_shape(text: Column, formats: Sequence[str], result: Callable[[str], Column]) -> Column:
-    return F.coalesce(*[F.when(text.rlike(_shape(each)), result(each)) for each in formats])
+    return F.coalesce(*[F.when(_has_shape(text, each), result(each)) for each in formats])
 
 
 def to_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -38,6 +42,8 @@ def to_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
 
     def in_iso_order(date_format: str) -> Column:
         fields = [field for field in ("yyyy", "MM", "dd") if field in date_format]
+        if date_format == "-".join(fields):
+            return text
         parts = [text.substr(date_format.index(field) + 1, len(field)) for field in fields]
         return F.concat_ws("-", *parts)
 
@@ -66,9 +72,10 @@ def to_decimal(text: Column, precision: int = 10, scale: int = 2) -> Column:
 
 def to_fraction(text: Column) -> Column:
     """A share written as ``0.15``, ``0,15`` or ``15%``, as a fraction of one."""
-    number = F.replace(F.replace(text, F.lit(","), F.lit(".")), F.lit("%"))
-    unit = F.when(text.contains("%"), F.expr("0.01BD")).otherwise(F.expr("1.00BD"))
-    return (to_decimal(number, 10, 4) * unit).cast("decimal(14,8)")
+    number = F.replace(text, F.lit(","), F.lit("."))
+    from_percent = to_decimal(F.replace(number, F.lit("%")), 10, 4) * Decimal("0.01")
+    share = F.when(text.contains("%"), from_percent).otherwise(to_decimal(number, 10, 4))
+    return share.cast("decimal(14,8)")
 
 
 def fraction_notation(text: Column) -> Column:

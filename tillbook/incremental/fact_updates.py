@@ -1,4 +1,4 @@
-"""Bring the stored fact table up to date, month by month, and say what that changes."""
+"""Bring the stored fact table up to date, month by month."""
 
 from __future__ import annotations
 
@@ -6,190 +6,151 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feeds import DELIVERED_AT, PRODUCTS, RETURNS, SALES, Feed
-from tillbook.functions.arithmetic import or_zero
-from tillbook.functions.periods import month_of, wall_clock
-from tillbook.incremental.merging import append_new, partitions_of
-from tillbook.operators.duplicates import drop_conflicts
-from tillbook.operators.joins import lookup, matching, new_rows, stack
+from tillbook.feeds import PRODUCTS, RETURNS, SALES, Feed
+from tillbook.incremental.merging import not_yet_stored
+from tillbook.operators.duplicates import deduplicate, drop_conflicts
+from tillbook.operators.joins import apply_changes, matching, stack
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
 from tillbook.plans.fact import (
-    FACT_COLUMNS,
     PRODUCT_ATTRIBUTES,
     RETURN_TOTALS,
     build_fact,
     line_measures,
     return_totals,
+    with_product,
 )
-from tillbook.plans.gold import FACT_TABLE, PERFORMANCE_TABLE
+from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, PERFORMANCE_TABLE
 from tillbook.plans.performance import channel_performance
-from tillbook.session import materialize, run_together
-from tillbook.sources.extracts import delivered_between
-from tillbook.sources.warehouse import Warehouse
+from tillbook.session import materialize, materialize_all, run_together
+from tillbook.sources.warehouse import STATE_LAYER, Warehouse
 
 MERGED = "merged"
 ATTACHED = (*PRODUCT_ATTRIBUTES, *RETURN_TOTALS)
 
 
 def remember(warehouse: Warehouse, feed: Feed, valid: DataFrame) -> DataFrame:
-    """Add a delivery's valid rows to ``seen.<feed>`` and return all distinct ones sent so far.
+    """Log a delivery's valid rows and return all that were sent so far, repeats included.
 
-    These include what silver leaves out and a later delivery may need: returns still without a
-    sale and records that conflict. If the warehouse has a bronze table, its rows are taken in too,
-    once for each version, so that merging can carry on from a full refresh.
+    The log holds what silver leaves out and a later delivery may need: returns still without a
+    sale and records that conflict. After a full refresh it starts again from the bronze table.
     """
-    table, bronze = f"seen.{feed.name}", warehouse.manifest(feed.bronze_table)
+    table, bronze = f"{STATE_LAYER}.{feed.name}", warehouse.manifest(feed.bronze_table)
     label = f"{feed.bronze_table} {bronze.version}" if bronze else None
-    if warehouse.label(table) != label:
-        valid = stack([valid, cleaning.valid_rows(warehouse.read(feed.bronze_table), feed)])
-    return append_new(warehouse, table, valid.select(*feed.columns), label)
+    if warehouse.label(table) == label:
+        warehouse.append(table, valid.select(*feed.columns), label=label)
+    else:
+        loaded = cleaning.valid_rows(warehouse.read(feed.bronze_table), feed)
+        warehouse.replace(table, stack([valid, loaded]).select(*feed.columns), label=label)
+    return warehouse.read(table)
 
 
 def merge_deliveries(
     warehouse: Warehouse, raw_sales: DataFrame, raw_products: DataFrame, raw_returns: DataFrame
-) -> DataFrame:
-    """Merge new raw rows of the three feeds into the fact table, and return it.
+) -> None:
+    """Merge new raw rows of the three feeds into the fact table.
 
     The table then equals one built from everything merged so far, in whatever cuts and order.
     """
-    sales, records, returns = run_together(
+
+    def current_products() -> DataFrame:
+        records = remember(warehouse, PRODUCTS, cleaning.valid_rows(raw_products, PRODUCTS))
+        master = drop_conflicts(records, [PRODUCTS.key])
+        return materialize(master.select(PRODUCTS.key, *PRODUCT_ATTRIBUTES))
+
+    sales, products, returns = run_together(
         warehouse.spark,
-        lambda: materialize(cleaning.clean_sales(raw_sales.select(*SALES.columns))),
-        partial(remember, warehouse, PRODUCTS, cleaning.valid_rows(raw_products, PRODUCTS)),
+        partial(materialize, cleaning.valid_rows(raw_sales.select(*SALES.columns), SALES)),
+        current_products,
         partial(remember, warehouse, RETURNS, cleaning.valid_rows(raw_returns, RETURNS)),
     )
-    products = drop_conflicts(records, [PRODUCTS.key])
-    return merge_into_fact(warehouse, sales, products, returns, raw_returns.select(*LINE))
+    merge_into_fact(warehouse, sales, products, returns, raw_returns, raw_products)
 
 
 def merge_into_fact(
     warehouse: Warehouse,
-    sales: DataFrame,
+    new_sales: DataFrame,
     products: DataFrame,
     all_returns: DataFrame,
-    returned_lines: DataFrame,
-) -> DataFrame:
-    """Add clean ``sales`` to the fact table and restate the rows whose product or returns changed.
+    new_returns: DataFrame,
+    new_products: DataFrame | None = None,
+) -> None:
+    """Add valid sales to the fact table and restate the rows whose returns or product changed.
 
-    Return totals are worked out again only for the lines in ``sales`` and ``returned_lines``. A
-    scan of a few columns finds the months in which anything differs; only those are rewritten.
+    The stored rows are only ever joined to what the increment names: its lines and its products.
+    A scan of a few columns finds the months in which anything differs; only those are rewritten.
     """
-    if not warehouse.partitioned(FACT_TABLE, "month"):
-        first = build_fact(sales, products, cleaning.covered_returns(all_returns, sales))
-        return warehouse.replace(FACT_TABLE, first, "month", MERGED)
+    if not warehouse.arranged(FACT_TABLE, BY_ORDER_MONTH):
+        accepted = _accepted(all_returns, new_sales)
+        first = build_fact(deduplicate(new_sales), products, accepted)
+        warehouse.replace(FACT_TABLE, first, BY_ORDER_MONTH, MERGED)
+        return
 
     stored = warehouse.read(FACT_TABLE)
-    touched = matching(all_returns, sales.select(*LINE).unionByName(returned_lines), LINE)
-    added, totals, products = run_together(
-        warehouse.spark,
-        lambda: materialize(new_rows(sales, stored).withColumn("month", month_of("order_date"))),
-        lambda: materialize(return_totals(cleaning.covered_returns(touched, stack([stored, sales])))),
-        lambda: materialize(products.select("product_id", *PRODUCT_ATTRIBUTES)),
+    named_lines = new_sales.select(*LINE).unionByName(new_returns.select(*LINE))
+    added, accepted = materialize_all(
+        not_yet_stored(warehouse, FACT_TABLE, new_sales, BY_ORDER_MONTH),
+        _accepted(matching(all_returns, named_lines, LINE), stack([stored, new_sales])),
     )
 
     def restated(lines: DataFrame) -> DataFrame:
-        bare = lines.select(*SALES.columns, "month", F.struct(*ATTACHED).alias("before"))
-        fresh = lookup(lookup(bare, products, ["product_id"]), totals, LINE)
-        kept = {name: or_zero(F.coalesce(name, f"before.{name}")) for name in RETURN_TOTALS}
-        return fresh.withColumns(kept)
+        lines = apply_changes(lines, return_totals(accepted), LINE)
+        if new_products is None:
+            return lines
+        named = with_product(new_products.select(PRODUCTS.key).distinct(), products)
+        return apply_changes(lines, named, [PRODUCTS.key])
+
+    attached = F.struct(*ATTACHED)
+    changed = restated(stored.withColumn("before", attached)).where(attached != F.col("before"))
+    months = BY_ORDER_MONTH.values_in(stack([changed, added]))
+    if months:
+        carried = line_measures(restated(warehouse.read(FACT_TABLE, months)))
+        rows = build_fact(added, products, accepted)
+        warehouse.replace_partitions(FACT_TABLE, rows, BY_ORDER_MONTH, months, MERGED, carried)
 
-    changed = restated(stored).where(F.struct(*ATTACHED) != F.col("before"))
-    months = partitions_of(stack([changed, added]), "month")
-    if not months:
-        return stored
-    rows = line_measures(restated(stack([warehouse.read(FACT_TABLE, months), added])))
-    return warehouse.replace_partitions(FACT_TABLE, rows.select(*FACT_COLUMNS), "month", months, MERGED)
 
+def _accepted(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    return cleaning.covered_returns(deduplicate(returns), matching(sales, returns, LINE))
 
-def update_performance(warehouse: Warehouse, targets: DataFrame) -> DataFrame:
+
+def update_performance(warehouse: Warehouse, targets: DataFrame) -> None:
     """Recompute the monthly figures for the months of the fact that were written since they were.
 
     The figures are labelled with the fact's version, so a stop between the two writes is made up
     for by the next call.
     """
-    fact = warehouse.partitioned(FACT_TABLE, "month")
-    label = f"{MERGED} {fact.version}"
+    fact = warehouse.arranged(FACT_TABLE, BY_ORDER_MONTH)
     origin, _, version = (warehouse.label(PERFORMANCE_TABLE) or "").partition(" ")
-    if origin != MERGED:
-        figures = channel_performance(warehouse.read(FACT_TABLE), targets)
-        return warehouse.replace(PERFORMANCE_TABLE, figures, label=label)
-    stored = warehouse.read(PERFORMANCE_TABLE)
-    if int(version) == fact.version:
-        return stored
-    stale = [month for month, written in fact.partitions.items() if written > int(version)]
-    current = stored.where(F.col("month").isin(sorted(fact.partitions.keys() - stale)))
+    reported = int(version) if origin == MERGED else 0
+    if reported == fact.version:
+        return
+    stale = {month for month, written in fact.partitions.items() if written > reported}
     figures = channel_performance(warehouse.read(FACT_TABLE, stale), targets)
-    return warehouse.replace(PERFORMANCE_TABLE, current.unionByName(figures), label=label)
+    if unchanged := sorted(fact.partitions.keys() - stale):
+        stored = warehouse.read(PERFORMANCE_TABLE)
+        figures = figures.unionByName(stored.where(F.col("month").isin(unchanged)))
+    warehouse.replace(PERFORMANCE_TABLE, figures, label=f"{MERGED} {fact.version}")
 
 
 def fact_from_raw(
     raw_sales: DataFrame, raw_products: DataFrame, raw_returns: DataFrame
 ) -> DataFrame:
     """The fact rows straight from the three feeds."""
-    sales = cleaning.clean_sales(raw_sales.select(*SALES.columns))
-    products = cleaning.clean_master(raw_products.select(*PRODUCTS.columns), PRODUCTS)
-    return build_fact(sales, products, cleaning.clean_returns(raw_returns.select(*RETURNS.columns), sales))
+    return build_fact(
+        cleaning.clean_sales(raw_sales.select(*SALES.columns)),
+        cleaning.clean_master(raw_products.select(*PRODUCTS.columns), PRODUCTS),
+        cleaning.chargeable_returns(raw_returns.select(*RETURNS.columns), raw_sales),
+    )
 
 
-def backfill_months(warehouse: Warehouse, fact: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Replace the given months of the fact table with those of ``fact``, and return the table.
+def backfill_months(warehouse: Warehouse, fact: DataFrame, months: Sequence[date]) -> None:
+    """Replace the given months of the fact table with those of ``fact``.
 
     The files of all other months stay as they are. Spark moves the filter on the month down to the
     sales, so only those months are deduplicated and joined.
     """
     first_days = [month.replace(day=1) for month in months]
-    return warehouse.replace_partitions(FACT_TABLE, fact, "month", first_days)
-
-
-def changes_since(
-    raw_sales: DataFrame, raw_products: DataFrame, raw_returns: DataFrame, since: date
-) -> DataFrame:
-    """What the deliveries from ``since`` on do to the fact: rows inserted, and updated from and to.
-
-    A sales row never changes or goes; only its product and its returns do. So the sales are read
-    once and given both states of these, instead of building two fact tables and joining them.
-    """
-    sales = cleaning.clean_sales(raw_sales)
-    earlier = partial(delivered_between, start=None, end=since)
-    products = _then_and_now(
-        cleaning.clean_master(earlier(raw_products), PRODUCTS),
-        cleaning.clean_master(raw_products, PRODUCTS),
-        "product_id",
-        PRODUCT_ATTRIBUTES,
-    )
-    returned = materialize(cleaning.valid_rows(matching(raw_sales, raw_returns, LINE), SALES))
-    totals = _then_and_now(
-        return_totals(cleaning.clean_returns(earlier(raw_returns), earlier(returned))),
-        return_totals(cleaning.clean_returns(raw_returns, returned)),
-        "order_line_id",
-        RETURN_TOTALS,
-    )
-
-    def values(state: str) -> Column:
-        attributes = [F.col(f"{state}_{name}").alias(name) for name in PRODUCT_ATTRIBUTES]
-        return F.struct(*attributes, *[or_zero(f"{state}_{name}").alias(name) for name in RETURN_TOTALS])
-
-    inserted = F.create_map(F.lit("insert"), values("new"))
-    updated = F.create_map(F.lit("update_before"), values("old"), F.lit("update_after"), values("new"))
-    changes = F.when(F.col(DELIVERED_AT) >= wall_clock(since), inserted).when(
-        values("old") != values("new"), updated
-    )
-    lines = (
-        lookup(lookup(sales, products, ["product_id"]), totals, LINE)
-        .select(*SALES.columns, F.explode(changes).alias("change_type", "attached"))
-        .select(*SALES.columns, "change_type", "attached.*")
-    )
-    return line_measures(lines).select("change_type", *FACT_COLUMNS)
-
-
-def _then_and_now(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    states = {"old": old, "new": new}
-    both = stack(
-        rows.select(key, *[F.col(name).alias(f"{state}_{name}") for name in columns])
-        for state, rows in states.items()
-    )
-    return both.groupBy(key).agg(*[F.max(name).alias(name) for name in both.columns[1:]])
+    warehouse.replace_partitions(FACT_TABLE, fact, BY_ORDER_MONTH, first_days)

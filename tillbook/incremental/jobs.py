@@ -13,11 +13,30 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feeds import CUSTOMERS, PRODUCTS, RETURNS, SALES, Feed
-from tillbook.incremental import fact_updates, latest, product_versions
-from tillbook.plans.gold import FACT_TABLE
+from tillbook.incremental.change_feed import changes_since
+from tillbook.incremental.fact_updates import backfill_months, fact_from_raw, merge_deliveries
+from tillbook.incremental.latest import (
+    BY_FIRST_YEAR,
+    CUSTOMERS_TABLE,
+    ORDER_LINES_TABLE,
+    merge_customers,
+    merge_order_lines,
+)
+from tillbook.incremental.product_versions import (
+    BY_START_YEAR,
+    HISTORY_TABLE,
+    historic_margins,
+    merge_product_history,
+    product_records,
+    versions_of,
+)
+from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE
 from tillbook.plans.tables import Tables, open_warehouse
 from tillbook.session import scratch_scope
 from tillbook.sources.extracts import delivered_between
+from tillbook.sources.warehouse import Warehouse
+
+Days = Sequence[date]
 
 FIRST_LOAD_END = date(2025, 10, 1)
 CUTS = (FIRST_LOAD_END, date(2025, 12, 1))
@@ -25,59 +44,56 @@ LAST_QUARTER_LOADED = (date(2025, 7, 1), date(2025, 8, 1), date(2025, 9, 1))
 FACT_FEEDS = (SALES, PRODUCTS, RETURNS)
 
 
-def _load_in_increments(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None,
-    cuts: Sequence[date],
-    merge: Callable[..., DataFrame],
-    *feeds: Feed,
-) -> DataFrame:
-    warehouse = open_warehouse(spark, warehouse_dir)
-    raw = Tables(spark, data_dir).raw_feeds(*feeds).values()
+def _merge_increments(
+    warehouse: Warehouse, data_dir: str, cuts: Days, merge: Callable[..., None], *feeds: Feed
+) -> None:
+    raw = Tables(warehouse.spark, data_dir).raw_feeds(*feeds).values()
     for start, end in pairwise([None, *cuts, None]):
-        with scratch_scope(spark):
-            stored = merge(warehouse, *[delivered_between(rows, start, end) for rows in raw])
-    return stored
+        with scratch_scope(warehouse.spark):
+            merge(warehouse, *[delivered_between(rows, start, end) for rows in raw])
 
 
 def incremental_fact_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = CUTS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``gold.fact_sales`` current by merging sales, products and returns as they come."""
-    merge = fact_updates.merge_deliveries
-    return _load_in_increments(spark, data_dir, warehouse_dir, cuts, merge, *FACT_FEEDS)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _merge_increments(warehouse, data_dir, cuts, merge_deliveries, *FACT_FEEDS)
+    return warehouse.read(FACT_TABLE)
 
 
 def order_line_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = CUTS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``current.order_lines``, in which a correction replaces the line's earlier version."""
-    merge = latest.merge_order_lines
-    return _load_in_increments(spark, data_dir, warehouse_dir, cuts, merge, SALES)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _merge_increments(warehouse, data_dir, cuts, merge_order_lines, SALES)
+    return warehouse.read(ORDER_LINES_TABLE).drop(BY_ORDER_MONTH.column)
 
 
 def customer_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = CUTS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``current.customers``, in which a changed customer is updated instead of dropped."""
-    merge = latest.merge_customers
-    return _load_in_increments(spark, data_dir, warehouse_dir, cuts, merge, CUSTOMERS)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _merge_increments(warehouse, data_dir, cuts, merge_customers, CUSTOMERS)
+    return warehouse.read(CUSTOMERS_TABLE).drop(BY_FIRST_YEAR.column)
 
 
 def product_history(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = CUTS
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``history.products``: every version of each product with its period of validity."""
-    merge = product_versions.merge_product_history
-    return _load_in_increments(spark, data_dir, warehouse_dir, cuts, merge, PRODUCTS)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _merge_increments(warehouse, data_dir, cuts, merge_product_history, PRODUCTS)
+    return warehouse.read(HISTORY_TABLE).drop(BY_START_YEAR.column)
 
 
 def fact_month_backfill(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    months: Sequence[date] = LAST_QUARTER_LOADED,
+    months: Days = LAST_QUARTER_LOADED,
     first_load_end: date = FIRST_LOAD_END,
 ) -> DataFrame:
     """Rebuild some months of ``gold.fact_sales`` from all deliveries and leave the rest alone.
@@ -88,18 +104,17 @@ def fact_month_backfill(
     raw = Tables(spark, data_dir).raw_feeds(*FACT_FEEDS).values()
     if not warehouse.exists(FACT_TABLE):
         first_load = [delivered_between(rows, None, first_load_end) for rows in raw]
-        warehouse.replace(FACT_TABLE, fact_updates.fact_from_raw(*first_load), "month")
-    return fact_updates.backfill_months(warehouse, fact_updates.fact_from_raw(*raw), months)
+        warehouse.replace(FACT_TABLE, fact_from_raw(*first_load), BY_ORDER_MONTH)
+    backfill_months(warehouse, fact_from_raw(*raw), months)
+    return warehouse.read(FACT_TABLE)
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD_END) -> DataFrame:
     """The fact rows that later deliveries added or restated, with the values before and after."""
-    raw = Tables(spark, data_dir).raw_feeds(*FACT_FEEDS).values()
-    return fact_updates.changes_since(*raw, since)
+    return changes_since(*Tables(spark, data_dir).raw_feeds(*FACT_FEEDS).values(), since)
 
 
 def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly margins at the cost that held on each order date, beside the reported margins."""
     tables = Tables(spark, data_dir)
-    versions = product_versions.versions_of(product_versions.product_records(tables.raw(PRODUCTS)))
-    return product_versions.historic_margins(tables.fact(), versions)
+    return historic_margins(tables.fact(), versions_of(product_records(tables.raw(PRODUCTS))))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import CUSTOMERS, DELIVERED_AT, SALES
-from tillbook.functions.periods import month_of
 from tillbook.incremental.merging import upsert
 from tillbook.plans.cleaning import LINE, typed_rows, valid_rows
-from tillbook.sources.warehouse import Warehouse
+from tillbook.plans.gold import BY_ORDER_MONTH
+from tillbook.sources.warehouse import Partitioning, Warehouse
 
 ORDER_LINES_TABLE = "current.order_lines"
 CUSTOMERS_TABLE = "current.customers"
+BY_FIRST_YEAR = Partitioning("first_year", "year(first_delivered_at)")
 
 # Of a line's versions, the one that is greatest in these columns wins.
 LINE_PRECEDENCE = (
@@ -30,23 +31,24 @@ LINE_PRECEDENCE = (
 CUSTOMER_ATTRIBUTES = tuple(name for name in CUSTOMERS.columns if name != CUSTOMERS.key)
 
 
-def merge_order_lines(warehouse: Warehouse, raw_sales: DataFrame) -> DataFrame:
-    """Merge a delivery into the table of one row for each order line, and return that table."""
+def merge_order_lines(warehouse: Warehouse, raw_sales: DataFrame) -> None:
+    """Merge a delivery into the table of one row for each order line."""
     arrivals = valid_rows(raw_sales.select(*SALES.columns, DELIVERED_AT), SALES).dropna(subset=LINE)
-    return upsert(warehouse, ORDER_LINES_TABLE, LINE, arrivals, _latest_line, "month").drop("month")
+    upsert(warehouse, ORDER_LINES_TABLE, LINE, arrivals, latest_lines, BY_ORDER_MONTH)
 
 
-def _latest_line(versions: DataFrame) -> DataFrame:
+def latest_lines(versions: DataFrame) -> DataFrame:
+    """The winning version of each order line."""
     return (
         versions.groupBy(*LINE)
         .agg(F.max(F.struct(*LINE_PRECEDENCE)).alias("winner"))
         .select(*LINE, "winner.*")
-        .select(*SALES.columns, DELIVERED_AT, month_of("order_date").alias("month"))
+        .select(*SALES.columns, DELIVERED_AT)
     )
 
 
-def merge_customers(warehouse: Warehouse, raw_customers: DataFrame) -> DataFrame:
-    """Merge a delivery into the table of one row for each customer, and return that table.
+def merge_customers(warehouse: Warehouse, raw_customers: DataFrame) -> None:
+    """Merge a delivery into the table of one row for each customer.
 
     If a customer's latest delivery contradicts itself, their values are null and they are marked
     ``conflicted`` until a later one settles it.
@@ -57,8 +59,7 @@ def merge_customers(warehouse: Warehouse, raw_customers: DataFrame) -> DataFrame
         f"{DELIVERED_AT} AS first_delivered_at",
         f"{DELIVERED_AT} AS last_delivered_at",
     )
-    stored = upsert(warehouse, CUSTOMERS_TABLE, [CUSTOMERS.key], arrivals, _latest_customer, "first_year")
-    return stored.drop("first_year")
+    upsert(warehouse, CUSTOMERS_TABLE, [CUSTOMERS.key], arrivals, _latest_customer, BY_FIRST_YEAR)
 
 
 def _latest_customer(versions: DataFrame) -> DataFrame:
@@ -78,5 +79,4 @@ def _latest_customer(versions: DataFrame) -> DataFrame:
         conflicted.alias("conflicted"),
         "first_delivered_at",
         "last_delivered_at",
-        F.year("first_delivered_at").alias("first_year"),
     )

@@ -9,42 +9,47 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.joins import matching, new_rows, not_matching
+from tillbook.operators.duplicates import deduplicate, new_rows
+from tillbook.operators.joins import matching, not_matching
 from tillbook.session import materialize
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Partitioning, Warehouse
 
 
-def partitions_of(rows: DataFrame, column: str) -> list[str]:
-    """The distinct values of a partition column: months or years, so the calendar bounds them."""
-    return [row[0] for row in rows.selectExpr(f"string({column})").distinct().collect()]
+def not_yet_stored(
+    warehouse: Warehouse, table: str, rows: DataFrame, by: Partitioning, ignore: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct rows that the table lacks. Only the partitions they fall into are read.
 
+    Columns in ``ignore`` are not compared, and get the least value among a row's copies.
+    """
+    if not warehouse.arranged(table, by):
+        return deduplicate(rows, ignore)
+    return new_rows(rows, warehouse.read(table, by.values_in(rows)), ignore)
 
-def append_new(
-    warehouse: Warehouse, table: str, rows: DataFrame, label: str | None = None
-) -> DataFrame:
-    """Add the distinct rows that the table does not have yet, and return the table."""
-    if not warehouse.exists(table):
-        return warehouse.replace(table, rows.distinct(), label=label)
-    return warehouse.append(table, new_rows(rows, warehouse.read(table)), label=label)
 
+def append_new(warehouse: Warehouse, table: str, rows: DataFrame, by: Partitioning) -> None:
+    """Add the distinct rows that the table does not have yet."""
+    warehouse.append(table, not_yet_stored(warehouse, table, rows, by), by)
 
-def replace_keys(
-    warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, partition_by: str
-) -> DataFrame:
-    """Put ``rows`` in place of all stored rows that have one of the ``keys``; return the table.
 
-    A key without new rows is deleted. Only partitions in which a row really changes are
-    rewritten. ``rows`` has no repeats and is read twice, so it should be stored.
+def replace_rows(
+    warehouse: Warehouse,
+    table: str,
+    key: Sequence[str],
+    old: DataFrame,
+    new: DataFrame,
+    by: Partitioning,
+) -> None:
+    """Put ``new`` in place of ``old``, which holds all stored rows of some keys.
+
+    Only partitions in which a row really changes are rewritten. Neither side has repeats, and both
+    are read twice, so they should be stored.
     """
-    if not warehouse.partitioned(table, partition_by):
-        return warehouse.replace(table, rows, partition_by)
-    stored = warehouse.read(table)
-    both = matching(stored, keys, keys.columns, nulls_match=True).unionByName(rows)
-    changed = partitions_of(both.groupBy(*rows.columns).count().where("count = 1"), partition_by)
-    if not changed:
-        return stored
-    others = not_matching(warehouse.read(table, changed), keys, keys.columns, nulls_match=True)
-    return warehouse.replace_partitions(table, others.unionByName(rows), partition_by, changed)
+    both = old.select(*new.columns).unionByName(new)
+    changed = by.values_in(both.groupBy(*new.columns).count().where("count = 1"))
+    if changed:
+        others = not_matching(warehouse.read(table, changed), old, key)
+        warehouse.replace_partitions(table, new, by, changed, carried=others)
 
 
 def upsert(
@@ -53,16 +58,17 @@ def upsert(
     key: Sequence[str],
     arrivals: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
-    partition_by: str,
-) -> DataFrame:
-    """Merge ``arrivals`` into a table with one row for each key, and return the table.
+    by: Partitioning,
+) -> None:
+    """Merge ``arrivals`` into a table with one row for each key.
 
     ``resolve`` gets the arrivals together with the stored rows of their keys, and returns the row
-    to keep for each key, with the partition column.
+    to keep for each key.
     """
-    if not warehouse.exists(table):
-        return warehouse.replace(table, resolve(arrivals), partition_by)
+    if not warehouse.arranged(table, by):
+        warehouse.replace(table, resolve(arrivals), by)
+        return
     arrivals = materialize(arrivals)
-    current = matching(warehouse.read(table), arrivals, key).select(*arrivals.columns)
+    current = materialize(matching(warehouse.read(table), arrivals, key).select(*arrivals.columns))
     winners = materialize(resolve(current.unionByName(arrivals)))
-    return replace_keys(warehouse, table, winners.select(*key), winners, partition_by)
+    replace_rows(warehouse, table, key, current, winners, by)

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tillbook.feeds import DELIVERED_AT, PRODUCTS
 from tillbook.functions.arithmetic import sum_if, sums
 from tillbook.functions.periods import month_of
-from tillbook.incremental.merging import append_new, replace_keys
+from tillbook.incremental.merging import replace_rows
 from tillbook.operators.duplicates import drop_conflicts
 from tillbook.operators.joins import lookup, matching, stack
 from tillbook.plans.cleaning import typed_rows
 from tillbook.plans.performance import MONTH_AND_CHANNEL, gross_margin
-from tillbook.session import materialize
-from tillbook.sources.warehouse import Warehouse
+from tillbook.session import materialize, materialize_all
+from tillbook.sources.warehouse import STATE_LAYER, Partitioning, Warehouse
 
 HISTORY_TABLE = "history.products"
-DELIVERIES_TABLE = "seen.product_deliveries"
+DELIVERIES_TABLE = f"{STATE_LAYER}.product_deliveries"
+BY_START_YEAR = Partitioning("start_year", "year(valid_from)")
 
 
 def product_records(raw_products: DataFrame) -> DataFrame:
@@ -48,18 +49,23 @@ def versions_of(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_product_history(warehouse: Warehouse, raw_products: DataFrame) -> DataFrame:
-    """Merge a delivery into the product history, and return the history.
+def merge_product_history(warehouse: Warehouse, raw_products: DataFrame) -> None:
+    """Merge a delivery into the product history.
 
     The products that it names get their versions anew from all their deliveries, so an increment
     may come late, twice or in pieces.
     """
-    arrivals = product_records(raw_products)
-    delivered = append_new(warehouse, DELIVERIES_TABLE, arrivals)
-    named = arrivals.select(PRODUCTS.key)
-    versions = versions_of(matching(delivered, named, [PRODUCTS.key]))
-    rows = materialize(versions.withColumn("year", F.year("valid_from")))
-    return replace_keys(warehouse, HISTORY_TABLE, named, rows, "year").drop("year")
+    key = [PRODUCTS.key]
+    warehouse.append(DELIVERIES_TABLE, product_records(raw_products))
+    delivered = warehouse.read(DELIVERIES_TABLE)
+    if not warehouse.arranged(HISTORY_TABLE, BY_START_YEAR):
+        warehouse.replace(HISTORY_TABLE, versions_of(delivered), BY_START_YEAR)
+        return
+    old, new = materialize_all(
+        matching(warehouse.read(HISTORY_TABLE), raw_products, key),
+        versions_of(matching(delivered, raw_products, key)),
+    )
+    replace_rows(warehouse, HISTORY_TABLE, key, old, new, BY_START_YEAR)
 
 
 def historic_margins(fact: DataFrame, versions: DataFrame) -> DataFrame:

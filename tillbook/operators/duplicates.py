@@ -1,6 +1,6 @@
 """Remove repeated rows and contradictory records.
 
-Both are plain aggregations with a fixed-size state, so copies and versions shrink inside each
+These are plain aggregations with a fixed-size state, so copies and versions shrink inside each
 task before the shuffle, however many of them share a key.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import quoted
+from tillbook.operators.joins import matching, stack
 
 
 def _split(rows: DataFrame, ignore: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -24,18 +25,45 @@ def deduplicate(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """One row for each set of equal rows, nulls being equal.
 
     Columns in ``ignore`` are not compared. They come from the copy that sorts first by them,
-    which for lineage is the earliest.
+    which for lineage is the earliest. The others are packed into one record, which Spark hashes
+    and compares about a third faster than the same values in separate columns.
     """
     compared, carried = _split(rows, ignore)
+    packed = rows.selectExpr(f"struct({', '.join(compared)}) AS _record", *carried)
     if not carried:
-        return rows.distinct()
-    groups = rows.groupBy(*compared)
-    if len(carried) == 1:
-        # A lone timestamp fits a hash aggregation; a struct would make Spark sort the rows.
-        first = groups.agg(F.expr(f"min({carried[0]}) AS {carried[0]}"))
+        firsts = packed.distinct()
+    elif len(carried) == 1:
+        firsts = packed.groupBy("_record").agg(F.expr(f"min({carried[0]}) AS {carried[0]}"))
     else:
-        first = groups.agg(F.min(F.struct(*carried)).alias("_first")).selectExpr("*", "_first.*")
-    return first.selectExpr(*map(quoted, rows.columns))
+        # The minimum of a struct takes a sort, and leading with a hash keeps that cheap.
+        firsts = (
+            packed.groupBy(F.xxhash64("_record"), "_record")
+            .agg(F.min(F.struct(*carried)).alias("_first"))
+            .selectExpr("_record", "_first.*")
+        )
+    names = map(quoted, rows.columns)
+    return firsts.selectExpr(*[name if name in carried else f"_record.{name}" for name in names])
+
+
+def new_rows(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows that ``known`` does not have, nulls being equal.
+
+    Columns in ``ignore`` are not compared and get their least value. ``known`` is first cut down by
+    the hashes of the rows. If these are few, that is a plain scan of it, where an anti join would
+    shuffle all of it. Whole rows then decide, so a hash collision does no harm.
+    """
+    compared, carried = _split(rows, ignore)
+    record = f"struct({', '.join(compared)})"
+    packed = [f"{record} AS _record", f"xxhash64({record}) AS _hash"]
+    arrived = rows.selectExpr(*packed, *carried, "false AS _known")
+    again = matching(known.selectExpr(*packed, "true AS _known"), arrived, ["_hash"])
+    return (
+        stack([arrived, again])
+        .groupBy("_record")
+        .agg(F.bool_or("_known").alias("_known"), *[F.expr(f"min({c}) AS {c}") for c in carried])
+        .where("NOT _known")
+        .selectExpr("_record.*", *carried)
+    )
 
 
 def conflicting_keys(rows: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:

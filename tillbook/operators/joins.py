@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 500_000
@@ -24,16 +24,15 @@ def _join(
     table: DataFrame,
     on: Sequence[str],
     how: str,
-    nulls_match: bool,
-    condition: Column | None = None,
+    nulls_match: bool = False,
+    condition: str = "true",
 ) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in on}
     if not nulls_match:
         table = table.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
-    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in theirs.items()))
-    if condition is not None:
-        matches &= condition
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    tests = [*(f"{name} <=> {other}" for name, other in theirs.items()), f"({condition})"]
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*theirs.values())
 
 
 def lookup(
@@ -61,21 +60,26 @@ def not_matching(
     return _join(rows, others.select(*on).distinct(), on, "left_anti", nulls_match)
 
 
-def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows that ``known`` does not have, nulls being equal.
-
-    ``known`` is first cut down to the rows that come again. If the new rows are few, that is a
-    plain scan of it, where a direct anti join would have to shuffle all of it.
-    """
-    again = matching(known, rows, rows.columns, nulls_match=True)
-    return not_matching(rows, again, rows.columns, nulls_match=True).distinct()
+def confirmed_by(
+    children: DataFrame, parents: DataFrame, on: Sequence[str], condition: str
+) -> DataFrame:
+    """The children that have a parent and meet the SQL ``condition`` with it."""
+    return _join(children, parents, on, "left_semi", condition=condition)
 
 
-def check_against_parent(
-    children: DataFrame, parents: DataFrame, on: Sequence[str], condition: Column
+def not_refuted_by(
+    children: DataFrame, parents: DataFrame, on: Sequence[str], condition: str
 ) -> DataFrame:
-    """The children that have a parent and meet ``condition`` with it, each child once."""
-    return _join(children, parents, on, "left_semi", False, condition)
+    """Like :func:`confirmed_by`, but children without a parent stay too."""
+    return _join(children, parents, on, "left_anti", condition=f"NOT ({condition})")
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Overwrite the other columns of ``changes``, nulls included, in the rows that have its key."""
+    names = [name for name in changes.columns if name not in on]
+    packed = changes.selectExpr(*on, f"struct({', '.join(names)}) AS _new")
+    values = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in names}
+    return lookup(rows, packed, on).withColumns(values).drop("_new")
 
 
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:

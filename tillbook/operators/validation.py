@@ -1,8 +1,8 @@
-"""Standardise columns and judge rows by named rules."""
+"""Judge rows by named rules."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +23,6 @@ class Rule(NamedTuple):
         return f"({self.column} {self.broken_if}) IS TRUE"
 
 
-def standardize(rows: DataFrame, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Replace each named column with what its reader makes of it. Other columns pass through."""
-    return rows.withColumns({name: read(F.col(name)) for name, read in readers.items()})
-
-
 def breaks_any(rules: Sequence[Rule]) -> Column:
     """Whether the row breaks at least one rule. Never null."""
     return F.expr(" OR ".join(rule.sql for rule in rules) or "false")

@@ -37,10 +37,9 @@ def ingest(spark: SparkSession, raw_dir: str, feed: Feed, loose_headers: bool =
 
 def store_bronze(
     warehouse: Warehouse, raw_dir: str, feed: Feed, loose_headers: bool = False
-) -> DataFrame:
-    """Replace one feed's bronze table from the raw folder and return it."""
-    rows = ingest(warehouse.spark, raw_dir, feed, loose_headers)
-    return warehouse.replace(feed.bronze_table, rows)
+) -> None:
+    """Replace one feed's bronze table from the raw folder."""
+    warehouse.replace(feed.bronze_table, ingest(warehouse.spark, raw_dir, feed, loose_headers))
 
 
 def build_bronze(warehouse: Warehouse, raw_dir: str, loose_headers: bool = False) -> None:

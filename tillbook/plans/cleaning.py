@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import LINEAGE, RETURNS, SALES, TARGETS, Feed
 from tillbook.functions.names import quoted
 from tillbook.operators.duplicates import deduplicate, drop_conflicts
-from tillbook.operators.joins import check_against_parent, matching
-from tillbook.operators.validation import keep_valid, standardize
+from tillbook.operators.joins import confirmed_by, matching, not_refuted_by
+from tillbook.operators.validation import keep_valid
 
 LINE = ("order_line_id",)
+COVERED = "return_qty <= units_sold"
 
 
 class UnreadableNumbers(ValueError):
     """A strict load met text that should have been a number."""
 
 
+@cache
+def typed_columns(feed: Feed) -> dict[str, Column]:
+    """The expression that reads each column. Building one takes hundreds of calls to the JVM."""
+    return {name: read(F.col(name)) for name, read in feed.readers.items()}
+
+
 def typed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every row of a feed with standard labels and typed values."""
-    return standardize(raw, feed.readers)
+    """Every row of a feed with standard labels and typed values. Other columns pass through."""
+    return raw.withColumns(typed_columns(feed))
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -40,16 +48,22 @@ def clean_master(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) ->
     return drop_conflicts(typed_rows(raw, feed), [feed.key], ignore)
 
 
-def units_sold(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """For each line that has returns: the most units that any of its sales rows sold."""
-    returned = matching(sales.select(*LINE, "units"), returns, LINE)
-    return returned.groupBy(*LINE).agg(F.max("units").alias("units_sold"))
+def returned_sales(raw_sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The valid sales rows of the lines in ``returns``. The many others are never parsed."""
+    return valid_rows(matching(raw_sales, returns, LINE), SALES)
+
+
+def units_sold(sales: DataFrame) -> DataFrame:
+    """For each line, the most units that any of its sales rows sold."""
+    return sales.groupBy(*LINE).agg(F.max("units").alias("units_sold"))
 
 
 def covered_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
-    """The returns whose line sold at least as many units. Each return is judged on its own."""
-    enough = F.col("return_qty") <= F.col("units_sold")
-    return check_against_parent(returns, units_sold(sales, returns), LINE, enough)
+    """The returns whose line sold at least as many units. Each return is judged on its own.
+
+    ``sales`` are grouped by line, so they should be cut down to the returned lines beforehand.
+    """
+    return confirmed_by(returns, units_sold(sales), LINE, COVERED)
 
 
 def clean_returns(raw: DataFrame, sales: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
@@ -57,6 +71,16 @@ def clean_returns(raw: DataFrame, sales: DataFrame, ignore: Sequence[str] = LINE
     return covered_returns(deduplicate(valid_rows(raw, RETURNS), ignore), sales)
 
 
+def chargeable_returns(raw: DataFrame, raw_sales: DataFrame) -> DataFrame:
+    """The clean returns, plus those without a valid sale, which no fact row will ever match.
+
+    Any valid sale covers a return of one unit, so only the few larger ones are looked up.
+    """
+    larger = typed_rows(raw, RETURNS).where("return_qty > 1")
+    sold = units_sold(returned_sales(raw_sales, larger))
+    return not_refuted_by(deduplicate(valid_rows(raw, RETURNS), LINEAGE), sold, LINE, COVERED)
+
+
 def clean_targets(raw: DataFrame) -> DataFrame:
     """The typed plan. No row is dropped, and channels keep their spelling."""
     typed = typed_rows(raw, TARGETS).withColumnsRenamed(dict(TARGETS.renamed))

@@ -5,12 +5,13 @@ Money stays in decimals and is never rounded. Currencies are not converted.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import SALES
 from tillbook.functions.arithmetic import or_zero
-from tillbook.functions.periods import month_of
 from tillbook.operators.joins import lookup
 from tillbook.plans.cleaning import LINE
 
@@ -30,6 +31,23 @@ FACT_COLUMNS = (
     "month",
 )
 
+SALE_MEASURES = {
+    "gross_revenue": "units * unit_price",
+    "discount_amount": "gross_revenue * discount_pct",
+    "sales_net_revenue": "gross_revenue - discount_amount",
+    "month": "trunc(order_date, 'month')",
+}
+# A refund counts in the month of its order, however late it is paid.
+NET_MEASURES = {
+    "net_revenue": "sales_net_revenue - refund_amount",
+    "net_units": "units - returned_qty",
+}
+# Returned units carry no cost. An unknown cost makes both measures null, not zero.
+PROFIT_MEASURES = {
+    "cogs": "net_units * standard_unit_cost",
+    "gross_profit": "CAST(net_revenue - cogs AS DECIMAL(38, 8))",
+}
+
 
 def return_totals(returns: DataFrame) -> DataFrame:
     """The units and money returned on each line, so that several returns never multiply a sale."""
@@ -49,35 +67,15 @@ def with_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     return attached.withColumns({name: or_zero(name) for name in RETURN_TOTALS})
 
 
-def with_sale_measures(lines: DataFrame) -> DataFrame:
-    """Add the revenue before and after discount, and the month of the order."""
-    gross = F.col("units") * F.col("unit_price")
-    discount = gross * F.col("discount_pct")
-    return lines.withColumns(
-        {
-            "gross_revenue": gross,
-            "discount_amount": discount,
-            "sales_net_revenue": gross - discount,
-            "month": month_of("order_date"),
-        }
-    )
-
-
-def with_net_measures(lines: DataFrame) -> DataFrame:
-    """Add the revenue and units left after returns. A refund counts in the month of its order."""
-    return lines.withColumns(
-        {
-            "net_revenue": F.col("sales_net_revenue") - F.col("refund_amount"),
-            "net_units": F.col("units") - F.col("returned_qty"),
-        }
-    )
+def _with(lines: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Add measures, or compute them anew. Each may use those before it."""
+    formulas = [f"{formula} AS {name}" for name, formula in measures.items()]
+    return lines.drop(*measures).selectExpr("*", *formulas)
 
 
-def with_profit_measures(lines: DataFrame) -> DataFrame:
-    """Add the cost of the units kept and the profit. An unknown cost makes both null, not zero."""
-    cogs = F.col("net_units") * F.col("standard_unit_cost")
-    profit = (F.col("net_revenue") - cogs).cast("decimal(38,8)")
-    return lines.withColumns({"cogs": cogs, "gross_profit": profit})
+def with_sale_measures(lines: DataFrame) -> DataFrame:
+    """Add the revenue before and after discount, and the month of the order."""
+    return _with(lines, SALE_MEASURES)
 
 
 def line_measures(lines: DataFrame) -> DataFrame:
@@ -85,10 +83,19 @@ def line_measures(lines: DataFrame) -> DataFrame:
 
     The fact's own columns come first; lineage and unlisted sales columns follow.
     """
-    measured = with_profit_measures(with_net_measures(with_sale_measures(lines)))
+    measured = _with(lines, SALE_MEASURES | NET_MEASURES | PROFIT_MEASURES)
     return measured.selectExpr(*FACT_COLUMNS, f"* EXCEPT ({', '.join(FACT_COLUMNS)})")
 
 
-def build_fact(sales: DataFrame, products: DataFrame, returns: DataFrame) -> DataFrame:
-    """One fact row for each silver sales row."""
-    return line_measures(with_returns(with_product(sales, products), returns))
+def build_fact(
+    sales: DataFrame, products: DataFrame | None, returns: DataFrame | None
+) -> DataFrame:
+    """One fact row for each silver sales row.
+
+    Without ``products`` or ``returns``, the columns that depend on that feed are left out.
+    """
+    lines = sales if products is None else with_product(sales, products)
+    if returns is None:
+        return with_sale_measures(lines)
+    lines = with_returns(lines, returns)
+    return _with(lines, SALE_MEASURES | NET_MEASURES) if products is None else line_measures(lines)

@@ -5,30 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS
-from tillbook.plans.fact import build_fact
+from tillbook.plans.fact import SALE_MEASURES, build_fact
 from tillbook.plans.performance import channel_performance, in_report_order
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Partitioning, Warehouse
 
 FACT_TABLE = "gold.fact_sales"
 PERFORMANCE_TABLE = "gold.monthly_channel_performance"
+BY_ORDER_MONTH = Partitioning("month", SALE_MEASURES["month"])
 
 
-def store_fact(warehouse: Warehouse, by_month: bool = False, label: str | None = None) -> DataFrame:
+def fact_from_silver(warehouse: Warehouse) -> DataFrame:
+    """The fact rows of the stored silver tables."""
+    return build_fact(*[warehouse.read(feed.silver_table) for feed in (SALES, PRODUCTS, RETURNS)])
+
+
+def store_fact(warehouse: Warehouse, by_month: bool = False, label: str | None = None) -> None:
     """Replace the fact table from the stored silver tables.
 
     ``by_month`` costs one more shuffle and lets later jobs read and rewrite single months.
     """
-    silver = [warehouse.read(feed.silver_table) for feed in (SALES, PRODUCTS, RETURNS)]
-    return warehouse.replace(FACT_TABLE, build_fact(*silver), "month" if by_month else None, label)
+    layout = BY_ORDER_MONTH if by_month else None
+    warehouse.replace(FACT_TABLE, fact_from_silver(warehouse), layout, label)
 
 
-def store_performance(warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Replace the monthly channel figures from the stored fact table, without joining again."""
-    figures = channel_performance(warehouse.read(FACT_TABLE), warehouse.read(TARGETS.silver_table))
-    return warehouse.replace(PERFORMANCE_TABLE, figures, label=label)
+def store_performance(warehouse: Warehouse, fact: DataFrame, label: str | None = None) -> None:
+    """Replace the monthly channel figures with those of ``fact`` and the stored targets."""
+    figures = channel_performance(fact, warehouse.read(TARGETS.silver_table))
+    warehouse.replace(PERFORMANCE_TABLE, figures, label=label)
 
 
 def build_gold(warehouse: Warehouse, by_month: bool = False) -> DataFrame:
-    """Replace both gold tables and return the stored figures in report order."""
+    """Replace both gold tables and return the stored figures in report order.
+
+    The figures come from the stored fact table, so its joins run only once.
+    """
     store_fact(warehouse, by_month)
-    return in_report_order(store_performance(warehouse))
+    store_performance(warehouse, warehouse.read(FACT_TABLE))
+    return in_report_order(warehouse.read(PERFORMANCE_TABLE))

@@ -6,8 +6,6 @@ returns rows read back from there.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
@@ -15,8 +13,7 @@ from tillbook.plans import gold, silver
 from tillbook.plans.fact import FACT_COLUMNS
 from tillbook.plans.refresh import control_totals, refresh_from_extracts
 from tillbook.plans.tables import open_warehouse
-from tillbook.session import run_together
-from tillbook.sources.extracts import read_extract
+from tillbook.sources.extracts import extract_path, read_extract
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -71,7 +68,8 @@ def gold_fact_sales(
 ) -> DataFrame:
     """Store each order line with its cost, returns, revenue and profit as ``gold.fact_sales``."""
     warehouse = _with_silver(spark, data_dir, warehouse_dir, SALES, PRODUCTS, RETURNS)
-    return gold.store_fact(warehouse).select(*FACT_COLUMNS)
+    gold.store_fact(warehouse)
+    return warehouse.read(gold.FACT_TABLE).select(*FACT_COLUMNS)
 
 
 def gold_monthly_channel_performance(
@@ -79,21 +77,17 @@ def gold_monthly_channel_performance(
 ) -> DataFrame:
     """Store each month's and channel's figures and targets in the gold layer."""
     warehouse = _with_silver(spark, data_dir, warehouse_dir, SALES, PRODUCTS, RETURNS, TARGETS)
-    gold.store_fact(warehouse)
-    return gold.store_performance(warehouse)
+    gold.store_performance(warehouse, gold.fact_from_silver(warehouse))
+    return warehouse.read(gold.PERFORMANCE_TABLE)
 
 
 def run_silver_layer(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build all five silver tables from bronze and say what became of every bronze row."""
+    """Take the extracts as bronze, build silver from it and say what became of every row."""
     warehouse = open_warehouse(spark, warehouse_dir)
-
-    def load(feed: Feed) -> None:
-        extract = read_extract(spark, data_dir, feed, keep_unlisted=True)
-        warehouse.replace(feed.bronze_table, extract)
-
-    run_together(spark, *[partial(load, feed) for feed in FEEDS])
+    for feed in FEEDS:
+        warehouse.link(feed.bronze_table, extract_path(data_dir, feed))
     silver.build_silver(warehouse)
     return silver.account_for_rows(warehouse)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import CUSTOMERS, FEEDS, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS, Feed
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import matching, stack
 from tillbook.plans import cleaning
 from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
@@ -43,12 +43,16 @@ def silver_rows(
     if feed is SALES:
         return cleaning.clean_sales(bronze, ignore)
     if feed is RETURNS:
-        return cleaning.clean_returns(bronze, warehouse.read(SALES.silver_table), ignore)
+        return cleaning.clean_returns(bronze, _sales_of(warehouse, bronze), ignore)
     if feed is TARGETS:
         return cleaning.clean_targets(bronze)
     return cleaning.clean_master(bronze, feed, ignore)
 
 
+def _sales_of(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
+    return matching(warehouse.read(SALES.silver_table), returns, cleaning.LINE)
+
+
 def build_silver(
     warehouse: Warehouse,
     bronze: dict[Feed, DataFrame] | None = None,
@@ -97,7 +101,7 @@ def _stages(warehouse: Warehouse, feed: Feed) -> dict[str, DataFrame]:
     if feed is SALES:
         stages["valid"] = cleaning.valid_rows(bronze, feed)
     elif feed is RETURNS:
-        sales = warehouse.read(SALES.silver_table)
+        sales = _sales_of(warehouse, bronze)
         stages["valid"] = cleaning.covered_returns(cleaning.valid_rows(bronze, feed), sales)
     elif feed is not TARGETS:
         stages["distinct"] = cleaning.typed_rows(bronze, feed).distinct()

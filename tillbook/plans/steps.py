@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.feeds import CUSTOMERS, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS, Feed
+from tillbook.feeds import CUSTOMERS, LINEAGE, PRODUCTS, SALES, TARGETS, Feed
 from tillbook.operators import duplicates
 from tillbook.operators.joins import stack
 from tillbook.plans import cleaning, fact, performance

@@ -18,9 +18,11 @@ from tillbook.feeds import (
     TARGETS,
     Feed,
 )
+from tillbook.operators.joins import matching
 from tillbook.plans import cleaning, fact
+from tillbook.plans.cleaning import LINE
 from tillbook.plans.gold import FACT_TABLE
-from tillbook.session import scratch_folder
+from tillbook.session import materialize, scratch_folder
 from tillbook.sources.extracts import read_extract
 from tillbook.sources.warehouse import Warehouse
 
@@ -30,6 +32,15 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str | None = None) -> War
     return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
 
 
+def store(
+    spark: SparkSession, warehouse_dir: str | None, table: str, rows: DataFrame
+) -> DataFrame:
+    """Replace one table of :func:`open_warehouse` with ``rows`` and return it as stored."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse.replace(table, rows)
+    return warehouse.read(table)
+
+
 class Tables:
     """The retail tables of one folder.
 
@@ -41,14 +52,13 @@ class Tables:
         self._spark = spark
         self._folder = folder
         self._warehouse = Warehouse(spark, folder)
+        self._raw: dict[Feed, DataFrame] = {}
 
     def raw(self, feed: Feed) -> DataFrame:
         """The feed's text and ``delivered_at``, which for CSV files is the time of the load."""
-        if not self._warehouse.exists(feed.bronze_table):
-            return read_extract(self._spark, self._folder, feed)
-        bronze = self._warehouse.read(feed.bronze_table)
-        arrival = F.col(DELIVERED_AT if DELIVERED_AT in bronze.columns else INGESTED_AT)
-        return bronze.select(*feed.columns, arrival.cast("timestamp_ntz").alias(DELIVERED_AT))
+        if feed not in self._raw:
+            self._raw[feed] = self._read_raw(feed)
+        return self._raw[feed]
 
     def raw_feeds(self, *feeds: Feed) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed) for feed in feeds}
@@ -59,7 +69,10 @@ class Tables:
 
     @cached_property
     def returns(self) -> DataFrame:
-        return self._silver(RETURNS, lambda raw: cleaning.clean_returns(raw, self.sales))
+        def clean(raw: DataFrame) -> DataFrame:
+            return cleaning.clean_returns(raw, cleaning.returned_sales(self.raw(SALES), raw))
+
+        return self._silver(RETURNS, clean)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -73,18 +86,34 @@ class Tables:
     def targets(self) -> DataFrame:
         return self._silver(TARGETS, cleaning.clean_targets)
 
+    def returns_with_sales(self) -> tuple[DataFrame, DataFrame]:
+        """The silver returns, and a small part of the silver sales with all rows of their lines."""
+        if self._warehouse.exists(RETURNS.silver_table):
+            return self.returns, matching(self.sales, self.returns, LINE)
+        raw_sales, raw_returns = (self.raw(feed).drop(DELIVERED_AT) for feed in (SALES, RETURNS))
+        sales = materialize(cleaning.clean_sales(matching(raw_sales, raw_returns, LINE)))
+        return cleaning.clean_returns(raw_returns, sales), sales
+
     def fact(self, products: bool = True, returns: bool = True) -> DataFrame:
         """The fact rows. A job that needs no products or no returns may leave that feed out."""
         if self._warehouse.exists(FACT_TABLE):
             return self._warehouse.read(FACT_TABLE).select(*fact.FACT_COLUMNS)
-        if products and returns:
-            return fact.build_fact(self.sales, self.products, self.returns)
-        if returns:
-            lines = fact.with_returns(self.sales, self.returns)
-            return fact.with_net_measures(fact.with_sale_measures(lines))
-        if products:
-            return fact.with_sale_measures(fact.with_product(self.sales, self.products))
-        return fact.with_sale_measures(self.sales)
+
+        def chargeable(raw: DataFrame) -> DataFrame:
+            return cleaning.chargeable_returns(raw, self.raw(SALES))
+
+        return fact.build_fact(
+            self.sales,
+            self.products if products else None,
+            self._silver(RETURNS, chargeable) if returns else None,
+        )
+
+    def _read_raw(self, feed: Feed) -> DataFrame:
+        if not self._warehouse.exists(feed.bronze_table):
+            return read_extract(self._spark, self._folder, feed)
+        bronze = self._warehouse.read(feed.bronze_table)
+        arrival = F.col(DELIVERED_AT if DELIVERED_AT in bronze.columns else INGESTED_AT)
+        return bronze.select(*feed.columns, arrival.cast("timestamp_ntz").alias(DELIVERED_AT))
 
     def _silver(self, feed: Feed, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self._warehouse.exists(feed.silver_table):

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import or_zero, ratio, sum_if, sums
+from tillbook.functions.arithmetic import ratio, sum_if, sums
 from tillbook.functions.labels import lookup_form
 from tillbook.functions.periods import month_number, month_of
 from tillbook.operators.components import with_components

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feeds import CUSTOMERS, RETURNS, SALES, TARGETS
-from tillbook.plans.tables import Tables, open_warehouse
+from tillbook.plans.tables import Tables, store
 from tillbook.reports import (
     attainment,
     baskets,
@@ -46,7 +46,7 @@ def performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one row for each order as ``gold.fact_orders``."""
     orders = breakdowns.by_order(Tables(spark, data_dir).fact())
-    return open_warehouse(spark, warehouse_dir).replace("gold.fact_orders", orders)
+    return store(spark, warehouse_dir, "gold.fact_orders", orders)
 
 
 def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +68,15 @@ def performance_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_booking_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue with refunds charged to the order's month and to the return's."""
     tables = Tables(spark, data_dir)
-    return refund_timing.booked_revenue(tables.sales, tables.returns)
+    monthly_returns = refund_timing.returns_by_both_months(*tables.returns_with_sales())
+    return refund_timing.booked_revenue(tables.sales, monthly_returns)
 
 
 def return_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each order month's returns build up, so that young months compare fairly."""
     tables = Tables(spark, data_dir)
-    return refund_timing.maturity(tables.sales, tables.returns)
+    monthly_returns = refund_timing.returns_by_both_months(*tables.returns_with_sales())
+    return refund_timing.maturity(tables.sales, monthly_returns)
 
 
 def ytd_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def approx_order_counts(
 ) -> DataFrame:
     """Store monthly sketches as ``gold.order_sketches`` and estimate distinct counts from them."""
     sketches = estimates.monthly_sketches(Tables(spark, data_dir).sales)
-    stored = open_warehouse(spark, warehouse_dir).replace("gold.order_sketches", sketches)
+    stored = store(spark, warehouse_dir, "gold.order_sketches", sketches)
     return estimates.distinct_counts(stored)
 
 

@@ -18,7 +18,7 @@ DAYS_OPEN = 5
 MAX_AGE_MONTHS = 12
 
 
-def returns_by_both_months(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def returns_by_both_months(returns: DataFrame, returned_sales: DataFrame) -> DataFrame:
     """Units and money returned by order ``month``, ``channel`` and ``return_month``.
 
     As in the fact, a return is charged to every sales row of its line. Both sides are summed by
@@ -27,11 +27,8 @@ def returns_by_both_months(sales: DataFrame, returns: DataFrame) -> DataFrame:
     returned = returns.groupBy(*LINE, month_of("return_date").alias("return_month")).agg(
         *sums("return_qty", "refund_amount")
     )
-    sold = (
-        matching(sales, returns, LINE)
-        .groupBy(*LINE, month_of("order_date").alias("month"), "channel")
-        .agg(F.count("*").alias("versions"))
-    )
+    month = month_of("order_date").alias("month")
+    sold = returned_sales.groupBy(*LINE, month, "channel").agg(F.count("*").alias("versions"))
     refunds = F.sum(F.expr("versions * refund_amount")).cast("decimal(38,2)")
     return (
         lookup(sold, returned, LINE, "inner")
@@ -40,12 +37,11 @@ def returns_by_both_months(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def booked_revenue(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def booked_revenue(sales: DataFrame, monthly_returns: DataFrame) -> DataFrame:
     """Net revenue with refunds in the month of the order, and in the month of the return."""
     sold = with_sale_measures(sales).groupBy(*MONTH_AND_CHANNEL).agg(*sums("sales_net_revenue"))
-    refunded = returns_by_both_months(sales, returns).selectExpr(
-        "channel", "refund_amount", "stack(2, month, true, return_month, false) AS (month, by_order)"
-    )
+    both_ways = "stack(2, month, true, return_month, false) AS (month, by_order)"
+    refunded = monthly_returns.selectExpr("channel", "refund_amount", both_ways)
     revenue = F.col("sales_net_revenue")
     return (
         stack([sold, refunded])
@@ -60,15 +56,12 @@ def booked_revenue(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def maturity(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def maturity(sales: DataFrame, monthly_returns: DataFrame) -> DataFrame:
     """The returns of each order month and channel by their age in months, from 0 to 12 or more."""
     months_later = month_number("return_month") - month_number("month")
     age = F.least(F.greatest(months_later, F.lit(0)), F.lit(MAX_AGE_MONTHS))
-    returned = (
-        returns_by_both_months(sales, returns)
-        .groupBy(*MONTH_AND_CHANNEL, age.alias("age_months"))
-        .agg(*sums("returned_qty", "refund_amount"))
-    )
+    by_age = monthly_returns.groupBy(*MONTH_AND_CHANNEL, age.alias("age_months"))
+    returned = by_age.agg(*sums("returned_qty", "refund_amount"))
     ages = F.explode(F.sequence(F.lit(0), F.lit(MAX_AGE_MONTHS))).alias("age_months")
     grid = (
         sales.groupBy(month_of("order_date").alias("month"), "channel")
@@ -84,61 +77,73 @@ def maturity(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def restatement(raw_sales: DataFrame, raw_returns: DataFrame, days_open: int = DAYS_OPEN) -> DataFrame:
+def restatement(
+    raw_sales: DataFrame, raw_returns: DataFrame, days_open: int = DAYS_OPEN
+) -> DataFrame:
     """Each month's and channel's revenue and orders at its close, and what arrived afterwards.
 
     A month closes ``days_open`` days after its end. Instead of rebuilding the fact for every
     close, each row is stamped with ``known_in``, the first month for whose close it came in time.
-    A return is known once both it and a sale with enough units are. The lists kept for a line
-    have one entry for each such month at most.
     """
     known_in = month_of(F.date_sub(F.to_date(DELIVERED_AT), days_open))
-    sales = clean_sales(raw_sales).withColumn("known_in", known_in)
-    returns = deduplicate(valid_rows(raw_returns, RETURNS), LINEAGE).withColumn("known_in", known_in)
-
-    def monthly_list(rows: DataFrame, aggregate: str, name: str) -> DataFrame:
-        monthly = rows.groupBy(*LINE, "known_in").agg(F.expr(aggregate).alias("amount"))
-        return monthly.groupBy(*LINE).agg(F.collect_list(F.struct("known_in", "amount")).alias(name))
-
-    units = monthly_list(matching(sales, returns, LINE), "max(units)", "sold")
-    covered_in = F.expr("array_min(filter(sold, sale -> sale.amount >= return_qty)).known_in")
-    accepted = (
-        lookup(returns, units, LINE, "inner")
-        .where(covered_in.isNotNull())
-        .withColumn("known_in", F.greatest("known_in", covered_in))
-    )
-    refunds = monthly_list(accepted, "sum(refund_amount)", "refunds")
+    closed = F.col("known_in") <= F.col("month")
 
-    def refunded(when: str) -> str:
-        amounts = f"filter(refunds, refund -> {when}).amount"
-        add = "(total, amount) -> CAST(total + amount AS DECIMAL(28, 2))"
-        return f"aggregate({amounts}, CAST(0 AS DECIMAL(28, 2)), {add})"
+    def stamped_sales(raw: DataFrame) -> DataFrame:
+        return with_sale_measures(clean_sales(raw)).withColumn("known_in", known_in)
 
-    closed = F.col("known_in") <= F.col("month")
-    in_time = "greatest(known_in, refund.known_in) <= month"
-    orders = (
-        lookup(with_sale_measures(sales), refunds, LINE)
+    sold = (
+        stamped_sales(raw_sales)
         .groupBy(*MONTH_AND_CHANNEL, "order_id")
         .agg(
             sum_if(closed, "sales_net_revenue").alias("closed_sales"),
             sum_if(~closed, "sales_net_revenue").alias("late_sales"),
-            or_zero(F.sum(F.expr(refunded(in_time)))).alias("closed_refunds"),
-            or_zero(F.sum(F.expr(refunded(f"NOT {in_time}")))).alias("late_refunds"),
             F.bool_or(closed).alias("closed"),
         )
+        .groupBy(*MONTH_AND_CHANNEL)
+        .agg(
+            *sums("closed_sales", "late_sales"),
+            F.expr("count_if(closed AND order_id IS NOT NULL) AS closed_orders"),
+            F.count("order_id").alias("orders"),
+        )
     )
-    totals = orders.groupBy(*MONTH_AND_CHANNEL).agg(
-        *sums("closed_sales", "closed_refunds", "late_sales", "late_refunds"),
-        F.expr("count_if(closed AND order_id IS NOT NULL) AS closed_orders"),
-        F.count("order_id").alias("orders"),
+    returned = stamped_sales(matching(raw_sales, raw_returns, LINE))
+    refunds = _refunds_as_known(
+        deduplicate(valid_rows(raw_returns, RETURNS), LINEAGE).withColumn("known_in", known_in),
+        materialize(returned.select(*LINE, *MONTH_AND_CHANNEL, "units", "known_in")),
     )
-    all_sales, all_refunds = F.expr("closed_sales + late_sales"), F.expr("closed_refunds + late_refunds")
-    return totals.select(
+    refunded = refunds.groupBy(*MONTH_AND_CHANNEL).agg(
+        sum_if(closed, "refund_amount").alias("closed_refunds"),
+        sum_if(~closed, "refund_amount").alias("late_refunds"),
+    )
+
+    at_close = exact_difference("closed_sales", or_zero("closed_refunds"))
+    afterwards = exact_difference("late_sales", or_zero("late_refunds"))
+    return lookup(sold, refunded, MONTH_AND_CHANNEL, nulls_match=True).select(
         *MONTH_AND_CHANNEL,
-        exact_difference("closed_sales", "closed_refunds").alias("closed_net_revenue"),
+        at_close.alias("closed_net_revenue"),
         "late_sales",
-        "late_refunds",
-        exact_difference(all_sales, all_refunds).alias("net_revenue"),
+        or_zero("late_refunds").cast("decimal(38,2)").alias("late_refunds"),
+        (at_close + afterwards).cast("decimal(38,10)").alias("net_revenue"),
         "closed_orders",
         "orders",
     )
+
+
+def _refunds_as_known(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    """The refunds charged to each sales row, by the month in which they became known for it.
+
+    A return is known once both it and a sale with enough units are. Each side is summed by line
+    and month before it is joined, so a crowded line adds one row a month and no more.
+    """
+    monthly_units = sales.groupBy(*LINE, "known_in").agg(F.max("units").alias("units"))
+    units = monthly_units.groupBy(*LINE).agg(F.expr("collect_list((known_in, units)) AS sold"))
+    covered_in = F.expr("array_min(filter(sold, sale -> sale.units >= return_qty)).known_in")
+    refunds = (
+        lookup(returns, units, LINE, "inner")
+        .where(covered_in.isNotNull())
+        .withColumn("accepted_in", F.greatest("known_in", covered_in))
+        .groupBy(*LINE, "accepted_in")
+        .agg(*sums("refund_amount"))
+    )
+    charged = lookup(sales, refunds, LINE, "inner")
+    return charged.withColumn("known_in", F.greatest("known_in", "accepted_in"))

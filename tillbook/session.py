@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -90,6 +90,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent DataFrames side by side."""
+    return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 

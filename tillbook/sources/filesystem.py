@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 class SharedPath:
     """A path that is resolved by Hadoop, with the session's credentials. For metadata only."""
 
@@ -20,11 +25,12 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        """The path ``name`` below this one, or ``name`` itself if it is a full URI."""
+        return SharedPath(self._spark, name if ":/" in name else f"{self._text}/{name}")
 
     @cached_property
     def _path(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return _java_class(self._spark, "org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _files(self):
@@ -44,6 +50,14 @@ class SharedPath:
         entries = self._files.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def last_entry(self) -> SharedPath | None:
+        """The entry whose name sorts last. Sorting in the JVM keeps this quick for many entries."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not entries:
+            return None
+        _java_class(self._spark, "java.util.Arrays").sort(entries)
+        return self / entries[-1].getPath().getName()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -1,8 +1,8 @@
 """Named tables in a folder, written first and published afterwards.
 
-Every write goes to a new folder. Only when Spark has finished it does a small manifest name the
-folders that now make up the table. A write that dies halfway is therefore never seen, a job may
-replace a table that it is reading, and nothing is overwritten or deleted::
+Overwriting a Parquet table deletes it before the new rows exist. Here Spark writes to a new folder
+each time, and only then does a small manifest name the folders that make up the table. A write that
+dies halfway is never seen, a job may replace a table that it is reading, and nothing is deleted::
 
     <root>/gold/fact_sales/_manifests/00000002.json
     <root>/gold/fact_sales/_write=v1-5f0c2a9e/month=2025-06-01/part-...
@@ -14,21 +14,42 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from tillbook.functions.names import quoted, sql_string
+from tillbook.functions.names import quoted
+from tillbook.sources.catalog import declare_table
 from tillbook.sources.filesystem import SharedPath
 
-WRITE_COLUMN = "_write"
+# What jobs remember between runs. These tables are not declared in the catalog.
+STATE_LAYER = "state"
+_WRITE = "_write"
 _MANIFESTS = "_manifests"
-_catalog_lock = threading.Lock()
+
+
+class Partitioning(NamedTuple):
+    """A partition column of dates or integers without nulls, and the SQL that derives it."""
+
+    column: str
+    formula: str
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.column, F.expr(self.formula))
+
+    def values_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows fall into: months or years, so the calendar bounds them."""
+        found = rows.selectExpr(f"string({self.formula})").distinct().collect()
+        return [row[0] for row in found]
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffled so that small partitions make few files and large ones spread over tasks."""
+        return self.added_to(rows).hint("rebalance", self.column)
 
 
 @dataclass(frozen=True)
@@ -42,10 +63,6 @@ class Manifest:
     folders: dict[str, int]
     label: str | None
 
-    @property
-    def struct(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
     @property
     def partitions(self) -> dict[str, int]:
         """Each partition value, as text, and the latest version that wrote to it."""
@@ -59,9 +76,8 @@ def _partition_of(folder: str) -> str:
 class Warehouse:
     """The tables under ``root``, addressed as ``layer.name``.
 
-    Each table is also registered in the session catalog as ``<schema_prefix><layer>.<name>``, for
-    SQL users. A partition column must hold dates or integers, and no nulls. A ``label`` is
-    published together with a write, so that a restarted job can tell how far it got.
+    Each table is also declared in the session catalog as ``<schema_prefix><layer>.<name>``. A
+    ``label`` is published together with a write, so that a restarted job can tell how far it got.
     """
 
     def __init__(
@@ -74,9 +90,8 @@ class Warehouse:
 
     def manifest(self, table: str) -> Manifest | None:
         """The table's latest published state, or ``None`` if it was never written."""
-        folder = self._home(table) / _MANIFESTS
-        published = [name for name in folder.names() if name.endswith(".json")]
-        return Manifest(**json.loads((folder / published[-1]).read_text())) if published else None
+        latest = (self._home(table) / _MANIFESTS).last_entry()
+        return Manifest(**json.loads(latest.read_text())) if latest else None
 
     def exists(self, table: str) -> bool:
         return self.manifest(table) is not None
@@ -87,60 +102,92 @@ class Warehouse:
         return manifest.label if manifest else None
 
     def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
-        """The table, or some of its partitions, as of now. Later writes do not change the result."""
+        """The table, or some of its partitions, as of now. Later writes do not change it."""
         manifest = self.manifest(table)
         if manifest is None:
             raise LookupError(f"Table {table} has not been written under {self.root}.")
-        return self._scan(table, manifest, partitions)
+        home, schema = self._home(table), StructType.fromJson(manifest.schema)
+        folders = list(manifest.folders)
+        if partitions is not None:
+            wanted = {str(value) for value in partitions}
+            if wanted and manifest.partition_by is None:
+                raise ValueError(f"Table {table} is not partitioned.")
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        reader = self.spark.read.format(manifest.file_format).schema(schema)
+        if not folders:
+            return reader.load([]).limit(0)
+        if manifest.partition_by:
+            reader = reader.option("basePath", str(home))
+        files = reader.load([str(home / folder) for folder in folders])
+        return files.selectExpr(*map(quoted, schema.names))
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if it was never written."""
-        manifest = self.manifest(table)
-        return self._scan(table, manifest) if manifest else like.limit(0)
+        return self.read(table) if self.exists(table) else like.limit(0)
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, label: str | None = None
-    ) -> DataFrame:
-        """Replace the whole table with ``rows`` and return it as stored."""
-        return self._write(table, rows, self.manifest(table), {}, partition_by, label)
+        self, table: str, rows: DataFrame, by: Partitioning | None = None, label: str | None = None
+    ) -> None:
+        """Replace the whole table with ``rows``."""
+        self._write(table, by.gathered(rows) if by else rows, by, {}, label)
 
     def append(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, label: str | None = None
-    ) -> DataFrame:
+        self, table: str, rows: DataFrame, by: Partitioning | None = None, label: str | None = None
+    ) -> None:
         """Add ``rows`` to the table. Columns that either side lacks read as null."""
-        current = self.partitioned(table, partition_by)
+        current = self.arranged(table, by)
+        rows = by.gathered(rows) if by else rows
         if current:
-            rows = self._scan(table, current, []).unionByName(rows, allowMissingColumns=True)
-        kept = current.folders if current else {}
-        return self._write(table, rows, current, kept, partition_by, label)
+            rows = self.read(table, []).unionByName(rows, allowMissingColumns=True)
+        self._write(table, rows, by, current.folders if current else {}, label)
 
     def replace_partitions(
         self,
         table: str,
         rows: DataFrame,
-        partition_by: str,
+        by: Partitioning,
         partitions: Iterable,
         label: str | None = None,
-    ) -> DataFrame:
-        """Replace the named partitions with their share of ``rows``; the others keep their files."""
-        replaced = {str(value) for value in partitions}
-        current = self.partitioned(table, partition_by)
+        carried: DataFrame | None = None,
+    ) -> None:
+        """Replace the named partitions with their share of ``rows``; the others keep their files.
+
+        ``carried`` are further rows that were read from these partitions and need no shuffle.
+        """
+        replaced = sorted({str(value) for value in partitions})
+        current = self.arranged(table, by)
         kept = {
             folder: version
             for folder, version in (current.folders if current else {}).items()
             if _partition_of(folder) not in replaced
         }
-        rows = rows.where(F.col(partition_by).isin(sorted(replaced)))
-        return self._write(table, rows, current, kept, partition_by, label)
-
-    def partitioned(self, table: str, partition_by: str | None) -> Manifest | None:
-        """The table's manifest, after rewriting it once if it was partitioned differently."""
+        rows = by.gathered(rows.where(F.expr(by.formula).isin(replaced)))
+        if current:
+            carried = self.read(table, []) if carried is None else carried
+            rows = carried.unionByName(rows, allowMissingColumns=True)
+        self._write(table, rows, by, kept, label)
+
+    def link(self, table: str, path: str) -> None:
+        """Make the Parquet files at ``path`` the table, without copying them."""
+        folder, version = str(SharedPath(self.spark, path).absolute()), self._next_version(table)
+        schema = self.spark.read.parquet(folder).schema.jsonValue()
+        self._publish(table, Manifest(version, "parquet", schema, None, {folder: version}, None))
+
+    def arranged(self, table: str, by: Partitioning | None) -> Manifest | None:
+        """The table's manifest, after rewriting it once if it has another partitioning or format."""
         current = self.manifest(table)
-        if current is None or current.partition_by == partition_by:
+        layout = (by and by.column, self.file_format)
+        if current is None or (current.partition_by, current.file_format) == layout:
             return current
-        self.replace(table, self._scan(table, current), partition_by, current.label)
+        self.replace(table, self.read(table), by, current.label)
         return self.manifest(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have scattered over many files."""
+        current, rows = self.manifest(table), self.read(table)
+        by = current.partition_by and Partitioning(current.partition_by, current.partition_by)
+        self.replace(table, rows if by else rows.hint("rebalance"), by, current.label)
+
     def tables(self) -> list[str]:
         """The names of all published tables."""
         layers = self.root.names()
@@ -148,9 +195,9 @@ class Warehouse:
         return [table for table in found if self.exists(table)]
 
     def attach(self) -> None:
-        """Register all tables in the catalog of a session that did not write them."""
+        """Declare all tables in the catalog of a session that did not write them."""
         for table in self.tables():
-            self._register(table, self.manifest(table))
+            self._declare(table, self.manifest(table))
 
     def superseded_folders(self, table: str) -> list[str]:
         """Folders of replaced and failed writes, for a retention policy to clear."""
@@ -161,81 +208,45 @@ class Warehouse:
     def _home(self, table: str) -> SharedPath:
         return self.root / table.replace(".", "/", 1)
 
-    def _scan(self, table: str, manifest: Manifest, partitions: Iterable | None = None) -> DataFrame:
-        home, schema, folders = self._home(table), manifest.struct, list(manifest.folders)
-        if partitions is not None:
-            wanted = {str(value) for value in partitions}
-            if wanted and manifest.partition_by is None:
-                raise ValueError(f"Table {table} is not partitioned.")
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        reader = self.spark.read.format(manifest.file_format).schema(schema)
-        if not folders:
-            return reader.load([]).limit(0)
-        files = reader.load([str(home / folder) for folder in folders], basePath=str(home))
-        return files.selectExpr(*map(quoted, schema.names))
+    def _next_version(self, table: str) -> int:
+        current = self.manifest(table)
+        return current.version + 1 if current else 1
 
     def _write(
         self,
         table: str,
         rows: DataFrame,
-        current: Manifest | None,
+        by: Partitioning | None,
         kept: dict[str, int],
-        partition_by: str | None,
         label: str | None,
-    ) -> DataFrame:
-        home = self._home(table)
-        version = current.version + 1 if current else 1
-        attempt = f"v{version}-{uuid.uuid4().hex[:8]}"
-        folder = f"{WRITE_COLUMN}={attempt}"
-        if partition_by:
-            # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-            writer.save(str(home / folder), self.file_format)
-            written = [f"{folder}/{name}" for name in (home / folder).names() if "=" in name]
-        else:
-            rows.write.save(str(home / folder), self.file_format)
-            written = [folder]
-
-        folders = kept | dict.fromkeys(written, version)
-        schema = rows.schema.jsonValue()
-        manifest = Manifest(version, self.file_format, schema, partition_by, folders, label)
-        draft = home / _MANIFESTS / f"{attempt}.draft"
+    ) -> None:
+        version, column = self._next_version(table), by and by.column
+        folder = f"{_WRITE}=v{version}-{uuid.uuid4().hex[:8]}"
+        target = self._home(table) / folder
+        rows.write.save(str(target), self.file_format, partitionBy=column)
+        written = [f"{folder}/{name}" for name in target.names() if "=" in name] if by else [folder]
+        folders, schema = kept | dict.fromkeys(written, version), rows.schema.jsonValue()
+        self._publish(table, Manifest(version, self.file_format, schema, column, folders, label))
+
+    def _publish(self, table: str, manifest: Manifest) -> None:
+        draft = self._home(table) / f"_draft-{uuid.uuid4().hex}.json"
         draft.write_text(json.dumps(asdict(manifest)))
-        draft.rename(home / _MANIFESTS / f"{version:08d}.json")
-        self._register(table, manifest)
-        return self._scan(table, manifest)
-
-    def _register(self, table: str, manifest: Manifest) -> None:
-        name = self.schema_prefix + table
-        catalog = self.spark.catalog
-        with _catalog_lock:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
-            if catalog.tableExists(name):
-                # Dropping an external table leaves its files alone; dropping any other would not.
-                if catalog.getTable(name).tableType != "EXTERNAL":
-                    raise ValueError(f"{name} is taken in the catalog; choose a schema prefix.")
-                self.spark.sql(f"DROP TABLE {name}")
-            for statement in _external_table(name, self._home(table), manifest):
-                self.spark.sql(statement)
-
-
-def _external_table(name: str, home: SharedPath, manifest: Manifest) -> list[str]:
-    """The statements that declare a table. Several folders become partitions by ``_write``."""
-    columns = ", ".join(
-        f"{quoted(field.name)} {field.dataType.simpleString()}" for field in manifest.struct
-    )
-    create = f"CREATE TABLE {name} ({{}}) USING {manifest.file_format} LOCATION {{}}"
-    if manifest.partition_by is None and len(manifest.folders) == 1:
-        return [create.format(columns, sql_string(home / next(iter(manifest.folders))))]
-
-    def partition(folder: str) -> str:
-        levels = (level.split("=") for level in folder.split("/"))
-        values = ", ".join(f"{column} = {sql_string(value)}" for column, value in levels)
-        return f"PARTITION ({values}) LOCATION {sql_string(home / folder)}"
-
-    keys = ", ".join(filter(None, [WRITE_COLUMN, manifest.partition_by]))
-    table = create.format(f"{columns}, {WRITE_COLUMN} string", sql_string(home))
-    statements = [f"{table} PARTITIONED BY ({keys})"]
-    if manifest.folders:
-        statements.append(f"ALTER TABLE {name} ADD {' '.join(map(partition, manifest.folders))}")
-    return statements
+        draft.rename(self._home(table) / _MANIFESTS / f"{manifest.version:08d}.json")
+        self._declare(table, manifest)
+
+    def _declare(self, table: str, manifest: Manifest) -> None:
+        """A table of several folders is declared with the write of each as a partition column."""
+        if table.startswith(f"{STATE_LAYER}."):
+            return
+        home, schema = self._home(table), StructType.fromJson(manifest.schema)
+        definition = (self.spark, self.schema_prefix + table, schema, manifest.file_format)
+        if manifest.partition_by is None and len(manifest.folders) == 1:
+            declare_table(*definition, str(home / next(iter(manifest.folders))))
+            return
+        schema.add(_WRITE, IntegerType())
+        columns = [_WRITE, manifest.partition_by] if manifest.partition_by else [_WRITE]
+        partitions = {
+            str(home / folder): (version, _partition_of(folder))
+            for folder, version in manifest.folders.items()
+        }
+        declare_table(*definition, str(home), columns, partitions)

@@ -12,17 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.feeds import RETURNS, SALES, Feed
 from tillbook.incremental.fact_updates import merge_into_fact, remember, update_performance
 from tillbook.incremental.merging import append_new
-from tillbook.operators.duplicates import drop_conflicts
-from tillbook.operators.joins import matching, new_rows, not_matching
-from tillbook.plans.cleaning import LINE, covered_returns, valid_rows
-from tillbook.plans.gold import PERFORMANCE_TABLE
-from tillbook.session import materialize, run_together
+from tillbook.operators.duplicates import deduplicate, drop_conflicts
+from tillbook.operators.joins import lookup, matching, not_matching, stack
+from tillbook.plans.cleaning import COVERED, LINE, units_sold, valid_rows
+from tillbook.plans.gold import BY_ORDER_MONTH, PERFORMANCE_TABLE
+from tillbook.session import materialize
 from tillbook.sources.csv_files import read_csv_files, stamp_load_time
-from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import runner
+from tillbook.sources.warehouse import STATE_LAYER, Partitioning, Warehouse
+from tillbook.streaming.runner import (
+    append_once,
+    landed_files,
+    landed_rows,
+    rows_of,
+    start,
+    valid_rows_of_feeds,
+)
 
-SOLD_UNITS_TABLE = "seen.sold_units"
-PENDING_RETURNS_TABLE = "pending.returns"
+SOLD_UNITS_TABLE = f"{STATE_LAYER}.sold_units"
+PENDING_RETURNS_TABLE = f"{STATE_LAYER}.pending_returns"
+BY_RETURN_MONTH = Partitioning("return_month", "trunc(return_date, 'month')")
 
 
 def stream_bronze(
@@ -30,72 +38,75 @@ def stream_bronze(
 ) -> StreamingQuery:
     """Append each CSV file that lands in ``folder`` to the feed's bronze table, exactly once.
 
-    The stream only tracks which files are new; the batch reader then reads those few by their own
-    headers. Bronze keeps repeated rows, so a repeated batch is known by its number instead.
+    The stream only tracks which files are new, a bounded number for each batch. The batch reader
+    then reads those by their own headers.
     """
-    spark = warehouse.spark
-    files = spark.readStream.load(
-        folder,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length long, content binary",
-        maxFilesPerTrigger=runner.MAX_FILES_PER_BATCH,
-        recursiveFileLookup=True,
-    ).select("path")
 
     def store(batch: DataFrame, number: int) -> None:
-        label = f"batch {number}"
-        if warehouse.label(feed.bronze_table) != label:
-            rows = read_csv_files(spark, folder, feed.columns, [row.path for row in batch.collect()])
-            warehouse.append(feed.bronze_table, stamp_load_time(rows), label=label)
+        files = [row.path for row in batch.collect()]
+        rows = read_csv_files(warehouse.spark, folder, feed.columns, files)
+        append_once(warehouse, feed.bronze_table, stamp_load_time(rows), number)
 
-    return runner.start(files, warehouse, feed.bronze_table, store, interval)
+    stream = landed_files(warehouse.spark, folder)
+    return start(stream, warehouse, feed.bronze_table, store, interval)
 
 
 def stream_sales(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
     """Add the valid order lines that ``silver.sales`` does not have yet."""
-    sales = valid_rows(runner.landed_rows(warehouse.spark, folder, SALES), SALES)
 
     def store(batch: DataFrame, _: int) -> None:
-        append_new(warehouse, SALES.silver_table, batch)
+        append_new(warehouse, SALES.silver_table, batch, BY_ORDER_MONTH)
 
-    return runner.start(sales.select(*SALES.columns), warehouse, SALES.silver_table, store, interval)
+    stream = valid_rows(landed_rows(warehouse.spark, folder, SALES), SALES).select(*SALES.columns)
+    return start(stream, warehouse, SALES.silver_table, store, interval)
 
 
 def stream_master(
     warehouse: Warehouse, feed: Feed, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add new customers or products to silver and withdraw those whose records come to conflict."""
-    records = valid_rows(runner.landed_rows(warehouse.spark, folder, feed), feed)
+    key = [feed.key]
 
     def store(batch: DataFrame, _: int) -> None:
-        seen = remember(warehouse, feed, batch)
-        judged = drop_conflicts(matching(seen, batch, [feed.key], nulls_match=True), [feed.key])
-        stored = warehouse.read_or_empty(feed.silver_table, batch).select(*feed.columns)
-        others = not_matching(stored, batch, [feed.key], nulls_match=True)
-        warehouse.replace(feed.silver_table, others.unionByName(judged))
+        records = remember(warehouse, feed, batch)
+        if warehouse.exists(feed.silver_table):
+            stored = warehouse.read(feed.silver_table)
+            judged = drop_conflicts(matching(records, batch, key, nulls_match=True), key)
+            rows = stack([not_matching(stored, batch, key, nulls_match=True), judged])
+        else:
+            rows = drop_conflicts(records, key)
+        warehouse.replace(feed.silver_table, rows)
 
-    return runner.start(records.select(*feed.columns), warehouse, feed.silver_table, store, interval)
+    stream = valid_rows(landed_rows(warehouse.spark, folder, feed), feed).select(*feed.columns)
+    return start(stream, warehouse, feed.silver_table, store, interval)
 
 
 def stream_returns(
-    warehouse: Warehouse, returns_folder: str, sales_folder: str, interval: str | None = None
+    warehouse: Warehouse, sales_folder: str, returns_folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add returns to ``silver.returns`` once a sale covers them; until then they are pending.
 
-    A return leaves ``pending.returns`` only after it is in silver, so a stop loses none.
+    Sales count if they came through ``sales_folder`` or are in ``silver.sales``. A return stops
+    being pending only after it is in silver, so a stop loses none.
     """
-    feeds = runner.valid_rows_of_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
 
-    def store(batch: DataFrame, _: int) -> None:
-        # Only a line's greatest units matter, so appending a batch twice does no harm.
-        sold = warehouse.append(SOLD_UNITS_TABLE, runner.rows_of(batch, SALES).select(*LINE, "units"))
-        arrived = runner.rows_of(batch, RETURNS)
+    def store(batch: DataFrame, number: int) -> None:
+        units = rows_of(batch, SALES).select(*LINE, "units")
+        append_once(warehouse, SOLD_UNITS_TABLE, units, number)
+        sources = (SOLD_UNITS_TABLE, SALES.silver_table)
+        sales = stack(warehouse.read(table) for table in sources if warehouse.exists(table))
+
+        arrived = rows_of(batch, RETURNS).dropna(subset=LINE)
         waiting = warehouse.read_or_empty(PENDING_RETURNS_TABLE, arrived).unionByName(arrived)
-        accepted = materialize(covered_returns(waiting, sold))
-        append_new(warehouse, RETURNS.silver_table, accepted)
-        warehouse.replace(PENDING_RETURNS_TABLE, new_rows(waiting, accepted))
+        sold = units_sold(matching(sales, waiting, LINE))
+        judged = materialize(lookup(deduplicate(waiting), sold, LINE))
+        accepted = judged.where(COVERED).select(*RETURNS.columns)
+        append_new(warehouse, RETURNS.silver_table, accepted, BY_RETURN_MONTH)
+        pending = judged.where(f"({COVERED}) IS NOT TRUE").select(*RETURNS.columns)
+        warehouse.replace(PENDING_RETURNS_TABLE, pending)
 
-    return runner.start(feeds, warehouse, RETURNS.silver_table, store, interval)
+    stream = valid_rows_of_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
+    return start(stream, warehouse, RETURNS.silver_table, store, interval)
 
 
 def stream_performance(
@@ -110,16 +121,12 @@ def stream_performance(
 
     ``products`` and ``targets`` are the fixed silver tables.
     """
-    feeds = runner.valid_rows_of_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
 
     def store(batch: DataFrame, _: int) -> None:
-        arrived = runner.rows_of(batch, RETURNS)
-        sales, returns = run_together(
-            warehouse.spark,
-            lambda: materialize(runner.rows_of(batch, SALES).distinct()),
-            lambda: remember(warehouse, RETURNS, arrived),
-        )
-        merge_into_fact(warehouse, sales, products, returns, arrived.select(*LINE))
+        new_returns = rows_of(batch, RETURNS)
+        all_returns = remember(warehouse, RETURNS, new_returns)
+        merge_into_fact(warehouse, rows_of(batch, SALES), products, all_returns, new_returns)
         update_performance(warehouse, targets)
 
-    return runner.start(feeds, warehouse, PERFORMANCE_TABLE, store, interval)
+    stream = valid_rows_of_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
+    return start(stream, warehouse, PERFORMANCE_TABLE, store, interval)

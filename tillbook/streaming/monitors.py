@@ -8,24 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.feeds import DELIVERED_AT, SALES
 from tillbook.functions.arithmetic import ratio, sums
-from tillbook.incremental.merging import append_new, replace_keys
-from tillbook.operators.duplicates import deduplicate
-from tillbook.operators.joins import lookup, matching, not_matching
+from tillbook.incremental.merging import not_yet_stored
+from tillbook.operators.joins import lookup, not_matching
 from tillbook.operators.validation import breaks_any, evaluate_once
 from tillbook.plans.cleaning import typed_rows, valid_rows
 from tillbook.plans.fact import with_sale_measures
+from tillbook.plans.gold import BY_ORDER_MONTH
 from tillbook.plans.performance import MONTH_AND_CHANNEL
 from tillbook.session import materialize
-from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import runner
+from tillbook.sources.warehouse import STATE_LAYER, Warehouse
+from tillbook.streaming.runner import append_once, landed_rows, start
 
 REJECT_RATES_TABLE = "monitor.reject_rates"
 MIN_ROWS_FOR_ALERT = 20
 ALERT_ABOVE_PERCENT = 20
 
 ANNOUNCEMENTS_TABLE = "monitor.targets_reached"
-COUNTED_SALES_TABLE = "seen.counted_sales"
-DELIVERY_REVENUE_TABLE = "seen.delivery_revenue"
+COUNTED_SALES_TABLE = f"{STATE_LAYER}.counted_sales"
+DELIVERY_REVENUE_TABLE = f"{STATE_LAYER}.delivery_revenue"
 THRESHOLD_PERCENTS = (50, 75, 100)
 
 
@@ -52,14 +52,16 @@ def reject_rates(raw_sales: DataFrame) -> DataFrame:
 def watch_reject_rates(
     warehouse: Warehouse, sales_folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``monitor.reject_rates`` current. Spark's state is two counts for each day and channel."""
-    rates = reject_rates(runner.landed_rows(warehouse.spark, sales_folder, SALES))
+    """Keep ``monitor.reject_rates`` current.
 
-    def store(updated: DataFrame, _: int) -> None:
-        rows = updated.withColumn("year", F.year("window_start"))
-        replace_keys(warehouse, REJECT_RATES_TABLE, rows.select("window_start", "channel"), rows, "year")
+    Spark's state, and so the table, is two counts for each day and channel, whatever the volume.
+    """
+
+    def store(rates: DataFrame, _: int) -> None:
+        warehouse.replace(REJECT_RATES_TABLE, rates)
 
-    return runner.start(rates, warehouse, REJECT_RATES_TABLE, store, interval, "update")
+    stream = reject_rates(landed_rows(warehouse.spark, sales_folder, SALES))
+    return start(stream, warehouse, REJECT_RATES_TABLE, store, interval, "complete")
 
 
 def thresholds_reached(delivery_revenue: DataFrame, plan: DataFrame) -> DataFrame:
@@ -83,25 +85,24 @@ def announce_targets_reached(
 ) -> StreamingQuery:
     """Append to ``monitor.targets_reached`` when sales pass a share of a monthly target.
 
-    Deliveries must land in order. A row counts with the first delivery that brings it. It is
-    marked as counted last of all, so a batch that is repeated after a stop finds the same revenue.
+    Deliveries must land whole and in order; a batch takes all files that have landed, so that it
+    splits none. A row counts with the first delivery that brings it. It is marked as counted last
+    of all, so a batch that is repeated after a stop still finds it new.
     """
-    sales = valid_rows(runner.landed_rows(warehouse.spark, sales_folder, SALES), SALES)
 
     def store(batch: DataFrame, number: int) -> None:
-        counted = warehouse.read_or_empty(COUNTED_SALES_TABLE, batch)
-        resent = matching(counted, batch, SALES.columns, nulls_match=True)
-        unseen = not_matching(batch, resent, SALES.columns, nulls_match=True)
-        firsts = materialize(deduplicate(unseen, [DELIVERED_AT]))
-        revenue = (
-            with_sale_measures(firsts)
-            .groupBy(*MONTH_AND_CHANNEL, DELIVERED_AT, F.lit(number).alias("batch"))
-            .agg(*sums("sales_net_revenue"))
+        firsts = materialize(
+            not_yet_stored(warehouse, COUNTED_SALES_TABLE, batch, BY_ORDER_MONTH, [DELIVERED_AT])
         )
-        reached = thresholds_reached(append_new(warehouse, DELIVERY_REVENUE_TABLE, revenue), plan)
+        deliveries = with_sale_measures(firsts).groupBy(*MONTH_AND_CHANNEL, DELIVERED_AT)
+        revenue = deliveries.agg(*sums("sales_net_revenue"))
+        append_once(warehouse, DELIVERY_REVENUE_TABLE, revenue, number)
+
+        reached = thresholds_reached(warehouse.read(DELIVERY_REVENUE_TABLE), plan)
         announced = warehouse.read_or_empty(ANNOUNCEMENTS_TABLE, reached)
         news = not_matching(reached, announced, [*MONTH_AND_CHANNEL, "threshold_pct"])
         warehouse.append(ANNOUNCEMENTS_TABLE, news)
-        warehouse.append(COUNTED_SALES_TABLE, firsts)
+        warehouse.append(COUNTED_SALES_TABLE, firsts, BY_ORDER_MONTH)
 
-    return runner.start(sales, warehouse, ANNOUNCEMENTS_TABLE, store, interval)
+    stream = valid_rows(landed_rows(warehouse.spark, sales_folder, SALES, max_files=None), SALES)
+    return start(stream, warehouse, ANNOUNCEMENTS_TABLE, store, interval)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.feeds import Feed
 from tillbook.operators.joins import stack
@@ -17,10 +17,24 @@ from tillbook.sources.warehouse import Warehouse
 MAX_FILES_PER_BATCH = 1_000
 
 
-def landed_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    # By default Spark passes over a file that was last modified a week before the newest one.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def landed_rows(
+    spark: SparkSession, folder: str, feed: Feed, max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The stream of a feed's Parquet extracts as they land in ``folder`` or below it."""
-    reader = spark.readStream.schema(feed.raw_schema)
-    return reader.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, recursiveFileLookup=True).parquet(folder)
+    return _file_reader(spark, max_files).schema(feed.raw_schema).parquet(folder)
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of the ``path`` of each file that lands in ``folder``. No file is opened."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = _file_reader(spark, MAX_FILES_PER_BATCH).load(folder, "binaryFile", schema)
+    return files.select("path")
 
 
 def valid_rows_of_feeds(spark: SparkSession, folders: Mapping[Feed, str]) -> DataFrame:
@@ -38,11 +52,18 @@ def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
     return batch.where(F.col("feed") == feed.name).select(*feed.columns)
 
 
+def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch_number: int) -> None:
+    """Append a batch's rows, unless a run that stopped before its checkpoint already did."""
+    label = f"batch {batch_number}"
+    if warehouse.label(table) != label:
+        warehouse.append(table, rows, label=label)
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     table: str,
-    store: Callable[[DataFrame, int], object],
+    store: Callable[[DataFrame, int], None],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
