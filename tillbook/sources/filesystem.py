@@ -51,12 +51,9 @@ class SharedPath:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def last_entry(self) -> SharedPath | None:
-        """The entry whose name sorts last. Sorting in the JVM keeps this quick for many entries."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        if not entries:
-            return None
-        _java_class(self._spark, "java.util.Arrays").sort(entries)
-        return self / entries[-1].getPath().getName()
+        """The entry whose name sorts last."""
+        names = self.names()
+        return self / names[-1] if names else None
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
