@@ -1,28 +1,29 @@
+-- Each feed gets one row of nulls, which is not counted, so that an empty feed keeps its columns.
 WITH cells AS (
     SELECT 'sales' AS feed, *
-    FROM sales_raw
+    FROM (FROM sales_raw UNION ALL BY NAME SELECT NULL AS delivered_at)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at))))
     UNION ALL
     SELECT 'customers', *
-    FROM customers_raw
+    FROM (FROM customers_raw UNION ALL BY NAME SELECT NULL AS delivered_at)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at))))
     UNION ALL
     SELECT 'products', *
-    FROM products_raw
+    FROM (FROM products_raw UNION ALL BY NAME SELECT NULL AS delivered_at)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at))))
     UNION ALL
     SELECT 'returns', *
-    FROM returns_raw
+    FROM (FROM returns_raw UNION ALL BY NAME SELECT NULL AS delivered_at)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at))))
     UNION ALL
     SELECT 'monthly_targets', *
-    FROM monthly_targets_raw
+    FROM (FROM monthly_targets_raw UNION ALL BY NAME SELECT NULL AS delivered_at)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (delivered_at))))
 )
 SELECT
     feed, column_name,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
+    count(delivered_at) AS row_count,
+    row_count - count(cell) AS null_count,
     count(*) FILTER (trim(cell, ' ') = '') AS blank_count,
     count(*) FILTER (trim(cell, ' ') NOT IN ('', cell)) AS padded_count,
     count(DISTINCT cell) AS distinct_count,
@@ -30,4 +31,4 @@ SELECT
     first(cell ORDER BY copies DESC, cell) AS top_value,
     max(copies) AS top_count
 FROM (SELECT *, count(cell) OVER (PARTITION BY feed, column_name, cell) AS copies FROM cells)
-GROUP BY ALL
+GROUP BY feed, column_name

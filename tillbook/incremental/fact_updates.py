@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feeds import PRODUCTS, RETURNS, SALES, Feed
-from tillbook.incremental.merging import not_yet_stored
+from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS, Feed
+from tillbook.incremental.upserts import not_yet_stored
 from tillbook.operators.duplicates import deduplicate, drop_conflicts
 from tillbook.operators.joins import apply_changes, matching, stack
 from tillbook.plans import cleaning
@@ -23,7 +23,7 @@ from tillbook.plans.fact import (
     return_totals,
     with_product,
 )
-from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, PERFORMANCE_TABLE
+from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, PERFORMANCE_TABLE, fact_from_silver
 from tillbook.plans.performance import channel_performance
 from tillbook.session import materialize, materialize_all, run_together
 from tillbook.sources.warehouse import STATE_LAYER, Warehouse
@@ -53,7 +53,8 @@ def merge_deliveries(
 ) -> None:
     """Merge new raw rows of the three feeds into the fact table.
 
-    The table then equals one built from everything merged so far, in whatever cuts and order.
+    The table then equals one built from everything merged so far, in whatever cuts and order. If
+    the warehouse has targets, the monthly figures are brought up to date as well.
     """
 
     def current_products() -> DataFrame:
@@ -68,6 +69,8 @@ def merge_deliveries(
         partial(remember, warehouse, RETURNS, cleaning.valid_rows(raw_returns, RETURNS)),
     )
     merge_into_fact(warehouse, sales, products, returns, raw_returns, raw_products)
+    if warehouse.exists(TARGETS.silver_table):
+        update_performance(warehouse, warehouse.read(TARGETS.silver_table))
 
 
 def merge_into_fact(
@@ -154,3 +157,9 @@ def backfill_months(warehouse: Warehouse, fact: DataFrame, months: Sequence[date
     """
     first_days = [month.replace(day=1) for month in months]
     warehouse.replace_partitions(FACT_TABLE, fact, BY_ORDER_MONTH, first_days)
+
+
+def backfill_from_silver(warehouse: Warehouse, months: Sequence[date]) -> None:
+    """Rebuild the given months of both gold tables from the stored silver tables."""
+    backfill_months(warehouse, fact_from_silver(warehouse), months)
+    update_performance(warehouse, warehouse.read(TARGETS.silver_table))

@@ -6,87 +6,69 @@ in ``warehouse_dir``, or in a scratch warehouse, and returns it as it stands aft
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.feeds import CUSTOMERS, PRODUCTS, RETURNS, SALES, Feed
+from tillbook.feeds import PRODUCTS
 from tillbook.incremental.change_feed import changes_since
-from tillbook.incremental.fact_updates import backfill_months, fact_from_raw, merge_deliveries
-from tillbook.incremental.latest import (
-    BY_FIRST_YEAR,
-    CUSTOMERS_TABLE,
-    ORDER_LINES_TABLE,
-    merge_customers,
-    merge_order_lines,
-)
+from tillbook.incremental.fact_updates import backfill_months, fact_from_raw
+from tillbook.incremental.latest import BY_FIRST_YEAR, CUSTOMERS_TABLE, ORDER_LINES_TABLE
+from tillbook.incremental.merges import FACT_FEEDS, merge_extracts
 from tillbook.incremental.product_versions import (
     BY_START_YEAR,
     HISTORY_TABLE,
     historic_margins,
-    merge_product_history,
     product_records,
     versions_of,
 )
 from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE
 from tillbook.plans.tables import Tables, open_warehouse
-from tillbook.session import scratch_scope
 from tillbook.sources.extracts import delivered_between
-from tillbook.sources.warehouse import Warehouse
 
 Days = Sequence[date]
 
 FIRST_LOAD_END = date(2025, 10, 1)
 CUTS = (FIRST_LOAD_END, date(2025, 12, 1))
 LAST_QUARTER_LOADED = (date(2025, 7, 1), date(2025, 8, 1), date(2025, 9, 1))
-FACT_FEEDS = (SALES, PRODUCTS, RETURNS)
 
 
-def _merge_increments(
-    warehouse: Warehouse, data_dir: str, cuts: Days, merge: Callable[..., None], *feeds: Feed
-) -> None:
-    raw = Tables(warehouse.spark, data_dir).raw_feeds(*feeds).values()
-    for start, end in pairwise([None, *cuts, None]):
-        with scratch_scope(warehouse.spark):
-            merge(warehouse, *[delivered_between(rows, start, end) for rows in raw])
+def _merged(
+    table: str, spark: SparkSession, data_dir: str, warehouse_dir: str | None, cuts: Days
+) -> DataFrame:
+    warehouse = open_warehouse(spark, warehouse_dir)
+    merge_extracts(warehouse, table, data_dir, cuts)
+    return warehouse.read(table)
 
 
 def incremental_fact_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``gold.fact_sales`` current by merging sales, products and returns as they come."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    _merge_increments(warehouse, data_dir, cuts, merge_deliveries, *FACT_FEEDS)
-    return warehouse.read(FACT_TABLE)
+    return _merged(FACT_TABLE, spark, data_dir, warehouse_dir, cuts)
 
 
 def order_line_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``current.order_lines``, in which a correction replaces the line's earlier version."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    _merge_increments(warehouse, data_dir, cuts, merge_order_lines, SALES)
-    return warehouse.read(ORDER_LINES_TABLE).drop(BY_ORDER_MONTH.column)
+    lines = _merged(ORDER_LINES_TABLE, spark, data_dir, warehouse_dir, cuts)
+    return lines.drop(BY_ORDER_MONTH.column)
 
 
 def customer_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``current.customers``, in which a changed customer is updated instead of dropped."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    _merge_increments(warehouse, data_dir, cuts, merge_customers, CUSTOMERS)
-    return warehouse.read(CUSTOMERS_TABLE).drop(BY_FIRST_YEAR.column)
+    return _merged(CUSTOMERS_TABLE, spark, data_dir, warehouse_dir, cuts).drop(BY_FIRST_YEAR.column)
 
 
 def product_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``history.products``: every version of each product with its period of validity."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    _merge_increments(warehouse, data_dir, cuts, merge_product_history, PRODUCTS)
-    return warehouse.read(HISTORY_TABLE).drop(BY_START_YEAR.column)
+    return _merged(HISTORY_TABLE, spark, data_dir, warehouse_dir, cuts).drop(BY_START_YEAR.column)
 
 
 def fact_month_backfill(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import CUSTOMERS, DELIVERED_AT, SALES
-from tillbook.incremental.merging import upsert
+from tillbook.incremental.upserts import upsert
 from tillbook.plans.cleaning import LINE, typed_rows, valid_rows
 from tillbook.plans.gold import BY_ORDER_MONTH
 from tillbook.sources.warehouse import Partitioning, Warehouse

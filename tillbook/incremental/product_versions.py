@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.feeds import DELIVERED_AT, PRODUCTS
 from tillbook.functions.arithmetic import sum_if, sums
 from tillbook.functions.periods import month_of
-from tillbook.incremental.merging import replace_rows
+from tillbook.incremental.upserts import replace_rows
 from tillbook.operators.duplicates import drop_conflicts
 from tillbook.operators.joins import lookup, matching, stack
 from tillbook.plans.cleaning import typed_rows

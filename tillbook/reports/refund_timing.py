@@ -107,10 +107,14 @@ def restatement(
             F.count("order_id").alias("orders"),
         )
     )
-    returned = stamped_sales(matching(raw_sales, raw_returns, LINE))
+    returned = (
+        stamped_sales(matching(raw_sales, raw_returns, LINE))
+        .groupBy(*LINE, *MONTH_AND_CHANNEL, "known_in")
+        .agg(F.count("*").alias("versions"), F.max("units").alias("units"))
+    )
     refunds = _refunds_as_known(
         deduplicate(valid_rows(raw_returns, RETURNS), LINEAGE).withColumn("known_in", known_in),
-        materialize(returned.select(*LINE, *MONTH_AND_CHANNEL, "units", "known_in")),
+        materialize(returned),
     )
     refunded = refunds.groupBy(*MONTH_AND_CHANNEL).agg(
         sum_if(closed, "refund_amount").alias("closed_refunds"),
@@ -146,5 +150,8 @@ def _refunds_as_known(returns: DataFrame, sales: DataFrame) -> DataFrame:
         .groupBy(*LINE, "accepted_in")
         .agg(*sums("refund_amount"))
     )
-    charged = lookup(sales, refunds, LINE, "inner")
-    return charged.withColumn("known_in", F.greatest("known_in", "accepted_in"))
+    return lookup(sales, refunds, LINE, "inner").select(
+        *MONTH_AND_CHANNEL,
+        F.greatest("known_in", "accepted_in").alias("known_in"),
+        F.expr("versions * refund_amount").cast("decimal(38,2)").alias("refund_amount"),
+    )

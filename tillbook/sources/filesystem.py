@@ -50,11 +50,6 @@ class SharedPath:
         entries = self._files.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def last_entry(self) -> SharedPath | None:
-        """The entry whose name sorts last."""
-        names = self.names()
-        return self / names[-1] if names else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -33,6 +33,10 @@ _WRITE = "_write"
 _MANIFESTS = "_manifests"
 
 
+class MissingTable(LookupError):
+    """A job needs a table that no earlier job has written."""
+
+
 class Partitioning(NamedTuple):
     """A partition column of dates or integers without nulls, and the SQL that derives it."""
 
@@ -87,11 +91,16 @@ class Warehouse:
         self.root = SharedPath(spark, root).absolute()
         self.schema_prefix = schema_prefix
         self.file_format = file_format
+        self._last_seen: dict[str, Manifest] = {}
 
     def manifest(self, table: str) -> Manifest | None:
         """The table's latest published state, or ``None`` if it was never written."""
-        latest = (self._home(table) / _MANIFESTS).last_entry()
-        return Manifest(**json.loads(latest.read_text())) if latest else None
+        seen = self._last_seen.get(table)
+        if seen is None or self._manifest_path(table, seen.version + 1).exists():
+            folder = self._home(table) / _MANIFESTS
+            if names := folder.names():
+                self._last_seen[table] = Manifest(**json.loads((folder / names[-1]).read_text()))
+        return self._last_seen.get(table)
 
     def exists(self, table: str) -> bool:
         return self.manifest(table) is not None
@@ -105,7 +114,7 @@ class Warehouse:
         """The table, or some of its partitions, as of now. Later writes do not change it."""
         manifest = self.manifest(table)
         if manifest is None:
-            raise LookupError(f"Table {table} has not been written under {self.root}.")
+            raise MissingTable(f"Table {table} has not been written under {self.root}.")
         home, schema = self._home(table), StructType.fromJson(manifest.schema)
         folders = list(manifest.folders)
         if partitions is not None:
@@ -208,6 +217,9 @@ class Warehouse:
     def _home(self, table: str) -> SharedPath:
         return self.root / table.replace(".", "/", 1)
 
+    def _manifest_path(self, table: str, version: int) -> SharedPath:
+        return self._home(table) / _MANIFESTS / f"{version:08d}.json"
+
     def _next_version(self, table: str) -> int:
         current = self.manifest(table)
         return current.version + 1 if current else 1
@@ -231,7 +243,8 @@ class Warehouse:
     def _publish(self, table: str, manifest: Manifest) -> None:
         draft = self._home(table) / f"_draft-{uuid.uuid4().hex}.json"
         draft.write_text(json.dumps(asdict(manifest)))
-        draft.rename(self._home(table) / _MANIFESTS / f"{manifest.version:08d}.json")
+        draft.rename(self._manifest_path(table, manifest.version))
+        self._last_seen[table] = manifest
         self._declare(table, manifest)
 
     def _declare(self, table: str, manifest: Manifest) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.feeds import RETURNS, SALES, Feed
 from tillbook.incremental.fact_updates import merge_into_fact, remember, update_performance
-from tillbook.incremental.merging import append_new
+from tillbook.incremental.upserts import append_new
 from tillbook.operators.duplicates import deduplicate, drop_conflicts
 from tillbook.operators.joins import lookup, matching, not_matching, stack
 from tillbook.plans.cleaning import COVERED, LINE, units_sold, valid_rows

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.feeds import DELIVERED_AT, SALES
 from tillbook.functions.arithmetic import ratio, sums
-from tillbook.incremental.merging import not_yet_stored
+from tillbook.incremental.upserts import not_yet_stored
 from tillbook.operators.joins import lookup, not_matching
 from tillbook.operators.validation import breaks_any, evaluate_once
 from tillbook.plans.cleaning import typed_rows, valid_rows
