@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillbook.sql_definitions import with_layers
+
 _SPARK_TYPE = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -49,3 +51,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     types = [_SPARK_TYPE.get(name, name) for name in (str(t).lower() for t in expected.types)]
     assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} is not {types}"
     assert_same_rows(actual, expected.fetchall())
+
+
+def rows_by_sql(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may name the silver and gold tables."""
+    return open_tables(data_dir).sql(with_layers(query)).fetchall()

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.audits import coverage, plausibility, profiles, rejects, suggestions
 from tillbook.audits.files import audit_files
+from tillbook.audits.repairs import repairable_sales
 from tillbook.audits.return_limits import cap_returns
+from tillbook.audits.volumes import daily_volumes
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.operators.joins import stack
 from tillbook.plans.cleaning import unreadable_numbers
@@ -32,6 +34,11 @@ def returns_quarantine(
     return store(spark, warehouse_dir, "quarantine.returns", rejected)
 
 
+def recoverable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected order lines that only their notation keeps out, with values and revenue."""
+    return repairable_sales(Tables(spark, data_dir).raw(SALES))
+
+
 def master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that silver drops, and the columns their records disagree on."""
     raw = Tables(spark, data_dir).raw_feeds(CUSTOMERS, PRODUCTS)
@@ -64,6 +71,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.lateness(Tables(spark, data_dir).raw_feeds(*profiles.EVENT_DATES))
 
 
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily feed's rows against the usual number, to spot missing and doubled deliveries."""
+    return daily_volumes(Tables(spark, data_dir).raw_feeds(SALES, CUSTOMERS, PRODUCTS, RETURNS))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed headers and ragged lines of the CSV files archived in ``feed_lines.parquet``."""
     return audit_files(read_feed_lines(spark, data_dir))
@@ -94,7 +106,8 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines with more than one fact row."""
-    return plausibility.grain_violations(Tables(spark, data_dir).fact(products=False))
+    tables = Tables(spark, data_dir)
+    return plausibility.grain_violations(tables.sales, tables.returns_with_orphans)
 
 
 def implausible_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import ratio
+from tillbook.functions.arithmetic import exact_difference, ratio
 from tillbook.functions.periods import month_of
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import exact_medians
 from tillbook.plans.cleaning import LINE
-from tillbook.plans.fact import with_sale_measures
+from tillbook.plans.fact import with_returns, with_sale_measures
+from tillbook.session import materialize
 
 
 def price_outliers(sales: DataFrame, factor: int = 3, min_lines: int = 5) -> DataFrame:
     """The lines priced ``factor`` times above or below the median of their product and currency."""
     market = ["product_id", "currency"]
-    lines = sales.where("product_id IS NOT NULL")
+    lines = materialize(
+        sales.where("product_id IS NOT NULL").select(*LINE, *market, "order_date", "unit_price")
+    )
     usual = (
         exact_medians(lines, market, "unit_price")
         .where(F.col("row_count") >= min_lines)
@@ -26,27 +29,35 @@ def price_outliers(sales: DataFrame, factor: int = 3, min_lines: int = 5) -> Dat
     return (
         lookup(lines, usual, market, "inner", nulls_match=True)
         .where((price >= median * factor) | (price * factor <= median))
-        .select(*LINE, *market, "order_date", price, median)
         .withColumn("price_ratio", ratio(price, median))
     )
 
 
-def grain_violations(fact: DataFrame) -> DataFrame:
-    """The line ids with several fact rows, and the refunds that these count more than once."""
-    counted_again = F.sum("refund_amount") - F.max("refund_amount")
-    return (
-        fact.groupBy(*LINE)
+def grain_violations(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The line ids with several fact rows, and the refunds that these count more than once.
+
+    The few such lines are found first, so only they are joined to the returns.
+    """
+    repeated = (
+        with_sale_measures(sales)
+        .groupBy(*LINE)
         .agg(
             F.count(*LINE).alias("versions"),
             F.min("units").alias("min_units"),
             F.max("units").alias("max_units"),
             F.min("unit_price").alias("min_unit_price"),
             F.max("unit_price").alias("max_unit_price"),
-            F.sum("net_revenue").alias("net_revenue"),
-            counted_again.cast("decimal(38,2)").alias("excess_refund"),
+            F.sum("sales_net_revenue").alias("sales_net_revenue"),
         )
         .where("versions > 1")
     )
+    versions, refund = F.col("versions"), F.col("refund_amount")
+    return (
+        with_returns(repeated, returns)
+        .withColumn("net_revenue", exact_difference("sales_net_revenue", versions * refund))
+        .withColumn("excess_refund", ((versions - 1) * refund).cast("decimal(38,2)"))
+        .drop("sales_net_revenue", "returned_qty", "refund_amount")
+    )
 
 
 def doubtful_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:

@@ -69,8 +69,15 @@ def conflicting_records(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def repeated_sales(raw_sales: DataFrame) -> DataFrame:
-    """The valid order lines that came more than once: how often, in how many spellings, when."""
-    spellings = raw_sales.groupBy(*SALES.columns).agg(
+    """The valid order lines that came more than once: how often, in how many spellings, when.
+
+    Ids are never respelt, so copies share the hash of theirs. Counting these hashes sets aside most
+    rows before anything is parsed or grouped by all columns.
+    """
+    ids = [name for name in SALES.columns if name not in SALES.readers]
+    hashed = raw_sales.withColumn("_ids", F.xxhash64(*ids))
+    suspects = lookup(hashed, hashed.groupBy("_ids").count().where("count > 1"), ["_ids"], "inner")
+    spellings = suspects.groupBy(*SALES.columns).agg(
         F.count("*").alias("copies"),
         F.min(DELIVERED_AT).alias("first_delivered_at"),
         F.max(DELIVERED_AT).alias("last_delivered_at"),

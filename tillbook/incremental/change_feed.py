@@ -13,7 +13,7 @@ from tillbook.feeds import DELIVERED_AT, PRODUCTS, SALES
 from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.periods import wall_clock
 from tillbook.operators.joins import lookup, stack
-from tillbook.plans.cleaning import LINE, clean_master, clean_returns, clean_sales, returned_sales
+from tillbook.plans.cleaning import LINE, clean_master, clean_returns, clean_sales, sales_of_lines
 from tillbook.plans.fact import (
     FACT_COLUMNS,
     PRODUCT_ATTRIBUTES,
@@ -40,7 +40,7 @@ def changes_since(
         PRODUCTS.key,
         PRODUCT_ATTRIBUTES,
     )
-    sold = materialize(returned_sales(raw_sales, raw_returns).select(*LINE, "units", DELIVERED_AT))
+    sold = materialize(sales_of_lines(raw_sales, raw_returns).select(*LINE, "units", DELIVERED_AT))
     totals = _then_and_now(
         return_totals(clean_returns(earlier(raw_returns), earlier(sold))),
         return_totals(clean_returns(raw_returns, sold)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import CUSTOMERS, DELIVERED_AT, SALES
@@ -34,17 +34,12 @@ CUSTOMER_ATTRIBUTES = tuple(name for name in CUSTOMERS.columns if name != CUSTOM
 def merge_order_lines(warehouse: Warehouse, raw_sales: DataFrame) -> None:
     """Merge a delivery into the table of one row for each order line."""
     arrivals = valid_rows(raw_sales.select(*SALES.columns, DELIVERED_AT), SALES).dropna(subset=LINE)
-    upsert(warehouse, ORDER_LINES_TABLE, LINE, arrivals, latest_lines, BY_ORDER_MONTH)
+    upsert(warehouse, ORDER_LINES_TABLE, LINE, arrivals, _latest_line(), BY_ORDER_MONTH)
 
 
-def latest_lines(versions: DataFrame) -> DataFrame:
-    """The winning version of each order line."""
-    return (
-        versions.groupBy(*LINE)
-        .agg(F.max(F.struct(*LINE_PRECEDENCE)).alias("winner"))
-        .select(*LINE, "winner.*")
-        .select(*SALES.columns, DELIVERED_AT)
-    )
+def _latest_line() -> Column:
+    greatest = F.max(F.struct(*LINE_PRECEDENCE, *LINE))
+    return F.struct(*[greatest[name].alias(name) for name in (*SALES.columns, DELIVERED_AT)])
 
 
 def merge_customers(warehouse: Warehouse, raw_customers: DataFrame) -> None:
@@ -59,24 +54,20 @@ def merge_customers(warehouse: Warehouse, raw_customers: DataFrame) -> None:
         f"{DELIVERED_AT} AS first_delivered_at",
         f"{DELIVERED_AT} AS last_delivered_at",
     )
-    upsert(warehouse, CUSTOMERS_TABLE, [CUSTOMERS.key], arrivals, _latest_customer, BY_FIRST_YEAR)
+    upsert(warehouse, CUSTOMERS_TABLE, [CUSTOMERS.key], arrivals, _latest_customer(), BY_FIRST_YEAR)
 
 
-def _latest_customer(versions: DataFrame) -> DataFrame:
+def _latest_customer() -> Column:
     """The latest delivery agrees with itself if its least record equals its greatest."""
     record = F.struct("conflicted", *CUSTOMER_ATTRIBUTES).alias("record")
     latest_first = F.expr("TIMESTAMP_NTZ '1970-01-01' - last_delivered_at")
-    extremes = versions.groupBy(CUSTOMERS.key).agg(
-        F.min(F.struct(latest_first, record))["record"].alias("least"),
-        F.max(F.struct("last_delivered_at", record))["record"].alias("greatest"),
-        F.min("first_delivered_at").alias("first_delivered_at"),
-        F.max("last_delivered_at").alias("last_delivered_at"),
-    )
-    conflicted = F.expr("greatest.conflicted OR least <> greatest")
-    return extremes.select(
+    least = F.min(F.struct(latest_first, record))["record"]
+    greatest = F.max(F.struct("last_delivered_at", record))["record"]
+    conflicted = greatest["conflicted"] | (least != greatest)
+    return F.struct(
         CUSTOMERS.key,
-        *[F.when(~conflicted, F.col("least")[name]).alias(name) for name in CUSTOMER_ATTRIBUTES],
+        *[F.when(~conflicted, least[name]).alias(name) for name in CUSTOMER_ATTRIBUTES],
         conflicted.alias("conflicted"),
-        "first_delivered_at",
-        "last_delivered_at",
+        F.min("first_delivered_at").alias("first_delivered_at"),
+        F.max("last_delivered_at").alias("last_delivered_at"),
     )

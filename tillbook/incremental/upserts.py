@@ -5,12 +5,13 @@ A job that stopped anywhere between such writes is mended by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.duplicates import deduplicate, new_rows
-from tillbook.operators.joins import matching, not_matching
+from tillbook.operators.joins import matching, not_matching, stack
 from tillbook.session import materialize
 from tillbook.sources.warehouse import Partitioning, Warehouse
 
@@ -57,18 +58,29 @@ def upsert(
     table: str,
     key: Sequence[str],
     arrivals: DataFrame,
-    resolve: Callable[[DataFrame], DataFrame],
+    winner: Column,
     by: Partitioning,
 ) -> None:
     """Merge ``arrivals`` into a table with one row for each key.
 
-    ``resolve`` gets the arrivals together with the stored rows of their keys, and returns the row
-    to keep for each key.
+    ``winner`` aggregates a key's arrivals, together with its stored row, into a struct of the row
+    to keep. Only the partitions that a changed row leaves or enters are rewritten.
     """
     if not warehouse.arranged(table, by):
-        warehouse.replace(table, resolve(arrivals), by)
+        warehouse.replace(table, arrivals.groupBy(*key).agg(winner.alias("new")).select("new.*"), by)
         return
     arrivals = materialize(arrivals)
-    current = materialize(matching(warehouse.read(table), arrivals, key).select(*arrivals.columns))
-    winners = materialize(resolve(current.unionByName(arrivals)))
-    replace_rows(warehouse, table, key, current, winners, by)
+    stored = matching(warehouse.read(table), arrivals, key)
+    changes = materialize(
+        stack([arrivals, stored.withColumn("is_stored", F.lit(True))])
+        .groupBy(*key)
+        .agg(
+            F.max(F.when(F.col("is_stored"), F.struct(*arrivals.columns))).alias("old"),
+            winner.alias("new"),
+        )
+        .where("old IS DISTINCT FROM new")
+    )
+    old, new = changes.where("old IS NOT NULL").select("old.*"), changes.select("new.*")
+    if changed := by.values_in(stack([old, new])):
+        others = not_matching(warehouse.read(table, changed), old, key)
+        warehouse.replace_partitions(table, new, by, changed, carried=others)

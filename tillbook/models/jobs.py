@@ -59,4 +59,4 @@ def product_recommendations(
 ) -> DataFrame:
     """Five active products to offer each customer next."""
     tables = Tables(spark, data_dir)
-    return recommend(tables.sales, tables.products, trained_before)
+    return recommend(tables.sales_with_repeats, tables.products, trained_before)

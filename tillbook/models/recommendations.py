@@ -57,7 +57,7 @@ def recommend(
 
 
 def _purchases(sales: DataFrame, before: date) -> DataFrame:
-    firsts = (
+    firsts = materialize(
         sales.where(F.col("order_date") < before)
         .dropna(subset=["customer_id", "product_id"])
         .groupBy("customer_id", "product_id")
@@ -84,14 +84,14 @@ def _ties(purchases: DataFrame, on_offer: DataFrame) -> DataFrame:
     same_day_order = F.xxhash64("customer_id", "product_id")
     history = Window.partitionBy("customer_id", "part").orderBy("first_date", same_day_order)
     following = F.array(*[F.lead("product_id", step + 1).over(history) for step in range(REACH)])
-    meetings = (
+    meetings = materialize(
         purchases.select("product_id", following.alias("following"))
-        .select("product_id", F.explode("following").alias("partner"))
-        .where("partner IS NOT NULL")
-        .selectExpr("stack(2, product_id, partner, partner, product_id) AS (product_id, partner)")
-        .groupBy("product_id", "partner")
+        .select("product_id", F.explode("following").alias("other"))
+        .where("other IS NOT NULL")
+        .selectExpr("least(product_id, other) AS one", "greatest(product_id, other) AS other")
+        .groupBy("one", "other")
         .agg(F.count("*").alias("met"))
-    )
+    ).selectExpr("stack(2, one, other, other, one) AS (product_id, partner)", "met")
     neighbours = meetings.groupBy("product_id").agg(F.sum("met").alias("neighbours"))
     shares = on_offer.selectExpr("product_id AS partner", "share")
     tie = F.expr("met - neighbours * share") / (F.col("neighbours") + PRIOR_NEIGHBOURS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import lookup_form
 from tillbook.session import materialize
 
+LINE_COLUMNS = ("order_line_id", "product_id", "channel", "order_date")
 HASHED_FEATURES = 1024
 PENALTY = 1e-3
 
@@ -36,19 +37,23 @@ def score_return_risk(fact: DataFrame, trained_before: date) -> DataFrame:
     table that hardly grows with the fact.
     """
     features = _features()
-    lines = fact.withColumns(features | {"returned": F.col("returned_qty") > 0})
-    earlier = F.col("order_date") < trained_before
+    lines = materialize(
+        fact.select(
+            *LINE_COLUMNS,
+            (F.col("returned_qty") > 0).alias("returned"),
+            *[value.alias(name) for name, value in features.items()],
+        )
+    )
+    is_earlier = F.col("order_date") < trained_before
     label = F.col("returned").cast("double").alias("label")
-    cells = materialize(lines.where(earlier).groupBy(*features, label).count())
+    cells = materialize(lines.where(is_earlier).groupBy(*features, label).count())
 
-    if cells.isEmpty():
-        scored = lines.where(~earlier).withColumn("return_probability", F.lit(0.0))
-    else:
-        hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
+    later, probability = lines.where(~is_earlier), F.lit(0.0)
+    if not cells.isEmpty():
+        hasher = FeatureHasher(
+            inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+        )
         regression = LogisticRegression(weightCol="count", regParam=PENALTY, tol=1e-4)
-        model = Pipeline(stages=[hasher, regression]).fit(cells)
+        later = Pipeline(stages=[hasher, regression]).fit(cells).transform(later)
         probability = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(lines.where(~earlier)).withColumn("return_probability", probability)
-    return scored.select(
-        "order_line_id", "product_id", "channel", "order_date", "returned", "return_probability"
-    )
+    return later.select(*LINE_COLUMNS, "returned", probability.alias("return_probability"))

@@ -28,12 +28,15 @@ def cluster_customers(behaviour: DataFrame, clusters: int = 5, seed: int = 1) ->
         F.log1p(F.greatest("net_revenue", F.lit(0))),
     ]
     moments = behaviour.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    if moments[0][0] is None:
+    point = [
+        (axis - mean) / spread if spread else F.lit(0.0)
+        for axis, (mean, spread) in zip(axes, moments)
+    ]
+    cell = F.array(*[F.round(value / GRID_STEP) * GRID_STEP for value in point]).alias("cell")
+    grid = materialize(behaviour.groupBy(cell).count().sortWithinPartitions("cell"))
+    if grid.count() < 2:
         return behaviour.withColumn("cluster_id", F.lit(0))
 
-    point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)]
-    cell = F.array(*[F.round(value / GRID_STEP) * GRID_STEP for value in point]).alias("cell")
-    grid = behaviour.groupBy(cell).count().sortWithinPartitions("cell")
     means = KMeans(k=clusters, seed=seed, tol=SETTLED, maxIter=100, weightCol="count")
     model = means.fit(grid.withColumn("features", array_to_vector(F.col("cell"))))
     placed = model.transform(behaviour.withColumn("features", array_to_vector(F.array(*point))))

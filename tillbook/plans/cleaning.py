@@ -48,9 +48,9 @@ def clean_master(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) ->
     return drop_conflicts(typed_rows(raw, feed), [feed.key], ignore)
 
 
-def returned_sales(raw_sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """The valid sales rows of the lines in ``returns``. The many others are never parsed."""
-    return valid_rows(matching(raw_sales, returns, LINE), SALES)
+def sales_of_lines(raw_sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The valid sales rows of the line ids in ``lines``. The many others are never parsed."""
+    return valid_rows(matching(raw_sales, lines, LINE), SALES)
 
 
 def units_sold(sales: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def chargeable_returns(raw: DataFrame, raw_sales: DataFrame) -> DataFrame:
     Any valid sale covers a return of one unit, so only the few larger ones are looked up.
     """
     larger = typed_rows(raw, RETURNS).where("return_qty > 1")
-    sold = units_sold(returned_sales(raw_sales, larger))
+    sold = units_sold(sales_of_lines(raw_sales, larger))
     return not_refuted_by(deduplicate(valid_rows(raw, RETURNS), LINEAGE), sold, LINE, COVERED)
 
 

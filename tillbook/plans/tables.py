@@ -67,13 +67,23 @@ class Tables:
     def sales(self) -> DataFrame:
         return self._silver(SALES, cleaning.clean_sales)
 
+    @cached_property
+    def sales_with_repeats(self) -> DataFrame:
+        """The silver sales, some perhaps more than once. Spares a shuffle where that is harmless."""
+        return self._silver(SALES, lambda raw: cleaning.valid_rows(raw, SALES))
+
     @cached_property
     def returns(self) -> DataFrame:
         def clean(raw: DataFrame) -> DataFrame:
-            return cleaning.clean_returns(raw, cleaning.returned_sales(self.raw(SALES), raw))
+            return cleaning.clean_returns(raw, cleaning.sales_of_lines(self.raw(SALES), raw))
 
         return self._silver(RETURNS, clean)
 
+    @cached_property
+    def returns_with_orphans(self) -> DataFrame:
+        """The silver returns, and perhaps some that match no sale. Cheaper to join to the sales."""
+        return self._silver(RETURNS, lambda raw: cleaning.chargeable_returns(raw, self.raw(SALES)))
+
     @cached_property
     def products(self) -> DataFrame:
         return self._silver(PRODUCTS, lambda raw: cleaning.clean_master(raw, PRODUCTS))
@@ -98,14 +108,10 @@ class Tables:
         """The fact rows. A job that needs no products or no returns may leave that feed out."""
         if self._warehouse.exists(FACT_TABLE):
             return self._warehouse.read(FACT_TABLE).select(*fact.FACT_COLUMNS)
-
-        def chargeable(raw: DataFrame) -> DataFrame:
-            return cleaning.chargeable_returns(raw, self.raw(SALES))
-
         return fact.build_fact(
             self.sales,
             self.products if products else None,
-            self._silver(RETURNS, chargeable) if returns else None,
+            self.returns_with_orphans if returns else None,
         )
 
     def _read_raw(self, feed: Feed) -> DataFrame:

@@ -99,29 +99,16 @@ def rolling_activity(sales: DataFrame, days: int = 28) -> DataFrame:
     seen in the window before, and leaves ``days`` after a sighting that no other follows in time.
     The counts are running sums of these moves. Every window partition has one row a day at most.
     """
-    sightings = (
-        sales.unpivot(["channel", "order_date"], ["customer_id", "order_id"], "kind", "id").distinct()
-    )
-    same_id = Window.partitionBy("channel", "kind", "id").orderBy("order_date")
-    since = F.datediff("order_date", F.lag("order_date").over(same_id))
-    until = F.datediff(F.lead("order_date").over(same_id), "order_date")
-    moves = sightings.select(
-        "channel",
-        "order_date",
-        F.when(F.col("id").isNotNull(), F.col("kind")).alias("kind"),
-        since.isNull().cast("int").alias("first"),
-        F.when(since < days, 0).otherwise(1).alias("enters"),
-        F.when(until < days, 0).otherwise(1).alias("leaves"),
-    )
-    daily = moves.groupBy("channel", "order_date", "kind").agg(*sums("first", "enters", "leaves"))
-    arrivals = daily.selectExpr("channel", "order_date", "kind", "first", "enters AS change", "true AS sold")
-    departures = daily.selectExpr(
-        "channel", f"order_date + {days} AS order_date", "kind", "-first AS first", "-leaves AS change"
-    )
+    daily = _moves(sales, days).groupBy("channel", "order_date", "kind")
+    on_the_day_and_after = f"""
+        stack(2, order_date, true, first, enters, order_date + {days}, false, -first, -leaves)
+        AS (order_date, sold, first, change)
+    """
     of_customers, of_orders = F.col("kind") == "customer_id", F.col("kind") == "order_id"
     so_far = Window.partitionBy("channel").orderBy("order_date")
     return (
-        stack([arrivals, departures])
+        daily.agg(*sums("first", "enters", "leaves"))
+        .selectExpr("channel", "kind", on_the_day_and_after)
         .groupBy("channel", "order_date")
         .agg(
             F.sum(sum_if(of_customers, "change")).over(so_far).alias("active_customers"),
@@ -134,6 +121,22 @@ def rolling_activity(sales: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
+def _moves(sales: DataFrame, days: int) -> DataFrame:
+    """For each day on which an id is seen: whether it is its ``first``, ``enters`` or ``leaves``."""
+    ids = sales.unpivot(["channel", "order_date"], ["customer_id", "order_id"], "kind", "id")
+    same_id = Window.partitionBy("channel", "kind", "id").orderBy("order_date")
+    since = F.datediff("order_date", F.lag("order_date").over(same_id))
+    until = F.datediff(F.lead("order_date").over(same_id), "order_date")
+    return ids.distinct().select(
+        "channel",
+        "order_date",
+        F.when(F.col("id").isNotNull(), F.col("kind")).alias("kind"),
+        since.isNull().cast("int").alias("first"),
+        F.when(since < days, 0).otherwise(1).alias("enters"),
+        F.when(until < days, 0).otherwise(1).alias("leaves"),
+    )
+
+
 def link_accounts(raw_customers: DataFrame, max_sharing: int = 20) -> DataFrame:
     """Give each account the person it belongs to, by chains of shared addresses and cards.
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feeds import CUSTOMERS, RETURNS, SALES, TARGETS
+from tillbook.operators.itemsets import Baskets
 from tillbook.plans.tables import Tables, store
 from tillbook.reports import (
     attainment,
@@ -59,6 +60,11 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.year_on_year_bridge(Tables(spark, data_dir).fact(returns=False))
 
 
+def margin_mix_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's year-on-year change in gross margin, split into category mix and rate."""
+    return trends.margin_bridge(Tables(spark, data_dir).fact())
+
+
 def performance_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late sales and returns changed each month after it was closed."""
     tables = Tables(spark, data_dir)
@@ -106,6 +112,12 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.scorecard(tables.fact(), tables.products)
 
 
+def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's goods come back, and what each reason costs in refunds."""
+    tables = Tables(spark, data_dir)
+    return products.return_reasons(*tables.returns_with_sales(), tables.products)
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products in classes A, B and C by their cumulative share of revenue."""
     return products.abc_classes(Tables(spark, data_dir).fact(products=False))
@@ -116,19 +128,23 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.best_sellers(Tables(spark, data_dir).fact())
 
 
+def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
+    return baskets.order_baskets(Tables(spark, data_dir).sales_with_repeats)
+
+
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that are bought together, with confidence and lift."""
-    return baskets.pair_affinity(baskets.order_baskets(Tables(spark, data_dir).sales))
+    return baskets.pair_affinity(_baskets(spark, data_dir))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four products that are ordered together often enough to bundle."""
-    return baskets.bundles(baskets.order_baskets(Tables(spark, data_dir).sales))
+    return baskets.bundles(_baskets(spark, data_dir))
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of products that being bought together ties to each other."""
-    return baskets.affinity_groups(baskets.order_baskets(Tables(spark, data_dir).sales))
+    return baskets.affinity_groups(_baskets(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +161,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = SCORIN
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's distinct customers and orders over a rolling 28 days."""
-    return customers.rolling_activity(Tables(spark, data_dir).sales)
+    return customers.rolling_activity(Tables(spark, data_dir).sales_with_repeats)
 
 
 def customer_account_linking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import or_zero, ratio, sums
+from tillbook.functions.labels import lookup_form
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running_totals, top_k
+from tillbook.plans.cleaning import LINE
+from tillbook.plans.fact import with_product
 from tillbook.plans.performance import MONTH_AND_CHANNEL
 from tillbook.session import materialize
 
@@ -79,3 +82,25 @@ def best_sellers(fact: DataFrame, count: int = 10) -> DataFrame:
         "net_units",
         ratio("net_revenue", "total").alias("revenue_share"),
     )
+
+
+def return_reasons(returns: DataFrame, returned_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The returns of each category by their reason, compared regardless of case and spacing.
+
+    Each return counts once: if the rows of its line name several products, for the smallest id.
+    """
+    lines = returned_sales.groupBy(*LINE).agg(F.min("product_id").alias("product_id"))
+    reason = F.nullif(lookup_form(F.regexp_replace("return_reason", r"\s+", " ")), F.lit(""))
+    reasons = materialize(
+        with_product(lookup(returns, lines, LINE), products)
+        .groupBy("product_category", reason.alias("reason"))
+        .agg(
+            F.count("*").alias("return_count"),
+            F.sum("return_qty").alias("returned_qty"),
+            *sums("refund_amount"),
+        )
+    )
+    totals = reasons.groupBy("product_category").agg(F.sum("returned_qty").alias("total"))
+    return lookup(reasons, totals, ["product_category"], nulls_match=True).select(
+        *reasons.columns, ratio("returned_qty", "total").alias("share_of_units")
+    )

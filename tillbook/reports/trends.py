@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,50 +25,58 @@ def growth_by_channel(fact: DataFrame) -> DataFrame:
     def growth(earlier: str) -> Column:
         return ratio(F.col("net_revenue") - F.col(earlier), F.abs(earlier))
 
+    all_channels = F.sum("net_revenue").over(Window.partitionBy("month"))
     return (
         fact.groupBy(*MONTH_AND_CHANNEL)
         .agg(*sums("net_revenue"))
-        .withColumns({"prior_month_revenue": revenue(-1, -1), "prior_year_revenue": revenue(-12, -12)})
-        .withColumns(
-            {
-                "month_growth": growth("prior_month_revenue"),
-                "year_growth": growth("prior_year_revenue"),
-                "trailing_12m_revenue": revenue(-11, 0),
-                "revenue_share": ratio(
-                    "net_revenue", F.sum("net_revenue").over(Window.partitionBy("month"))
-                ),
-            }
+        .select(
+            "*",
+            revenue(-1, -1).alias("prior_month_revenue"),
+            revenue(-12, -12).alias("prior_year_revenue"),
+        )
+        .select(
+            "*",
+            growth("prior_month_revenue").alias("month_growth"),
+            growth("prior_year_revenue").alias("year_growth"),
+            revenue(-11, 0).alias("trailing_12m_revenue"),
+            ratio("net_revenue", all_channels).alias("revenue_share"),
         )
     )
 
 
-def year_on_year_bridge(fact: DataFrame) -> DataFrame:
-    """Split each category's change in sales into volume, price, new products and lost products."""
-    product = ("product_category", "product_id")
-    yearly = fact.groupBy(F.year("order_date").alias("year"), *product).agg(
-        F.sum("units").alias("units"), F.sum("sales_net_revenue").alias("revenue")
+def _beside_prior_year(fact: DataFrame, by: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    """Each amount's sum for each ``order_year``, and as ``prior_<name>`` for the year before."""
+    yearly = fact.groupBy(F.year("order_date").alias("year"), *by).agg(
+        *[F.sum(column).alias(name) for name, column in amounts.items()]
     )
     # Each year's total takes part twice: as itself, and as the year before the next.
     roles = F.expr("stack(2, year, false, year + 1, true) AS (order_year, is_prior)")
     prior = F.col("is_prior")
-    side_by_side = (
-        yearly.select(roles, *product, "units", "revenue")
-        .groupBy("order_year", *product)
+    return (
+        yearly.select(roles, *by, *amounts)
+        .groupBy("order_year", *by)
         .agg(
-            sum_if(prior, "units").alias("prior_units"),
-            sum_if(prior, "revenue").alias("prior_revenue"),
-            sum_if(~prior, "units").alias("units"),
-            sum_if(~prior, "revenue").alias("revenue"),
+            *[sum_if(prior, name).alias(f"prior_{name}") for name in amounts],
+            *[sum_if(~prior, name).alias(name) for name in amounts],
         )
     )
 
+
+def year_on_year_bridge(fact: DataFrame) -> DataFrame:
+    """Split each category's change in sales into volume, price, new products and lost products."""
+    products = _beside_prior_year(
+        fact, ["product_category", "product_id"], {"units": "units", "revenue": "sales_net_revenue"}
+    )
     units, prior_units = F.col("units"), F.col("prior_units")
     continued = (units > 0) & (prior_units > 0)
-    volume = prorate_to_cents(F.col("prior_revenue"), units - prior_units, F.nullif(prior_units, F.lit(0)))
+    volume = prorate_to_cents(
+        F.col("prior_revenue"), units - prior_units, F.nullif(prior_units, F.lit(0))
+    )
     price = F.expr("revenue - prior_revenue - volume").cast("decimal(38,10)")
     year = Window.partitionBy("order_year")
+    both_years_sold = (F.max(units).over(year) > 0) & (F.max(prior_units).over(year) > 0)
     return (
-        side_by_side.withColumn("volume", volume)
+        products.withColumn("volume", volume)
         .groupBy("order_year", "product_category")
         .agg(
             *sums("prior_revenue"),
@@ -76,7 +86,48 @@ def year_on_year_bridge(fact: DataFrame) -> DataFrame:
             sum_if(units == 0, -F.col("prior_revenue")).alias("lost_effect"),
             *sums("revenue", "units", "prior_units"),
         )
-        .withColumn("comparable", (F.max(units).over(year) > 0) & (F.max(prior_units).over(year) > 0))
+        .withColumn("comparable", both_years_sold)
         .where("comparable")
         .drop("units", "prior_units", "comparable")
     )
+
+
+def margin_bridge(fact: DataFrame) -> DataFrame:
+    """Split each channel's change in gross margin from the year before among its categories.
+
+    A category's ``mix_effect`` comes from its share of revenue changing while its margin lay above
+    or below the channel's. Its ``rate_effect`` comes from its own margin changing; a new category is
+    held against the channel's. Over all categories, the two add up to the channel's change. Only
+    lines with a cost count, and only years in which these had positive revenue.
+    """
+    categories = _beside_prior_year(
+        fact.where("standard_unit_cost IS NOT NULL"),
+        ["channel", "product_category"],
+        {"revenue": "net_revenue", "profit": "gross_profit"},
+    )
+    channel = Window.partitionBy("order_year", "channel")
+    totals = {
+        "prior_total": F.sum("prior_revenue").over(channel),
+        "total": F.sum("revenue").over(channel),
+        "prior_total_profit": F.sum("prior_profit").over(channel),
+    }
+    prior_share, share = ratio("prior_revenue", "prior_total"), ratio("revenue", "total")
+    prior_margin = ratio("prior_profit", "prior_revenue")
+    channel_margin = ratio("prior_total_profit", "prior_total")
+    expected_margin = F.coalesce(prior_margin, channel_margin)
+    contribution_change = ratio("profit", "total") - ratio("prior_profit", "prior_total")
+    return (
+        categories.withColumns(totals)
+        .where("prior_total > 0 AND total > 0")
+        .select(
+            "order_year",
+            "channel",
+            "product_category",
+            prior_share.alias("prior_share"),
+            share.alias("share"),
+            prior_margin.alias("prior_margin"),
+            ratio("profit", "revenue").alias("margin"),
+            ((share - prior_share) * (expected_margin - channel_margin)).alias("mix_effect"),
+            (contribution_change - (share - prior_share) * expected_margin).alias("rate_effect"),
+        )
+    )

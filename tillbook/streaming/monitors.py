@@ -29,15 +29,29 @@ DELIVERY_REVENUE_TABLE = f"{STATE_LAYER}.delivery_revenue"
 THRESHOLD_PERCENTS = (50, 75, 100)
 
 
-def reject_rates(raw_sales: DataFrame) -> DataFrame:
-    """Each channel's share of invalid rows in seven-day windows that start every midnight."""
-    judged = evaluate_once(typed_rows(raw_sales, SALES), list(SALES.readers))
-    rows = judged.select(DELIVERED_AT, "channel", breaks_any(SALES.rules).alias("rejected"))
+def daily_rejects(raw_sales: DataFrame) -> DataFrame:
+    """Each channel's rows and invalid rows for each day of delivery."""
+    judged = evaluate_once(typed_rows(raw_sales, SALES), [rule.column for rule in SALES.rules])
+    return (
+        judged.groupBy(F.window(DELIVERED_AT, "1 day"), "channel")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(breaks_any(SALES.rules)).alias("rejected_rows"),
+        )
+        .selectExpr("window.start AS day", "channel", "row_count", "rejected_rows")
+    )
+
+
+def reject_rates(daily: DataFrame) -> DataFrame:
+    """Each channel's share of invalid rows in seven-day windows that start every midnight.
+
+    A sliding window copies its input seven times, so it is applied to the daily counts.
+    """
     enough = F.col("row_count") >= MIN_ROWS_FOR_ALERT
     too_many = F.col("rejected_rows") * 100 > F.col("row_count") * ALERT_ABOVE_PERCENT
     return (
-        rows.groupBy(F.window(DELIVERED_AT, "7 days", "1 day"), "channel")
-        .agg(F.count("*").alias("row_count"), F.count_if("rejected").alias("rejected_rows"))
+        daily.groupBy(F.window("day", "7 days", "1 day"), "channel")
+        .agg(*sums("row_count", "rejected_rows"))
         .select(
             F.to_date("window.start").alias("window_start"),
             "channel",
@@ -57,10 +71,10 @@ def watch_reject_rates(
     Spark's state, and so the table, is two counts for each day and channel, whatever the volume.
     """
 
-    def store(rates: DataFrame, _: int) -> None:
-        warehouse.replace(REJECT_RATES_TABLE, rates)
+    def store(daily: DataFrame, _: int) -> None:
+        warehouse.replace(REJECT_RATES_TABLE, reject_rates(daily))
 
-    stream = reject_rates(landed_rows(warehouse.spark, sales_folder, SALES))
+    stream = daily_rejects(landed_rows(warehouse.spark, sales_folder, SALES))
     return start(stream, warehouse, REJECT_RATES_TABLE, store, interval, "complete")
 
 
