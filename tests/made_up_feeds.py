@@ -78,21 +78,27 @@ def odd_feed_lines() -> Files:
         ("sales", "plain.csv"): [header, line, "", line, header, "L2,O2", f"{line},surplus", ",,,"],
         ("sales", "March (2) 100%+[a].csv"): [
             " \t",
-            '﻿"units","order_line_id","export_batch","unit_price","order_date",discount_pct',
+            '\ufeff"units","order_line_id","export_batch","unit_price","order_date",discount_pct',
             '"3"," L3 ","7","5.5",05.01.2025,"0,1"',
             '"","say \\"hi\\", twice",,1',
         ],
         ("sales", "_only header.csv"): [header],
         ("sales", ".blank"): ["", "  "],
-        ("products", "products.csv"): ["﻿product_id,standard_unit_cost,,Product_Name", "P1,4,x,y"],
+        ("products", "products.csv.gz"): ["\ufeffproduct_id,standard_unit_cost,,X", "P1,4,x,y"],
         ("monthly_targets", "a/b.csv"): [",".join(TARGETS.columns), "01/2025,Online,100,0.4"],
         ("stock", "plain.csv"): ["product_id,on_hand", "P1,4"],
     }
 
 
-ODD_IDS = (None, "", " ", "0", "p1", " P1", "007", "7", "🛒", "￿")
-ODD_NUMBERS = (None, "", " ", "0", "-1", "+2", "\t3 ", "2.0", "1e1", "1,5", "n/a", "0.004", "9" * 12)
-ODD_DATES = (None, "", "31.02.2025", "5.1.2025", " 2025-01-05", "01.01.1970", "0001-01-01", "9999/11/30")
+ODD_IDS = (None, "", " ", "0", "p1", " P1", "007", "7", "🛒", "\uffff")
+ODD_NUMBERS = (
+    *(None, "", " ", "n/a", "9" * 12),
+    *("0", "-1", "+2", "\t3 ", "2.0", "1e1", "1,5", "0.004", "4.50 €"),
+)
+ODD_DATES = (
+    *(None, "", "31.02.2025", "5.1.2025", " 2025-01-05", "09/14/2025", "01.10.25"),
+    *("01.01.1970", "0001-01-01", "9999/11/30"),
+)
 CHANNELS = ("Online", " online ", "ONLINE", "Market Place", "store", "onlin", "phone", "", None)
 DISCOUNTS = ("0", "0.00", "10%", "0,1", " 12,5 %", "0.3", "0.45", "1", "33.3333%", "10", "-5%")
 FIRST_DAY = date(2024, 11, 25)
@@ -147,9 +153,10 @@ class _Sender:
         return self.id("P", 50), name, category, flag, self.number(4, "6.5"), self.number(10, 12)
 
     def customers(self, day: str | None) -> tuple:
-        labels = (self.pick("new", "VIP ", "vipp", None), self.pick("HH", "SÜD", "Süd", "ost"))
+        segment = self.pick("new", "VIP ", "vipp", None)
+        region, country = self.pick("HH", "SÜD", "Su\u0308d", "ost"), self.pick("de", None)
         email = self.mostly(f"Person{self.pick(*range(60))}@example.com ", ODD_IDS)
-        return self.id("C", 70), *labels, day, self.pick("de", None), email, self.id("K", 300)
+        return self.id("C", 70), segment, region, day, country, email, self.id("K", 300)
 
     def monthly_targets(self, _: str | None) -> tuple:
         month = self.pick("12/2024", "2025-09", "09/2025", "2025-10", "2025-11", "3/2025", None)
@@ -157,7 +164,7 @@ class _Sender:
 
 
 def odd_feeds(seed: int = 1) -> dict[Feed, list[dict]]:
-    """Small feeds with nulls, repeats, shared keys, one dominant key and the limits of each type."""
+    """Small feeds with nulls, repeats, shared keys, a dominant key and the largest values."""
     sender = _Sender(seed)
     counts = {SALES: 700, RETURNS: 250, PRODUCTS: 70, CUSTOMERS: 90, TARGETS: 40}
     feeds = {feed: sender.rows(feed, count) for feed, count in counts.items()}

@@ -37,11 +37,12 @@ def test_layers_then_a_merge_then_a_report(spark, command, raw_dir, tmp_path):
 
     delivery = write_extracts(tmp_path / "delivery", {SALES: [row(SALES, order_line_id="L2")]})
     command("merge", "gold.fact_sales", delivery, *tables)
-    output = tmp_path / "scores"
-    command("run", "customer_rfm_scores", tables[1], "--set", "as_of=2025-01-15", "--output", output)
+    output, as_of = tmp_path / "scores", ("--set", "as_of=2025-01-15")
+    command("run", "customer_rfm_scores", tmp_path / "tables", *as_of, "--output", output)
     scores = spark.read.parquet(str(output)).first()
     assert (scores.recency_days, scores.net_revenue) == (10, 30)
-    assert len(command("tables", "--superseded", *tables).splitlines()) == 2
+    assert len(command("superseded", *tables).splitlines()) == 2
+    assert "From one finished refresh: no" in command("tables", *tables)
 
 
 def test_strict_refresh_names_the_unreadable_number(command, raw_dir, tmp_path):

@@ -16,7 +16,7 @@ def read(spark, folder, files):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "plain.csv": "a,b\n1,2\n",
-        "swapped.csv": '﻿"b","a"\r\n4,3\r\n',
+        "swapped.csv": '\ufeff"b","a"\r\n4,3\r\n',
         "2025/other (1) 100%+[x].csv": "\n \t\nextra,a\nx,5\n",
         "packed.csv.gz": gzip.compress(b"b\n6\n"),
         "header only.csv": "a,b",

@@ -52,7 +52,7 @@ def test_distinct_counts_are_within_five_percent(spark, sample):
 
 
 def test_percentiles_are_within_one_percent_of_their_rank(spark, sample):
-    exact = {(month, channel): values for month, channel, values in rows_by_sql(ORDER_VALUES, sample)}
+    exact = {row[:2]: row[2] for row in rows_by_sql(ORDER_VALUES, sample)}
     estimated = jobs.approx_order_value_quantiles(spark, sample).collect()
     assert len(estimated) == len(estimates.PERCENTILES) * len(exact)
     for month, channel, percentile, orders, value in estimated:
@@ -74,7 +74,7 @@ def test_frequent_products_miss_none_and_add_no_rare_one(spark, sample):
 
 
 def test_frequent_products_among_far_more_products_than_are_tracked(spark):
-    product = "CASE WHEN id % 200 = 0 THEN 'frequent' WHEN id % 260 = 1 THEN 'rare' ELSE string(id) END"
+    product = "if(id % 200 = 0, 'frequent', if(id % 260 = 1, 'rare', string(id)))"
     sales = spark.range(400_000).selectExpr("'online' AS channel", f"{product} AS product_id")
     (found,) = estimates.frequent_products(sales).collect()
     assert found.product_id == "frequent"

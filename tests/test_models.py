@@ -22,6 +22,9 @@ from tillbook.plans.tables import Tables
 from tillbook.session import materialize
 
 JULY, OCTOBER = date(2025, 7, 1), date(2025, 10, 1)
+CHANNEL_RATES = """
+SELECT channel, avg(sign(returned_qty)) FROM fact_sales WHERE month < '2025-07-01' GROUP BY channel
+"""
 PURCHASES = """
 SELECT DISTINCT customer_id, product_id, order_date < DATE '2025-10-01'
 FROM silver_sales
@@ -43,11 +46,10 @@ def held_out(products, column, model):
 
 
 def test_return_risk_beats_the_rate_of_the_channel(spark, medium_sample):
-    rates = f"SELECT channel, avg(sign(returned_qty)) FROM fact_sales WHERE month < '{JULY}' GROUP BY 1"
     scored = jobs.return_risk_model(spark, medium_sample).toPandas()
-    baseline = scored.channel.map(dict(rows_by_sql(rates, medium_sample))).fillna(0)
-    ours, theirs = (area_under_curve(s, scored.returned) for s in (scored.return_probability, baseline))
-    assert ours > theirs + 0.02
+    baseline = scored.channel.map(dict(rows_by_sql(CHANNEL_RATES, medium_sample))).fillna(0)
+    to_beat = area_under_curve(baseline, scored.returned) + 0.02
+    assert area_under_curve(scored.return_probability, scored.returned) > to_beat
     assert scored.return_probability.mean() == pytest.approx(baseline.mean(), rel=0.2)
 
 
@@ -85,8 +87,8 @@ def test_forecast_beats_the_average_month_without_seeing_later_sales(spark, medi
 def test_forecast_from_a_short_and_odd_history_is_finite(spark, odd_sample):
     fact = Tables(spark, odd_sample).fact(products=False, returns=False)
     months = forecast_revenue(fact, date(2023, 1, 1), OCTOBER, min_months=3).collect()
-    assert months
-    assert all(month.channel is not None and 0 <= month.forecast_revenue < math.inf for month in months)
+    assert months and all(month.channel is not None for month in months)
+    assert all(0 <= month.forecast_revenue < math.inf for month in months)
 
 
 def test_cost_estimates_halve_the_error_of_one_cost_ratio(spark, medium_sample):
@@ -133,7 +135,7 @@ def test_clusters_are_tight_and_settled(spark, medium_sample):
 
 
 def test_equal_buyers_share_a_cluster(spark):
-    alike = spark.range(9).selectExpr("id", "7 AS recency_days", "0 AS orders", "-5.0 AS net_revenue")
+    alike = spark.range(9).selectExpr("7 AS recency_days", "0 AS orders", "-5.0 AS net_revenue")
     assert cluster_customers(alike).groupBy("cluster_id").count().first()["count"] == 9
 
 
@@ -145,7 +147,7 @@ def test_offers_are_new_active_products_and_beat_the_bestsellers(spark, request,
         (owned if is_earlier else bought_later)[customer].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     active = dict(rows_by_sql("SELECT product_id, active_flag FROM silver_products", folder))
-    bestsellers = sorted(filter(active.get, buyers), key=lambda product: (-buyers[product], product))
+    bestsellers = sorted(filter(active.get, buyers), key=lambda each: (-buyers[each], each))
 
     offers = defaultdict(dict)
     for customer, rank, product in jobs.product_recommendations(spark, folder).collect():

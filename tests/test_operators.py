@@ -124,13 +124,16 @@ def test_components_of_a_chain_a_hub_a_ring_and_single_nodes(spark):
 
 
 @pytest.mark.parametrize(("min_baskets", "small_basket"), [(4, 32), (4, 3), (20, 2)])
-def test_frequent_sets_are_exact_whatever_counts_as_a_large_basket(spark, min_baskets, small_basket):
+def test_frequent_sets_are_exact_whichever_baskets_are_large(spark, min_baskets, small_basket):
     random = Random(4)
     baskets = [set(range(30))] + [
         {0, *random.choices(range(14), k=random.choice([1, 2, 4, 9]))} for _ in range(90)
     ]
     counts = Counter(
-        items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(basket), size)
+        items
+        for basket in baskets
+        for size in (2, 3, 4)
+        for items in combinations(sorted(basket), size)
     )
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     members = frame(spark, "basket int, item int", [*rows, *rows[:40], (None, 1), (1, None)])

@@ -22,7 +22,7 @@ READINGS = {
         " Market Place": "marketplace",
         "STORE": "retail store",
         " Online ": "online",
-        "Store ": "store ",
+        "Store\u00a0": "store\u00a0",
     },
     "region": {"HH": "Hamburg", "north": "Nord", "SÜD": "Süd", " ost ": " ost "},
     "customer_segment": {" vip": "VIP", "RETURNING": "Returning", "partner": "partner"},
@@ -56,6 +56,7 @@ READINGS = {
 READERS = {**SALES.readers, **CUSTOMERS.readers, **PRODUCTS.readers, **TARGETS.readers}
 
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+day_month_year = st.tuples(st.integers(0, 32), st.integers(0, 13), st.integers(0, 9999))
 
 
 def read(spark, column, texts):
@@ -85,7 +86,7 @@ def test_prices_agree_with_python_decimals(spark, texts):
 
 
 @few_large_examples
-@given(st.lists(st.tuples(st.integers(0, 32), st.integers(0, 13), st.integers(0, 9999)), min_size=40))
+@given(st.lists(day_month_year, min_size=40))
 def test_dates_agree_with_the_python_calendar(spark, days):
     def day(text):
         try:

@@ -42,7 +42,7 @@ def generated(spark, feed, *values):
 
 def test_both_joins_of_the_fact_split_a_hot_key(spark, configure, executed_plan):
     hot_line, hot_product = "if(id % 3 = 0, NULL, id)", "if(id % 3 = 1, 0, id)"
-    sales = generated(spark, SALES, hot_line, "id", "id", hot_product, "'2025-01-05'", 1, 1, 1, 0, 1)
+    sales = generated(spark, SALES, hot_line, "id", 1, hot_product, "'2025-01-05'", 1, 1, 1, 0, 1)
     products = generated(spark, PRODUCTS, "id", 1, 1, 1, 1, 1)
     returns = generated(spark, RETURNS, "id", "'2025-01-05'", 1, 1, 1)
     configure(AS_IF_LARGE)

@@ -47,7 +47,7 @@ def streams(spark, side_by_side, tmp_path_factory, odd_sample):
     root = tmp_path_factory.mktemp("streamed")
 
     def stream_and_compare(table):
-        warehouse, landing = Warehouse(spark, str(root / table / "tables")), root / table / "landing"
+        warehouse, landing = Warehouse(spark, str(root / table)), root / "landing" / table
         if table == PERFORMANCE_TABLE:
             build_silver(warehouse, Tables(spark, odd_sample).raw_feeds(PRODUCTS, TARGETS))
         for part in range(3):
@@ -74,7 +74,8 @@ def test_each_csv_file_is_loaded_once_however_old_it_is(warehouse, tmp_path):
     os.utime(folder / "old [1] 5%.csv", (1e9, 1e9))
     take_landed(warehouse, SALES.bronze_table, tmp_path, interrupted=True)
     stored = warehouse.read(SALES.bronze_table).select("order_id", "units", "batch", "_source_file")
-    assert_same_rows(stored, [*[("O1", "1", None, "new.csv")] * 2, ("O2", "2", "7", "old [1] 5%.csv")])
+    new, old = ("O1", "1", None, "new.csv"), ("O2", "2", "7", "old [1] 5%.csv")
+    assert_same_rows(stored, [new, new, old])
 
 
 def test_alert_needs_enough_rows_and_more_than_a_fifth_rejected(warehouse, tmp_path):

@@ -17,17 +17,18 @@ WHERE gap > 0
 
 
 def test_region_that_stopped_buying_explains_the_miss(spark, tmp_path):
-    buyers_by_month = {"2025-01": ("west", "nord"), "2025-02": ("west", "nord"), "2025-03": ("west",)}
+    regions, categories = ("west", "nord"), ("home", "office")
+    months = {"2025-01": regions, "2025-02": regions, "2025-03": ("west",)}
     feeds = {
         SALES: [
             row(SALES, order_date=f"{month}-05", customer_id=buyer, product_id=product)
-            for month, buyers in buyers_by_month.items()
+            for month, buyers in months.items()
             for buyer in buyers
-            for product in ("home", "office")
+            for product in categories
         ],
-        CUSTOMERS: [row(CUSTOMERS, customer_id=name, region=name) for name in ("west", "nord")],
-        PRODUCTS: [row(PRODUCTS, product_id=name, product_category=name) for name in ("home", "office")],
-        TARGETS: [row(TARGETS, target_month=month, revenue_target="80") for month in buyers_by_month],
+        CUSTOMERS: [row(CUSTOMERS, customer_id=name, region=name) for name in regions],
+        PRODUCTS: [row(PRODUCTS, product_id=name, product_category=name) for name in categories],
+        TARGETS: [row(TARGETS, target_month=month, revenue_target="80") for month in months],
     }
     (cause,) = target_miss_explanation(spark, write_extracts(tmp_path, feeds)).collect()
     assert (cause.month, cause.gap) == (date(2025, 3, 1), 40)
@@ -39,5 +40,6 @@ def test_region_that_stopped_buying_explains_the_miss(spark, tmp_path):
 def test_every_miss_and_nothing_else_is_explained(spark, request, sample):
     folder = request.getfixturevalue(sample)
     causes = target_miss_explanation(spark, folder).collect()
-    assert {(cause.month, cause.channel, cause.gap) for cause in causes} == set(rows_by_sql(MISSES, folder))
+    explained = {(cause.month, cause.channel, cause.gap) for cause in causes}
+    assert explained == set(rows_by_sql(MISSES, folder))
     assert all(cause.slice_rank <= 3 and cause.shortfall > 0 for cause in causes)

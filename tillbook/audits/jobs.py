@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.audits import coverage, plausibility, profiles, rejects, suggestions
 from tillbook.audits.files import audit_files
@@ -90,13 +89,8 @@ def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product, customer and line ids that refer to nothing, with their likely parent."""
-    tables = Tables(spark, data_dir)
-    return stack(
-        suggestions.orphan_ids(tables.raw(child), tables.raw(parent), parent.key).select(
-            F.lit(f"{child.name}.{parent.key}").alias("relation"), "*"
-        )
-        for child, parent in suggestions.RELATIONS
-    )
+    raw = Tables(spark, data_dir).raw_feeds(SALES, CUSTOMERS, PRODUCTS, RETURNS)
+    return suggestions.orphan_ids(raw)
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

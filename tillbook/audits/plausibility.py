@@ -101,7 +101,7 @@ def disagreeing_orders(sales: DataFrame) -> DataFrame:
     def values(*columns: Column | str) -> Column:
         return F.count_distinct(F.struct(*columns))
 
-    heads = (
+    heads = materialize(
         sales.where("order_id IS NOT NULL")
         .groupBy("order_id", "order_date", "channel", "currency", "customer_id")
         .agg(F.count("*").alias("head_lines"))

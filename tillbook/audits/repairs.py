@@ -42,8 +42,8 @@ def day_near_delivery(text: Column, delivered_on: Column) -> Column:
 def repairable_sales(raw_sales: DataFrame) -> DataFrame:
     """The lines missing from silver that become valid once their notation is mended.
 
-    Dates may be padded, short, month-first or carry a time; units may end in ``.0``; prices may have
-    a decimal comma or a currency sign. A missing or impossible value is never guessed.
+    Dates may be padded, short, month-first or carry a time; units may end in ``.0``; prices may
+    have a decimal comma or a currency sign. A missing or impossible value is never guessed.
     """
     price = F.regexp_extract("unit_price", _AMOUNT_WITH_SIGN, 1)
     mended = {

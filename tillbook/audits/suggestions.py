@@ -14,6 +14,7 @@ from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.labels import lookup_form, to_code
 from tillbook.operators.joins import lookup, matching, not_matching, stack
 from tillbook.operators.spelling import nearest_spellings
+from tillbook.session import materialize
 
 MAX_EDITS = 2
 KNOWN_LABELS = {
@@ -45,38 +46,46 @@ def unknown_labels(raw: Mapping[Feed, DataFrame], raw_targets: DataFrame) -> Dat
 
     counts = stack(value_counts(rows, list(KNOWN_LABELS[feed])) for feed, rows in raw.items())
     used = counts.where("raw_value IS NOT NULL").withColumn("word", lookup_form(F.col("raw_value")))
-    unknown = not_matching(used, known, ["column_name", "word"])
+    unknown = materialize(not_matching(used, known, ["column_name", "word"]))
     nearest = nearest_spellings(
-        used, known.withColumnRenamed("word", "known_word"), ["column_name"], MAX_EDITS
+        unknown.where("column_name <> 'active_flag'"),
+        known.withColumnRenamed("word", "known_word"),
+        by=["column_name"],
+        max_edits=MAX_EDITS,
     )
-    suggestion = F.when(F.col("column_name") != "active_flag", F.col("known_word"))
-    return lookup(unknown, nearest, ["column_name", "word"]).select(
-        "column_name", "raw_value", "row_count", suggestion.alias("suggestion")
+    return lookup(unknown, nearest, ["column_name", "word"]).selectExpr(
+        "column_name", "raw_value", "row_count", "known_word AS suggestion"
     )
 
 
-def orphan_ids(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def orphan_ids(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """The ids that no parent has, and the parents that differ only in case, padding or zeros."""
-
-    def with_loose_form(ids: DataFrame) -> DataFrame:
-        return ids.withColumn("loose", F.nullif(F.ltrim(to_code(F.col(key)), F.lit("0")), F.lit("")))
-
-    referring = children.select(key, F.lit(False).alias("is_parent"))
-    ids = referring.unionByName(parents.select(key, F.lit(True).alias("is_parent")))
-    orphans = with_loose_form(
-        ids.where(F.col(key).isNotNull())
-        .groupBy(key)
+    ids = stack(
+        raw[feed].select(
+            F.lit(f"{child.name}.{parent.key}").alias("relation"),
+            F.col(parent.key).alias("id"),
+            F.lit(feed is parent).alias("is_parent"),
+        )
+        for child, parent in RELATIONS
+        for feed in (child, parent)
+    ).where("id IS NOT NULL")
+    loose = F.nullif(F.ltrim(to_code(F.col("id")), F.lit("0")), F.lit(""))
+    orphans = materialize(
+        ids.groupBy("relation", "id")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
         .where("NOT has_parent")
+        .withColumn("loose", loose)
     )
+    alike = ["relation", "loose"]
     lookalikes = (
-        matching(with_loose_form(parents.select(key)), orphans, ["loose"])
+        matching(ids.where("is_parent").withColumn("loose", loose), orphans, alike)
         .distinct()
-        .groupBy("loose")
-        .agg(F.count("*").alias("candidates"), F.min(key).alias("candidate"))
+        .groupBy(*alike)
+        .agg(F.count("*").alias("candidates"), F.min("id").alias("candidate"))
     )
-    return lookup(orphans, lookalikes, ["loose"]).select(
-        F.col(key).alias("orphan_id"),
+    return lookup(orphans, lookalikes, alike).select(
+        "relation",
+        F.col("id").alias("orphan_id"),
         "row_count",
         or_zero("candidates").alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggested_id"),

@@ -7,14 +7,19 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.fact_updates import backfill_from_silver
 from tillbook.incremental.merges import MERGES, merge_extracts
 from tillbook.plans.bronze import build_bronze, describe_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
 from tillbook.plans.gold import build_gold
-from tillbook.plans.refresh import control_totals, refresh_from_csv, refresh_from_extracts
+from tillbook.plans.refresh import (
+    control_totals,
+    is_consistent,
+    refresh_from_csv,
+    refresh_from_extracts,
+)
 from tillbook.plans.silver import SilverOptions, account_for_rows, build_silver
 from tillbook.registry import JOBS, JOBS_BY_TOPIC, Job, purpose
 from tillbook.session import build_session
@@ -76,15 +81,19 @@ def compact(args: Namespace) -> None:
 
 
 def tables(args: Namespace) -> None:
-    """List the stored tables, or the folders that they no longer use."""
+    """List the stored tables and say whether they come from one finished refresh."""
     warehouse = _warehouse(args)
     for table in warehouse.tables():
-        if args.superseded:
-            for folder in warehouse.superseded_folders(table):
-                print(folder)
-        else:
-            manifest = warehouse.manifest(table)
-            print(f"{table:<36} version {manifest.version:<6} {manifest.label or ''}")
+        print(f"{table:<36}version {warehouse.manifest(table).version}")
+    print(f"From one finished refresh: {'yes' if is_consistent(warehouse) else 'no'}")
+
+
+def superseded(args: Namespace) -> None:
+    """List the folders that no table uses any more."""
+    warehouse = _warehouse(args)
+    for table in warehouse.tables():
+        for folder in warehouse.superseded_folders(table):
+            print(folder)
 
 
 def jobs(_: Namespace) -> None:
@@ -98,37 +107,45 @@ def jobs(_: Namespace) -> None:
 def run(args: Namespace) -> DataFrame | None:
     """Run a job on a warehouse or on a folder of Parquet extracts."""
     job = JOBS[args.job]
-    options = dict(_job_option(job, setting) for setting in args.set)
-    rows = job(build_session(), args.data_dir, **options)
+    options = {name: _job_option(job, name, text) for name, text in args.set}
+    rows = job(_session(args), args.data_dir, **options)
     if not args.output:
         return rows
     rows.write.parquet(args.output)
     return None
 
 
+def _session(args: Namespace) -> SparkSession:
+    return build_session(settings=dict(args.conf))
+
+
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.schema_prefix, args.format)
+    return Warehouse(_session(args), args.warehouse, args.schema_prefix, args.format)
 
 
 def _silver_options(args: Namespace) -> SilverOptions:
     return SilverOptions(strict=args.strict, compare_unlisted=args.compare_unlisted)
 
 
-def _job_option(job: Job, setting: str) -> tuple[str, object]:
-    """Read ``name=value`` as the same type as that parameter's default."""
+def _job_option(job: Job, name: str, text: str) -> object:
+    """Read an option as the same type as that parameter's default."""
     parameters = inspect.signature(job).parameters.values()
     defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
-    name, _, text = setting.partition("=")
     if name not in defaults:
         raise UsageError(f"{job.__name__} has no option {name}; it has {list(defaults)}.")
     try:
         if isinstance(defaults[name], tuple):
-            return name, tuple(map(date.fromisoformat, text.split(",")))
-        return name, date.fromisoformat(text) if isinstance(defaults[name], date) else text
+            return tuple(map(date.fromisoformat, text.split(",")))
+        return date.fromisoformat(text) if isinstance(defaults[name], date) else text
     except ValueError as error:
         raise UsageError(f"{name} takes dates written as YYYY-MM-DD.") from error
 
 
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -153,6 +170,8 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--show", type=int, default=200, metavar="N", help="rows to print")
+    settings = {"action": "append", "type": setting, "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", **settings, help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(action: Callable, *shared: ArgumentParser) -> ArgumentParser:
@@ -181,13 +200,14 @@ def _parser() -> ArgumentParser:
     command.add_argument("--every", help='keep running at an interval, such as "10 minutes"')
 
     add(compact, stored).add_argument("table")
-    add(tables, stored).add_argument("--superseded", action="store_true", help="list old folders")
+    add(tables, stored)
+    add(superseded, stored)
     add(jobs)
 
     command = add(run)
     command.add_argument("job", choices=JOBS, metavar="JOB", help="see the jobs command")
     command.add_argument("data_dir")
-    command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    command.add_argument("--set", **settings, help="an option of the job")
     command.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser
 

@@ -33,11 +33,15 @@ def rollup_groups(month: Column, channel: Column) -> Column:
     starts = {level: F.trunc(month, level) for level in ("month", "quarter", "year")}
     starts["all"] = F.lit(None).cast("date")
     scopes = {False: channel, True: F.lit(None).cast("string")}
-    groups = [
-        (F.lit(level), start, F.lit(all_channels), scope)
-        for level, start in starts.items()
-        for all_channels, scope in scopes.items()
-    ]
     return F.array(
-        *[F.struct(*[part.alias(name) for part, name in zip(group, ROLLUP_KEY)]) for group in groups]
+        *[
+            F.struct(
+                F.lit(level).alias("period_level"),
+                start.alias("period_start"),
+                F.lit(all_channels).alias("all_channels"),
+                scope.alias("channel"),
+            )
+            for level, start in starts.items()
+            for all_channels, scope in scopes.items()
+        ]
     )

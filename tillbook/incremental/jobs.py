@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.feeds import PRODUCTS
 from tillbook.incremental.change_feed import changes_since
 from tillbook.incremental.fact_updates import backfill_months, fact_from_raw
+from tillbook.incremental.historic_costs import historic_margins
 from tillbook.incremental.latest import BY_FIRST_YEAR, CUSTOMERS_TABLE, ORDER_LINES_TABLE
 from tillbook.incremental.merges import FACT_FEEDS, merge_extracts
 from tillbook.incremental.product_versions import (
     BY_START_YEAR,
     HISTORY_TABLE,
-    historic_margins,
     product_records,
     versions_of,
 )

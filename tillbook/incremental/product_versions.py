@@ -1,4 +1,4 @@
-"""Every version of each product with the time in which it held, and the margins at those costs."""
+"""Every version of each product with the time in which it held."""
 
 from __future__ import annotations
 
@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.feeds import DELIVERED_AT, PRODUCTS
-from tillbook.functions.arithmetic import sum_if, sums
-from tillbook.functions.periods import month_of
 from tillbook.incremental.upserts import replace_rows
 from tillbook.operators.duplicates import drop_conflicts
-from tillbook.operators.joins import lookup, matching, stack
+from tillbook.operators.joins import matching
 from tillbook.plans.cleaning import typed_rows
-from tillbook.plans.performance import MONTH_AND_CHANNEL, gross_margin
-from tillbook.session import materialize, materialize_all
+from tillbook.session import materialize_all
 from tillbook.sources.warehouse import STATE_LAYER, Partitioning, Warehouse
 
 HISTORY_TABLE = "history.products"
@@ -66,69 +63,3 @@ def merge_product_history(warehouse: Warehouse, raw_products: DataFrame) -> None
         versions_of(matching(delivered, raw_products, key)),
     )
     replace_rows(warehouse, HISTORY_TABLE, key, old, new, BY_START_YEAR)
-
-
-def historic_margins(fact: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each month's and channel's margin at the cost of the order's day, beside the reported one.
-
-    Sales from before a product's first record take the cost of that record.
-    """
-    cost = F.struct("standard_unit_cost")
-    versions = materialize(versions)
-    first_costs = versions.groupBy("product_id").agg(
-        F.min_by(cost, "version_no").alias("cost"), (F.min(cost) != F.max(cost)).alias("varies")
-    )
-    lines = lookup(fact, first_costs, ["product_id"])
-    steady_cost = F.when(~F.col("varies"), F.col("cost.standard_unit_cost"))
-    reported = F.col("standard_unit_cost").isNotNull()
-    # Products with one cost throughout are summed up at once; the rest keep their id and day.
-    summed = lines.groupBy(
-        "channel",
-        F.when(F.col("varies"), F.col("product_id")).alias("product_id"),
-        F.when(F.col("varies"), F.col("order_date")).otherwise(F.col("month")).alias("day"),
-        steady_cost.isNotNull().alias("costed"),
-    ).agg(
-        F.count("*").alias("lines"),
-        *sums("net_revenue", "net_units"),
-        F.sum(F.col("net_units") * steady_cost).cast("decimal(29,2)").alias("steady_cogs"),
-        F.sum("gross_profit").alias("reported_profit"),
-        F.sum(F.when(reported, F.col("net_revenue"))).alias("reported_revenue"),
-    )
-
-    cogs_of_the_day = F.col("net_units") * F.col("cost_of_the_day")
-    cogs = F.coalesce("steady_cogs", cogs_of_the_day.cast("decimal(29,2)"))
-    profit = F.sum(F.col("net_revenue") - cogs).cast("decimal(38,8)")
-    revenue = F.sum(F.when(cogs.isNotNull(), F.col("net_revenue")))
-    return (
-        _with_cost_of_the_day(summed, versions)
-        .withColumn("month", month_of("day"))
-        .groupBy(*MONTH_AND_CHANNEL)
-        .agg(
-            *sums("lines"),
-            sum_if(cogs.isNotNull(), "lines").alias("lines_with_cost"),
-            revenue.alias("revenue_with_known_cost"),
-            profit.alias("gross_profit"),
-            gross_margin(profit, revenue).alias("gross_margin"),
-            gross_margin(F.sum("reported_profit"), F.sum("reported_revenue")).alias("reported_gross_margin"),
-        )
-    )
-
-
-def _with_cost_of_the_day(daily: DataFrame, versions: DataFrame) -> DataFrame:
-    """An as-of join: cost changes and daily totals share one timeline and the cost is carried on.
-
-    A product's timeline has a row for each day and channel at most, however much it sells.
-    """
-    changes = versions.select(
-        "product_id",
-        F.when(F.col("version_no") > 1, F.to_date("valid_from")).alias("day"),
-        "version_no",
-        F.struct("standard_unit_cost").alias("cost"),
-    )
-    timeline = (
-        Window.partitionBy("product_id")
-        .orderBy(F.asc_nulls_first("day"), F.asc_nulls_last("version_no"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carried = F.last("cost", ignorenulls=True).over(timeline)["standard_unit_cost"]
-    return stack([daily, changes]).withColumn("cost_of_the_day", carried).where("version_no IS NULL")

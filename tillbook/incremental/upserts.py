@@ -67,7 +67,8 @@ def upsert(
     to keep. Only the partitions that a changed row leaves or enters are rewritten.
     """
     if not warehouse.arranged(table, by):
-        warehouse.replace(table, arrivals.groupBy(*key).agg(winner.alias("new")).select("new.*"), by)
+        first_load = arrivals.groupBy(*key).agg(winner.alias("new"))
+        warehouse.replace(table, first_load.select("new.*"), by)
         return
     arrivals = materialize(arrivals)
     stored = matching(warehouse.read(table), arrivals, key)

@@ -69,7 +69,7 @@ def _season_and_growth(revenue_by_months_back: dict[int, float], months: int) ->
 
 
 def discount_effects(fact: DataFrame, min_lines: int = 30) -> DataFrame:
-    """Fit the logarithm of units to the discount by least squares, for each category and channel."""
+    """Fit the logarithm of units to the discount by least squares, per category and channel."""
     log_units, discount = F.log("units"), F.col("discount_pct").cast("double")
     units_vary = F.min("units") < F.max("units")
     slope = F.when(units_vary, F.regr_slope(log_units, discount)).otherwise(0.0)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import CATEGORIES
+from tillbook.functions.arithmetic import ratio
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 
@@ -29,9 +29,10 @@ def estimate_costs(products: DataFrame) -> DataFrame:
             "(standard_unit_cost > 0) IS TRUE AS cost_known",
         )
     )
-    grouped = priced.withColumn("category", F.lower(F.regexp_replace("product_category", r"\s", "")))
+    category = F.lower(F.regexp_replace("product_category", r"\s", ""))
+    grouped = priced.withColumn("category", category)
     known = grouped.where("cost_known")
-    median_share = F.percentile_approx(F.col("standard_unit_cost").cast("double") / F.col("list_price"), 0.5)
+    median_share = F.percentile_approx(ratio("standard_unit_cost", "list_price"), 0.5)
     shares = known.groupBy("category").agg(median_share.alias("share"))
     share = F.coalesce("share", F.lit(known.agg(median_share).first()[0]))
     return lookup(grouped, shares, ["category"], nulls_match=True).select(
@@ -41,23 +42,24 @@ def estimate_costs(products: DataFrame) -> DataFrame:
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Suggest a standard category for each named product, by naive Bayes on the name's words."""
-    standard = F.col("product_category").isin(sorted(set(CATEGORIES.values())))
+    is_standard = F.col("product_category").isin(sorted(set(CATEGORIES.values())))
     named = materialize(
-        products.dropna(subset=["product_id", "product_name"]).select(
-            "product_id", "product_name", "product_category", standard.eqNullSafe(True).alias("labelled")
-        )
+        products.select("product_id", "product_name", "product_category")
+        .dropna(subset=["product_id", "product_name"])
+        .withColumn("labelled", is_standard.eqNullSafe(True))
     )
     found = named.where("labelled").select("product_category").distinct().collect()
     if not found:
         return named.withColumn("suggested_category", F.lit(None).cast("string"))
 
     categories = F.lit(sorted(row.product_category for row in found))
-    worded = named.withColumn("words", F.regexp_extract_all(F.lower("product_name"), F.lit(r"\p{L}+"), 0))
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"\p{L}+"), 0)
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
+    )
+    featured = hasher.transform(named.withColumn("words", words))
     label = F.array_position(categories, F.col("product_category")) - 1
-    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
     # Most hashed words never occur, so the usual smoothing of 1 would drown a small master.
-    model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.01)]).fit(
-        worded.where("labelled").withColumn("label", label)
-    )
+    model = NaiveBayes(smoothing=0.01).fit(featured.where("labelled").withColumn("label", label))
     suggestion = F.get(categories, F.col("prediction").cast("int"))
-    return model.transform(worded).select(*named.columns, suggestion.alias("suggested_category"))
+    return model.transform(featured).select(*named.columns, suggestion.alias("suggested_category"))

@@ -31,7 +31,7 @@ TIE_WEIGHT = 4.0
 def recommend(
     sales: DataFrame, products: DataFrame, trained_before: date, offers: int = 5
 ) -> DataFrame:
-    """The best ``offers`` active products for each customer, among those that only others bought."""
+    """The best ``offers`` active products for each customer, of those that only others bought."""
     purchases = _purchases(sales, trained_before)
     on_offer = _on_offer(purchases, products)
     ties = _ties(purchases, on_offer)
@@ -41,8 +41,9 @@ def recommend(
     )
     # Without a tie only popularity counts, and at most ``bought`` of the most popular drop out.
     places = F.explode(F.sequence(F.col("part") + 1, F.col("bought") + offers, F.col("parts")))
-    wanted = purchases.select("customer_id", "part", "parts", "bought").distinct()
-    popular = lookup(wanted.select("customer_id", places.alias("place")), on_offer, ["place"], "inner")
+    parts = purchases.select("customer_id", "part", "parts", "bought").distinct()
+    wanted = parts.select("customer_id", places.alias("place"))
+    popular = lookup(wanted, on_offer, ["place"], "inner")
     owned = purchases.selectExpr("customer_id", "product_id", "true AS owned")
 
     score = F.max("share") + TIE_WEIGHT * or_zero(F.sum("lift"))

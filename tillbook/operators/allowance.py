@@ -87,7 +87,8 @@ def _halve(requests: DataFrame, by: Sequence[str], order: Sequence[str], amount:
         )
         judged = materialize(lookup(summed, turns, by, nulls_match=True))
         turn = F.col("_turn")
-        grants.append(judged.where((position == turn) | small & (turn.isNull() | (position < turn))))
+        before_turn = turn.isNull() | (position < turn)
+        grants.append(judged.where((position == turn) | (small & before_turn)))
         waiting = judged.where((position > turn) & (asked <= F.col("_left_after"))).select(
             *by, position, asked, F.col("_left_after").alias("_left")
         )

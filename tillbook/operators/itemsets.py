@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import or_zero
 from tillbook.operators.joins import lookup, matching, stack
 from tillbook.operators.ordered import top_k
-from tillbook.session import materialize, run_together
+from tillbook.session import materialize, materialize_all
 
 SMALL_BASKET = 32
 MAX_SET_ASIDE = 16
@@ -26,12 +26,13 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, basket: str, item: str, small_basket: int = SMALL_BASKET):
         self._small_basket = small_basket
-        self.members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
-        self.item_counts, self.total = run_together(
-            rows.sparkSession,
-            lambda: materialize(self.members.groupBy("item").agg(F.count("*").alias("baskets"))),
-            self.members.select("basket").distinct().count,
+        pairs = rows.select(basket, item).toDF("basket", "item")
+        self.members = materialize(pairs.dropna().distinct())
+        self.item_counts, self._sizes = materialize_all(
+            self.members.groupBy("item").agg(F.count("*").alias("baskets")),
+            self.members.groupBy("basket").agg(F.count("*").alias("size")),
         )
+        self.total = self._sizes.count()
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
@@ -44,11 +45,11 @@ class Baskets:
         (Chaudhuri, Ganti and Kaushik, 2006); the largest basket of all yields no pair at all.
         """
         depth = min(min_baskets - 1, MAX_SET_ASIDE)
-        members = self._members_with_aside(min_baskets, depth)
-        met = _count_meetings(members.where("NOT aside"))
-        candidates = met.where(F.col("met") >= min_baskets - depth)
+        small, large = self._members_by_size(min_baskets, depth)
+        met = _count_meetings(small, large.where("NOT aside"))
+        candidates = materialize(met.where(F.col("met") >= min_baskets - depth))
         pairs = (
-            lookup(candidates, _count_set_aside(candidates, members), ["item_a", "item_b"])
+            lookup(candidates, _count_set_aside(candidates, large), ["item_a", "item_b"])
             .select("item_a", "item_b", (F.col("met") + or_zero("found")).alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
@@ -81,19 +82,20 @@ class Baskets:
             levels.append(counted.where(F.col("baskets") >= min_baskets))
         return stack(levels).withColumn("items", F.sort_array("items"))
 
-    def _members_with_aside(self, min_baskets: int, depth: int) -> DataFrame:
+    def _members_by_size(self, min_baskets: int, depth: int) -> tuple[DataFrame, DataFrame]:
+        """The frequent items of the small baskets, and of the large ones, marked if ``aside``."""
         frequent = self.item_counts.where(F.col("baskets") >= min_baskets).select("item")
-        members = lookup(self.members, frequent, ["item"], "inner")
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-        sized = materialize(lookup(members, sizes, ["basket"], "inner"))
-        sized = sized.withColumn("large", F.col("size") > self._small_basket)
-        large = sized.where("large")
+        sized = lookup(self.members, self._sizes.where("size > 1"), ["basket"], "inner")
+        members = lookup(sized, frequent, ["item"], "inner")
+        is_large = F.col("size") > self._small_basket
+        large = members.where(is_large)
         largest = top_k(large, ["item"], [F.desc("size"), "basket"], depth, "place")
-        marked = lookup(large, largest.select("basket", "item", "place"), ["basket", "item"])
-        return stack([sized.where("NOT large"), marked]).withColumn("aside", F.isnotnull("place"))
+        placed = lookup(large, largest.select("basket", "item", "place"), ["basket", "item"])
+        marked = placed.withColumn("aside", F.isnotnull("place"))
+        return members.where(~is_large), materialize(marked)
 
     def _grow(self, holders: DataFrame, sets: DataFrame) -> DataFrame:
-        """The baskets that hold ``sets``, among the ``holders`` of those sets less their last item."""
+        """The baskets that hold ``sets``, among the ``holders`` of all but their last item."""
         steps = sets.selectExpr(
             "slice(items, 1, size(items) - 1) AS items", "element_at(items, -1) AS item"
         )
@@ -102,29 +104,32 @@ class Baskets:
         return held.select("basket", F.array_append("items", F.col("item")).alias("items"))
 
 
-def _count_meetings(members: DataFrame) -> DataFrame:
+def _count_meetings(small: DataFrame, large: DataFrame) -> DataFrame:
     """How often two items ``met``. What remains of a large basket is split over tasks in blocks."""
+    in_small = (
+        small.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("index", "item_a"))
+        .selectExpr("item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
+    )
     blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)
     own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    firsts = members.select("basket", own_block, F.col("item").alias("item_a"))
-    seconds = members.select("basket", every_block, F.col("item").alias("item_b"))
-    return (
-        seconds.join(firsts, ["basket", "block"])
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("met"))
-    )
+    firsts = large.select("basket", own_block, F.col("item").alias("item_a"))
+    seconds = large.select("basket", every_block, F.col("item").alias("item_b"))
+    in_large = seconds.join(firsts, ["basket", "block"]).where("item_a < item_b")
+    return stack([in_small, in_large]).groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
 
 
-def _count_set_aside(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _count_set_aside(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """In how many baskets that one of its items set aside each pair is ``found``."""
-    aside = members.where("aside").groupBy("item").agg(F.collect_list("basket"))
+    aside = large.where("aside").groupBy("item").agg(F.collect_list("basket"))
     for side in "ab":
-        pairs = lookup(pairs, aside.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"], "inner")
+        item = f"item_{side}"
+        pairs = lookup(pairs, aside.toDF(item, f"aside_{side}"), [item], "inner")
     tried = pairs.withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
     for side in "ab":
-        held = members.where("large").selectExpr("basket", f"item AS item_{side}")
+        held = large.selectExpr("basket", f"item AS item_{side}")
         tried = lookup(tried, held, ["basket", f"item_{side}"], "inner")
     return tried.groupBy("item_a", "item_b").agg(F.count("*").alias("found"))
 

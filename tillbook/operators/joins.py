@@ -83,7 +83,7 @@ def apply_changes(rows: DataFrame, changes: DataFrame, on: Sequence[str]) -> Dat
 
 
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it; else leave them to shuffle."""
+    """Mark narrow rows for broadcast if their counted number allows it; else let them shuffle."""
     return F.broadcast(table) if row_count <= BROADCAST_ROW_LIMIT else table
 
 

@@ -45,9 +45,9 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = sections.withColumns({name: F.sum(value).over(so_far) for name, value in amounts.items()})
+    in_section = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     return (
-        lookup(local, offsets, [*by, "_section"], nulls_match=True)
+        lookup(sections.withColumns(in_section), offsets, [*by, "_section"], nulls_match=True)
         .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
         .drop("_section", *[f"_before_{name}" for name in amounts])
     )

@@ -12,7 +12,7 @@ from tillbook.functions.names import quoted
 
 
 class Rule(NamedTuple):
-    """A row breaks the rule if the SQL test ``broken_if`` is true of ``column``; null is not true."""
+    """A row breaks the rule if the SQL test ``broken_if`` is true, and not null, of ``column``."""
 
     name: str
     column: str

@@ -104,7 +104,7 @@ def unreadable_numbers(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def require_readable_numbers(raw: DataFrame, feed: Feed) -> None:
-    """Raise :class:`UnreadableNumbers`, with the commonest examples, if typing would lose a value."""
+    """Raise :class:`UnreadableNumbers`, with examples, if typing would lose a value."""
     if not feed.numbers:
         return
     examples = unreadable_numbers(raw, feed).orderBy(F.desc("row_count"), "raw_value").take(5)

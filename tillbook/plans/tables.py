@@ -69,7 +69,7 @@ class Tables:
 
     @cached_property
     def sales_with_repeats(self) -> DataFrame:
-        """The silver sales, some perhaps more than once. Spares a shuffle where that is harmless."""
+        """The silver sales, perhaps with repeats. Spares a shuffle where these are harmless."""
         return self._silver(SALES, lambda raw: cleaning.valid_rows(raw, SALES))
 
     @cached_property

@@ -1,4 +1,4 @@
-"""Revenue against the plan: over the year, day by day, and where a missed month fell short."""
+"""Revenue against the plan, over the year and day by day."""
 
 from __future__ import annotations
 
@@ -9,14 +9,8 @@ from tillbook.feeds import DELIVERED_AT
 from tillbook.functions.arithmetic import or_zero, ratio, sums
 from tillbook.functions.labels import lookup_form
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import top_k
 from tillbook.plans.cleaning import clean_targets
 from tillbook.plans.performance import MONTH_AND_CHANNEL
-from tillbook.reports.breakdowns import discount_band, with_customer
-from tillbook.session import materialize
-
-DIMENSIONS = ("product_category", "region", "customer_segment", "discount_band")
-SLICE = ("dimension", "slice")
 
 
 def revenue_plan(raw_targets: DataFrame) -> DataFrame:
@@ -30,7 +24,8 @@ def revenue_plan(raw_targets: DataFrame) -> DataFrame:
     )
 
 
-def _with_revenue(plan: DataFrame, fact: DataFrame, key: tuple[str, str]) -> DataFrame:
+def with_revenue(plan: DataFrame, fact: DataFrame, key: tuple[str, str]) -> DataFrame:
+    """Add the net revenue of each row of the plan; 0 where nothing was sold."""
     actual = fact.groupBy(*key).agg(*sums("net_revenue"))
     return lookup(plan, actual, key).withColumn("net_revenue", or_zero("net_revenue"))
 
@@ -38,9 +33,10 @@ def _with_revenue(plan: DataFrame, fact: DataFrame, key: tuple[str, str]) -> Dat
 def year_to_date(fact: DataFrame, plan: DataFrame) -> DataFrame:
     """Each planned month with the revenue and the targets of its year's planned months so far."""
     so_far = Window.partitionBy("channel", F.year("month")).orderBy("month")
+    planned_so_far = F.sum("revenue_target").over(so_far)
     return (
-        _with_revenue(plan, fact, MONTH_AND_CHANNEL)
-        .withColumn("ytd_revenue_target", F.sum("revenue_target").over(so_far).cast("decimal(38,2)"))
+        with_revenue(plan, fact, MONTH_AND_CHANNEL)
+        .withColumn("ytd_revenue_target", planned_so_far.cast("decimal(38,2)"))
         .withColumn("ytd_net_revenue", F.sum("net_revenue").over(so_far))
         .withColumn("ytd_attainment", ratio("ytd_net_revenue", "ytd_revenue_target"))
     )
@@ -52,7 +48,7 @@ def daily_pace(fact: DataFrame, plan: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*MONTH_AND_CHANNEL).orderBy("order_date")
     due = ratio(F.col("revenue_target") * F.day("order_date"), F.day(F.last_day("month")))
     return (
-        _with_revenue(days, fact, ("order_date", "channel"))
+        with_revenue(days, fact, ("order_date", "channel"))
         .select(
             F.col("order_date").alias("report_date"),
             "channel",
@@ -63,71 +59,3 @@ def daily_pace(fact: DataFrame, plan: DataFrame) -> DataFrame:
         )
         .withColumn("pace", ratio("month_to_date", "target_to_date"))
     )
-
-
-def explain_misses(
-    fact: DataFrame, customers: DataFrame, plan: DataFrame, max_slices: int = 3
-) -> DataFrame:
-    """For each month and channel below its target, the few slices that account for the gap.
-
-    The plan has no detail, so the target is spread over the slices of each dimension by their
-    usual share of the channel's revenue. A slice's ``shortfall`` is what it earned less than that,
-    and the shortfalls of one dimension add up to the ``gap``. Its ``excess_shortfall`` is the part
-    that an even miss across all slices would not have caused.
-
-    The explanation is the dimension whose ``max_slices`` worst slices have the greatest excess.
-    They come from one dimension, so they do not overlap and their ``share_of_gap`` adds up. A
-    channel without any revenue to go by gets one row with the dimension ``all``.
-    """
-    cube = (
-        with_customer(fact, customers)
-        .withColumn("discount_band", discount_band())
-        .groupBy(*MONTH_AND_CHANNEL, *DIMENSIONS)
-        .agg(*sums("net_revenue"))
-    )
-    cube = materialize(lookup(cube, plan.select(*MONTH_AND_CHANNEL), MONTH_AND_CHANNEL, "inner"))
-    actual = (
-        cube.unpivot([*MONTH_AND_CHANNEL, "net_revenue"], list(DIMENSIONS), *SLICE)
-        .groupBy(*MONTH_AND_CHANNEL, *SLICE)
-        .agg(F.sum("net_revenue").alias("slice_revenue"))
-    )
-    dimension_total = F.sum("earned").over(Window.partitionBy("channel", "dimension"))
-    usual = (
-        actual.groupBy("channel", *SLICE)
-        .agg(F.greatest(F.sum("slice_revenue"), F.lit(0)).alias("earned"))
-        .select("channel", *SLICE, ratio("earned", dimension_total).alias("usual_share"))
-        .where("usual_share IS NOT NULL")
-    )
-    missed = (
-        _with_revenue(plan, cube, MONTH_AND_CHANNEL)
-        .withColumn("gap", F.expr("revenue_target - net_revenue").cast("decimal(38,10)"))
-        .where("gap > 0")
-    )
-
-    share = F.coalesce("usual_share", F.lit(1.0))
-    slices = (
-        lookup(lookup(missed, usual, ["channel"]), actual, [*MONTH_AND_CHANNEL, *SLICE], nulls_match=True)
-        .select(
-            *missed.columns,
-            F.coalesce("dimension", F.lit("all")).alias("dimension"),
-            "slice",
-            (share * F.col("revenue_target")).alias("expected_revenue"),
-            F.expr("nvl2(dimension, coalesce(slice_revenue, 0), net_revenue) AS slice_revenue"),
-        )
-        .withColumn("shortfall", F.expr("expected_revenue - slice_revenue"))
-        .withColumn("excess_shortfall", F.expr("shortfall - gap * expected_revenue / revenue_target"))
-        .withColumn("share_of_gap", ratio("shortfall", "gap"))
-    )
-    # Ranking by whole cents keeps ties, as in a month without sales, from hanging on float noise.
-    excess = F.col("excess_shortfall").cast("decimal(28,2)")
-    worst_first = [excess.desc(), F.desc("shortfall"), "slice"]
-    candidates = slices.where((excess >= 0) & (F.col("shortfall") > 0))
-    worst = top_k(candidates, [*MONTH_AND_CHANNEL, "dimension"], worst_first, max_slices, "slice_rank")
-    explained = F.sum(excess).over(Window.partitionBy(*MONTH_AND_CHANNEL, "dimension"))
-    best_first = Window.partitionBy(*MONTH_AND_CHANNEL).orderBy(F.desc("explained"), "dimension")
-    return (
-        worst.withColumn("explained", explained)
-        .withColumn("choice", F.rank().over(best_first))
-        .where("choice = 1")
-        .drop("explained", "choice")
-    )

@@ -21,7 +21,7 @@ DISCOUNT_BANDS = {"none": "0", "to_10": "0.10", "to_20": "0.20", "to_30": "0.30"
 
 
 def discount_band() -> Column:
-    limits = (f"WHEN discount_pct <= {limit} THEN '{band}'" for band, limit in DISCOUNT_BANDS.items())
+    limits = (f"WHEN discount_pct <= {top} THEN '{band}'" for band, top in DISCOUNT_BANDS.items())
     return F.expr(f"CASE {' '.join(limits)} ELSE 'over_50' END")
 
 

@@ -11,7 +11,7 @@ from tillbook.functions.arithmetic import ratio, sum_if, sums
 from tillbook.functions.labels import lookup_form
 from tillbook.functions.periods import month_number, month_of
 from tillbook.operators.components import with_components
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running_totals
 from tillbook.session import materialize
 
@@ -122,7 +122,7 @@ def rolling_activity(sales: DataFrame, days: int = 28) -> DataFrame:
 
 
 def _moves(sales: DataFrame, days: int) -> DataFrame:
-    """For each day on which an id is seen: whether it is its ``first``, ``enters`` or ``leaves``."""
+    """Each day on which an id is seen, and whether it is ``first``, ``enters`` or ``leaves``."""
     ids = sales.unpivot(["channel", "order_date"], ["customer_id", "order_id"], "kind", "id")
     same_id = Window.partitionBy("channel", "kind", "id").orderBy("order_date")
     since = F.datediff("order_date", F.lag("order_date").over(same_id))

@@ -17,6 +17,7 @@ from tillbook.reports import (
     estimates,
     products,
     refund_timing,
+    target_misses,
     trends,
 )
 
@@ -103,7 +104,7 @@ def target_miss_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories, regions, segments or discounts behind each missed monthly target."""
     tables = Tables(spark, data_dir)
     plan = attainment.revenue_plan(tables.raw(TARGETS))
-    return attainment.explain_misses(tables.fact(), tables.customers, plan)
+    return target_misses.explain_misses(tables.fact(), tables.customers, plan)
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

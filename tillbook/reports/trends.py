@@ -96,8 +96,8 @@ def margin_bridge(fact: DataFrame) -> DataFrame:
     """Split each channel's change in gross margin from the year before among its categories.
 
     A category's ``mix_effect`` comes from its share of revenue changing while its margin lay above
-    or below the channel's. Its ``rate_effect`` comes from its own margin changing; a new category is
-    held against the channel's. Over all categories, the two add up to the channel's change. Only
+    or below the channel's. Its ``rate_effect`` comes from its own margin changing; a new category
+    is held against the channel's. Over all categories, the two add up to the channel's change. Only
     lines with a cost count, and only years in which these had positive revenue.
     """
     categories = _beside_prior_year(

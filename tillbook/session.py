@@ -36,7 +36,9 @@ RECOMMENDED_SETTINGS = {
 _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("tillbook")
     if master:

@@ -183,7 +183,7 @@ class Warehouse:
         self._publish(table, Manifest(version, "parquet", schema, None, {folder: version}, None))
 
     def arranged(self, table: str, by: Partitioning | None) -> Manifest | None:
-        """The table's manifest, after rewriting it once if it has another partitioning or format."""
+        """The table's manifest, after rewriting it if it has another partitioning or format."""
         current = self.manifest(table)
         layout = (by and by.column, self.file_format)
         if current is None or (current.partition_by, current.file_format) == layout:
