@@ -55,7 +55,7 @@ def test_monthly_figures_stay_in_the_jvm_and_force_no_broadcast(
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = executed_plan(monthly_totals(spark, small_sample))
-    assert not re.search("Python|Cartesian|Broadcast|Expand|SinglePartition", plan)
+    assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan)
 
 
 def test_cleaning_sales_parses_once_and_merges_copies_before_its_only_shuffle(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,33 +22,24 @@ TOTALS = (
 )
 
 
-def order_totals(
-    fact: DataFrame, by: Sequence[str], also_sum: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """The ``TOTALS`` of each order within each group.
+def summarize(fact: DataFrame, by: Sequence[str], *first: Column) -> DataFrame:
+    """The ``TOTALS`` of each group, after any further aggregates given in ``first``.
 
-    ``orders`` and ``returned_orders`` are 1 or 0, so summing them counts distinct orders without
-    the copies of every row that Spark makes for several distinct counts. Lines without an order
-    id count in the amounts but not as an order.
+    Spark sums the amounts in each task and shuffles only the distinct order ids, by id, so a large
+    group spreads over all tasks. Lines without an order id count in the amounts but as no order.
     """
     costed = F.col("standard_unit_cost").isNotNull()
-    is_order = F.col("order_id").isNotNull()
-    return fact.groupBy(*by, "order_id").agg(
-        *[F.sum(value).alias(name) for name, value in (also_sum or {}).items()],
-        *sums("net_revenue", "gross_profit", "net_units"),
+    returned = F.col("returned_qty") > 0
+    return fact.groupBy(*by).agg(
+        *first,
+        *sums("net_revenue", "gross_profit"),
         F.sum(F.when(costed, F.col("net_revenue"))).alias("revenue_with_known_cost"),
-        is_order.cast("int").alias("orders"),
-        (is_order & (F.max("returned_qty") > 0)).cast("int").alias("returned_orders"),
+        F.count_distinct("order_id").alias("orders"),
+        *sums("net_units"),
+        F.count_distinct(F.when(returned, F.col("order_id"))).alias("returned_orders"),
     )
 
 
-def summarize(
-    fact: DataFrame, by: Sequence[str], also_sum: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """The ``TOTALS`` of each group, preceded by the sums named in ``also_sum``."""
-    return order_totals(fact, by, also_sum).groupBy(*by).agg(*sums(*(also_sum or {}), *TOTALS))
-
-
 def gross_margin(profit: Column | str, revenue: Column | str) -> Column:
     """Summed profit over the revenue of the same lines; not an average of line margins."""
     return F.try_divide(profit, revenue).cast("decimal(38,6)")

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import sums
 from tillbook.functions.periods import ROLLUP_KEY, rollup_groups
 from tillbook.operators.joins import lookup
-from tillbook.plans.performance import (
-    MONTH_AND_CHANNEL,
-    TOTALS,
-    order_totals,
-    summarize,
-    with_ratios,
-)
+from tillbook.plans.performance import MONTH_AND_CHANNEL, TOTALS, summarize, with_ratios
 
 # The deepest discount of each band; anything deeper is "over_50".
 DISCOUNT_BANDS = {"none": "0", "to_10": "0.10", "to_20": "0.20", "to_30": "0.30", "to_50": "0.50"}
@@ -38,26 +32,21 @@ def by_category(fact: DataFrame) -> DataFrame:
 
 def by_segment_and_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The figures and the number of buyers of each year, customer segment and region."""
-    group = ["order_year", "customer_segment", "region"]
-    lines = fact.withColumn("order_year", F.year("order_date"))
-    buyers = (
-        with_customer(lines.select("order_year", "customer_id").distinct(), customers)
-        .groupBy(*group)
-        .agg(F.count("customer_id").alias("customers"))
-    )
-    totals = summarize(with_customer(lines, customers), group)
-    return with_ratios(lookup(buyers, totals, group, nulls_match=True))
+    lines = with_customer(fact, customers).withColumn("order_year", F.year("order_date"))
+    buyers = F.count_distinct("customer_id").alias("customers")
+    return with_ratios(summarize(lines, ["order_year", "customer_segment", "region"], buyers))
 
 
 def by_discount_band(fact: DataFrame) -> DataFrame:
     """What each depth of discount gives away and earns in each channel, and its lines at a loss."""
-    also_sum = {
-        "lines": F.lit(1),
-        "loss_lines": F.when(F.col("gross_profit") < 0, 1).otherwise(0),
-        "discount_amount": F.col("discount_amount"),
-    }
-    banded = fact.withColumn("discount_band", discount_band())
-    return with_ratios(summarize(banded, ["channel", "discount_band"], also_sum))
+    totals = summarize(
+        fact.withColumn("discount_band", discount_band()),
+        ["channel", "discount_band"],
+        F.count("*").alias("lines"),
+        F.count_if(F.col("gross_profit") < 0).alias("loss_lines"),
+        *sums("discount_amount"),
+    )
+    return with_ratios(totals)
 
 
 def rolled_up(fact: DataFrame) -> DataFrame:
@@ -74,11 +63,7 @@ def rolled_up(fact: DataFrame) -> DataFrame:
         .where("count > 1")
         .selectExpr("order_id", "order_id AS spanning_id")
     )
-    cells = (
-        lookup(order_totals(fact, MONTH_AND_CHANNEL), spanning, ["order_id"])
-        .groupBy(*MONTH_AND_CHANNEL, "spanning_id")
-        .agg(*sums(*TOTALS))
-    )
+    cells = summarize(lookup(fact, spanning, ["order_id"]), [*MONTH_AND_CHANNEL, "spanning_id"])
     once = {
         name: F.expr(f"if(spanning_id IS NULL, {name}, least({name}, 1))")
         for name in ("orders", "returned_orders")

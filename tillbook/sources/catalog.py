@@ -37,7 +37,7 @@ def declare_table(
         return f"PARTITION ({values}) LOCATION {sql_string(folder)}"
 
     with _lock:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
         if spark.catalog.tableExists(name):
             # Dropping an external table leaves its files alone; dropping any other would not.
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
