@@ -31,7 +31,10 @@ def test_files_and_catalog_agree_after_each_kind_of_write(spark, tmp_path, by, f
     assert ids(warehouse.read(TABLE)) == ids(spark.table(TABLE)) == [2, 3, 11]
     warehouse.compact(TABLE)
     assert ids(warehouse.read(TABLE)) == ids(spark.table(TABLE)) == [2, 3, 11]
-    assert len(warehouse.superseded_folders(TABLE)) == 3
+    live = warehouse.read(TABLE).inputFiles()
+    superseded = [folder.rpartition("/")[2] for folder in warehouse.superseded_folders(TABLE)]
+    assert len(superseded) == (2 if by else 3)
+    assert not any(folder in path for folder in superseded for path in live)
 
 
 def test_failed_write_leaves_the_table_readable(spark, warehouse):

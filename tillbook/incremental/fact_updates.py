@@ -21,7 +21,6 @@ from tillbook.plans.fact import (
     build_fact,
     line_measures,
     return_totals,
-    with_product,
 )
 from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, PERFORMANCE_TABLE, fact_from_silver
 from tillbook.plans.performance import channel_performance
@@ -58,9 +57,12 @@ def merge_deliveries(
     """
 
     def current_products() -> DataFrame:
+        """The master, plus nulls for the ids that ``arrived`` now and are in conflict."""
         records = remember(warehouse, PRODUCTS, cleaning.valid_rows(raw_products, PRODUCTS))
         master = drop_conflicts(records, [PRODUCTS.key])
-        return materialize(master.select(PRODUCTS.key, *PRODUCT_ATTRIBUTES))
+        arrived = raw_products.select(PRODUCTS.key, F.lit(True).alias("arrived"))
+        values = [F.max(name).alias(name) for name in (*PRODUCT_ATTRIBUTES, "arrived")]
+        return materialize(stack([master, arrived]).groupBy(PRODUCTS.key).agg(*values))
 
     sales, products, returns = run_together(
         warehouse.spark,
@@ -68,7 +70,7 @@ def merge_deliveries(
         current_products,
         partial(remember, warehouse, RETURNS, cleaning.valid_rows(raw_returns, RETURNS)),
     )
-    merge_into_fact(warehouse, sales, products, returns, raw_returns, raw_products)
+    merge_into_fact(warehouse, sales, products, returns, raw_returns, products.where("arrived"))
     if warehouse.exists(TARGETS.silver_table):
         update_performance(warehouse, warehouse.read(TARGETS.silver_table))
 
@@ -79,7 +81,7 @@ def merge_into_fact(
     products: DataFrame,
     all_returns: DataFrame,
     new_returns: DataFrame,
-    new_products: DataFrame | None = None,
+    changed_products: DataFrame | None = None,
 ) -> None:
     """Add valid sales to the fact table and restate the rows whose returns or product changed.
 
@@ -101,10 +103,10 @@ def merge_into_fact(
 
     def restated(lines: DataFrame) -> DataFrame:
         lines = apply_changes(lines, return_totals(accepted), LINE)
-        if new_products is None:
+        if changed_products is None:
             return lines
-        named = with_product(new_products.select(PRODUCTS.key).distinct(), products)
-        return apply_changes(lines, named, [PRODUCTS.key])
+        attributes = changed_products.select(PRODUCTS.key, *PRODUCT_ATTRIBUTES)
+        return apply_changes(lines, attributes, [PRODUCTS.key])
 
     attached = F.struct(*ATTACHED)
     changed = restated(stored.withColumn("before", attached)).where(attached != F.col("before"))

@@ -3,7 +3,8 @@
 Adaptive execution splits an oversized partition only if both sides of the join come straight from
 a shuffle and nothing downstream relies on the join's partitioning. A side that was just grouped by
 the join key, or a grouping that follows, quietly turns that off. Joining by null-safe equality
-gives the join a partitioning of its own, so the split stays available whatever surrounds it.
+gives the join a partitioning of its own, so the split stays available between any groupings. Two
+of these joins on the same key do share theirs: put a grouping or a stored result between them.
 
 No side is forced into a broadcast: Spark chooses one from the size that it measures.
 """

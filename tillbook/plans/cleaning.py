@@ -68,7 +68,7 @@ def covered_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
 
 def clean_returns(raw: DataFrame, sales: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
     """The distinct complete returns that one of the valid ``sales`` covers."""
-    return covered_returns(deduplicate(valid_rows(raw, RETURNS), ignore), sales)
+    return deduplicate(covered_returns(valid_rows(raw, RETURNS), sales), ignore)
 
 
 def chargeable_returns(raw: DataFrame, raw_sales: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ class Tables:
     def returns_with_sales(self) -> tuple[DataFrame, DataFrame]:
         """The silver returns, and a small part of the silver sales with all rows of their lines."""
         if self._warehouse.exists(RETURNS.silver_table):
-            return self.returns, matching(self.sales, self.returns, LINE)
+            return self.returns, materialize(matching(self.sales, self.returns, LINE))
         raw_sales, raw_returns = (self.raw(feed).drop(DELIVERED_AT) for feed in (SALES, RETURNS))
         sales = materialize(cleaning.clean_sales(matching(raw_sales, raw_returns, LINE)))
         return cleaning.clean_returns(raw_returns, sales), sales

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -192,10 +193,15 @@ class Warehouse:
         return self.manifest(table)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have scattered over many files."""
-        current, rows = self.manifest(table), self.read(table)
-        by = current.partition_by and Partitioning(current.partition_by, current.partition_by)
-        self.replace(table, rows if by else rows.hint("rebalance"), by, current.label)
+        """Rewrite the table, or those of its partitions, that appends have scattered."""
+        rows, current = self.read(table), self.manifest(table)
+        if current.partition_by is None:
+            self.replace(table, rows.hint("rebalance"), label=current.label)
+            return
+        writes = Counter(map(_partition_of, current.folders))
+        scattered = [partition for partition, count in writes.items() if count > 1]
+        by = Partitioning(current.partition_by, current.partition_by)
+        self.replace_partitions(table, rows, by, scattered, current.label)
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
