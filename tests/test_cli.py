@@ -56,6 +56,11 @@ def test_missing_table_is_named(command, tmp_path):
         command("gold", "--warehouse", tmp_path)
 
 
+def test_missing_folder_is_named(command, tmp_path):
+    with pytest.raises(SystemExit, match="mistyped"):
+        command("run", "top_products", tmp_path / "mistyped")
+
+
 @pytest.mark.parametrize(("setting", "hint"), [("day=1", "as_of"), ("as_of=soon", "YYYY-MM-DD")])
 def test_wrong_job_option_is_explained(command, tmp_path, setting, hint):
     with pytest.raises(SystemExit, match=hint):

@@ -13,8 +13,9 @@ from tillbook.plans import refresh
 from tillbook.plans.bronze import describe_bronze, store_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
 from tillbook.plans.gold import FACT_TABLE, PERFORMANCE_TABLE
+from tillbook.plans.options import Options
 from tillbook.plans.performance import in_report_order
-from tillbook.plans.silver import SilverOptions, account_for_rows, build_silver
+from tillbook.plans.silver import account_for_rows, build_silver
 from tillbook.registry import JOBS
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sql_definitions import sql_definitions
@@ -83,7 +84,7 @@ def refreshed(spark, tmp_path_factory):
     for feed, text in CSV_FILES.items():
         (raw / f"{feed}_raw.csv").write_text(text)
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("tables")), schema_prefix="by_hand_")
-    refresh.refresh_from_csv(warehouse, str(raw), loose_headers=True)
+    refresh.refresh_from_csv(warehouse, str(raw), Options(loose_headers=True))
     return warehouse, str(raw)
 
 
@@ -157,7 +158,7 @@ def test_report_is_ordered_by_month_and_channel(refreshed):
 def test_second_refresh_changes_only_the_load_time(refreshed):
     warehouse, raw = refreshed
     before = {table: warehouse.read(table) for table in refresh.ALL_TABLES}
-    refresh.refresh_from_csv(warehouse, raw, loose_headers=True)
+    refresh.refresh_from_csv(warehouse, raw, Options(loose_headers=True))
     for table, rows in before.items():
         assert_same_rows(warehouse.read(table).drop(INGESTED_AT), rows.drop(INGESTED_AT))
     assert warehouse.read(FACT_TABLE).first()[INGESTED_AT] > before[FACT_TABLE].first()[INGESTED_AT]
@@ -190,7 +191,7 @@ def test_jobs_give_the_same_from_stored_tables(spark, resumed, odd_sample, name)
 
 
 def test_strict_load_stops_before_replacing_the_table(spark, warehouse):
-    strict = SilverOptions(strict=True)
+    strict = Options(strict=True)
     readable = [row(SALES), row(SALES, units="-1"), row(SALES, units=None)]
     build_silver(warehouse, {SALES: raw_frame(spark, SALES, readable)}, strict)
     with pytest.raises(UnreadableNumbers, match="units='two'"):
@@ -205,7 +206,7 @@ def test_unlisted_columns_pass_through(warehouse, tmp_path, compare, batches):
     (tmp_path / "sales_raw.csv").write_text("\n".join([header, *lines]))
     store_bronze(warehouse, str(tmp_path), SALES)
     bronze = {SALES: warehouse.read(SALES.bronze_table)}
-    build_silver(warehouse, bronze, SilverOptions(compare_unlisted=compare))
+    build_silver(warehouse, bronze, Options(compare_unlisted=compare))
     stored = warehouse.read(SALES.silver_table).collect()
     assert sorted(line["export.batch"] for line in stored) == batches
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.fact_updates import backfill_from_silver
@@ -14,13 +17,14 @@ from tillbook.incremental.merges import MERGES, merge_extracts
 from tillbook.plans.bronze import build_bronze, describe_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
 from tillbook.plans.gold import build_gold
+from tillbook.plans.options import Options
 from tillbook.plans.refresh import (
     control_totals,
     is_consistent,
     refresh_from_csv,
     refresh_from_extracts,
 )
-from tillbook.plans.silver import SilverOptions, account_for_rows, build_silver
+from tillbook.plans.silver import account_for_rows, build_silver
 from tillbook.registry import JOBS, JOBS_BY_TOPIC, Job, purpose
 from tillbook.session import build_session
 from tillbook.sources.warehouse import MissingTable, Warehouse
@@ -33,31 +37,29 @@ class UsageError(Exception):
 
 def refresh(args: Namespace) -> DataFrame:
     """Rebuild all bronze, silver and gold tables from the raw folder."""
-    warehouse, options = _warehouse(args), _silver_options(args)
-    if args.extracts:
-        refresh_from_extracts(warehouse, args.raw_dir, options, args.resume)
-    else:
-        refresh_from_csv(warehouse, args.raw_dir, options, args.resume, args.loose_headers)
+    warehouse = _warehouse(args)
+    rebuild = refresh_from_extracts if args.extracts else refresh_from_csv
+    rebuild(warehouse, args.raw_dir, _options(args), args.resume)
     return control_totals(warehouse)
 
 
 def bronze(args: Namespace) -> DataFrame:
     """Load the CSV files of all five feeds, unchanged, into bronze."""
     warehouse = _warehouse(args)
-    build_bronze(warehouse, args.raw_dir, args.loose_headers)
+    build_bronze(warehouse, args.raw_dir, _options(args))
     return describe_bronze(warehouse)
 
 
 def silver(args: Namespace) -> DataFrame:
     """Clean bronze into silver and account for every row."""
     warehouse = _warehouse(args)
-    build_silver(warehouse, options=_silver_options(args))
+    build_silver(warehouse, options=_options(args))
     return account_for_rows(warehouse)
 
 
 def gold(args: Namespace) -> DataFrame:
     """Build the fact table and the monthly channel figures from silver."""
-    return build_gold(_warehouse(args), args.by_month)
+    return build_gold(_warehouse(args), _options(args))
 
 
 def merge(args: Namespace) -> None:
@@ -123,8 +125,8 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse, args.schema_prefix, args.format)
 
 
-def _silver_options(args: Namespace) -> SilverOptions:
-    return SilverOptions(strict=args.strict, compare_unlisted=args.compare_unlisted)
+def _options(args: Namespace) -> Options:
+    return Options(**{each.name: getattr(args, each.name, False) for each in fields(Options)})
 
 
 def _job_option(job: Job, name: str, text: str) -> object:
@@ -150,27 +152,29 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
-def _parser() -> ArgumentParser:
-    stored = ArgumentParser(add_help=False)
+def _shared_arguments() -> tuple[ArgumentParser, ...]:
+    """The arguments of all commands that store tables, load files, clean rows or build the fact."""
+    stored, loading, cleaning, fact = (ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     stored.add_argument("--schema-prefix", default="", help="put before each schema in the catalog")
     stored.add_argument("--format", default="parquet", choices=("parquet", "orc"))
-
-    loading = ArgumentParser(add_help=False)
     loading.add_argument("raw_dir", help="holds a folder FEED or a file FEED_raw.csv for each feed")
     loading.add_argument(
         "--loose-headers", action="store_true", help="read OrderLineID as order_line_id and so on"
     )
-
-    cleaning = ArgumentParser(add_help=False)
     cleaning.add_argument("--strict", action="store_true", help="stop at an unreadable number")
     cleaning.add_argument(
         "--compare-unlisted", action="store_true", help="let extra columns tell rows apart"
     )
+    fact.add_argument("--by-month", action="store_true", help="partition the fact table by month")
+    return stored, loading, cleaning, fact
+
 
+def _parser() -> ArgumentParser:
+    stored, loading, cleaning, fact = _shared_arguments()
+    settings = {"action": "append", "type": setting, "default": [], "metavar": "NAME=VALUE"}
     parser = ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--show", type=int, default=200, metavar="N", help="rows to print")
-    settings = {"action": "append", "type": setting, "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--conf", **settings, help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -180,13 +184,13 @@ def _parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    command = add(refresh, loading, stored, cleaning)
+    command = add(refresh, loading, stored, cleaning, fact)
     command.add_argument("--extracts", action="store_true", help="read FEED_raw.parquet, not CSV")
     command.add_argument("--resume", action="store_true", help="go on where a refresh stopped")
 
     add(bronze, loading, stored)
     add(silver, stored, cleaning)
-    add(gold, stored).add_argument("--by-month", action="store_true", help="partition the fact")
+    add(gold, stored, fact)
 
     command = add(merge, stored)
     command.add_argument("table", choices=MERGES)
@@ -215,9 +219,15 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Faults in the input or the arguments end it with a one-line message."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         rows = args.action(args)
     except (UsageError, UnreadableNumbers, MissingTable, FileNotFoundError) as error:
         raise SystemExit(f"tillbook: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"tillbook: {error}") from error
     if rows is not None:
         rows.show(args.show, truncate=False)

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from tillbook.feeds import FEEDS, INGESTED_AT, SOURCE_FILE, Feed
 from tillbook.functions.arithmetic import or_zero
 from tillbook.operators.joins import stack
+from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv_files, stamp_load_time
 from tillbook.sources.filesystem import SharedPath
 from tillbook.sources.warehouse import Warehouse
 
 
-def ingest(spark: SparkSession, raw_dir: str, feed: Feed, loose_headers: bool = False) -> DataFrame:
+def ingest(spark: SparkSession, raw_dir: str, feed: Feed, options: Options = DEFAULTS) -> DataFrame:
     """Read one feed from the folder ``<raw_dir>/<feed>``, or else from ``<feed>_raw.csv``.
 
-    A feed without files has no rows. With ``loose_headers``, a header such as ``OrderLineID``
-    names the column ``order_line_id``; otherwise headers must match to the letter.
+    A feed without files has no rows.
     """
     root = SharedPath(spark, raw_dir)
     if not root.exists():
         raise FileNotFoundError(f"The raw folder {raw_dir} does not exist.")
-    rename = feed.column_for if loose_headers else str
+    rename = feed.column_for if options.loose_headers else str
     if (root / feed.name).exists():
         rows = read_csv_files(spark, str(root / feed.name), feed.columns, rename=rename)
     else:
@@ -36,15 +36,15 @@ def ingest(spark: SparkSession, raw_dir: str, feed: Feed, loose_headers: bool =
 
 
 def store_bronze(
-    warehouse: Warehouse, raw_dir: str, feed: Feed, loose_headers: bool = False
+    warehouse: Warehouse, raw_dir: str, feed: Feed, options: Options = DEFAULTS
 ) -> None:
     """Replace one feed's bronze table from the raw folder."""
-    warehouse.replace(feed.bronze_table, ingest(warehouse.spark, raw_dir, feed, loose_headers))
+    warehouse.replace(feed.bronze_table, ingest(warehouse.spark, raw_dir, feed, options))
 
 
-def build_bronze(warehouse: Warehouse, raw_dir: str, loose_headers: bool = False) -> None:
+def build_bronze(warehouse: Warehouse, raw_dir: str, options: Options = DEFAULTS) -> None:
     """Replace all five bronze tables from the raw folder."""
-    loads = [partial(store_bronze, warehouse, raw_dir, feed, loose_headers) for feed in FEEDS]
+    loads = [partial(store_bronze, warehouse, raw_dir, feed, options) for feed in FEEDS]
     run_together(warehouse.spark, *loads)
 
 

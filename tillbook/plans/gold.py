@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.plans.fact import SALE_MEASURES, build_fact
+from tillbook.plans.options import DEFAULTS, Options
 from tillbook.plans.performance import channel_performance, in_report_order
 from tillbook.sources.warehouse import Partitioning, Warehouse
 
@@ -19,12 +20,9 @@ def fact_from_silver(warehouse: Warehouse) -> DataFrame:
     return build_fact(*[warehouse.read(feed.silver_table) for feed in (SALES, PRODUCTS, RETURNS)])
 
 
-def store_fact(warehouse: Warehouse, by_month: bool = False, label: str | None = None) -> None:
-    """Replace the fact table from the stored silver tables.
-
-    ``by_month`` costs one more shuffle and lets later jobs read and rewrite single months.
-    """
-    layout = BY_ORDER_MONTH if by_month else None
+def store_fact(warehouse: Warehouse, options: Options = DEFAULTS, label: str | None = None) -> None:
+    """Replace the fact table from the stored silver tables."""
+    layout = BY_ORDER_MONTH if options.by_month else None
     warehouse.replace(FACT_TABLE, fact_from_silver(warehouse), layout, label)
 
 
@@ -34,11 +32,11 @@ def store_performance(warehouse: Warehouse, fact: DataFrame, label: str | None =
     warehouse.replace(PERFORMANCE_TABLE, figures, label=label)
 
 
-def build_gold(warehouse: Warehouse, by_month: bool = False) -> DataFrame:
+def build_gold(warehouse: Warehouse, options: Options = DEFAULTS) -> DataFrame:
     """Replace both gold tables and return the stored figures in report order.
 
     The figures come from the stored fact table, so its joins run only once.
     """
-    store_fact(warehouse, by_month)
+    store_fact(warehouse, options)
     store_performance(warehouse, warehouse.read(FACT_TABLE))
     return in_report_order(warehouse.read(PERFORMANCE_TABLE))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.feeds import CUSTOMERS, FEEDS, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS, Feed
 from tillbook.operators.joins import matching, stack
 from tillbook.plans import cleaning
+from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
 
@@ -18,22 +18,8 @@ from tillbook.sources.warehouse import Warehouse
 CHAINS = ((SALES, RETURNS), (CUSTOMERS,), (PRODUCTS,), (TARGETS,))
 
 
-@dataclass(frozen=True)
-class SilverOptions:
-    """How bronze is cleaned.
-
-    Attributes:
-        strict: Fail on an unreadable number, before its table is replaced, instead of reading null.
-        compare_unlisted: Let columns that the feed does not list tell rows apart. They are always
-            passed through, but by default a batch number or the like does not make a copy new.
-    """
-
-    strict: bool = False
-    compare_unlisted: bool = False
-
-
 def silver_rows(
-    warehouse: Warehouse, feed: Feed, bronze: DataFrame, options: SilverOptions = SilverOptions()
+    warehouse: Warehouse, feed: Feed, bronze: DataFrame, options: Options = DEFAULTS
 ) -> DataFrame:
     """One feed's silver rows. Returns are checked against the warehouse's ``silver.sales``."""
     if options.strict:
@@ -56,7 +42,7 @@ def _sales_of(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
 def build_silver(
     warehouse: Warehouse,
     bronze: dict[Feed, DataFrame] | None = None,
-    options: SilverOptions = SilverOptions(),
+    options: Options = DEFAULTS,
     label: str | None = None,
 ) -> None:
     """Replace the silver tables of the feeds in ``bronze``; by default all, from stored bronze."""

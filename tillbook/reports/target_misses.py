@@ -8,7 +8,7 @@ miss across all slices would not have caused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import ratio, sums
@@ -28,9 +28,8 @@ def explain_misses(
 ) -> DataFrame:
     """For each month and channel below its target, the few slices that account for the gap.
 
-    The explanation is the dimension whose ``max_slices`` worst slices have the greatest excess.
-    They come from one dimension, so they do not overlap and their ``share_of_gap`` adds up. A
-    channel without any revenue to go by gets one row with the dimension ``all``.
+    The slices come from one dimension, so they do not overlap and their ``share_of_gap`` adds up.
+    A channel without any revenue to go by gets one row with the dimension ``all``.
     """
     cube = (
         with_customer(fact, customers)
@@ -79,20 +78,33 @@ def _shortfalls(missed: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def _best_explanation(slices: DataFrame, max_slices: int) -> DataFrame:
-    # Ranking by whole cents keeps ties, as in a month without sales, from hanging on float noise.
-    excess = F.col("excess_shortfall").cast("decimal(28,2)")
-    dimension = [*MONTH_AND_CHANNEL, "dimension"]
+    """Take each dimension's worst slices until they cover the gap, and keep the best dimension.
+
+    That is the one whose slices cover the most beyond their even share. A shortfall above the gap
+    earns nothing, since that revenue has only moved to other slices.
+    """
+
+    def in_cents(amount: Column) -> Column:
+        # Keeps ties, as in a month without sales, from hanging on the last digits of a double.
+        return amount.cast("decimal(28,2)")
+
+    gap, shortfall, excess = F.col("gap"), F.col("shortfall"), in_cents(F.col("excess_shortfall"))
+    dimension = Window.partitionBy(*MONTH_AND_CHANNEL, "dimension")
     worst = top_k(
-        slices.where((excess >= 0) & (F.col("shortfall") > 0)),
-        by=dimension,
-        order=[excess.desc(), F.desc("shortfall"), "slice"],
+        slices.where((excess >= 0) & (shortfall > 0)),
+        by=[*MONTH_AND_CHANNEL, "dimension"],
+        order=[excess.desc(), shortfall.desc(), "slice"],
         k=max_slices,
         rank="slice_rank",
     )
+    covered_before = F.sum(shortfall).over(dimension.orderBy("slice_rank")) - shortfall
+    above_gap = in_cents(F.greatest(F.sum(shortfall).over(dimension) - gap, F.lit(0)))
     best_first = Window.partitionBy(*MONTH_AND_CHANNEL).orderBy(F.desc("explained"), "dimension")
     return (
-        worst.withColumn("explained", F.sum(excess).over(Window.partitionBy(*dimension)))
+        worst.withColumn("needed", covered_before < gap)
+        .where("needed")
+        .withColumn("explained", F.sum(excess).over(dimension) - above_gap)
         .withColumn("choice", F.rank().over(best_first))
         .where("choice = 1")
-        .drop("explained", "choice")
+        .select(*worst.columns)
     )

@@ -21,14 +21,18 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Results never depend on these settings. They let adaptive execution see a hot key in a shuffle
-# of any width, split it, and choose a hash join over a sort where the lookup side is small enough.
+# Results never depend on these settings.
 RECOMMENDED_SETTINGS = {
+    # Let adaptive execution see a hot key in a shuffle of any width, and split it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting where each task's share of the lookup side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One merge generates more classes than Spark keeps by default, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression slows the building of queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import INGESTED_AT, LINEAGE, SOURCE_FILE
 from tillbook.functions.csv_text import header_names
+from tillbook.functions.names import quoted
 from tillbook.operators.joins import broadcast_if_few
 from tillbook.session import materialize
 from tillbook.sources.filesystem import SharedPath
@@ -54,13 +55,8 @@ def read_csv_files(
         sum(layout["count"] for layout in layouts),
     )
 
-    fields = [f"_c{index}" for index in range(max(len(layout.names) for layout in layouts))]
-    rows = spark.read.csv(
-        paths,
-        schema=", ".join(f"{field} string" for field in fields),
-        header=True,
-        recursiveFileLookup=True,
-    ).select(F.col("_metadata.file_path").alias("path"), F.array(*fields).alias("fields"))
+    widest = max(layouts, key=lambda layout: (len(layout.names), layout["count"])).names
+    rows = _fields(spark, paths, [name if rename(name) in columns else "extra" for name in widest])
     named = [
         F.expr(f"try_element_at(fields, places[{index}])").alias(name)
         for index, name in enumerate(_unique_names(list(spellings)))
@@ -92,6 +88,14 @@ def _headers(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
     )
 
 
+def _fields(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
+    """Each row's ``fields`` by position. Spark logs a warning for files with another ``header``."""
+    names = [quoted(name) for name in _unique_names(header)]
+    schema = ", ".join(f"{name} string" for name in names)
+    rows = spark.read.csv(paths, schema, header=True, recursiveFileLookup=True)
+    return rows.select(F.col("_metadata.file_path").alias("path"), F.array(*names).alias("fields"))
+
+
 def _delivery_name(uri: Column, folder: SharedPath) -> Column:
     """The path below ``folder``. A folder of part files, as Spark writes them, is one delivery."""
     depth = re.sub(_SCHEME_AND_HOST, "", str(folder.absolute())).count("/")

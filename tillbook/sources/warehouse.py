@@ -14,6 +14,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterable
@@ -33,6 +34,8 @@ STATE_LAYER = "state"
 _WRITE = "_write"
 _MANIFESTS = "_manifests"
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTable(LookupError):
     """A job needs a table that no earlier job has written."""
@@ -251,6 +254,7 @@ class Warehouse:
         draft.write_text(json.dumps(asdict(manifest)))
         draft.rename(self._manifest_path(table, manifest.version))
         self._last_seen[table] = manifest
+        _log.info("Stored version %d of %s", manifest.version, table)
         self._declare(table, manifest)
 
     def _declare(self, table: str, manifest: Manifest) -> None:

@@ -80,7 +80,8 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.queryName(f"{table} in {warehouse.root}")
+        .outputMode(output_mode)
         .option("checkpointLocation", str(warehouse.root / "_streams" / table))
         .foreachBatch(handle)
         .trigger(**trigger)
