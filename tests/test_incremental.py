@@ -82,8 +82,11 @@ def test_merge_goes_on_from_a_refresh_and_rewrites_only_changed_months(warehouse
 def test_backfill_can_empty_a_month_and_leaves_the_others_stale(spark, warehouse, tmp_path):
     loaded = {SALES: [row(SALES), MARCH_SALE], TARGETS: [row(TARGETS)]}
     refresh_from_extracts(warehouse, write_extracts(tmp_path / "loaded", loaded))
-    corrected = write_extracts(tmp_path / "corrected", {SALES: [row(SALES, units="9")]})
-    jobs.silver_sales(spark, corrected, str(warehouse.root))
+    backfill_from_silver(warehouse, [MARCH])
+    corrected = {SALES: [row(SALES, units="9")], TARGETS: [row(TARGETS, revenue_target="10")]}
+    for job in (jobs.silver_sales, jobs.silver_monthly_targets):
+        job(spark, write_extracts(tmp_path / "corrected", corrected), str(warehouse.root))
     backfill_from_silver(warehouse, [date(2025, 3, 17)])
     for table in (FACT_TABLE, PERFORMANCE_TABLE):
         assert_same_rows(warehouse.read(table).select("month", "net_revenue"), [(JANUARY, 20)])
+    assert warehouse.read(PERFORMANCE_TABLE).first().revenue_target_attainment == 2

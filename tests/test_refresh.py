@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruptions import run_with_interruptions
 from tests.made_up_feeds import raw_frame, row, write_extracts
-from tillbook.feeds import INGESTED_AT, RETURNS, SALES
+from tillbook.feeds import INGESTED_AT, RETURNS, SALES, TARGETS
 from tillbook.plans import refresh
 from tillbook.plans.bronze import describe_bronze, store_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
@@ -211,6 +211,17 @@ def test_unlisted_columns_pass_through(warehouse, tmp_path, compare, batches):
     assert sorted(line["export.batch"] for line in stored) == batches
 
 
+def test_unlisted_columns_may_have_the_names_of_computed_ones(warehouse, tmp_path):
+    header = "order_line_id,order_date,units,unit_price,discount_pct,Product_Category"
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "sales_raw.csv").write_text(f"{header}\nL1,2025-01-05,1,1,0,Lamps")
+    (tmp_path / "raw" / "monthly_targets_raw.csv").write_text("target_month,Month\n2025-01,Jan")
+    refresh.refresh_from_csv(warehouse, str(tmp_path / "raw"), Options(by_month=True))
+    line, target = warehouse.read(FACT_TABLE).first(), warehouse.read(TARGETS.silver_table).first()
+    assert (line.product_category, line.sent_product_category) == (None, "Lamps")
+    assert (target.month, target.sent_month) == (JANUARY, "Jan")
+
+
 def test_feed_without_files_is_empty_but_a_missing_folder_is_an_error(warehouse, tmp_path):
     store_bronze(warehouse, str(tmp_path), RETURNS)
     assert warehouse.read(RETURNS.bronze_table).select(*RETURNS.columns).isEmpty()

@@ -16,19 +16,18 @@ from tillbook.operators.joins import apply_changes, matching, stack
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
 from tillbook.plans.fact import (
+    ATTACHED,
     PRODUCT_ATTRIBUTES,
-    RETURN_TOTALS,
     build_fact,
     line_measures,
     return_totals,
 )
 from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, PERFORMANCE_TABLE, fact_from_silver
-from tillbook.plans.performance import channel_performance
+from tillbook.plans.performance import MONTH_AND_CHANNEL, summarize, with_ratios, with_targets
 from tillbook.session import materialize, materialize_all, run_together
 from tillbook.sources.warehouse import STATE_LAYER, Warehouse
 
 MERGED = "merged"
-ATTACHED = (*PRODUCT_ATTRIBUTES, *RETURN_TOTALS)
 
 
 def remember(warehouse: Warehouse, feed: Feed, valid: DataFrame) -> DataFrame:
@@ -122,21 +121,20 @@ def _accepted(returns: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def update_performance(warehouse: Warehouse, targets: DataFrame) -> None:
-    """Recompute the monthly figures for the months of the fact that were written since they were.
+    """Bring the monthly figures up to date, reading only the months of the fact that changed.
 
     The figures are labelled with the fact's version, so a stop between the two writes is made up
-    for by the next call.
+    for by the next call. All months are compared anew with ``targets``, which may have changed.
     """
     fact = warehouse.arranged(FACT_TABLE, BY_ORDER_MONTH)
     origin, _, version = (warehouse.label(PERFORMANCE_TABLE) or "").partition(" ")
     reported = int(version) if origin == MERGED else 0
-    if reported == fact.version:
-        return
     stale = {month for month, written in fact.partitions.items() if written > reported}
-    figures = channel_performance(warehouse.read(FACT_TABLE, stale), targets)
+    totals = summarize(warehouse.read(FACT_TABLE, stale), MONTH_AND_CHANNEL)
     if unchanged := sorted(fact.partitions.keys() - stale):
-        stored = warehouse.read(PERFORMANCE_TABLE)
-        figures = figures.unionByName(stored.where(F.col("month").isin(unchanged)))
+        stored = warehouse.read(PERFORMANCE_TABLE).where(F.col("month").isin(unchanged))
+        totals = totals.unionByName(stored.select(*totals.columns).distinct())
+    figures = with_targets(with_ratios(totals), targets)
     warehouse.replace(PERFORMANCE_TABLE, figures, label=f"{MERGED} {fact.version}")
 
 

@@ -83,7 +83,9 @@ def chargeable_returns(raw: DataFrame, raw_sales: DataFrame) -> DataFrame:
 
 def clean_targets(raw: DataFrame) -> DataFrame:
     """The typed plan. No row is dropped, and channels keep their spelling."""
-    typed = typed_rows(raw, TARGETS).withColumnsRenamed(dict(TARGETS.renamed))
+    # An unlisted column of that name makes way for the typed month.
+    names = {"month": "sent_month", **TARGETS.renamed}
+    typed = typed_rows(raw, TARGETS).withColumnsRenamed(names)
     return typed.select(*[quoted(name) for name in typed.columns if name != "month"], "month")
 
 

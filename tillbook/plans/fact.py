@@ -17,10 +17,10 @@ from tillbook.plans.cleaning import LINE
 
 PRODUCT_ATTRIBUTES = ("product_category", "standard_unit_cost")
 RETURN_TOTALS = ("returned_qty", "refund_amount")
+ATTACHED = (*PRODUCT_ATTRIBUTES, *RETURN_TOTALS)
 FACT_COLUMNS = (
     *SALES.columns,
-    *PRODUCT_ATTRIBUTES,
-    *RETURN_TOTALS,
+    *ATTACHED,
     "gross_revenue",
     "discount_amount",
     "sales_net_revenue",
@@ -92,8 +92,10 @@ def build_fact(
 ) -> DataFrame:
     """One fact row for each silver sales row.
 
-    Without ``products`` or ``returns``, the columns that depend on that feed are left out.
+    Without ``products`` or ``returns``, the columns that depend on that feed are left out. An
+    unlisted sales column that has the name of an attached one is kept as ``sent_<name>``.
     """
+    sales = sales.withColumnsRenamed({name: f"sent_{name}" for name in ATTACHED})
     lines = sales if products is None else with_product(sales, products)
     if returns is None:
         return with_sale_measures(lines)
