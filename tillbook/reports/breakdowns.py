@@ -81,38 +81,38 @@ def rolled_up(fact: DataFrame) -> DataFrame:
 
 
 def by_order(fact: DataFrame) -> DataFrame:
-    """One row for each order, with its value, profit and return status."""
-    amounts = (
-        "units",
-        "returned_qty",
-        "gross_revenue",
-        "discount_amount",
-        "refund_amount",
-        "net_revenue",
-        "gross_profit",
-    )
+    """One row for each order, with its value, profit and return status.
+
+    Channel and customer are null unless the lines agree on them. Products are counted apart, since
+    a distinct count beside the sums would shuffle all amounts once more, by order and product.
+    """
 
     def agreed(name: str) -> Column:
         return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
 
+    def sum_in_cents(name: str) -> Column:
+        return F.sum(name).cast("decimal(38,2)").alias(name)
+
     return_status = (
         F.when(F.sum("returned_qty") == 0, "none")
         .when(F.max("net_units") <= 0, "full")
         .otherwise("partial")
     )
-    orders = (
-        fact.where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(
-            F.min("order_date").alias("order_date"),
-            agreed("channel"),
-            agreed("customer_id"),
-            F.count("*").alias("lines"),
-            F.count_distinct("product_id").alias("products"),
-            *sums(*amounts),
-            F.bool_and(F.isnotnull("standard_unit_cost")).alias("cost_complete"),
-            return_status.alias("return_status"),
-        )
+    orders = fact.where("order_id IS NOT NULL").groupBy("order_id")
+    totals = orders.agg(
+        F.min("order_date").alias("order_date"),
+        agreed("channel"),
+        agreed("customer_id"),
+        F.count("*").alias("lines"),
+        *sums("units", "returned_qty"),
+        sum_in_cents("gross_revenue"),
+        *sums("discount_amount"),
+        sum_in_cents("refund_amount"),
+        *sums("net_revenue", "gross_profit"),
+        F.bool_and(F.isnotnull("standard_unit_cost")).alias("cost_complete"),
+        return_status.alias("return_status"),
     )
-    in_cents = ("gross_revenue", "refund_amount")
-    return orders.withColumns({name: F.col(name).cast("decimal(38,2)") for name in in_cents})
+    products = orders.agg(F.count_distinct("product_id").alias("products"))
+    leading = ["order_id", "order_date", "channel", "customer_id", "lines", "products"]
+    others = [name for name in totals.columns if name not in leading]
+    return totals.join(products, "order_id").select(*leading, *others)

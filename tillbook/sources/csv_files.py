@@ -7,6 +7,7 @@ so any number of layouts takes one splittable scan for the headers and one for t
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from itertools import count
@@ -25,6 +26,8 @@ _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 # Spark's CSV reader skips the lines that have no character of this class.
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
+_log = logging.getLogger(__name__)
+
 
 def read_csv_files(
     spark: SparkSession,
@@ -49,6 +52,8 @@ def read_csv_files(
     spellings: dict[str, list[str]] = {name: [] for name in columns}
     for name in sorted({name for layout in layouts for name in layout.names if name}):
         spellings.setdefault(rename(name), []).append(name)
+    if absent := [name for name in columns if not spellings[name]]:
+        _log.warning("No file in %s has the columns %s; they will be null", folder, absent)
     places = F.array(*[_place_in_header(names) for names in spellings.values()])
     layout_by_file = broadcast_if_few(
         headers.select("path", SOURCE_FILE, places.alias("places")),
