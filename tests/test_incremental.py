@@ -13,10 +13,11 @@ from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.incremental.fact_updates import backfill_from_silver
 from tillbook.incremental.latest import CUSTOMERS_TABLE, ORDER_LINES_TABLE
 from tillbook.incremental.merges import merge_extracts
-from tillbook.incremental.product_versions import HISTORY_TABLE
+from tillbook.incremental.product_versions import HISTORY_TABLE, product_records, versions_of
 from tillbook.plans import jobs
 from tillbook.plans.gold import FACT_TABLE, PERFORMANCE_TABLE
 from tillbook.plans.refresh import refresh_from_extracts
+from tillbook.sources.extracts import read_extract
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sql_definitions import sql_definitions
 
@@ -62,6 +63,13 @@ def test_random_increments_with_stops_and_repeats_equal_a_rebuild(merges, case):
     merges[case].result()
 
 
+def test_history_is_the_same_when_a_product_is_spread_over_tasks(spark, odd_sample, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = product_records(read_extract(spark, odd_sample, PRODUCTS))
+    history = versions_of(records, max_windowed=0)
+    assert_matches_sql(history, sql_definitions()["product_history"], odd_sample)
+
+
 def test_merge_goes_on_from_a_refresh_and_rewrites_only_changed_months(warehouse, tmp_path):
     def merge(name, feeds):
         merge_extracts(warehouse, FACT_TABLE, write_extracts(tmp_path / name, feeds))

@@ -124,7 +124,8 @@ def test_components_of_a_chain_a_hub_a_ring_and_single_nodes(spark):
 
 
 @pytest.mark.parametrize(("min_baskets", "small_basket"), [(4, 32), (4, 3), (20, 2)])
-def test_frequent_sets_are_exact_whichever_baskets_are_large(spark, min_baskets, small_basket):
+def test_frequent_sets_are_exact_however_spread(spark, monkeypatch, min_baskets, small_basket):
+    monkeypatch.setattr("tillbook.operators.itemsets.ITEMS_PER_BLOCK", 3)
     random = Random(4)
     baskets = [set(range(30))] + [
         {0, *random.choices(range(14), k=random.choice([1, 2, 4, 9]))} for _ in range(90)

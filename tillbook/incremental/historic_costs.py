@@ -74,17 +74,16 @@ def _with_cost_of_the_day(daily: DataFrame, versions: DataFrame) -> DataFrame:
 
     A product's timeline has a row for each day and channel at most, however much it sells.
     """
-    changes = versions.select(
-        "product_id",
-        F.when(F.col("version_no") > 1, F.to_date("valid_from")).alias("day"),
-        "version_no",
-        F.struct("standard_unit_cost").alias("cost"),
+    first_day = F.when(F.col("version_no") > 1, F.to_date("valid_from"))
+    changes = versions.groupBy("product_id", first_day.alias("day")).agg(
+        F.max("version_no").alias("version_no"),
+        F.struct(F.max_by("standard_unit_cost", "version_no").alias("amount")).alias("cost"),
     )
     timeline = (
         Window.partitionBy("product_id")
         .orderBy(F.asc_nulls_first("day"), F.asc_nulls_last("version_no"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = F.last("cost", ignorenulls=True).over(timeline)["standard_unit_cost"]
+    carried = F.last("cost", ignorenulls=True).over(timeline)["amount"]
     events = stack([daily, changes]).withColumn("cost_of_the_day", carried)
     return events.where("version_no IS NULL")

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tillbook.feeds import DELIVERED_AT, PRODUCTS
 from tillbook.incremental.upserts import replace_rows
 from tillbook.operators.duplicates import drop_conflicts
-from tillbook.operators.joins import matching
+from tillbook.operators.joins import lookup, matching, not_matching
+from tillbook.operators.ordered import running_totals
 from tillbook.plans.cleaning import typed_rows
-from tillbook.session import materialize_all
+from tillbook.session import materialize, materialize_all
 from tillbook.sources.warehouse import STATE_LAYER, Partitioning, Warehouse
 
 HISTORY_TABLE = "history.products"
 DELIVERIES_TABLE = f"{STATE_LAYER}.product_deliveries"
 BY_START_YEAR = Partitioning("start_year", "year(valid_from)")
+MAX_WINDOWED_DELIVERIES = 100_000
 
 
 def product_records(raw_products: DataFrame) -> DataFrame:
@@ -24,26 +26,49 @@ def product_records(raw_products: DataFrame) -> DataFrame:
     return typed_rows(identified, PRODUCTS)
 
 
-def versions_of(records: DataFrame) -> DataFrame:
+def versions_of(records: DataFrame, max_windowed: int = MAX_WINDOWED_DELIVERIES) -> DataFrame:
     """Start a version at each delivery that says something new about a product.
 
     A delivery that contradicts itself says nothing. The records are first brought down to one for
-    each product and delivery, so a window holds no more rows than there were deliveries.
+    each product and delivery, so no product has more rows than there were deliveries. Up to
+    ``max_windowed`` of those fit into a task; beyond that, a product is spread over several.
     """
+    states = drop_conflicts(records, [PRODUCTS.key, DELIVERED_AT])
+    deliveries = records.select(DELIVERED_AT).distinct().count()
+    find_versions = _versions_by_window if deliveries <= max_windowed else _versions_by_position
+    return find_versions(states).select(
+        *PRODUCTS.columns,
+        F.col("version_no").cast("int"),
+        F.col(DELIVERED_AT).alias("valid_from"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
+    )
+
+
+def _versions_by_window(states: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(PRODUCTS.key).orderBy(DELIVERED_AT)
     state = F.struct(*PRODUCTS.columns)
     return (
-        drop_conflicts(records, [PRODUCTS.key, DELIVERED_AT])
-        .withColumn("resent", state.eqNullSafe(F.lag(state).over(in_time)))
+        states.withColumn("resent", state.eqNullSafe(F.lag(state).over(in_time)))
         .where("NOT resent")
-        .select(
-            *PRODUCTS.columns,
-            F.row_number().over(in_time).alias("version_no"),
-            F.col(DELIVERED_AT).alias("valid_from"),
-            F.lead(DELIVERED_AT).over(in_time).alias("valid_to"),
-        )
-        .withColumn("is_current", F.isnull("valid_to"))
+        .withColumn("version_no", F.row_number().over(in_time))
+        .withColumn("valid_to", F.lead(DELIVERED_AT).over(in_time))
+    )
+
+
+def _versions_by_position(states: DataFrame) -> DataFrame:
+    """Number each product's rows across tasks, and find their neighbours by joining on that."""
+
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(running_totals(rows, [PRODUCTS.key], [DELIVERED_AT], {name: F.lit(1)}))
+
+    states = numbered(states, "position")
+    resent = states.selectExpr(*PRODUCTS.columns, "position + 1 AS position")
+    starts = numbered(not_matching(states, resent, resent.columns, nulls_match=True), "version_no")
+    ends = starts.selectExpr(
+        PRODUCTS.key, "version_no - 1 AS version_no", f"{DELIVERED_AT} AS valid_to"
     )
+    return lookup(starts, ends, [PRODUCTS.key, "version_no"])
 
 
 def merge_product_history(warehouse: Warehouse, raw_products: DataFrame) -> None:

@@ -10,6 +10,7 @@ from tillbook.operators.joins import lookup, matching, stack
 from tillbook.operators.ordered import top_k
 from tillbook.session import materialize, materialize_all
 
+# These sizes decide how the work is spread. The counts are the same for any values.
 SMALL_BASKET = 32
 MAX_SET_ASIDE = 16
 ITEMS_PER_BLOCK = 512
@@ -117,7 +118,10 @@ def _count_meetings(small: DataFrame, large: DataFrame) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     firsts = large.select("basket", own_block, F.col("item").alias("item_a"))
     seconds = large.select("basket", every_block, F.col("item").alias("item_b"))
-    in_large = seconds.join(firsts, ["basket", "block"]).where("item_a < item_b")
+    # The blocks are small before they are paired, so Spark would merge them into one task.
+    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = seconds.repartition(tasks, "basket", "block")
+    in_large = spread.join(firsts, ["basket", "block"]).where("item_a < item_b")
     return stack([in_small, in_large]).groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
 
 

@@ -44,23 +44,19 @@ def read_csv_files(
     """
     paths = [_literal_path(path) for path in ([folder] if files is None else files)]
     headers = materialize(_headers(spark, paths, folder))
-    layouts = headers.groupBy("names").count().collect()
-    if not layouts:
+    file_count, found, widest = _overview(headers)
+    if not file_count:
         nothing = F.lit(None).cast("string")
         return headers.select(*[nothing.alias(name) for name in columns], SOURCE_FILE)
 
     spellings: dict[str, list[str]] = {name: [] for name in columns}
-    for name in sorted({name for layout in layouts for name in layout.names if name}):
+    for name in sorted(filter(None, found)):
         spellings.setdefault(rename(name), []).append(name)
     if absent := [name for name in columns if not spellings[name]]:
         _log.warning("No file in %s has the columns %s; they will be null", folder, absent)
-    places = F.array(*[_place_in_header(names) for names in spellings.values()])
-    layout_by_file = broadcast_if_few(
-        headers.select("path", SOURCE_FILE, places.alias("places")),
-        sum(layout["count"] for layout in layouts),
-    )
+    places = F.array(*[_place_in_header(names) for names in spellings.values()]).alias("places")
+    layout_by_file = broadcast_if_few(headers.select("path", SOURCE_FILE, places), file_count)
 
-    widest = max(layouts, key=lambda layout: (len(layout.names), layout["count"])).names
     rows = _fields(spark, paths, [name if rename(name) in columns else "extra" for name in widest])
     named = [
         F.expr(f"try_element_at(fields, places[{index}])").alias(name)
@@ -93,6 +89,14 @@ def _headers(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
     )
 
 
+def _overview(headers: DataFrame) -> tuple[int, list[str], list[str]]:
+    """The number of files, the distinct names in their headers and the longest header."""
+    names = headers.select("names", F.posexplode("names").alias("index", "name"))
+    return names.selectExpr(
+        "count_if(index = 0)", "collect_set(name)", "max_by(names, size(names))"
+    ).first()
+
+
 def _fields(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
     """Each row's ``fields`` by position. Spark logs a warning for files with another ``header``."""
     names = [quoted(name) for name in _unique_names(header)]
