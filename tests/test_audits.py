@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.comparison import assert_same_rows
-from tests.made_up_feeds import raw_frame, row
+from tests.made_up_feeds import odd_feed_lines, raw_frame, row
 from tillbook.audits.jobs import csv_file_audit
 from tillbook.audits.rejects import rejected_returns, rejected_sales
 from tillbook.audits.repairs import repairable_sales
@@ -74,3 +74,15 @@ def test_ragged_lines_and_changed_headers_are_counted(spark, odd_sample):
     missing = "channel,currency,customer_id,order_id,product_id"
     assert files["March (2) 100%+[a].csv"] == (2, 1, 1, 0, 0, missing, "export_batch")
     assert files[".blank"] == (0, 2, 0, 0, 0, ",".join(sorted(SALES.columns)), "")
+
+
+def test_files_on_disk_are_audited_like_their_archive(spark, odd_sample, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    names = ["plain.csv", "March (2) 100%+[a].csv"]
+    (tmp_path / SALES.name).mkdir()
+    for name in names:
+        text = "\n".join(odd_feed_lines()[SALES.name, name])
+        (tmp_path / SALES.name / name).write_text(text, encoding="utf-8")
+    archived = csv_file_audit(spark, odd_sample)
+    on_disk = csv_file_audit(spark, str(tmp_path))
+    assert_same_rows(on_disk, archived.where(archived.file_name.isin(names)))

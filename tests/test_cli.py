@@ -45,6 +45,12 @@ def test_layers_then_a_merge_then_a_report(spark, command, raw_dir, tmp_path):
     assert "From one finished refresh: no" in command("tables", *tables)
 
 
+def test_csv_delivery_is_merged_through_a_staging_warehouse(spark, command, raw_dir, tmp_path):
+    command("bronze", raw_dir, "--warehouse", tmp_path / "staging", "--schema-prefix", "staging_")
+    command("merge", "current.customers", tmp_path / "staging", "--warehouse", tmp_path / "tables")
+    assert spark.table("current.customers").first().region == "West"
+
+
 def test_strict_refresh_names_the_unreadable_number(command, raw_dir, tmp_path):
     (raw_dir / "returns" / "second.csv").write_text("refund_amount\n12 EUR")
     with pytest.raises(SystemExit, match="refund_amount='12 EUR'"):

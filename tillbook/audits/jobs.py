@@ -13,7 +13,9 @@ from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.operators.joins import stack
 from tillbook.plans.cleaning import unreadable_numbers
 from tillbook.plans.tables import Tables, store
-from tillbook.sources.extracts import read_feed_lines
+from tillbook.sources.csv_files import read_csv_lines
+from tillbook.sources.extracts import LINE_ARCHIVE, read_feed_lines
+from tillbook.sources.filesystem import SharedPath
 
 
 def sales_quarantine(
@@ -76,8 +78,10 @@ def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changed headers and ragged lines of the CSV files archived in ``feed_lines.parquet``."""
-    return audit_files(read_feed_lines(spark, data_dir))
+    """Changed headers and ragged lines of a raw folder's CSV files, or of their line archive."""
+    archived = (SharedPath(spark, data_dir) / LINE_ARCHIVE).exists()
+    read_lines = read_feed_lines if archived else read_csv_lines
+    return audit_files(read_lines(spark, data_dir))
 
 
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def gold(args: Namespace) -> DataFrame:
 
 
 def merge(args: Namespace) -> None:
-    """Merge one delivery of Parquet extracts into a stored table."""
+    """Merge one delivery into a stored table."""
     merge_extracts(_warehouse(args), args.table, args.delivery_dir)
 
 
@@ -194,7 +194,7 @@ def _parser() -> ArgumentParser:
 
     command = add(merge, stored)
     command.add_argument("table", choices=MERGES)
-    command.add_argument("delivery_dir", help="holds FEED_raw.parquet for each feed of the table")
+    command.add_argument("delivery_dir", help="a folder of extracts, or a staging warehouse")
 
     add(backfill, stored).add_argument("months", nargs="+", type=month, metavar="YYYY-MM")
 

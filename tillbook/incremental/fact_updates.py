@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS, Feed
-from tillbook.incremental.upserts import not_yet_stored
-from tillbook.operators.duplicates import deduplicate, drop_conflicts
+from tillbook.operators.duplicates import deduplicate, drop_conflicts, new_rows
 from tillbook.operators.joins import apply_changes, matching, stack
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
@@ -96,7 +95,7 @@ def merge_into_fact(
     stored = warehouse.read(FACT_TABLE)
     named_lines = new_sales.select(*LINE).unionByName(new_returns.select(*LINE))
     added, accepted = materialize_all(
-        not_yet_stored(warehouse, FACT_TABLE, new_sales, BY_ORDER_MONTH),
+        new_rows(new_sales, BY_ORDER_MONTH.within(stored, BY_ORDER_MONTH.values_in(new_sales))),
         _accepted(matching(all_returns, named_lines, LINE), stack([stored, new_sales])),
     )
 
@@ -111,7 +110,7 @@ def merge_into_fact(
     changed = restated(stored.withColumn("before", attached)).where(attached != F.col("before"))
     months = BY_ORDER_MONTH.values_in(stack([changed, added]))
     if months:
-        carried = line_measures(restated(warehouse.read(FACT_TABLE, months)))
+        carried = line_measures(restated(BY_ORDER_MONTH.within(stored, months)))
         rows = build_fact(added, products, accepted)
         warehouse.replace_partitions(FACT_TABLE, rows, BY_ORDER_MONTH, months, MERGED, carried)
 

@@ -71,9 +71,9 @@ def upsert(
         warehouse.replace(table, first_load.select("new.*"), by)
         return
     arrivals = materialize(arrivals)
-    stored = matching(warehouse.read(table), arrivals, key)
+    stored = warehouse.read(table)
     changes = materialize(
-        stack([arrivals, stored.withColumn("is_stored", F.lit(True))])
+        stack([arrivals, matching(stored, arrivals, key).withColumn("is_stored", F.lit(True))])
         .groupBy(*key)
         .agg(
             F.max(F.when(F.col("is_stored"), F.struct(*arrivals.columns))).alias("old"),
@@ -83,5 +83,5 @@ def upsert(
     )
     old, new = changes.where("old IS NOT NULL").select("old.*"), changes.select("new.*")
     if changed := by.values_in(stack([old, new])):
-        others = not_matching(warehouse.read(table, changed), old, key)
+        others = not_matching(by.within(stored, changed), old, key)
         warehouse.replace_partitions(table, new, by, changed, carried=others)

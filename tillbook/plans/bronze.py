@@ -12,8 +12,7 @@ from tillbook.functions.arithmetic import or_zero
 from tillbook.operators.joins import stack
 from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import run_together
-from tillbook.sources.csv_files import read_csv_files, stamp_load_time
-from tillbook.sources.filesystem import SharedPath
+from tillbook.sources.csv_files import locate_feed, read_csv_files, stamp_load_time
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -22,17 +21,9 @@ def ingest(spark: SparkSession, raw_dir: str, feed: Feed, options: Options = DEF
 
     A feed without files has no rows.
     """
-    root = SharedPath(spark, raw_dir)
-    if not root.exists():
-        raise FileNotFoundError(f"The raw folder {raw_dir} does not exist.")
+    folder, paths = locate_feed(spark, raw_dir, feed)
     rename = feed.column_for if options.loose_headers else str
-    if (root / feed.name).exists():
-        rows = read_csv_files(spark, str(root / feed.name), feed.columns, rename=rename)
-    else:
-        single = root / f"{feed.name}_raw.csv"
-        files = [str(single)] if single.exists() else []
-        rows = read_csv_files(spark, raw_dir, feed.columns, files, rename)
-    return stamp_load_time(rows)
+    return stamp_load_time(read_csv_files(spark, folder, feed.columns, paths, rename))
 
 
 def store_bronze(

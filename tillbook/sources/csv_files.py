@@ -15,10 +15,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.feeds import INGESTED_AT, LINEAGE, SOURCE_FILE
+from tillbook.feeds import FEEDS, INGESTED_AT, LINEAGE, SOURCE_FILE, Feed
 from tillbook.functions.csv_text import header_names
 from tillbook.functions.names import quoted
-from tillbook.operators.joins import broadcast_if_few
+from tillbook.operators.joins import broadcast_if_few, stack
 from tillbook.session import materialize
 from tillbook.sources.filesystem import SharedPath
 
@@ -29,6 +29,17 @@ _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 _log = logging.getLogger(__name__)
 
 
+def locate_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> tuple[str, list[str]]:
+    """The folder of a feed's files and the paths to read: ``<feed>/`` or ``<feed>_raw.csv``."""
+    root = SharedPath(spark, raw_dir)
+    if not root.exists():
+        raise FileNotFoundError(f"The raw folder {raw_dir} does not exist.")
+    own_folder, single_file = root / feed.name, root / f"{feed.name}_raw.csv"
+    if own_folder.exists():
+        return str(own_folder), [str(own_folder)]
+    return raw_dir, [str(single_file)] if single_file.exists() else []
+
+
 def read_csv_files(
     spark: SparkSession,
     folder: str,
@@ -65,6 +76,27 @@ def read_csv_files(
     return rows.join(layout_by_file, "path").select(*named, SOURCE_FILE)
 
 
+def read_csv_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every ``line_text`` of the feeds' files, with its ``feed`` and ``file_name``.
+
+    ``line_no`` orders the lines of a file without counting them. It depends on how Spark splits
+    the files, so the lines are stored before anything relies on it.
+    """
+
+    def lines(feed: Feed) -> DataFrame:
+        folder, paths = locate_feed(spark, raw_dir, feed)
+        file_name = _delivery_name(F.col("_metadata.file_path"), SharedPath(spark, folder))
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return spark.read.text(list(map(_literal_path, paths)), recursiveFileLookup=True).select(
+            F.lit(feed.name).alias("feed"),
+            file_name.alias("file_name"),
+            position.alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
+
+    return materialize(stack(map(lines, FEEDS)))
+
+
 def stamp_load_time(rows: DataFrame) -> DataFrame:
     """Add ``_ingested_at``, which is one value for everything that one write stores."""
     return rows.withColumn(INGESTED_AT, F.current_timestamp())

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.feeds import DELIVERED_AT, Feed
 from tillbook.functions.periods import wall_clock
 
+LINE_ARCHIVE = "feed_lines.parquet"
+
 
 def extract_path(folder: str, feed: Feed) -> str:
     return f"{folder}/{feed.name}_raw.parquet"
@@ -27,7 +29,7 @@ def read_extract(
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of delivered CSV files, one row for each line of text."""
     schema = "feed string, file_name string, line_no bigint, line_text string"
-    return spark.read.schema(schema).parquet(f"{folder}/feed_lines.parquet")
+    return spark.read.schema(schema).parquet(f"{folder}/{LINE_ARCHIVE}")
 
 
 def delivered_between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:

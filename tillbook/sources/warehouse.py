@@ -55,6 +55,10 @@ class Partitioning(NamedTuple):
         found = rows.selectExpr(f"string({self.formula})").distinct().collect()
         return [row[0] for row in found]
 
+    def within(self, stored: DataFrame, partitions: list[str]) -> DataFrame:
+        """Some partitions of a table that was already read, without listing its files again."""
+        return stored.where(F.col(self.column).isin(partitions))
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffled so that small partitions make few files and large ones spread over tasks."""
         return self.added_to(rows).hint("rebalance", self.column)
