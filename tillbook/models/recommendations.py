@@ -8,6 +8,7 @@ often than their popularity explains. All steps are linear in the number of purc
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import or_zero
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.ordered import running_totals, top_k
-from tillbook.session import materialize
+from tillbook.session import materialize, run_together
 
 # Purchases this many places apart in a customer's history still count as close.
 REACH = 8
@@ -33,8 +34,10 @@ def recommend(
 ) -> DataFrame:
     """The best ``offers`` active products for each customer, of those that only others bought."""
     purchases = _purchases(sales, trained_before)
-    on_offer = _on_offer(purchases, products)
-    ties = _ties(purchases, on_offer)
+    on_offer, pairs = run_together(
+        sales.sparkSession, partial(_on_offer, purchases, products), partial(_pairs, purchases)
+    )
+    ties = _ties(pairs, on_offer)
 
     tied = lookup(purchases, ties, ["product_id"], "inner").selectExpr(
         "customer_id", "partner AS product_id", "share", "tie / bought AS lift"
@@ -58,6 +61,7 @@ def recommend(
 
 
 def _purchases(sales: DataFrame, before: date) -> DataFrame:
+    """Each customer's products, with how many they ``bought`` and the ``part`` that each is in."""
     firsts = materialize(
         sales.where(F.col("order_date") < before)
         .dropna(subset=["customer_id", "product_id"])
@@ -81,18 +85,24 @@ def _on_offer(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(ranked.selectExpr("product_id", "place", "count / buyers_total AS share"))
 
 
-def _ties(purchases: DataFrame, on_offer: DataFrame) -> DataFrame:
+def _pairs(purchases: DataFrame) -> DataFrame:
+    """How often two products ``met`` close together in a customer's history."""
     same_day_order = F.xxhash64("customer_id", "product_id")
     history = Window.partitionBy("customer_id", "part").orderBy("first_date", same_day_order)
     following = F.array(*[F.lead("product_id", step + 1).over(history) for step in range(REACH)])
-    meetings = materialize(
+    return materialize(
         purchases.select("product_id", following.alias("following"))
         .select("product_id", F.explode("following").alias("other"))
         .where("other IS NOT NULL")
         .selectExpr("least(product_id, other) AS one", "greatest(product_id, other) AS other")
         .groupBy("one", "other")
         .agg(F.count("*").alias("met"))
-    ).selectExpr("stack(2, one, other, other, one) AS (product_id, partner)", "met")
+    )
+
+
+def _ties(pairs: DataFrame, on_offer: DataFrame) -> DataFrame:
+    """Each product's ``tie`` to the partners that it meets more often than chance would have it."""
+    meetings = pairs.selectExpr("stack(2, one, other, other, one) AS (product_id, partner)", "met")
     neighbours = meetings.groupBy("product_id").agg(F.sum("met").alias("neighbours"))
     shares = on_offer.selectExpr("product_id AS partner", "share")
     tie = F.expr("met - neighbours * share") / (F.col("neighbours") + PRIOR_NEIGHBOURS)

@@ -47,9 +47,6 @@ class Partitioning(NamedTuple):
     column: str
     formula: str
 
-    def added_to(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.column, F.expr(self.formula))
-
     def values_in(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into: months or years, so the calendar bounds them."""
         found = rows.selectExpr(f"string({self.formula})").distinct().collect()
@@ -61,7 +58,7 @@ class Partitioning(NamedTuple):
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffled so that small partitions make few files and large ones spread over tasks."""
-        return self.added_to(rows).hint("rebalance", self.column)
+        return rows.withColumn(self.column, F.expr(self.formula)).hint("rebalance", self.column)
 
 
 @dataclass(frozen=True)
