@@ -78,6 +78,27 @@ def test_each_csv_file_is_loaded_once_however_old_it_is(warehouse, tmp_path):
     assert_same_rows(stored, [new, new, old])
 
 
+def test_running_stream_withdraws_a_product_for_good_once_it_conflicts(warehouse, tmp_path):
+    def batches_stored():
+        manifest = warehouse.manifest(PRODUCTS.silver_table)
+        return manifest.version if manifest else 0
+
+    folder = tmp_path / PRODUCTS.name
+    folder.mkdir()
+    query = STREAMS[PRODUCTS.silver_table](warehouse, str(tmp_path), "100 milliseconds")
+    stored = []
+    try:
+        for number, price in enumerate(["10", "10.00", "11", "10"]):
+            write_rows(tmp_path / "landing.parquet", PRODUCTS, [row(PRODUCTS, list_price=price)])
+            (tmp_path / "landing.parquet").rename(folder / f"{number}.parquet")
+            while batches_stored() <= number:
+                query.processAllAvailable()
+            stored.append(warehouse.read(PRODUCTS.silver_table).count())
+    finally:
+        query.stop()
+    assert stored == [1, 1, 0, 0]
+
+
 def test_alert_needs_enough_rows_and_more_than_a_fifth_rejected(warehouse, tmp_path):
     # The clocks of the session's time zone skip this midnight.
     midnight = datetime(2025, 9, 7)
