@@ -67,9 +67,14 @@ def _run_folder(spark: SparkSession, parent: str) -> SharedPath:
     return folder
 
 
+def run_folder(spark: SparkSession) -> SharedPath:
+    """This application's own part of the shared folder, which lasts until the application ends."""
+    return _run_folder(spark, shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder. What is put there goes away when the application ends."""
-    parent = _scope.get() or _run_folder(spark, shared_folder(spark))
+    parent = _scope.get() or run_folder(spark)
     return str(parent / f"{purpose}-{uuid.uuid4().hex}")
 
 

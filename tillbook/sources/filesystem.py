@@ -58,10 +58,13 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file; fail if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -75,19 +78,20 @@ class SharedPath:
 
     def create_for_this_run(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
-        self._create_new_folder()
+        self.create_new_folder()
         self._files.deleteOnExit(self._path)
 
     @contextmanager
     def temporary(self) -> Iterator[SharedPath]:
         """Create this folder, which must be new, and remove it when the block ends."""
-        self._create_new_folder()
+        self.create_new_folder()
         try:
             yield self
         finally:
             self._files.delete(self._path, True)
 
-    def _create_new_folder(self) -> None:
+    def create_new_folder(self) -> None:
+        """Create this folder; fail if it exists."""
         if self.exists():
             raise FileExistsError(self._text)
         self._files.mkdirs(self._path)
