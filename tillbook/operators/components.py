@@ -20,15 +20,15 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes, in either order. A node without links stands alone.
     """
-    members = _stars(links).toDF(node, "component")
+    members = component_roots(links).toDF(node, "component")
     others = members.groupBy("component").agg(F.count("*").alias("component_size"))
     named = lookup(nodes, members, [node]).withColumn("component", F.coalesce("component", node))
     sized = lookup(named, others, ["component"])
     return sized.withColumn("component_size", or_zero("component_size") + 1)
 
 
-def _stars(links: DataFrame) -> DataFrame:
-    """Rewire the links until each leads from a node straight to the smallest of its component."""
+def component_roots(links: DataFrame) -> DataFrame:
+    """Rewire the links until each leads from a node, ``high``, to its component's ``low`` node."""
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(downward.where("high <> low").distinct())
