@@ -72,7 +72,7 @@ def _by_rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = materialize(map_texts(docs, spell, "doc_id long, shingles array<long>"))
     # The version tells apart different texts with one id.
     shingles = sets.selectExpr(
-        "doc_id", "xxhash64(shingles) AS version", "long(size(shingles)) AS size", "shingles"
+        "doc_id", "xxhash64(shingles) AS version", "bigint(size(shingles)) AS size", "shingles"
     ).select("doc_id", "version", "size", F.explode("shingles").alias("key"))
     shared = shingles.groupBy("key").count().where("count > 1")
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "key")
