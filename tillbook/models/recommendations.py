@@ -1,113 +1,89 @@
 """Which products to offer each customer next.
 
-A product's score for a customer is its share of all purchases, raised by its ties to the products
-that the customer has. Two products are tied if customers take them up close together in time more
-often than their popularity explains. All steps are linear in the number of purchases.
+A product's score for a customer is the largest share that it has of anyone's purchases: of those of
+all customers, or of the other purchases of the buyers of one of the customer's own products. The
+shares come from exact counts of the buyers that two products have in common.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import or_zero
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.itemsets import SMALL_BASKET, Baskets
+from tillbook.operators.joins import lookup, matching, stack
 from tillbook.operators.ordered import running_totals, top_k
-from tillbook.session import materialize, run_together
+from tillbook.session import materialize, materialize_all
 
-# Purchases this many places apart in a customer's history still count as close.
-REACH = 8
-# A longer history is dealt out into parts of about this size, so that no task holds it whole.
-PART_SIZE = 1_000
-# A product's ties are damped as if it had this many more neighbours that said nothing.
-PRIOR_NEIGHBOURS = 50
-# Weaker ties are noise. A product's ties add up to less than 1, so it has fewer than 100.
-MIN_TIE = 0.01
-TIE_WEIGHT = 4.0
+# Fewer common buyers than this are no evidence of a tie.
+MIN_COMMON_BUYERS = 3
+# A product's buyers are taken to have made this many more purchases in the overall proportions.
+PRIOR_PURCHASES = 50
 
 
 def recommend(
-    sales: DataFrame, products: DataFrame, trained_before: date, offers: int = 5
+    sales: DataFrame,
+    products: DataFrame,
+    trained_before: date,
+    offers: int = 5,
+    small_basket: int = SMALL_BASKET,
 ) -> DataFrame:
-    """The best ``offers`` active products for each customer, of those that only others bought."""
-    purchases = _purchases(sales, trained_before)
-    on_offer, pairs = run_together(
-        sales.sparkSession, partial(_on_offer, purchases, products), partial(_pairs, purchases)
-    )
-    ties = _ties(pairs, on_offer)
-
-    tied = lookup(purchases, ties, ["product_id"], "inner").selectExpr(
-        "customer_id", "partner AS product_id", "share", "tie / bought AS lift"
-    )
-    # Without a tie only popularity counts, and at most ``bought`` of the most popular drop out.
-    places = F.explode(F.sequence(F.col("part") + 1, F.col("bought") + offers, F.col("parts")))
-    parts = purchases.select("customer_id", "part", "parts", "bought").distinct()
-    wanted = parts.select("customer_id", places.alias("place"))
-    popular = lookup(wanted, on_offer, ["place"], "inner")
-    owned = purchases.selectExpr("customer_id", "product_id", "true AS owned")
-
-    score = F.max("share") + TIE_WEIGHT * or_zero(F.sum("lift"))
+    """The best ``offers`` active products for each customer, of those that only others bought.
+
+    A customer who has n products can rule out at most n entries of any ranking, so the first
+    ``n + offers`` of each are sure to hold the best. ``small_basket`` only divides the work.
+    """
+    earlier = sales.where(F.col("order_date") < trained_before)
+    histories = Baskets(earlier, "customer_id", "product_id", small_basket)
+    on_offer = _on_offer(histories, products)
+    ties = _ties(histories, on_offer)
+
+    reach = F.col("size") + offers
+    popular = histories.sizes.withColumn("place", F.explode(F.sequence(F.lit(1), reach)))
+    purchases = lookup(histories.members, histories.sizes, ["basket"])
+    tied = lookup(purchases, ties.where("place = 1").select("item", "partners"), ["item"], "inner")
+    places = F.explode(F.sequence(F.lit(1), F.least(reach, "partners"))).alias("place")
+    entries = [
+        lookup(popular, on_offer, ["place"], "inner"),
+        lookup(tied.select("basket", "item", places), ties, ["item", "place"], "inner"),
+        histories.members.selectExpr("basket", "item AS product_id", "true AS owned"),
+    ]
     scored = (
-        stack([tied, popular, owned])
-        .groupBy("customer_id", "product_id")
-        .agg(score.cast("float").alias("score"), F.bool_or("owned").alias("owned"))
+        stack(entries)
+        .groupBy(F.col("basket").alias("customer_id"), "product_id")
+        .agg(F.max("share").alias("score"), F.bool_or("owned").alias("owned"))
         .where("owned IS NULL")
     )
     best = top_k(scored, ["customer_id"], [F.desc("score"), "product_id"], offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_id")
 
 
-def _purchases(sales: DataFrame, before: date) -> DataFrame:
-    """Each customer's products, with how many they ``bought`` and the ``part`` that each is in."""
-    firsts = materialize(
-        sales.where(F.col("order_date") < before)
-        .dropna(subset=["customer_id", "product_id"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("order_date").alias("first_date"))
+def _ties(histories: Baskets, on_offer: DataFrame) -> DataFrame:
+    """For each ``item``, the products whose ``share`` is above average among its buyers, ranked."""
+    purchases = lookup(histories.members, histories.sizes, ["basket"])
+    pairs, others = materialize_all(
+        histories.frequent_pairs(MIN_COMMON_BUYERS).select("item_a", "item_b", "baskets"),
+        purchases.groupBy("item").agg(F.sum(F.col("size") - 1).alias("others")),
     )
-    sizes = firsts.groupBy("customer_id").agg(F.count("first_date").alias("bought"))
-    return materialize(
-        lookup(firsts, sizes, ["customer_id"])
-        .withColumn("parts", F.ceil(F.col("bought") / PART_SIZE))
-        .withColumn("part", F.pmod(F.xxhash64("product_id"), "parts"))
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, product_id)"
+    overall = on_offer.selectExpr("product_id", "share AS overall")
+    share = f"(baskets + {PRIOR_PURCHASES} * overall) / (others + {PRIOR_PURCHASES}) AS share"
+    directed = lookup(pairs.selectExpr(both_ways, "baskets"), others, ["item"])
+    ties = (
+        lookup(directed, overall, ["product_id"], "inner")
+        .where("baskets > others * overall")
+        .selectExpr("item", "product_id", share)
     )
+    ranked = running_totals(ties, ["item"], [F.desc("share"), "product_id"], {"place": F.lit(1)})
+    return materialize(ranked.withColumnRenamed("place_total", "partners"))
 
 
-def _on_offer(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def _on_offer(histories: Baskets, products: DataFrame) -> DataFrame:
     """The active products that someone bought, with their ``place`` and ``share`` by buyers."""
-    active = products.where("active_flag").select("product_id")
-    buyers = lookup(purchases.groupBy("product_id").count(), active, ["product_id"], "inner")
+    active = products.where("active_flag")
+    buyers = matching(histories.item_counts.toDF("product_id", "count"), active, ["product_id"])
     amounts = {"place": F.lit(1), "buyers": F.col("count")}
     ranked = running_totals(buyers, [], [F.desc("count"), "product_id"], amounts)
     return materialize(ranked.selectExpr("product_id", "place", "count / buyers_total AS share"))
-
-
-def _pairs(purchases: DataFrame) -> DataFrame:
-    """How often two products ``met`` close together in a customer's history."""
-    same_day_order = F.xxhash64("customer_id", "product_id")
-    history = Window.partitionBy("customer_id", "part").orderBy("first_date", same_day_order)
-    following = F.array(*[F.lead("product_id", step + 1).over(history) for step in range(REACH)])
-    return materialize(
-        purchases.select("product_id", following.alias("following"))
-        .select("product_id", F.explode("following").alias("other"))
-        .where("other IS NOT NULL")
-        .selectExpr("least(product_id, other) AS one", "greatest(product_id, other) AS other")
-        .groupBy("one", "other")
-        .agg(F.count("*").alias("met"))
-    )
-
-
-def _ties(pairs: DataFrame, on_offer: DataFrame) -> DataFrame:
-    """Each product's ``tie`` to the partners that it meets more often than chance would have it."""
-    meetings = pairs.selectExpr("stack(2, one, other, other, one) AS (product_id, partner)", "met")
-    neighbours = meetings.groupBy("product_id").agg(F.sum("met").alias("neighbours"))
-    shares = on_offer.selectExpr("product_id AS partner", "share")
-    tie = F.expr("met - neighbours * share") / (F.col("neighbours") + PRIOR_NEIGHBOURS)
-    return materialize(
-        lookup(lookup(meetings, neighbours, ["product_id"]), shares, ["partner"], "inner")
-        .select("product_id", "partner", "share", tie.alias("tie"))
-        .where(F.col("tie") >= MIN_TIE)
-    )

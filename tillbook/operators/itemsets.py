@@ -22,6 +22,7 @@ class Baskets:
     Attributes:
         members: The distinct pairs of ``basket`` and ``item``.
         item_counts: The number of ``baskets`` that hold each ``item``.
+        sizes: The ``size`` of each ``basket``.
         total: The number of baskets.
     """
 
@@ -29,11 +30,11 @@ class Baskets:
         self._small_basket = small_basket
         pairs = rows.select(basket, item).toDF("basket", "item")
         self.members = materialize(pairs.dropna().distinct())
-        self.item_counts, self._sizes = materialize_all(
+        self.item_counts, self.sizes = materialize_all(
             self.members.groupBy("item").agg(F.count("*").alias("baskets")),
             self.members.groupBy("basket").agg(F.count("*").alias("size")),
         )
-        self.total = self._sizes.count()
+        self.total = self.sizes.count()
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
@@ -44,11 +45,12 @@ class Baskets:
         ``min_baskets``, so a frequent pair still meets in a basket that neither has set aside. The
         rest of its count comes from looking it up in the few that were. This is prefix filtering
         (Chaudhuri, Ganti and Kaushik, 2006); the largest basket of all yields no pair at all.
+        Only pairs that the baskets set aside could lift to the threshold are ever stored.
         """
         depth = min(min_baskets - 1, MAX_SET_ASIDE)
         small, large = self._members_by_size(min_baskets, depth)
         met = _count_meetings(small, large.where("NOT aside"))
-        candidates = materialize(met.where(F.col("met") >= min_baskets - depth))
+        candidates = materialize(met.where(F.col("met") + F.col("unseen") >= min_baskets))
         pairs = (
             lookup(candidates, _count_set_aside(candidates, large), ["item_a", "item_b"])
             .select("item_a", "item_b", (F.col("met") + or_zero("found")).alias("baskets"))
@@ -84,11 +86,19 @@ class Baskets:
         return stack(levels).withColumn("items", F.sort_array("items"))
 
     def _members_by_size(self, min_baskets: int, depth: int) -> tuple[DataFrame, DataFrame]:
-        """The frequent items of the small baskets, and of the large ones, marked if ``aside``."""
-        frequent = self.item_counts.where(F.col("baskets") >= min_baskets).select("item")
-        sized = lookup(self.members, self._sizes.where("size > 1"), ["basket"], "inner")
-        members = lookup(sized, frequent, ["item"], "inner")
+        """The frequent items of the small baskets, and of the large ones, marked if ``aside``.
+
+        ``unseen`` is the number of baskets that the item sets aside in all.
+        """
         is_large = F.col("size") > self._small_basket
+        sized = lookup(self.members, self.sizes.where("size > 1"), ["basket"], "inner")
+        in_large = matching(self.members, self.sizes.where(is_large), ["basket"])
+        frequent = lookup(
+            self.item_counts.where(F.col("baskets") >= min_baskets),
+            in_large.groupBy("item").count(),
+            ["item"],
+        ).select("item", F.least(or_zero("count"), F.lit(depth)).alias("unseen"))
+        members = lookup(sized, materialize(frequent), ["item"], "inner")
         large = members.where(is_large)
         largest = top_k(large, ["item"], [F.desc("size"), "basket"], depth, "place")
         placed = lookup(large, largest.select("basket", "item", "place"), ["basket", "item"])
@@ -106,23 +116,28 @@ class Baskets:
 
 
 def _count_meetings(small: DataFrame, large: DataFrame) -> DataFrame:
-    """How often two items ``met``. What remains of a large basket is split over tasks in blocks."""
+    """How often two items ``met``, and in how many ``unseen`` baskets they may have besides.
+
+    What remains of a large basket is split over tasks in blocks.
+    """
     in_small = (
         small.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("index", "item_a"))
-        .selectExpr("item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "unseen"))).alias("items"))
+        .select("items", F.posexplode("items").alias("index", "a"))
+        .selectExpr("a", "explode(slice(items, index + 2, size(items))) AS b")
+        .selectExpr("a.item AS item_a", "b.item AS item_b", "least(a.unseen, b.unseen) AS unseen")
     )
     blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)
     own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    firsts = large.select("basket", own_block, F.col("item").alias("item_a"))
+    firsts = large.select("basket", own_block, F.col("item").alias("item_a"), "unseen")
     seconds = large.select("basket", every_block, F.col("item").alias("item_b"))
     # The blocks are small before they are paired, so Spark would merge them into one task.
     tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = seconds.repartition(tasks, "basket", "block")
     in_large = spread.join(firsts, ["basket", "block"]).where("item_a < item_b")
-    return stack([in_small, in_large]).groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
+    pairs = stack([in_small, in_large]).groupBy("item_a", "item_b")
+    return pairs.agg(F.count("*").alias("met"), F.max("unseen").alias("unseen"))
 
 
 def _count_set_aside(pairs: DataFrame, large: DataFrame) -> DataFrame:
