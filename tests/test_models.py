@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_by_sql
-from tests.made_up_feeds import raw_frame, row
+from tests.made_up_feeds import frame, raw_frame, row
 from tillbook.feeds import CATEGORIES, PRODUCTS, RETURNS, SALES
 from tillbook.incremental.fact_updates import fact_from_raw
 from tillbook.models import jobs
 from tillbook.models.demand import forecast_revenue
 from tillbook.models.master_data import estimate_costs, suggest_categories
+from tillbook.models.recommendations import recommend
 from tillbook.models.return_risk import score_return_risk
 from tillbook.models.segmentation import cluster_customers
 from tillbook.plans.cleaning import clean_master
@@ -84,6 +85,25 @@ def test_forecast_beats_the_average_month_without_seeing_later_sales(spark, medi
     assert_same_rows(forecast.drop("actual_revenue"), blind.drop("actual_revenue"))
 
 
+def test_forecast_uses_the_first_month_and_follows_steep_growth(spark):
+    def october(first_month):
+        sales = [(date(2023 + n // 12, n % 12 + 1, 1), "web", 3 ** (n / 12)) for n in range(1, 33)]
+        schema = "month date, channel string, sales_net_revenue double"
+        fact = frame(spark, schema, [(date(2023, 1, 1), "web", first_month), *sales])
+        return forecast_revenue(fact, date(2023, 1, 1), OCTOBER, months=1).first().forecast_revenue
+
+    assert october(2.0) < october(1.0) == pytest.approx(3 ** (33 / 12), rel=0.05)
+
+
+def test_offers_do_not_depend_on_how_a_huge_history_is_split(spark):
+    histories = [range(5000), range(300), range(280), *[range(n, 400, 40) for n in range(30)]]
+    rows = [(f"C{n}", f"P{item}", JULY) for n, items in enumerate(histories) for item in items]
+    sales = frame(spark, "customer_id string, product_id string, order_date date", rows)
+    products = sales.selectExpr("product_id", "true AS active_flag").distinct()
+    one, other = (recommend(sales, products, OCTOBER, small_basket=size) for size in (4, 10_000))
+    assert_same_rows(one, other)
+
+
 def test_forecast_from_a_short_and_odd_history_is_finite(spark, odd_sample):
     fact = Tables(spark, odd_sample).fact(products=False, returns=False)
     months = forecast_revenue(fact, date(2023, 1, 1), OCTOBER, min_months=3).collect()

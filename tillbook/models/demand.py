@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +16,8 @@ from tillbook.operators.joins import lookup
 from tillbook.plans.performance import MONTH_AND_CHANNEL
 from tillbook.session import materialize
 
-# A year that more than doubled or halved, as after a launch, is not expected to do so again.
-MAX_YEARLY_GROWTH = 2.0
+# Growth is damped as if one calendar month had stood still for a year, which tames short histories.
+_PRIOR_SPREAD = 2 * 6**2
 
 
 def forecast_revenue(
@@ -53,19 +56,29 @@ def forecast_revenue(
 
 
 def _season_and_growth(revenue_by_months_back: dict[int, float], months: int) -> list[float]:
-    """By how much each coming month should exceed the last year's average month."""
-    whole_years = max(revenue_by_months_back, default=0) // 12
-    years = [
-        [revenue_by_months_back.get(12 * (year + 1) - month, 0.0) for month in range(12)]
-        for year in range(whole_years)
+    """By how much each coming month should exceed the last year's average month.
+
+    The logarithm of every training month's revenue is fitted by least squares, with one level for
+    each calendar month and one common slope. A calendar month that never had sales gets 1.
+    """
+    seasons = defaultdict(list)
+    for back, revenue in revenue_by_months_back.items():
+        if revenue > 0:
+            seasons[-back % 12].append((-back, math.log(revenue)))
+    centres = {season: tuple(map(fmean, zip(*points))) for season, points in seasons.items()}
+    offsets = [
+        (time - centres[season][0], level - centres[season][1])
+        for season, points in seasons.items()
+        for time, level in points
     ]
-    totals = [sum(year) for year in years]
-    if not any(totals):
-        return [1.0] * months
-    growth = totals[0] / totals[1] if len(totals) > 1 and totals[1] else 1.0
-    growth = min(max(growth, 1 / MAX_YEARLY_GROWTH), MAX_YEARLY_GROWTH)
-    seasons = [12 * sum(same_month) / sum(totals) for same_month in zip(*years)]
-    return [seasons[step % 12] * growth ** (1 + step // 12) for step in range(months)]
+    slope = sum(t * y for t, y in offsets) / (sum(t * t for t, _ in offsets) + _PRIOR_SPREAD)
+    average = fmean(revenue_by_months_back.get(back, 0.0) for back in range(1, 13))
+
+    def factor(step: int) -> float:
+        time, level = centres[step % 12]
+        return math.exp(level + slope * (step - time)) / average
+
+    return [factor(step) if average and step % 12 in centres else 1.0 for step in range(months)]
 
 
 def discount_effects(fact: DataFrame, min_lines: int = 30) -> DataFrame:
