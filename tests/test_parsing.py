@@ -50,6 +50,8 @@ READINGS = {
         "1.005": Decimal("1.01"),
         "0.004": Decimal(0),
         "1.5E2": Decimal(150),
+        **dict.fromkeys(["1e-9999", "1e-10000", "0.0e99999999999"], Decimal(0)),
+        "1e10000": None,
         **dict.fromkeys(["1,5", "123456789", "99999999.995", "NaN", "1d", "."]),
     },
 }

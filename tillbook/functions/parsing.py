@@ -20,6 +20,8 @@ MONTH_FORMATS = ("MM/yyyy", "yyyy-MM")
 
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
+# Spark cannot take a longer exponent. With one, a number is too large unless it is as good as zero.
+_VANISHING = r"\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)[eE]-|(?:0++\.?0*+|\.0++)[eE]\+?)\d++\s*+\z"
 
 
 def _has_shape(text: Column, date_format: str) -> Column:
@@ -67,7 +69,8 @@ def to_integer(text: Column) -> Column:
 
 def to_decimal(text: Column, precision: int = 10, scale: int = 2) -> Column:
     """A number with optional sign, dot, exponent and padding, rounded half-up to ``scale``."""
-    return F.when(text.rlike(_DECIMAL), text).try_cast(f"decimal({precision},{scale})")
+    number = F.when(text.rlike(_DECIMAL), text).when(text.rlike(_VANISHING), "0")
+    return number.try_cast(f"decimal({precision},{scale})")
 
 
 def to_fraction(text: Column) -> Column:
