@@ -5,11 +5,11 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.comparison import assert_same_rows
-from tests.made_up_feeds import odd_feed_lines, raw_frame, row
+from tests.made_up_feeds import frame, odd_feed_lines, raw_frame, row
 from tillbook.audits.jobs import csv_file_audit
 from tillbook.audits.rejects import rejected_returns, rejected_sales
 from tillbook.audits.repairs import repairable_sales
-from tillbook.audits.volumes import daily_volumes
+from tillbook.audits.volumes import delivery_volumes
 from tillbook.feeds import RETURNS, SALES
 
 
@@ -54,18 +54,46 @@ def test_only_lines_with_one_sensible_reading_are_repaired(spark):
     assert_same_rows(repaired.select("order_line_id", "order_date", "sales_net_revenue"), expected)
 
 
-def test_quiet_sundays_are_normal_but_lost_and_doubled_deliveries_are_not(spark):
+def test_date_with_one_reading_is_repaired_however_late_it_comes(spark):
+    late = row(SALES, order_date=" 2025-01-25", delivered_at=datetime(2025, 3, 6))
+    assert repairable_sales(raw_frame(spark, SALES, [late])).first().order_date == date(2025, 1, 25)
+
+
+def volume_findings(spark, sizes_by_feed, as_of=None):
+    """The status of each unusual feed, day and slot, given the rows by day and hour."""
     monday = datetime(2025, 1, 6)
-    sizes = {day: 0 if day % 7 == 6 else 100 for day in range(60)} | {42: 0, 44: 30, 52: 210}
-    sales = [row(SALES, delivered_at=monday + timedelta(day)) for day in Counter(sizes).elements()]
-    volumes = daily_volumes({SALES: raw_frame(spark, SALES, sales)}).collect()
-    findings = {
-        (day.delivery_date - monday.date()).days: day.status
-        for day in volumes
-        if day.status not in ("normal", "unknown")
+    raw = {
+        feed: frame(
+            spark,
+            "delivered_at timestamp_ntz",
+            [(monday + timedelta(day, hours=hour),) for day, hour in Counter(sizes).elements()],
+        )
+        for feed, sizes in sizes_by_feed.items()
+    }
+    return {
+        (each.feed, (each.delivery_date - monday.date()).days, each.from_hour): each.status
+        for each in delivery_volumes(raw, as_of).collect()
+        if each.status not in ("normal", "unknown")
     }
-    assert len(volumes) == 60
-    assert findings == {42: "missing", 44: "low", 52: "high"}
+
+
+def test_quiet_sundays_are_normal_but_lost_halved_and_doubled_days_are_not(spark):
+    sizes = {day: 0 if day % 7 == 6 else 100 for day in range(60)} | {42: 0, 44: 50, 52: 200}
+    findings = volume_findings(spark, {SALES: {(day, 2): size for day, size in sizes.items()}})
+    expected = {42: "missing", 44: "low", 52: "high"}
+    assert findings == {("sales", day, at): expected[day] for day in expected for at in (0, None)}
+
+
+def test_one_lost_delivery_of_four_is_found(spark):
+    sizes = {(day, hour): 50 for day in range(40) for hour in (2, 8, 14, 20)} | {(33, 14): 0}
+    assert volume_findings(spark, {SALES: sizes}) == {("sales", 33, 12): "missing"}
+
+
+def test_feed_that_stopped_stays_missing(spark):
+    feeds = {SALES: {(day, 2): 30 for day in range(35)}, RETURNS: {(49, 23): 1}}
+    for as_of, days in ((None, range(35, 50)), (date(2025, 5, 6), range(35, 120))):
+        silent = [("sales", day, at) for day in days for at in (0, None)]
+        assert volume_findings(spark, feeds, as_of) == dict.fromkeys(silent, "missing")
 
 
 def test_ragged_lines_and_changed_headers_are_counted(spark, odd_sample):

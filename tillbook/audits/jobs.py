@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.audits import coverage, plausibility, profiles, rejects, suggestions
 from tillbook.audits.files import audit_files
 from tillbook.audits.repairs import repairable_sales
 from tillbook.audits.return_limits import cap_returns
-from tillbook.audits.volumes import daily_volumes
+from tillbook.audits.volumes import delivery_volumes
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.operators.joins import stack
 from tillbook.plans.cleaning import unreadable_numbers
@@ -72,9 +74,12 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.lateness(Tables(spark, data_dir).raw_feeds(*profiles.EVENT_DATES))
 
 
-def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_volume_check(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Each daily feed's rows against the usual number, to spot missing and doubled deliveries."""
-    return daily_volumes(Tables(spark, data_dir).raw_feeds(SALES, CUSTOMERS, PRODUCTS, RETURNS))
+    raw = Tables(spark, data_dir).raw_feeds(SALES, CUSTOMERS, PRODUCTS, RETURNS)
+    return delivery_volumes(raw, as_of)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from tillbook.plans.cleaning import LINE, sales_of_lines, typed_columns
 from tillbook.plans.fact import with_sale_measures
 from tillbook.session import materialize
 
-MAX_DELAY_DAYS = 31
+# Nearly all lines arrive within this time. It only ever decides between several readings.
+USUAL_DELAY_DAYS = 31
 
 _THREE_NUMBERS = r"\A *(\d{1,4})[./-](\d{1,2})[./-](\d{1,4})(?:[ T]\d\d:\d\d(?::\d\d)?)? *\z"
 # Which of the three numbers may be the year, the month and the day.
@@ -26,17 +27,25 @@ _WHOLE_WITH_ZEROS = r"\A *(\d+)[.,]00? *\z"
 _AMOUNT_WITH_SIGN = r"\A *(\d+(?:[.,]\d\d?)?) *[€$£]? *\z"
 
 
-def day_near_delivery(text: Column, delivered_on: Column) -> Column:
-    """The only reading of a date that falls into the month before its delivery, or else null."""
+def sensible_day(text: Column, delivered_on: Column) -> Column:
+    """The only real day that a date can be read as, however late it was delivered.
+
+    Of several, the only one that is not after the delivery wins, or else the only one in the month
+    before it. What is still ambiguous then is null.
+    """
 
     def reading(order: tuple[int, int, int]) -> Column:
         year, month, day = (to_integer(F.regexp_extract(text, _THREE_NUMBERS, n)) for n in order)
         full_year = F.when(year < 100, year + 2000).otherwise(year)
         return F.format_string("%d-%d-%d", full_year, month, day).try_cast("date")
 
-    readings = F.array_distinct(F.array(*map(reading, _FIELD_ORDERS)))
-    near = F.filter(readings, lambda day: F.datediff(delivered_on, day).between(0, MAX_DELAY_DAYS))
-    return F.when(F.size(near) == 1, near[0])
+    def only(days: Column) -> Column:
+        return F.when(F.size(days) == 1, days[0])
+
+    readings = F.array_distinct(F.array_compact(F.array(*map(reading, _FIELD_ORDERS))))
+    past = F.filter(readings, lambda day: day <= delivered_on)
+    recent = F.filter(past, lambda day: F.datediff(delivered_on, day) <= USUAL_DELAY_DAYS)
+    return F.coalesce(only(readings), only(past), only(recent))
 
 
 def repairable_sales(raw_sales: DataFrame) -> DataFrame:
@@ -47,7 +56,7 @@ def repairable_sales(raw_sales: DataFrame) -> DataFrame:
     """
     price = F.regexp_extract("unit_price", _AMOUNT_WITH_SIGN, 1)
     mended = {
-        "order_date": day_near_delivery(F.col("order_date"), F.to_date(DELIVERED_AT)),
+        "order_date": sensible_day(F.col("order_date"), F.to_date(DELIVERED_AT)),
         "units": to_integer(F.regexp_extract("units", _WHOLE_WITH_ZEROS, 1)),
         "unit_price": to_decimal(F.translate(price, ",", ".")),
     }

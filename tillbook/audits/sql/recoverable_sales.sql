@@ -16,13 +16,18 @@ split AS (
             TRY_CAST(if(ymd[1] < 100, 2000, 0) + ymd[1] || '-' || ymd[2] || '-' || ymd[3] AS DATE)
             FOR ymd IN [[n.a, n.b, n.c], [n.c, n.b, n.a], [n.c, n.a, n.b]]
         ] AS readings,
-        list_distinct([day FOR day IN readings IF delivered_at::DATE - day BETWEEN 0 AND 31]) AS near
+        list_distinct(readings) AS days,
+        [day FOR day IN days IF day <= delivered_at::DATE] AS past,
+        [day FOR day IN past IF delivered_at::DATE - day <= 31] AS near
     FROM numbers
 ),
 mended AS (
     SELECT
         order_line_id, order_id, customer_id, product_id,
-        coalesce(order_date, if(len(near) = 1, near[1], NULL)) AS order_date,
+        coalesce(
+            order_date,
+            CASE 1 WHEN len(days) THEN days WHEN len(past) THEN past WHEN len(near) THEN near END[1]
+        ) AS order_date,
         channel,
         coalesce(units, TRY_CAST(regexp_extract(sent.units, '^ *(\d+)[.,]00? *$', 1) AS INTEGER))
             AS units,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,40 +11,80 @@ from pyspark.sql import functions as F
 from tillbook.feeds import DELIVERED_AT, Feed
 from tillbook.operators.joins import stack
 
+SLOTS_PER_DAY = 4
 WEEKS_COMPARED = 8
 MIN_WEEKS = 4
-FACTOR = 2
+# Well below two, so that a doubled or halved delivery stands out even against the trend.
+FACTOR = 1.5
 STANDARD_DEVIATIONS = 4
 
+_HOURS_PER_SLOT = 24 // SLOTS_PER_DAY
 
-def daily_volumes(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each feed's rows on every day from its first delivery to its last, against the usual number.
 
-    ``usual_rows`` is the median of the same weekday in the weeks before. The ``status`` is
-    ``missing``, ``low`` or ``high`` if the two differ by more than a factor of two and by more than
-    chance explains; ``unknown`` while there are too few weeks to go by; and otherwise ``normal``.
+def delivery_volumes(raw: Mapping[Feed, DataFrame], as_of: date | None = None) -> DataFrame:
+    """Each feed's rows in every delivery slot and on every whole day, against the usual number.
+
+    A slot is a quarter of a day, named by its ``from_hour``; that is null for the whole day. A
+    feed's calendar runs from its first day to the latest delivery of any feed, or up to ``as_of``
+    if that is later, so a feed that has stopped goes on being ``missing``.
+
+    ``usual_rows`` is the median of the same slot and weekday in the weeks before, as they were when
+    the feed last delivered. The ``status`` is ``missing``, ``low`` or ``high`` if the two differ by
+    more than ``FACTOR`` and by more than chance explains; ``unknown`` while there are too few weeks
+    to go by; and otherwise ``normal``.
     """
-    days = stack(
-        rows.select(F.lit(feed.name).alias("feed"), F.to_date(DELIVERED_AT).alias("day"))
-        for feed, rows in raw.items()
+    slots = _calendar(raw, as_of)
+    days = (
+        slots.groupBy("feed", "delivery_date")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.bool_and("stopped").alias("stopped"),
+            F.count("*").alias("slots"),
+        )
+        .where(F.col("slots") == SLOTS_PER_DAY)
     )
-    next_day = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
-    calendar = (
-        days.groupBy("feed", "day")
-        .count()
-        .withColumn("quiet_until", F.coalesce(F.date_sub(next_day, 1), "day"))
-        .withColumn("delivery_date", F.explode(F.sequence("day", "quiet_until")))
-        .selectExpr("feed", "delivery_date", "if(delivery_date = day, count, 0) AS row_count")
+    weeks = Window.partitionBy("feed", "from_hour", F.dayofweek("delivery_date"))
+    weeks = weeks.orderBy("delivery_date")
+    before = weeks.rowsBetween(-WEEKS_COMPARED, -1)
+    known = (F.count("*").over(before) >= MIN_WEEKS) & ~F.bool_or("stopped").over(before)
+    return (
+        stack([slots, days])
+        .withColumn("recent", F.when(known, F.percentile("row_count", 0.5).over(before)))
+        .withColumn("usual_rows", F.last("recent", ignorenulls=True).over(weeks))
+        .select("feed", "delivery_date", "from_hour", "row_count", "usual_rows")
+        .withColumn("status", _status(F.col("row_count"), F.col("usual_rows")))
+    )
+
+
+def _calendar(raw: Mapping[Feed, DataFrame], as_of: date | None) -> DataFrame:
+    """Every slot of every feed, with its rows and whether the feed had ``stopped`` by then."""
+    day_number = F.unix_date(F.to_date(DELIVERED_AT))
+    slot = day_number * SLOTS_PER_DAY + F.floor(F.hour(DELIVERED_AT) / _HOURS_PER_SLOT)
+    arrivals = stack(
+        rows.select(F.lit(feed.name).alias("feed"), slot.alias("slot"))
+        for feed, rows in raw.items()
     )
-    weeks_before = (
-        Window.partitionBy("feed", F.dayofweek("delivery_date"))
-        .orderBy("delivery_date")
-        .rowsBetween(-WEEKS_COMPARED, -1)
+
+    # The windows see one row for each feed and slot, so the calendar bounds them.
+    in_time = Window.partitionBy("feed").orderBy("slot")
+    end = F.greatest(
+        F.max("slot").over(Window.partitionBy()), F.unix_date(F.lit(as_of)) * SLOTS_PER_DAY - 1
     )
-    enough = F.count("*").over(weeks_before) >= MIN_WEEKS
-    median = F.percentile("row_count", 0.5).over(weeks_before)
-    return calendar.withColumn("usual_rows", F.when(enough, median)).withColumn(
-        "status", _status(F.col("row_count"), F.col("usual_rows"))
+    midnight = F.col("slot") - F.pmod("slot", SLOTS_PER_DAY)
+    first = F.coalesce(F.lag("slot").over(in_time) + 1, midnight)
+    last = F.when(F.lead("slot").over(in_time).isNull(), end).otherwise(F.col("slot"))
+    return (
+        arrivals.groupBy("feed", "slot")
+        .count()
+        .withColumn("span", F.sequence(first, last))
+        .withColumn("each", F.explode("span"))
+        .selectExpr(
+            "feed",
+            f"date_from_unix_date(int(floor(each / {SLOTS_PER_DAY}))) AS delivery_date",
+            f"int(pmod(each, {SLOTS_PER_DAY}) * {_HOURS_PER_SLOT}) AS from_hour",
+            "if(each = slot, count, 0) AS row_count",
+            "each > slot AS stopped",
+        )
     )
 
 
