@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.made_up_feeds import odd_feed_lines, odd_feeds, write_extracts, write_feed_lines
+from tests.made_up_feeds import (
+    ODD_RATES,
+    odd_feed_lines,
+    odd_feeds,
+    write_extracts,
+    write_feed_lines,
+)
 from tillbook.session import CHECKPOINT_DIR, build_session
 from tillbook.sources.warehouse import Warehouse
 
@@ -46,7 +53,7 @@ def medium_sample() -> str:
 def odd_sample(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_feed_lines(folder, odd_feed_lines())
-    return write_extracts(folder, odd_feeds())
+    return write_extracts(folder, odd_feeds(), ODD_RATES)
 
 
 @pytest.fixture(scope="session")
@@ -57,8 +64,14 @@ def empty_sample(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def prefix() -> str:
+    """A schema prefix that keeps a test's tables apart from the others' in the catalog."""
+    return f"test_{uuid.uuid4().hex[:8]}_"
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path, prefix) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"), prefix)
 
 
 @pytest.fixture

@@ -26,7 +26,7 @@ def run_with_interruptions(warehouse: Warehouse, job: Callable[[Warehouse], obje
 
     while True:
         try:
-            job(Unreliable(warehouse.spark, str(warehouse.root)))
+            job(Unreliable(warehouse.spark, str(warehouse.root), warehouse.schema_prefix))
             break
         except Interrupted:
             continue

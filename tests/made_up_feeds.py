@@ -26,6 +26,14 @@ PLAIN_VALUES = {
     RETURNS: ("L1", "2025-01-20", "1", "10.00", None),
     TARGETS: ("2025-01", "online", "100", "0.4"),
 }
+RATES = Feed("exchange_rates", ("rate_date", "currency", "eur_per_unit"), readers={})
+ODD_RATES = [
+    *[("10.12.2024", " chf", rate, SOME_DELIVERY) for rate in ("1.05", "1.05", "1.0499995", "0.9")],
+    *[("2025/09/20", "CHF", rate, SOME_DELIVERY) for rate in ("1.123457", "0", "-1", "1,5", None)],
+    ("2025-09-20", "CHF", "9", SOME_DELIVERY - timedelta(1)),
+    *[(day, "CHF", "7", SOME_DELIVERY) for day in (None, "5.1.2025", "31.02.2025")],
+    *[("2024-01-01", currency, "2", SOME_DELIVERY) for currency in ("EUR", "USD", None)],
+]
 
 
 def row(feed: Feed, **changes) -> dict:
@@ -45,14 +53,17 @@ def raw_frame(spark: SparkSession, feed: Feed, rows: Rows) -> DataFrame:
 
 
 def write_rows(path: Path, feed: Feed, rows: Rows) -> None:
-    texts = [(name, pa.string()) for name in feed.columns]
+    names = dict.fromkeys([*feed.columns, *(name for values in rows for name in values)])
+    texts = [(name, pa.string()) for name in names if name != DELIVERED_AT]
     schema = pa.schema([*texts, (DELIVERED_AT, pa.timestamp("us"))])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
-def write_extracts(folder: Path, feeds: Mapping[Feed, Rows]) -> str:
-    """Write all five extracts. A feed that is not given has no rows."""
+def write_extracts(folder: Path, feeds: Mapping[Feed, Rows], rates: Sequence[tuple] = ()) -> str:
+    """Write all five extracts and the exchange rates. A feed that is not given has no rows."""
+    rate_rows = [dict(zip((*RATES.columns, DELIVERED_AT), rate)) for rate in rates]
+    write_rows(folder / "exchange_rates.parquet", RATES, rate_rows)
     for feed in FEEDS:
         write_rows(folder / f"{feed.name}_raw.parquet", feed, feeds.get(feed, []))
     return str(folder)

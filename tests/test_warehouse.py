@@ -1,12 +1,13 @@
 """Storing tables, and the scratch space that jobs share."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.made_up_feeds import frame
-from tillbook.session import CHECKPOINT_DIR, materialize, scratch_scope
+from tillbook.session import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
 from tillbook.sources.warehouse import MissingTable, Partitioning, Warehouse
 
 TABLE = "trial.numbers"
@@ -23,26 +24,26 @@ def ids(rows):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 @pytest.mark.parametrize("by", [None, BY_TENS], ids=["whole", "partitioned"])
-def test_files_and_catalog_agree_after_each_kind_of_write(spark, tmp_path, by, file_format):
-    warehouse = Warehouse(spark, str(tmp_path), file_format=file_format)
+def test_files_and_catalog_agree_after_each_kind_of_write(spark, tmp_path, prefix, by, file_format):
+    warehouse = Warehouse(spark, str(tmp_path), prefix, file_format)
     warehouse.replace(TABLE, numbers(spark, 1, 99), by)
     warehouse.replace(TABLE, numbers(spark, 2, 11), by)
     warehouse.append(TABLE, numbers(spark, 3), by)
-    assert ids(warehouse.read(TABLE)) == ids(spark.table(TABLE)) == [2, 3, 11]
+    assert ids(warehouse.read(TABLE)) == ids(spark.table(prefix + TABLE)) == [2, 3, 11]
     warehouse.compact(TABLE)
-    assert ids(warehouse.read(TABLE)) == ids(spark.table(TABLE)) == [2, 3, 11]
+    assert ids(warehouse.read(TABLE)) == ids(spark.table(prefix + TABLE)) == [2, 3, 11]
     live = warehouse.read(TABLE).inputFiles()
     superseded = [folder.rpartition("/")[2] for folder in warehouse.superseded_folders(TABLE)]
     assert len(superseded) == (2 if by else 3)
     assert not any(folder in path for folder in superseded for path in live)
 
 
-def test_failed_write_leaves_the_table_readable(spark, warehouse):
+def test_failed_write_leaves_the_table_readable(spark, warehouse, prefix):
     warehouse.replace(TABLE, numbers(spark, 1), label="first")
     failing = spark.range(8, numPartitions=4).where("assert_true(id < 7) IS NULL")
     with pytest.raises(PySparkException):
         warehouse.replace(TABLE, failing, label="second")
-    assert ids(warehouse.read(TABLE)) == ids(spark.table(TABLE)) == [1]
+    assert ids(warehouse.read(TABLE)) == ids(spark.table(prefix + TABLE)) == [1]
     assert warehouse.label(TABLE) == "first"
 
 
@@ -52,11 +53,11 @@ def test_table_can_be_replaced_from_itself(spark, warehouse):
     assert ids(warehouse.read(TABLE)) == [10, 20]
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
+def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse, prefix):
     warehouse.replace(TABLE, numbers(spark, 1, 11, 21), BY_TENS)
     untouched = warehouse.read(TABLE, [0]).inputFiles()
     warehouse.replace_partitions(TABLE, numbers(spark, 2, 12), BY_TENS, [1, 2])
-    assert ids(warehouse.read(TABLE)) == ids(spark.table(TABLE)) == [1, 12]
+    assert ids(warehouse.read(TABLE)) == ids(spark.table(prefix + TABLE)) == [1, 12]
     assert warehouse.read(TABLE, [0]).inputFiles() == untouched
 
 
@@ -85,6 +86,39 @@ def test_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     assert ids(spark.table(f"taken_{TABLE}")) == [7]
 
 
+def test_no_job_takes_over_a_foreign_external_table(spark, warehouse, prefix, tmp_path):
+    spark.sql(f"CREATE SCHEMA {prefix}trial")
+    numbers(spark, 7).write.saveAsTable(prefix + TABLE, path=str(tmp_path / "foreign"))
+    for tables in (warehouse, Warehouse(spark, scratch_folder(spark, "trial"), prefix)):
+        tables.replace(TABLE, numbers(spark, 1))
+        assert (ids(tables.read(TABLE)), ids(spark.table(prefix + TABLE))) == ([1], [7])
+
+
+def test_only_scratch_entries_give_way(spark, warehouse, prefix, tmp_path):
+    scratch = Warehouse(spark, scratch_folder(spark, "trial"), prefix)
+    other = Warehouse(spark, str(tmp_path / "other"), prefix)
+    seen = []
+    for value, tables in enumerate([scratch, warehouse, scratch, other]):
+        tables.replace(TABLE, numbers(spark, value))
+        seen += ids(spark.table(prefix + TABLE))
+    assert seen == [0, 1, 1, 1]
+
+
+@pytest.mark.parametrize("by", [None, BY_TENS], ids=["whole", "partitioned"])
+def test_reader_never_finds_a_table_missing_or_empty(spark, warehouse, prefix, by):
+    def keep_replacing():
+        for value in range(6):
+            warehouse.replace(TABLE, numbers(spark, value), by)
+
+    warehouse.replace(TABLE, numbers(spark, 9), by)
+    with ThreadPoolExecutor() as pool:
+        writer = pool.submit(keep_replacing)
+        while not writer.done():
+            assert len(ids(spark.table(prefix + TABLE))) == 1
+    writer.result()
+    assert ids(spark.table(prefix + TABLE)) == [5]
+
+
 def test_scratch_space_is_in_the_shared_folder_and_ends_with_its_scope(spark):
     def stored_file(rows):
         return Path(materialize(rows).inputFiles()[0].removeprefix("file://"))

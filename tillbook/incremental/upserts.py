@@ -25,12 +25,14 @@ def not_yet_stored(
     """
     if not warehouse.arranged(table, by):
         return deduplicate(rows, ignore)
-    return new_rows(rows, warehouse.read(table, by.values_in(rows)), ignore)
+    return new_rows(rows, warehouse.read(table, by.values_in(rows)).drop(by.column), ignore)
 
 
-def append_new(warehouse: Warehouse, table: str, rows: DataFrame, by: Partitioning) -> None:
+def append_new(
+    warehouse: Warehouse, table: str, rows: DataFrame, by: Partitioning, ignore: Sequence[str] = ()
+) -> None:
     """Add the distinct rows that the table does not have yet."""
-    warehouse.append(table, not_yet_stored(warehouse, table, rows, by), by)
+    warehouse.append(table, not_yet_stored(warehouse, table, rows, by, ignore), by)
 
 
 def replace_rows(
@@ -50,7 +52,8 @@ def replace_rows(
     changed = by.values_in(both.groupBy(*new.columns).count().where("count = 1"))
     if changed:
         others = not_matching(warehouse.read(table, changed), old, key)
-        warehouse.replace_partitions(table, new, by, changed, carried=others)
+        share = new.where(F.expr(by.formula).isin(changed))
+        warehouse.append(table, share, by, replacing=changed, carried=others)
 
 
 def upsert(
@@ -64,7 +67,7 @@ def upsert(
     """Merge ``arrivals`` into a table with one row for each key.
 
     ``winner`` aggregates a key's arrivals, together with its stored row, into a struct of the row
-    to keep. Only the partitions that a changed row leaves or enters are rewritten.
+    to keep. New rows are appended; only the partitions that lose a row are rewritten.
     """
     if not warehouse.arranged(table, by):
         first_load = arrivals.groupBy(*key).agg(winner.alias("new"))
@@ -82,6 +85,7 @@ def upsert(
         .where("old IS DISTINCT FROM new")
     )
     old, new = changes.where("old IS NOT NULL").select("old.*"), changes.select("new.*")
-    if changed := by.values_in(stack([old, new])):
-        others = not_matching(by.within(stored, changed), old, key)
-        warehouse.replace_partitions(table, new, by, changed, carried=others)
+    if not changes.isEmpty():
+        losing = by.values_in(old)
+        others = not_matching(by.within(stored, losing), old, key)
+        warehouse.append(table, new, by, replacing=losing, carried=others)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -72,6 +73,11 @@ def run_folder(spark: SparkSession) -> SharedPath:
     return _run_folder(spark, shared_folder(spark))
 
 
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in the :func:`run_folder` of this application or of another."""
+    return re.search("/tillbook-[0-9a-f]{32}/", path) is not None
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder. What is put there goes away when the application ends."""
     parent = _scope.get() or run_folder(spark)

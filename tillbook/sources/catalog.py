@@ -1,48 +1,136 @@
-"""Declare stored tables in the session catalog, so that they can be queried in SQL."""
+"""Declare stored tables in the session catalog, so that they can be queried in SQL.
+
+An entry belongs to the warehouse that made it, and no other replaces it; only the entries of
+scratch warehouses give way. While a table keeps its columns, its entry is pointed at the new files
+in place, so a reader never finds it missing.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import threading
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.functions.names import quoted, sql_string
+from tillbook.session import is_scratch
+
+# A table of several folders is declared with this partition column, which numbers them.
+FOLDER_NUMBER = "_folder"
 
 _lock = threading.Lock()
+_log = logging.getLogger(__name__)
+# Where this process last pointed the partitions of each name; it spares needless statements.
+_pointed_at: dict[str, dict[str, str]] = {}
 
 
-def declare_table(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    file_format: str,
-    location: str,
-    partition_columns: Sequence[str] = (),
-    partitions: Mapping[str, Sequence[object]] | None = None,
-) -> None:
-    """Make ``name`` an external table over existing files, creating its schema if it is missing.
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's files. ``folders`` maps each folder to its value of ``partition_by``, if any."""
+
+    home: str
+    schema: StructType
+    file_format: str
+    partition_by: str | None
+    folders: Mapping[str, str]
+
+    @property
+    def is_one_folder(self) -> bool:
+        return self.partition_by is None and len(self.folders) == 1
+
+    @property
+    def location(self) -> str:
+        return sql_string(next(iter(self.folders)) if self.is_one_folder else self.home)
+
+    @property
+    def shape(self) -> str:
+        columns = [f"{quoted(field.name)} {field.dataType.simpleString()}" for field in self.schema]
+        if self.is_one_folder:
+            return f"({', '.join(columns)}) USING {self.file_format}"
+        keys = ", ".join(filter(None, [self.partition_by, FOLDER_NUMBER]))
+        columns.append(f"{FOLDER_NUMBER} int")
+        return f"({', '.join(columns)}) USING {self.file_format} PARTITIONED BY ({keys})"
+
+    @property
+    def partitions(self) -> dict[str, str]:
+        """The folder of each partition, by the name that SHOW PARTITIONS gives it."""
+        by_value = defaultdict(list)
+        for folder, value in self.folders.items():
+            by_value[f"{self.partition_by}={value}/" if self.partition_by else ""].append(folder)
+        return {
+            f"{value}{FOLDER_NUMBER}={number}": folder
+            for value, folders in by_value.items()
+            for number, folder in enumerate(folders)
+        }
+
+    @property
+    def marks(self) -> dict[str, str]:
+        """The table properties by which its entry is recognised."""
+        return {
+            "tillbook.home": hashlib.sha256(self.home.encode()).hexdigest(),
+            "tillbook.shape": hashlib.sha256(self.shape.encode()).hexdigest(),
+            "tillbook.scratch": str(is_scratch(self.home)),
+        }
 
-    ``partitions`` maps the folder of each partition to its values of the ``partition_columns``.
-    """
-    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-    create = f"CREATE TABLE {name} ({columns}) USING {file_format} LOCATION {sql_string(location)}"
-    if partition_columns:
-        create += f" PARTITIONED BY ({', '.join(partition_columns)})"
 
-    def partition(folder: str) -> str:
-        pairs = zip(partition_columns, partitions[folder])
-        values = ", ".join(f"{column} = {sql_string(value)}" for column, value in pairs)
-        return f"PARTITION ({values}) LOCATION {sql_string(folder)}"
+def declare_table(spark: SparkSession, name: str, table: StoredTable) -> None:
+    """Make ``name`` an external table over existing files, creating its schema if it is missing.
 
+    A name that is taken is left alone. That is an error if a lasting warehouse meets a managed
+    table, and otherwise worth a warning.
+    """
+    marks = table.marks
     with _lock:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+        found = {}
         if spark.catalog.tableExists(name):
-            # Dropping an external table leaves its files alone; dropping any other would not.
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is taken in the catalog; choose a schema prefix.")
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(create)
-        if partitions:
-            spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, partitions))}")
+            found = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            is_own = found.get("tillbook.home") == marks["tillbook.home"]
+            if not is_own and found.get("tillbook.scratch") != str(True):
+                _report_clash(spark, name, table)
+                return
+        if not marks.items() <= found.items():
+            _create(spark, name, table, exists=bool(found))
+        elif table.is_one_folder:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {table.location}")
+        if not table.is_one_folder:
+            _point_partitions(spark, name, table.partitions)
+
+
+def _report_clash(spark: SparkSession, name: str, table: StoredTable) -> None:
+    message = f"{name} is taken in the catalog; choose a schema prefix to declare {table.home}."
+    if not is_scratch(table.home) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(message)
+    _log.warning(message)
+
+
+def _create(spark: SparkSession, name: str, table: StoredTable, exists: bool) -> None:
+    # Dropping an external table leaves its files alone.
+    schema = name.rpartition(".")[0]
+    spark.sql(f"DROP TABLE {name}" if exists else f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    marks = ", ".join(f"'{key}' = '{value}'" for key, value in table.marks.items())
+    spark.sql(f"CREATE TABLE {name} {table.shape} LOCATION {table.location} TBLPROPERTIES ({marks})")
+
+
+def _point_partitions(spark: SparkSession, name: str, folders: dict[str, str]) -> None:
+    """Add, move and drop only the partitions that changed."""
+
+    def clause(partition: str) -> str:
+        pairs = (part.split("=") for part in partition.split("/"))
+        return f"PARTITION ({', '.join(f'{key} = {sql_string(value)}' for key, value in pairs)})"
+
+    declared = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    earlier = _pointed_at.pop(name, {})
+    if added := folders.keys() - declared:
+        clauses = (f"{clause(each)} LOCATION {sql_string(folders[each])}" for each in added)
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
+    for each in declared & folders.keys():
+        if earlier.get(each) != folders[each]:
+            spark.sql(f"ALTER TABLE {name} {clause(each)} SET LOCATION {sql_string(folders[each])}")
+    if dropped := declared - folders.keys():
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(clause, dropped))}")
+    _pointed_at[name] = folders

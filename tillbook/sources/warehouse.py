@@ -23,10 +23,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tillbook.functions.names import quoted
-from tillbook.sources.catalog import declare_table
+from tillbook.sources.catalog import StoredTable, declare_table
 from tillbook.sources.filesystem import SharedPath
 
 # What jobs remember between runs. These tables are not declared in the catalog.
@@ -85,12 +85,16 @@ def _partition_of(folder: str) -> str:
 class Warehouse:
     """The tables under ``root``, addressed as ``layer.name``.
 
-    Each table is also declared in the session catalog as ``<schema_prefix><layer>.<name>``. A
+    Unless the prefix is None, each is also in the catalog as ``<schema_prefix><layer>.<name>``. A
     ``label`` is published together with a write, so that a restarted job can tell how far it got.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema_prefix: str = "", file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        schema_prefix: str | None = "",
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.root = SharedPath(spark, root).absolute()
@@ -107,6 +111,11 @@ class Warehouse:
                 self._last_seen[table] = Manifest(**json.loads((folder / names[-1]).read_text()))
         return self._last_seen.get(table)
 
+    def require(self, table: str) -> Manifest:
+        if (manifest := self.manifest(table)) is None:
+            raise MissingTable(f"Table {table} has not been written under {self.root}.")
+        return manifest
+
     def exists(self, table: str) -> bool:
         return self.manifest(table) is not None
 
@@ -117,9 +126,7 @@ class Warehouse:
 
     def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now. Later writes do not change it."""
-        manifest = self.manifest(table)
-        if manifest is None:
-            raise MissingTable(f"Table {table} has not been written under {self.root}.")
+        manifest = self.require(table)
         home, schema = self._home(table), StructType.fromJson(manifest.schema)
         folders = list(manifest.folders)
         if partitions is not None:
@@ -146,41 +153,41 @@ class Warehouse:
         self._write(table, by.gathered(rows) if by else rows, by, {}, label)
 
     def append(
-        self, table: str, rows: DataFrame, by: Partitioning | None = None, label: str | None = None
-    ) -> None:
-        """Add ``rows`` to the table. Columns that either side lacks read as null."""
-        current = self.arranged(table, by)
-        rows = by.gathered(rows) if by else rows
-        if current:
-            rows = self.read(table, []).unionByName(rows, allowMissingColumns=True)
-        self._write(table, rows, by, current.folders if current else {}, label)
-
-    def replace_partitions(
         self,
         table: str,
         rows: DataFrame,
-        by: Partitioning,
-        partitions: Iterable,
+        by: Partitioning | None = None,
         label: str | None = None,
+        replacing: Iterable = (),
         carried: DataFrame | None = None,
     ) -> None:
-        """Replace the named partitions with their share of ``rows``; the others keep their files.
+        """Add ``rows`` to the table. Columns that either side lacks read as null.
 
-        ``carried`` are further rows that were read from these partitions and need no shuffle.
+        The partitions in ``replacing`` lose their earlier rows; all others keep their files.
+        ``carried`` are further rows that were read from those partitions and need no shuffle.
         """
-        replaced = sorted({str(value) for value in partitions})
-        current = self.arranged(table, by)
-        kept = {
-            folder: version
-            for folder, version in (current.folders if current else {}).items()
-            if _partition_of(folder) not in replaced
-        }
-        rows = by.gathered(rows.where(F.expr(by.formula).isin(replaced)))
+        current, replaced = self.arranged(table, by), set(map(str, replacing))
+        folders = current.folders.items() if current else ()
+        kept = {path: version for path, version in folders if _partition_of(path) not in replaced}
+        rows = by.gathered(rows) if by else rows
         if current:
             carried = self.read(table, []) if carried is None else carried
             rows = carried.unionByName(rows, allowMissingColumns=True)
         self._write(table, rows, by, kept, label)
 
+    def replace_partitions(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Partitioning,
+        partitions: Iterable,
+        label: str | None = None,
+    ) -> None:
+        """Replace the named partitions with their share of ``rows``."""
+        replaced = sorted(set(map(str, partitions)))
+        share = rows.where(F.expr(by.formula).isin(replaced))
+        self.append(table, share, by, label, replaced)
+
     def link(self, table: str, path: str) -> None:
         """Make the Parquet files at ``path`` the table, without copying them."""
         folder, version = str(SharedPath(self.spark, path).absolute()), self._next_version(table)
@@ -259,18 +266,9 @@ class Warehouse:
         self._declare(table, manifest)
 
     def _declare(self, table: str, manifest: Manifest) -> None:
-        """A table of several folders is declared with the write of each as a partition column."""
-        if table.startswith(f"{STATE_LAYER}."):
-            return
-        home, schema = self._home(table), StructType.fromJson(manifest.schema)
-        definition = (self.spark, self.schema_prefix + table, schema, manifest.file_format)
-        if manifest.partition_by is None and len(manifest.folders) == 1:
-            declare_table(*definition, str(home / next(iter(manifest.folders))))
-            return
-        schema.add(_WRITE, IntegerType())
-        columns = [_WRITE, manifest.partition_by] if manifest.partition_by else [_WRITE]
-        partitions = {
-            str(home / folder): (version, _partition_of(folder))
-            for folder, version in manifest.folders.items()
-        }
-        declare_table(*definition, str(home), columns, partitions)
+        if self.schema_prefix is not None and not table.startswith(f"{STATE_LAYER}."):
+            home, schema = self._home(table), StructType.fromJson(manifest.schema)
+            folders = {str(home / folder): _partition_of(folder) for folder in manifest.folders}
+            layout = (manifest.file_format, manifest.partition_by, folders)
+            stored = StoredTable(str(home), schema, *layout)
+            declare_table(self.spark, self.schema_prefix + table, stored)
