@@ -2,15 +2,17 @@
 
 import gzip
 
+import pytest
+
 from tests.comparison import assert_same_rows
-from tillbook.sources.csv_files import read_csv_files
+from tillbook.sources.csv_files import CsvFiles, UnreadableDelivery, require_visible_names
 
 
 def read(spark, folder, files):
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text if isinstance(text, bytes) else text.encode())
-    return read_csv_files(spark, str(folder), ["a", "b"])
+    return CsvFiles(spark, str(folder), ["a", "b"]).rows()
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -41,6 +43,7 @@ def test_values_stay_as_written(spark, tmp_path):
         "short": ("short", None),
         "too,long,line": ("too", "long"),
         "a,b": ("a", "b"),
+        "\x1a": ("\x1a", None),
         "null,NaN": ("null", "NaN"),
     }
     rows = read(spark, tmp_path, {"f.csv": "\n\n".join(["a,b", *lines])})
@@ -55,6 +58,22 @@ def test_large_file_is_split_over_tasks(spark, tmp_path, configure):
     assert_same_rows(rows.select("a", "b"), [("x", str(number)) for number in range(2000)])
 
 
+@pytest.mark.parametrize("blank_bytes", [0, 31, 32, 33, 70])
+def test_only_the_first_header_goes_wherever_splits_begin(spark, tmp_path, configure, blank_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "32"})
+    files = {"f.csv": "\n" * blank_bytes + "b,a\n" * 20, "g.csv": "a\n1", "h.csv": "a\n1"}
+    rows = read(spark, tmp_path, files).select("a", "b")
+    assert_same_rows(rows, [("a", "b")] * 19 + [("1", None)] * 2)
+
+
+def test_files_that_spark_would_hide_are_named(spark, tmp_path):
+    read(spark, tmp_path, dict.fromkeys(["_SUCCESS", ".f.csv.crc", "_temporary/0/f.csv"], "a"))
+    require_visible_names(spark, str(tmp_path))
+    read(spark, tmp_path, dict.fromkeys(["_late.csv", ".old/f.CSV"], "a"))
+    with pytest.raises(UnreadableDelivery, match=r"\['.old/f.CSV', '_late.csv'\]"):
+        require_visible_names(spark, str(tmp_path))
+
+
 def test_headers_that_clash_with_other_columns_are_numbered(spark, tmp_path):
     rows = read(spark, tmp_path, {"f.csv": "A,a,,_source_file\n1,2,3,4\n"})
     assert rows.first().asDict() == {

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.feeds import PRODUCTS, RETURNS, SALES
+from tillbook.feeds import CUSTOMERS, INGESTED_AT, PRODUCTS, RETURNS, SALES, SOURCE_FILE
+from tillbook.operators import itemsets
+from tillbook.operators.itemsets import Baskets
 from tillbook.operators.ordered import top_k
 from tillbook.plans.cleaning import clean_sales, typed_rows
 from tillbook.plans.fact import build_fact
 from tillbook.plans.steps import monthly_totals
 from tillbook.plans.tables import Tables
+from tillbook.reports.breakdowns import with_customer
 from tillbook.session import materialize
 
 # Sizes at which a few thousand rows are planned like terabytes.
@@ -18,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "40",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
@@ -50,6 +54,33 @@ def test_both_joins_of_the_fact_split_a_hot_key(spark, configure, executed_plan)
     assert len(re.findall(r"Join\(skew=true\)", plan)) == 2
 
 
+def test_join_to_the_customers_splits_the_guests(spark, configure, executed_plan):
+    guests = "if(id % 3 = 0, NULL, id)"
+    sales = generated(spark, SALES, "id", "id", guests, 1, "'2025-01-05'", 1, 1, 1, 0, 1)
+    customers = generated(spark, CUSTOMERS, "id", 1, 1, 1, 1, 1, 1)
+    configure(AS_IF_LARGE)
+    assert "Join(skew=true)" in executed_plan(with_customer(sales, customers))
+
+
+def test_baskets_split_a_bestseller_and_store_no_rare_pair(
+    spark, configure, executed_plan, monkeypatch
+):
+    item = "if(id % 3 = 0, -1, if(id < 9, id % 3, pmod(hash(id), 9000) + 3)) AS item"
+    lines = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id div 3) AS basket", item)
+    configure(AS_IF_LARGE)
+    baskets, stored = Baskets(lines, "basket", "item"), []
+    monkeypatch.setattr(itemsets, "materialize", lambda df: stored.append(df) or materialize(df))
+    baskets.frequent_pairs(3)
+    assert "Join(skew=true)" in executed_plan(stored[-1])
+    assert min(pair.met for pair in stored[-1].collect()) == 3
+
+
+def test_sales_from_files_are_deduplicated_without_sorting(spark, small_sample, executed_plan):
+    lineage = {INGESTED_AT: F.current_timestamp(), SOURCE_FILE: F.col("currency")}
+    bronze = materialize(Tables(spark, small_sample).raw(SALES).withColumns(lineage))
+    assert "Sort" not in executed_plan(clean_sales(bronze))
+
+
 def test_monthly_figures_stay_in_the_jvm_and_force_no_broadcast(
     spark, small_sample, configure, executed_plan
 ):

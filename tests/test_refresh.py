@@ -17,6 +17,7 @@ from tillbook.plans.options import Options
 from tillbook.plans.performance import in_report_order
 from tillbook.plans.silver import account_for_rows, build_silver
 from tillbook.registry import JOBS
+from tillbook.sources.csv_files import UnreadableDelivery
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sql_definitions import sql_definitions
 
@@ -199,16 +200,34 @@ def test_strict_load_stops_before_replacing_the_table(spark, warehouse):
     assert warehouse.read(SALES.silver_table).count() == 1
 
 
-@pytest.mark.parametrize(("compare", "batches"), [(False, ["1"]), (True, ["1", "2"])])
-def test_unlisted_columns_pass_through(warehouse, tmp_path, compare, batches):
+@pytest.mark.parametrize(("ignore", "count"), [(True, 1), (False, 2)])
+def test_unlisted_columns_pass_through(warehouse, tmp_path, ignore, count):
     header = "order_line_id,order_date,units,unit_price,discount_pct,export.batch"
     lines = [f"L1,2025-01-05,1,1,0,{batch}" for batch in "21"]
     (tmp_path / "sales_raw.csv").write_text("\n".join([header, *lines]))
     store_bronze(warehouse, str(tmp_path), SALES)
     bronze = {SALES: warehouse.read(SALES.bronze_table)}
-    build_silver(warehouse, bronze, Options(compare_unlisted=compare))
+    build_silver(warehouse, bronze, Options(ignore_unlisted=ignore))
     stored = warehouse.read(SALES.silver_table).collect()
-    assert sorted(line["export.batch"] for line in stored) == batches
+    assert len({line["export.batch"] for line in stored} & {"1", "2"}) == len(stored) == count
+
+
+def test_unlisted_columns_tell_returns_apart_and_make_conflicts(spark, tmp_path):
+    feeds = {
+        SALES: [row(SALES)],
+        RETURNS: [row(RETURNS, return_id=number) for number in "112"],
+        PRODUCTS: [row(PRODUCTS, supplier=name) for name in "AAB"],
+    }
+    counts = JOBS["run_silver_layer"](spark, write_extracts(tmp_path, feeds)).where("rows_in = 3")
+    assert_same_rows(counts, [("silver.returns", 3, 0, 1, 0, 2), ("silver.products", 3, 0, 1, 2, 0)])
+
+
+def test_refresh_with_unknown_headers_stops_before_it_replaces_anything(refreshed):
+    warehouse, raw = refreshed
+    before = list(map(warehouse.manifest, refresh.ALL_TABLES))
+    with pytest.raises(UnreadableDelivery, match="loose headers"):
+        refresh.refresh_from_csv(warehouse, raw)
+    assert list(map(warehouse.manifest, refresh.ALL_TABLES)) == before
 
 
 def test_unlisted_columns_may_have_the_names_of_computed_ones(warehouse, tmp_path):

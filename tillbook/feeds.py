@@ -17,6 +17,8 @@ DELIVERED_AT = "delivered_at"
 INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
 LINEAGE = (DELIVERED_AT, INGESTED_AT, SOURCE_FILE)
+# The column by which merges and streams partition a table. It follows from the other columns.
+LAYOUT = "_layout"
 
 # The spellings that senders use, in lower case and trimmed, and the standard value of each.
 CHANNELS = {"market place": "marketplace", "store": "retail store"}

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import quoted
-from tillbook.operators.joins import matching, stack
+from tillbook.operators.joins import broadcast_if_few, lookup, matching, stack
+from tillbook.session import materialize
 
 
 def _split(rows: DataFrame, ignore: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -21,28 +22,41 @@ def _split(rows: DataFrame, ignore: Sequence[str]) -> tuple[list[str], list[str]
     return compared, carried
 
 
-def deduplicate(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+def deduplicate(
+    rows: DataFrame, ignore: Sequence[str] = (), origin: DataFrame | None = None
+) -> DataFrame:
     """One row for each set of equal rows, nulls being equal.
 
-    Columns in ``ignore`` are not compared. They come from the copy that sorts first by them,
-    which for lineage is the earliest. The others are packed into one record, which Spark hashes
-    and compares about a third faster than the same values in separate columns.
+    Columns in ``ignore`` are not compared. Times and numbers get their least value, and texts those
+    of one of the copies. The others are packed into one record, which Spark hashes and compares
+    about a third faster than the same values in separate columns.
+
+    Carrying a text through an aggregation makes Spark sort. That is avoided by giving the
+    ``origin`` of the rows, a stored table with the same ignored columns: a hash is carried
+    instead, and looked up among the origin's distinct texts, such as its file names.
     """
     compared, carried = _split(rows, ignore)
-    packed = rows.selectExpr(f"struct({', '.join(compared)}) AS _record", *carried)
-    if not carried:
-        firsts = packed.distinct()
-    elif len(carried) == 1:
-        firsts = packed.groupBy("_record").agg(F.expr(f"min({carried[0]}) AS {carried[0]}"))
-    else:
-        # The minimum of a struct takes a sort, and leading with a hash keeps that cheap.
-        firsts = (
-            packed.groupBy(F.xxhash64("_record"), "_record")
-            .agg(F.min(F.struct(*carried)).alias("_first"))
-            .selectExpr("_record", "_first.*")
-        )
-    names = map(quoted, rows.columns)
-    return firsts.selectExpr(*[name if name in carried else f"_record.{name}" for name in names])
+    texts = [quoted(name) for name, kind in rows.dtypes if name in ignore and kind == "string"]
+    values = {name: name for name in carried if name not in texts}
+    if texts:
+        packed = f"struct({', '.join(texts)})"
+        values["_texts"] = packed if origin is None else f"xxhash64({_with_nulls(texts)})"
+    records = rows.selectExpr(f"struct({', '.join(compared)}) AS _record", *carried)
+    least = [F.expr(f"min({value}) AS {name}") for name, value in values.items()]
+    firsts = records.groupBy("_record").agg(*least) if least else records.distinct()
+    if texts and origin is not None:
+        distinct = origin.selectExpr(*texts).distinct()
+        by_hash = distinct.groupBy(F.expr(f"{values['_texts']} AS _hash"))
+        spelled = materialize(by_hash.agg(F.expr(f"min({packed}) AS _texts")))
+        hashed = firsts.withColumnRenamed("_texts", "_hash")
+        firsts = lookup(hashed, broadcast_if_few(spelled, spelled.count()), ["_hash"])
+    holders = dict.fromkeys(compared, "_record.") | dict.fromkeys(texts, "_texts.")
+    return firsts.selectExpr(*[holders.get(name, "") + name for name in map(quoted, rows.columns)])
+
+
+def _with_nulls(names: Sequence[str]) -> str:
+    """Arguments for a hash, which would otherwise not tell in which column a null stands."""
+    return ", ".join(f"{name}, isnull({name})" for name in names)
 
 
 def new_rows(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +64,10 @@ def new_rows(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> D
 
     Columns in ``ignore`` are not compared and get their least value. ``known`` is first cut down by
     the hashes of the rows. If these are few, that is a plain scan of it, where an anti join would
-    shuffle all of it. Whole rows then decide, so a hash collision does no harm.
+    shuffle all of it. Whole rows then decide, so a hash collision does no harm. A column that one
+    side lacks is null there.
     """
+    rows, known = stack([rows, known.limit(0)]), stack([known, rows.limit(0)])
     compared, carried = _split(rows, ignore)
     record = f"struct({', '.join(compared)})"
     packed = [f"{record} AS _record", f"xxhash64({record}) AS _hash"]

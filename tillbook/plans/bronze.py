@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,27 @@ from tillbook.functions.arithmetic import or_zero
 from tillbook.operators.joins import stack
 from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import run_together
-from tillbook.sources.csv_files import locate_feed, read_csv_files, stamp_load_time
+from tillbook.sources.csv_files import CsvFiles, locate_feed, stamp_load_time
 from tillbook.sources.warehouse import Warehouse
 
 
+def feed_files(
+    spark: SparkSession, folder: str, paths: Sequence[str], feed: Feed, options: Options
+) -> CsvFiles:
+    """Some files of a feed, with their headers read as the options say."""
+    rename = feed.column_for if options.loose_headers else str
+    return CsvFiles(spark, folder, feed.columns, paths, rename)
+
+
 def ingest(spark: SparkSession, raw_dir: str, feed: Feed, options: Options = DEFAULTS) -> DataFrame:
     """Read one feed from the folder ``<raw_dir>/<feed>``, or else from ``<feed>_raw.csv``.
 
     A feed without files has no rows.
     """
-    folder, paths = locate_feed(spark, raw_dir, feed)
-    rename = feed.column_for if options.loose_headers else str
-    return stamp_load_time(read_csv_files(spark, folder, feed.columns, paths, rename))
+    files = feed_files(spark, *locate_feed(spark, raw_dir, feed), feed, options)
+    if not options.any_headers:
+        files.require_known_header()
+    return stamp_load_time(files.rows())
 
 
 def store_bronze(

@@ -40,7 +40,7 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def clean_sales(raw: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
     """The distinct valid order lines. Differing rows that share a line id all stay."""
-    return deduplicate(valid_rows(raw, SALES), ignore)
+    return deduplicate(valid_rows(raw, SALES), ignore, origin=raw)
 
 
 def clean_master(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) -> DataFrame:
@@ -68,7 +68,7 @@ def covered_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
 
 def clean_returns(raw: DataFrame, sales: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
     """The distinct complete returns that one of the valid ``sales`` covers."""
-    return deduplicate(covered_returns(valid_rows(raw, RETURNS), sales), ignore)
+    return deduplicate(covered_returns(valid_rows(raw, RETURNS), sales), ignore, origin=raw)
 
 
 def chargeable_returns(raw: DataFrame, raw_sales: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feeds import SALES
+from tillbook.feeds import LAYOUT, SALES
 from tillbook.functions.arithmetic import or_zero
 from tillbook.operators.joins import lookup
 from tillbook.plans.cleaning import LINE
@@ -18,8 +18,7 @@ from tillbook.plans.cleaning import LINE
 PRODUCT_ATTRIBUTES = ("product_category", "standard_unit_cost")
 RETURN_TOTALS = ("returned_qty", "refund_amount")
 ATTACHED = (*PRODUCT_ATTRIBUTES, *RETURN_TOTALS)
-FACT_COLUMNS = (
-    *SALES.columns,
+DERIVED = (
     *ATTACHED,
     "gross_revenue",
     "discount_amount",
@@ -30,6 +29,7 @@ FACT_COLUMNS = (
     "gross_profit",
     "month",
 )
+FACT_COLUMNS = (*SALES.columns, *DERIVED)
 
 SALE_MEASURES = {
     "gross_revenue": "units * unit_price",
@@ -87,15 +87,19 @@ def line_measures(lines: DataFrame) -> DataFrame:
     return measured.selectExpr(*FACT_COLUMNS, f"* EXCEPT ({', '.join(FACT_COLUMNS)})")
 
 
+def as_fact_input(sales: DataFrame) -> DataFrame:
+    """An unlisted sales column that has the name of a derived one is kept as ``sent_<name>``."""
+    return sales.drop(LAYOUT).withColumnsRenamed({name: f"sent_{name}" for name in DERIVED})
+
+
 def build_fact(
     sales: DataFrame, products: DataFrame | None, returns: DataFrame | None
 ) -> DataFrame:
     """One fact row for each silver sales row.
 
-    Without ``products`` or ``returns``, the columns that depend on that feed are left out. An
-    unlisted sales column that has the name of an attached one is kept as ``sent_<name>``.
+    Without ``products`` or ``returns``, the columns that depend on that feed are left out.
     """
-    sales = sales.withColumnsRenamed({name: f"sent_{name}" for name in ATTACHED})
+    sales = as_fact_input(sales)
     lines = sales if products is None else with_product(sales, products)
     if returns is None:
         return with_sale_measures(lines)

@@ -1,7 +1,8 @@
 """Build the silver and gold tables from a folder of feed extracts.
 
 Each job stores its tables in ``warehouse_dir``, or in a scratch warehouse if none is given, and
-returns rows read back from there.
+returns rows read back from there. A lasting warehouse takes the extracts as its bronze tables, so
+that later merges know what silver left out.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ def _with_silver(
 ) -> Warehouse:
     warehouse = open_warehouse(spark, warehouse_dir)
     bronze = {feed: read_extract(spark, data_dir, feed, keep_unlisted=True) for feed in feeds}
+    if warehouse_dir:
+        for feed in feeds:
+            warehouse.link(feed.bronze_table, extract_path(data_dir, feed))
     silver.build_silver(warehouse, bronze)
     return warehouse
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from tillbook.feeds import LINEAGE, Feed
+
 
 @dataclass(frozen=True)
 class Options:
@@ -12,17 +15,25 @@ class Options:
     Attributes:
         loose_headers: Let a header such as ``OrderLineID`` name the column ``order_line_id``.
             Otherwise headers must match to the letter.
+        any_headers: Load a feed even if no header names any of its columns. Otherwise the load
+            stops, before the feed's rows would all turn null and empty the later tables.
         strict: Fail on an unreadable number, before its table is replaced, instead of reading null.
-        compare_unlisted: Let columns that the feed does not list tell rows apart. They are always
-            passed through, but by default a batch number or the like does not make a copy new.
+        ignore_unlisted: Take rows for copies even if they differ in columns that the feed does not
+            list, such as a batch number. Those columns are passed through either way.
         by_month: Partition the fact table by month. This costs one more shuffle and lets later jobs
             read and rewrite single months.
     """
 
     loose_headers: bool = False
+    any_headers: bool = False
     strict: bool = False
-    compare_unlisted: bool = False
+    ignore_unlisted: bool = False
     by_month: bool = False
 
+    def ignored(self, feed: Feed, columns: Sequence[str]) -> tuple[str, ...]:
+        """The columns that do not count when rows of a feed with these ``columns`` are compared."""
+        unlisted = [name for name in columns if name not in (*feed.columns, *LINEAGE)]
+        return (*LINEAGE, *dict.fromkeys(unlisted)) if self.ignore_unlisted else LINEAGE
+
 
 DEFAULTS = Options()

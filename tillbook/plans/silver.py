@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tillbook.operators.joins import matching, stack
 from tillbook.plans import cleaning
 from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import run_together
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Partitioning, Warehouse
 
 # Feeds in one chain are cleaned in order, since returns are checked against the stored sales.
 CHAINS = ((SALES, RETURNS), (CUSTOMERS,), (PRODUCTS,), (TARGETS,))
@@ -24,8 +25,7 @@ def silver_rows(
     """One feed's silver rows. Returns are checked against the warehouse's ``silver.sales``."""
     if options.strict:
         cleaning.require_readable_numbers(bronze, feed)
-    unlisted = [name for name in bronze.columns if name not in (*feed.columns, *LINEAGE)]
-    ignore = LINEAGE if options.compare_unlisted else (*LINEAGE, *unlisted)
+    ignore = options.ignored(feed, bronze.columns)
     if feed is SALES:
         return cleaning.clean_sales(bronze, ignore)
     if feed is RETURNS:
@@ -44,6 +44,7 @@ def build_silver(
     bronze: dict[Feed, DataFrame] | None = None,
     options: Options = DEFAULTS,
     label: str | None = None,
+    layouts: Mapping[Feed, Partitioning] | None = None,
 ) -> None:
     """Replace the silver tables of the feeds in ``bronze``; by default all, from stored bronze."""
     if bronze is None:
@@ -53,12 +54,12 @@ def build_silver(
         for feed in chain:
             if feed in bronze:
                 rows = silver_rows(warehouse, feed, bronze[feed], options)
-                warehouse.replace(feed.silver_table, rows, label=label)
+                warehouse.replace(feed.silver_table, rows, (layouts or {}).get(feed), label)
 
     run_together(warehouse.spark, *[partial(store, chain) for chain in CHAINS])
 
 
-def account_for_rows(warehouse: Warehouse) -> DataFrame:
+def account_for_rows(warehouse: Warehouse, options: Options = DEFAULTS) -> DataFrame:
     """For each silver table: how many bronze rows were rejected, repeated, contradicted or kept.
 
     The figures are counted from the stored tables. Metrics gathered during the write would be
@@ -67,7 +68,7 @@ def account_for_rows(warehouse: Warehouse) -> DataFrame:
     counts = stack(
         rows.select(F.lit(feed.silver_table).alias("table_name"), F.count("*").alias(stage))
         for feed in FEEDS
-        for stage, rows in _stages(warehouse, feed).items()
+        for stage, rows in _stages(warehouse, feed, options).items()
     )
     rows_in, rows_out = F.max("rows_in"), F.max("rows_out")
     valid = F.coalesce(F.max("valid"), rows_in)
@@ -81,8 +82,9 @@ def account_for_rows(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _stages(warehouse: Warehouse, feed: Feed) -> dict[str, DataFrame]:
-    bronze = warehouse.read(feed.bronze_table).select(*feed.columns)
+def _stages(warehouse: Warehouse, feed: Feed, options: Options) -> dict[str, DataFrame]:
+    bronze = warehouse.read(feed.bronze_table)
+    bronze = bronze.drop(*options.ignored(feed, bronze.columns))
     stages = {"rows_in": bronze, "rows_out": warehouse.read(feed.silver_table)}
     if feed is SALES:
         stages["valid"] = cleaning.valid_rows(bronze, feed)

@@ -6,24 +6,14 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillbook.feeds import (
-    CUSTOMERS,
-    DELIVERED_AT,
-    INGESTED_AT,
-    PRODUCTS,
-    RETURNS,
-    SALES,
-    TARGETS,
-    Feed,
-)
+
+from tillbook.feeds import CUSTOMERS, DELIVERED_AT, PRODUCTS, RETURNS, SALES, TARGETS, Feed
 from tillbook.operators.joins import matching
 from tillbook.plans import cleaning, fact
 from tillbook.plans.cleaning import LINE
 from tillbook.plans.gold import FACT_TABLE
 from tillbook.session import materialize, scratch_folder
-from tillbook.sources.extracts import read_extract
+from tillbook.sources.extracts import arrival_time, read_extract
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -114,12 +104,17 @@ class Tables:
             self.returns_with_orphans if returns else None,
         )
 
+    def as_sent(self, feed: Feed) -> DataFrame:
+        """The feed's text with all the lineage and unlisted columns that it has."""
+        if self._warehouse.exists(feed.bronze_table):
+            return self._warehouse.read(feed.bronze_table)
+        return read_extract(self._spark, self._folder, feed, keep_unlisted=True)
+
     def _read_raw(self, feed: Feed) -> DataFrame:
         if not self._warehouse.exists(feed.bronze_table):
             return read_extract(self._spark, self._folder, feed)
         bronze = self._warehouse.read(feed.bronze_table)
-        arrival = F.col(DELIVERED_AT if DELIVERED_AT in bronze.columns else INGESTED_AT)
-        return bronze.select(*feed.columns, arrival.cast("timestamp_ntz").alias(DELIVERED_AT))
+        return bronze.select(*feed.columns, arrival_time(bronze).alias(DELIVERED_AT))
 
     def _silver(self, feed: Feed, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self._warehouse.exists(feed.silver_table):

@@ -1,8 +1,8 @@
 """Read delivered CSV files as text, each by its own header.
 
 Spark's CSV reader applies one header to all files, which silently mixes up columns when a sender
-reorders them. Here the fields are read by position and named through a small table of layouts,
-so any number of layouts takes one splittable scan for the headers and one for the rows.
+reorders them. Here tasks first read each file only as far as its header. One splittable scan then
+reads the fields by position and names them through that small table of layouts.
 """
 
 from __future__ import annotations
@@ -15,20 +15,25 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.feeds import FEEDS, INGESTED_AT, LINEAGE, SOURCE_FILE, Feed
+from tillbook.feeds import FEEDS, INGESTED_AT, LAYOUT, LINEAGE, SOURCE_FILE, Feed
 from tillbook.functions.csv_text import header_names
-from tillbook.functions.names import quoted
 from tillbook.operators.joins import broadcast_if_few, stack
 from tillbook.session import materialize
 from tillbook.sources.filesystem import SharedPath
+from tillbook.sources.text_files import first_lines, hidden_files, later_lines, literal_path
 
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-# Spark's CSV reader skips the lines that have no character of this class.
-_VISIBLE_CHARACTER = r"[^\x00-\x20]"
+_CSV_NAME = r"\.csv(\.(gz|bz2|zst))?$"
+# The columns that stored tables add by themselves.
+_RESERVED_NAMES = (*LINEAGE, LAYOUT, "_write", "_folder")
 
 _log = logging.getLogger(__name__)
 
 
+class UnreadableDelivery(ValueError):
+    """Going on would silently lose the rows of delivered files."""
+
+
 def locate_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> tuple[str, list[str]]:
     """The folder of a feed's files and the paths to read: ``<feed>/`` or ``<feed>_raw.csv``."""
     root = SharedPath(spark, raw_dir)
@@ -36,44 +41,84 @@ def locate_feed(spark: SparkSession, raw_dir: str, feed: Feed) -> tuple[str, lis
         raise FileNotFoundError(f"The raw folder {raw_dir} does not exist.")
     own_folder, single_file = root / feed.name, root / f"{feed.name}_raw.csv"
     if own_folder.exists():
+        require_visible_names(spark, str(own_folder))
         return str(own_folder), [str(own_folder)]
     return raw_dir, [str(single_file)] if single_file.exists() else []
 
 
-def read_csv_files(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str],
-    files: Sequence[str] | None = None,
-    rename: Callable[[str], str] = str,
-) -> DataFrame:
-    """Read all files under ``folder``, or only ``files``, with every value as it was written.
+def require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Stop at CSV files that Spark would pass over because a name begins with ``_`` or a dot."""
+    if hidden := [name for name in hidden_files(spark, folder) if re.search(_CSV_NAME, name, re.I)]:
+        raise UnreadableDelivery(f"Rename these files in {folder}, which Spark hides: {hidden}")
+
 
-    The result has ``columns``, then any others that a header names, then ``_source_file``. Empty
-    and absent fields are null and fields beyond the header are dropped. ``rename`` turns a header
-    name into a column name.
+class CsvFiles:
+    """All files under ``folder``, or only ``files``, which are expected to have ``columns``.
+
+    ``rename`` turns a header name into a column name.
     """
-    paths = [_literal_path(path) for path in ([folder] if files is None else files)]
-    headers = materialize(_headers(spark, paths, folder))
-    file_count, found, widest = _overview(headers)
-    if not file_count:
-        nothing = F.lit(None).cast("string")
-        return headers.select(*[nothing.alias(name) for name in columns], SOURCE_FILE)
-
-    spellings: dict[str, list[str]] = {name: [] for name in columns}
-    for name in sorted(filter(None, found)):
-        spellings.setdefault(rename(name), []).append(name)
-    if absent := [name for name in columns if not spellings[name]]:
-        _log.warning("No file in %s has the columns %s; they will be null", folder, absent)
-    places = F.array(*[_place_in_header(names) for names in spellings.values()]).alias("places")
-    layout_by_file = broadcast_if_few(headers.select("path", SOURCE_FILE, places), file_count)
-
-    rows = _fields(spark, paths, [name if rename(name) in columns else "extra" for name in widest])
-    named = [
-        F.expr(f"try_element_at(fields, places[{index}])").alias(name)
-        for index, name in enumerate(_unique_names(list(spellings)))
-    ]
-    return rows.join(layout_by_file, "path").select(*named, SOURCE_FILE)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Sequence[str],
+        files: Sequence[str] | None = None,
+        rename: Callable[[str], str] = str,
+    ):
+        self._folder, self._columns = folder, columns
+        self._paths = [folder] if files is None else files
+        self._headers = materialize(
+            first_lines(spark, self._paths)
+            .withColumn("names", header_names(F.col("first_line")))
+            .withColumn(SOURCE_FILE, _delivery_name(F.col("path"), SharedPath(spark, folder)))
+        )
+        names = self._headers.select(F.posexplode("names").alias("index", "name"))
+        overview = names.selectExpr("count_if(index = 0)", "collect_set(name)", "max(index) + 1")
+        self._file_count, found, self._width = overview.first()
+        self._spellings: dict[str, list[str]] = {name: [] for name in columns}
+        for name in sorted(filter(None, found)):
+            self._spellings.setdefault(rename(name), []).append(name)
+
+    def rows(self) -> DataFrame:
+        """The ``columns``, then any others that a header names, then ``_source_file``.
+
+        Every value is as it was written. Empty and absent fields are null, fields beyond the header
+        are dropped, and only lines of nothing but ASCII white space are skipped.
+        """
+        if not self._file_count:
+            nothing = F.lit(None).cast("string")
+            return self._headers.select(*map(nothing.alias, self._columns), SOURCE_FILE)
+        if absent := [name for name in self._columns if not self._spellings[name]]:
+            _log.warning("No file in %s has the columns %s; they are null", self._folder, absent)
+
+        places = F.array(*map(_place_in_header, self._spellings.values()))
+        layouts = self._headers.withColumn("places", places).drop("names")
+        lines = later_lines(broadcast_if_few(layouts, self._file_count), self._paths)
+        by_position = ", ".join(f"field_{index} string" for index in range(self._width))
+        named = [
+            F.expr(f"try_element_at(fields, places[{index}])").alias(name)
+            for index, name in enumerate(_unique_names(list(self._spellings)))
+        ]
+        return (
+            lines.select(F.from_csv("line", by_position).alias("parsed"), "places", SOURCE_FILE)
+            .select(F.array("parsed.*").alias("fields"), "places", SOURCE_FILE)
+            .select(*named, SOURCE_FILE)
+        )
+
+    def foreign_files(self) -> DataFrame:
+        """The ``path``, name and ``header`` of each file that names none of the columns."""
+        known = [spelling for name in self._columns for spelling in self._spellings[name]]
+        foreign = self._headers.where(~F.exists("names", lambda name: name.isin(known)))
+        return foreign.select("path", SOURCE_FILE, F.col("first_line").alias("header"))
+
+    def require_known_header(self) -> None:
+        """Stop if there are headers, but not one of them names any of the columns."""
+        if self._file_count and not any(self._spellings[name] for name in self._columns):
+            raise UnreadableDelivery(
+                f"No header in {self._folder} names any of {list(self._columns)}. "
+                "Headers such as OrderLineID need the option for loose headers."
+            )
 
 
 def read_csv_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -87,7 +132,7 @@ def read_csv_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
         folder, paths = locate_feed(spark, raw_dir, feed)
         file_name = _delivery_name(F.col("_metadata.file_path"), SharedPath(spark, folder))
         position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        return spark.read.text(list(map(_literal_path, paths)), recursiveFileLookup=True).select(
+        return spark.read.text(list(map(literal_path, paths)), recursiveFileLookup=True).select(
             F.lit(feed.name).alias("feed"),
             file_name.alias("file_name"),
             position.alias("line_no"),
@@ -102,41 +147,6 @@ def stamp_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn(INGESTED_AT, F.current_timestamp())
 
 
-def _literal_path(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def _headers(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    first_blocks = lines.where("_metadata.file_block_start = 0").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.monotonically_increasing_id().alias("position"),
-        "value",
-    )
-    return (
-        first_blocks.where(F.col("value").rlike(_VISIBLE_CHARACTER))
-        .groupBy("path")
-        .agg(header_names(F.min_by("value", "position")).alias("names"))
-        .withColumn(SOURCE_FILE, _delivery_name(F.col("path"), SharedPath(spark, folder)))
-    )
-
-
-def _overview(headers: DataFrame) -> tuple[int, list[str], list[str]]:
-    """The number of files, the distinct names in their headers and the longest header."""
-    names = headers.select("names", F.posexplode("names").alias("index", "name"))
-    return names.selectExpr(
-        "count_if(index = 0)", "collect_set(name)", "max_by(names, size(names))"
-    ).first()
-
-
-def _fields(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
-    """Each row's ``fields`` by position. Spark logs a warning for files with another ``header``."""
-    names = [quoted(name) for name in _unique_names(header)]
-    schema = ", ".join(f"{name} string" for name in names)
-    rows = spark.read.csv(paths, schema, header=True, recursiveFileLookup=True)
-    return rows.select(F.col("_metadata.file_path").alias("path"), F.array(*names).alias("fields"))
-
-
 def _delivery_name(uri: Column, folder: SharedPath) -> Column:
     """The path below ``folder``. A folder of part files, as Spark writes them, is one delivery."""
     depth = re.sub(_SCHEME_AND_HOST, "", str(folder.absolute())).count("/")
@@ -151,7 +161,7 @@ def _place_in_header(spellings: list[str]) -> Column:
 
 def _unique_names(names: list[str]) -> list[str]:
     """Number the names that Spark, which ignores case, would take for an earlier column."""
-    taken, unique = set(LINEAGE), []
+    taken, unique = set(_RESERVED_NAMES), []
     for name in names:
         options = (name if number == 1 else f"{name}_{number}" for number in count(1))
         unique.append(next(option for option in options if option.lower() not in taken))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.feeds import DELIVERED_AT, Feed
+from tillbook.feeds import DELIVERED_AT, INGESTED_AT, Feed
 from tillbook.functions.periods import wall_clock
 
 LINE_ARCHIVE = "feed_lines.parquet"
@@ -32,12 +32,24 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{LINE_ARCHIVE}")
 
 
+def read_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rates into euros, as they were sent."""
+    schema = f"rate_date string, currency string, eur_per_unit string, {DELIVERED_AT} timestamp_ntz"
+    return spark.read.schema(schema).parquet(f"{folder}/exchange_rates.parquet")
+
+
+def arrival_time(raw: DataFrame) -> Column:
+    """When a raw row was delivered, which for a row from a CSV file is when it was loaded."""
+    known = [name for name in (DELIVERED_AT, INGESTED_AT) if name in raw.columns]
+    return F.coalesce(*[F.col(name).cast("timestamp_ntz") for name in known])
+
+
 def delivered_between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The rows delivered from ``start`` until before ``end``. Either bound may be open."""
     if start:
-        rows = rows.where(F.col(DELIVERED_AT) >= wall_clock(start))
+        rows = rows.where(arrival_time(rows) >= wall_clock(start))
     if end:
-        rows = rows.where(F.col(DELIVERED_AT) < wall_clock(end))
+        rows = rows.where(arrival_time(rows) < wall_clock(end))
     return rows
 
 
