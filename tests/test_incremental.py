@@ -2,15 +2,18 @@
 
 from datetime import date
 from functools import partial
+from itertools import count
 from random import Random
 
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruptions import run_with_interruptions
-from tests.made_up_feeds import odd_feeds, row, write_extracts
-from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS
-from tillbook.incremental.fact_updates import backfill_from_silver
+from tests.made_up_feeds import SOME_DELIVERY, odd_feeds, row, write_extracts
+from tillbook.feeds import DELIVERED_AT, LAYOUT, PRODUCTS, RETURNS, SALES, TARGETS
+from tillbook.incremental.deliveries import MissingHistory
+from tillbook.incremental.fact_updates import backfill_from_silver, slices_of
+from tillbook.incremental.jobs import fact_month_backfill
 from tillbook.incremental.latest import CUSTOMERS_TABLE, ORDER_LINES_TABLE
 from tillbook.incremental.merges import merge_extracts
 from tillbook.incremental.product_versions import HISTORY_TABLE, product_records, versions_of
@@ -21,9 +24,9 @@ from tillbook.sources.extracts import read_extract
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sql_definitions import sql_definitions
 
-# Each table, the job whose SQL says what it must hold, and the column that only lays it out.
+# Each table, the job whose SQL says what it must hold, and its columns of layout and lineage.
 EXPECTED = {
-    FACT_TABLE: ("gold_fact_sales", ""),
+    FACT_TABLE: ("gold_fact_sales", LAYOUT, DELIVERED_AT),
     ORDER_LINES_TABLE: ("order_line_upsert", "month"),
     CUSTOMERS_TABLE: ("customer_upsert", "first_year"),
     HISTORY_TABLE: ("product_history", "start_year"),
@@ -51,8 +54,8 @@ def merges(spark, side_by_side, tmp_path_factory, odd_sample):
         version = warehouse.manifest(table).version
         merge_extracts(warehouse, table, first)
         assert warehouse.manifest(table).version == version
-        job, layout_column = EXPECTED[table]
-        stored = warehouse.read(table).drop(layout_column)
+        job, *other_columns = EXPECTED[table]
+        stored = warehouse.read(table).drop(*other_columns)
         assert_matches_sql(stored, sql_definitions()[job], odd_sample)
 
     return side_by_side(merge_and_compare)
@@ -78,15 +81,78 @@ def test_merge_goes_on_from_a_refresh_and_rewrites_only_changed_months(warehouse
     loaded = {SALES: [row(SALES)], PRODUCTS: [row(PRODUCTS)], RETURNS: [early_return]}
     refresh_from_extracts(warehouse, write_extracts(tmp_path / "loaded", loaded))
     merge("sale", {SALES: [MARCH_SALE, row(SALES, channel="ONLINE")]})
-    march_files = warehouse.read(FACT_TABLE, [MARCH]).inputFiles()
+    march_files = warehouse.read(FACT_TABLE, slices_of([MARCH])).inputFiles()
     merge("conflict", {PRODUCTS: [row(PRODUCTS, standard_unit_cost="5")]})
 
-    assert warehouse.read(FACT_TABLE, [MARCH]).inputFiles() == march_files
+    assert warehouse.read(FACT_TABLE, slices_of([MARCH])).inputFiles() == march_files != []
     for table in (FACT_TABLE, PERFORMANCE_TABLE):
         figures = warehouse.read(table).select("month", "net_revenue", "gross_profit")
         assert_same_rows(figures, [(JANUARY, 20, None), (MARCH, 10, None)])
 
 
+@pytest.fixture
+def deliver(tmp_path):
+    numbers = count()
+    return lambda feeds: write_extracts(tmp_path / f"delivery-{next(numbers)}", feeds)
+
+
+def refund(amount):
+    return {RETURNS: [row(RETURNS, refund_amount=amount)]}
+
+
+def refunds_and_costs(warehouse):
+    return warehouse.read(FACT_TABLE).select("order_line_id", "refund_amount", "standard_unit_cost")
+
+
+def test_compacting_bronze_between_merges_loses_no_refund(warehouse, deliver):
+    refresh_from_extracts(warehouse, deliver({SALES: [row(SALES)], **refund("10")}))
+    merge_extracts(warehouse, FACT_TABLE, deliver(refund("7")))
+    warehouse.compact(RETURNS.bronze_table)
+    merge_extracts(warehouse, FACT_TABLE, deliver(refund("3")))
+    assert_same_rows(refunds_and_costs(warehouse), [("L1", 20, None)])
+
+
+def test_merge_goes_on_from_the_gold_job_and_survives_a_backfill(spark, warehouse, deliver):
+    loaded = deliver({SALES: [row(SALES)], PRODUCTS: [row(PRODUCTS)], **refund("10")})
+    jobs.run_gold_layer(spark, loaded, str(warehouse.root))
+    new_sale = {SALES: [row(SALES, order_line_id="L2")]}
+    merge_extracts(warehouse, FACT_TABLE, deliver(new_sale | refund("7")))
+    merged = refunds_and_costs(warehouse)
+    backfill_from_silver(warehouse, [JANUARY])
+    for lines in (merged, refunds_and_costs(warehouse)):
+        assert_same_rows(lines, [("L1", 17, 4), ("L2", 0, 4)])
+
+
+def test_fact_without_its_history_is_refused(spark, warehouse, deliver):
+    fact_month_backfill(spark, deliver({SALES: [row(SALES)], **refund("10")}), str(warehouse.root))
+    with pytest.raises(MissingHistory, match="full refresh"):
+        merge_extracts(warehouse, FACT_TABLE, deliver(refund("7")))
+    assert warehouse.tables() == [FACT_TABLE]
+
+
+@pytest.mark.parametrize("table", [FACT_TABLE, ORDER_LINES_TABLE])
+def test_inserts_leave_every_file_in_place(warehouse, deliver, table):
+    def files():
+        return {path for name in warehouse.tables() for path in warehouse.read(name).inputFiles()}
+
+    merge_extracts(warehouse, table, deliver({SALES: [row(SALES)], PRODUCTS: [row(PRODUCTS)]}))
+    before = files()
+    inserts = {SALES: [row(SALES, order_line_id="L2")], PRODUCTS: [row(PRODUCTS, product_id="P2")]}
+    merge_extracts(warehouse, table, deliver(inserts))
+    assert before < files() and warehouse.read(table).count() == 2
+
+
+def test_merged_rows_keep_new_columns_and_lineage(warehouse, deliver):
+    merge_extracts(warehouse, FACT_TABLE, deliver({SALES: [row(SALES)]}))
+    wider = deliver({SALES: [row(SALES, month="Jan"), row(SALES, month=None)]})
+    for _ in range(2):
+        merge_extracts(warehouse, FACT_TABLE, wider)
+    names = {SALES.bronze_table: "month", SALES.silver_table: "month", FACT_TABLE: "sent_month"}
+    for table, name in names.items():
+        stored = warehouse.read(table).select(name, DELIVERED_AT)
+        assert_same_rows(stored, [(None, SOME_DELIVERY), ("Jan", SOME_DELIVERY)])
+
+
 def test_backfill_can_empty_a_month_and_leaves_the_others_stale(spark, warehouse, tmp_path):
     loaded = {SALES: [row(SALES), MARCH_SALE], TARGETS: [row(TARGETS)]}
     refresh_from_extracts(warehouse, write_extracts(tmp_path / "loaded", loaded))

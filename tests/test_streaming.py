@@ -10,12 +10,14 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruptions import run_with_interruptions
 from tests.made_up_feeds import odd_feeds, raw_frame, row, write_rows
 from tillbook.feeds import CUSTOMERS, PRODUCTS, RETURNS, SALES, TARGETS
-from tillbook.plans.gold import PERFORMANCE_TABLE
+from tillbook.plans.gold import FACT_TABLE, PERFORMANCE_TABLE
+from tillbook.plans.options import Options
 from tillbook.plans.silver import build_silver
 from tillbook.plans.tables import Tables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sql_definitions import sql_definitions
 from tillbook.streaming.jobs import STREAMS
+from tillbook.streaming.layers import ALL_LAYERS, SET_ASIDE_TABLE
 from tillbook.streaming.monitors import ANNOUNCEMENTS_TABLE, REJECT_RATES_TABLE
 
 COLUMNS = {
@@ -78,6 +80,29 @@ def test_each_csv_file_is_loaded_once_however_old_it_is(warehouse, tmp_path):
     assert_same_rows(stored, [new, new, old])
 
 
+def test_all_layers_follow_files_with_loose_headers_and_set_others_aside(warehouse, tmp_path):
+    def land(files):
+        for name, text in files.items():
+            (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / name).write_text(text)
+        options = Options(loose_headers=True)
+        STREAMS[ALL_LAYERS](warehouse, str(tmp_path / "in"), None, options).awaitTermination()
+
+    sale = "OrderLineID,ProductID,OrderDate,Channel,Units,UnitPrice,DiscountPct,Till\n"
+    land({"sales/1.csv": sale + "L1,P1,2025-01-05,online,2,10,0,7", "sales/b 2%.csv": "x,y\n1,2"})
+    later = {
+        "products/1.csv": "ProductID,StandardUnitCost\nP1,4",
+        "returns/1.csv": "OrderLineID,ReturnDate,ReturnQty,RefundAmount\nL1,2025-03-01,1,10",
+        "monthly_targets/1.csv": "Month,Channel,RevenueTarget\n01/2025,Online,40",
+    }
+    land(later)
+    figures = warehouse.read(PERFORMANCE_TABLE).select("gross_profit", "revenue_target_attainment")
+    assert_same_rows(figures, [(6, 0.25)])
+    for table in (SALES.bronze_table, FACT_TABLE):
+        assert_same_rows(warehouse.read(table).select("Till", "_source_file"), [("7", "1.csv")])
+    assert_same_rows(warehouse.read(SET_ASIDE_TABLE), [("sales", "b 2%.csv", "x,y")])
+
+
 def test_running_stream_withdraws_a_product_for_good_once_it_conflicts(warehouse, tmp_path):
     def batches_stored():
         manifest = warehouse.manifest(PRODUCTS.silver_table)

@@ -1,122 +1,99 @@
-"""Bring the stored fact table up to date, month by month."""
+"""Bring the stored gold tables up to date, rewriting as little as possible."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS, Feed
-from tillbook.operators.duplicates import deduplicate, drop_conflicts, new_rows
-from tillbook.operators.joins import apply_changes, matching, stack
+from tillbook.feeds import LAYOUT, PRODUCTS, RETURNS, SALES, TARGETS
+from tillbook.operators.duplicates import new_rows
+from tillbook.operators.joins import apply_changes, matching
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
 from tillbook.plans.fact import (
     ATTACHED,
-    PRODUCT_ATTRIBUTES,
+    DERIVED,
+    as_fact_input,
     build_fact,
     line_measures,
     return_totals,
+    with_product,
 )
 from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, PERFORMANCE_TABLE, fact_from_silver
+from tillbook.plans.options import Options
 from tillbook.plans.performance import MONTH_AND_CHANNEL, summarize, with_ratios, with_targets
 from tillbook.session import materialize, materialize_all, run_together
-from tillbook.sources.warehouse import STATE_LAYER, Warehouse
+from tillbook.sources.warehouse import Partitioning, Warehouse
 
 MERGED = "merged"
 
+# A merged fact table cuts each month by product, so a changed product spares most of its months.
+PRODUCT_BUCKETS = 8
+_PRODUCT_BUCKET = f"pmod(xxhash64(product_id), {PRODUCT_BUCKETS})"
+BY_SLICE = Partitioning(LAYOUT, f"concat_ws('_', {BY_ORDER_MONTH.formula}, {_PRODUCT_BUCKET})")
 
-def remember(warehouse: Warehouse, feed: Feed, valid: DataFrame) -> DataFrame:
-    """Log a delivery's valid rows and return all that were sent so far, repeats included.
 
-    The log holds what silver leaves out and a later delivery may need: returns still without a
-    sale and records that conflict. After a full refresh it starts again from the bronze table.
-    """
-    table, bronze = f"{STATE_LAYER}.{feed.name}", warehouse.manifest(feed.bronze_table)
-    label = f"{feed.bronze_table} {bronze.version}" if bronze else None
-    if warehouse.label(table) == label:
-        warehouse.append(table, valid.select(*feed.columns), label=label)
-    else:
-        loaded = cleaning.valid_rows(warehouse.read(feed.bronze_table), feed)
-        warehouse.replace(table, stack([valid, loaded]).select(*feed.columns), label=label)
-    return warehouse.read(table)
-
-
-def merge_deliveries(
-    warehouse: Warehouse, raw_sales: DataFrame, raw_products: DataFrame, raw_returns: DataFrame
-) -> None:
-    """Merge new raw rows of the three feeds into the fact table.
+def slices_of(months: Iterable[date | str]) -> list[str]:
+    """The partitions of a merged fact table that make up some months."""
+    return [f"{month}_{bucket}" for month in months for bucket in range(PRODUCT_BUCKETS)]
 
-    The table then equals one built from everything merged so far, in whatever cuts and order. If
-    the warehouse has targets, the monthly figures are brought up to date as well.
-    """
 
-    def current_products() -> DataFrame:
-        """The master, plus nulls for the ids that ``arrived`` now and are in conflict."""
-        records = remember(warehouse, PRODUCTS, cleaning.valid_rows(raw_products, PRODUCTS))
-        master = drop_conflicts(records, [PRODUCTS.key])
-        arrived = raw_products.select(PRODUCTS.key, F.lit(True).alias("arrived"))
-        values = [F.max(name).alias(name) for name in (*PRODUCT_ATTRIBUTES, "arrived")]
-        return materialize(stack([master, arrived]).groupBy(PRODUCTS.key).agg(*values))
-
-    sales, products, returns = run_together(
-        warehouse.spark,
-        partial(materialize, cleaning.valid_rows(raw_sales.select(*SALES.columns), SALES)),
-        current_products,
-        partial(remember, warehouse, RETURNS, cleaning.valid_rows(raw_returns, RETURNS)),
-    )
-    merge_into_fact(warehouse, sales, products, returns, raw_returns, products.where("arrived"))
-    if warehouse.exists(TARGETS.silver_table):
-        update_performance(warehouse, warehouse.read(TARGETS.silver_table))
+def _month_of(partition: str) -> str:
+    return partition.partition("_")[0]
 
 
 def merge_into_fact(
     warehouse: Warehouse,
     new_sales: DataFrame,
-    products: DataFrame,
-    all_returns: DataFrame,
-    new_returns: DataFrame,
-    changed_products: DataFrame | None = None,
+    returned_sales: DataFrame,
+    named_products: DataFrame,
+    options: Options,
 ) -> None:
-    """Add valid sales to the fact table and restate the rows whose returns or product changed.
+    """Add valid sales to the fact table, and restate its rows from the silver tables.
 
-    The stored rows are only ever joined to what the increment names: its lines and its products.
-    A scan of a few columns finds the months in which anything differs; only those are rewritten.
+    Only the ``returned_sales`` and the sales of the ``named_products`` can have changed, so only
+    their slices are looked at, in a few columns. Slices in which a row really differs are
+    rewritten. New rows are appended and leave all files in place.
     """
-    if not warehouse.arranged(FACT_TABLE, BY_ORDER_MONTH):
-        accepted = _accepted(all_returns, new_sales)
-        first = build_fact(deduplicate(new_sales), products, accepted)
-        warehouse.replace(FACT_TABLE, first, BY_ORDER_MONTH, MERGED)
-        return
-
+    partitions = warehouse.arranged(FACT_TABLE, BY_SLICE).partitions
     stored = warehouse.read(FACT_TABLE)
-    named_lines = new_sales.select(*LINE).unionByName(new_returns.select(*LINE))
-    added, accepted = materialize_all(
-        new_rows(new_sales, BY_ORDER_MONTH.within(stored, BY_ORDER_MONTH.values_in(new_sales))),
-        _accepted(matching(all_returns, named_lines, LINE), stack([stored, new_sales])),
+    products, returns = (warehouse.read(feed.silver_table) for feed in (PRODUCTS, RETURNS))
+    arrived = as_fact_input(new_sales)
+    known = BY_SLICE.within(stored, BY_SLICE.values_in(arrived)).drop(*DERIVED, LAYOUT)
+    added, returns, attributes = materialize_all(
+        new_rows(arrived, known, options.ignored(SALES, arrived.columns + known.columns)),
+        matching(returns, returned_sales, LINE).select(*RETURNS.columns),
+        with_product(named_products.select(PRODUCTS.key).distinct(), products),
     )
 
     def restated(lines: DataFrame) -> DataFrame:
-        lines = apply_changes(lines, return_totals(accepted), LINE)
-        if changed_products is None:
-            return lines
-        attributes = changed_products.select(PRODUCTS.key, *PRODUCT_ATTRIBUTES)
+        lines = apply_changes(lines, return_totals(returns), LINE)
         return apply_changes(lines, attributes, [PRODUCTS.key])
 
-    attached = F.struct(*ATTACHED)
-    changed = restated(stored.withColumn("before", attached)).where(attached != F.col("before"))
-    months = BY_ORDER_MONTH.values_in(stack([changed, added]))
-    if months:
-        carried = line_measures(restated(BY_ORDER_MONTH.within(stored, months)))
-        rows = build_fact(added, products, accepted)
-        warehouse.replace_partitions(FACT_TABLE, rows, BY_ORDER_MONTH, months, MERGED, carried)
+    def changed_slices() -> list[str]:
+        buckets = Partitioning(LAYOUT, _PRODUCT_BUCKET).values_in(attributes)
+        suspects = [name for name in partitions if name.partition("_")[2] in buckets]
+        lines = BY_SLICE.within(stored, suspects + BY_SLICE.values_in(returned_sales))
+        attached = F.struct(*ATTACHED)
+        compared = restated(lines.withColumn("_before", attached))
+        return BY_SLICE.values_in(compared.where(attached != F.col("_before")))
+
+    changed, rows = run_together(
+        warehouse.spark, changed_slices, partial(materialize, build_fact(added, products, returns))
+    )
+    if changed or not rows.isEmpty():
+        carried = line_measures(restated(BY_SLICE.within(stored, changed)))
+        warehouse.append(FACT_TABLE, rows, BY_SLICE, MERGED, changed, carried)
 
 
-def _accepted(returns: DataFrame, sales: DataFrame) -> DataFrame:
-    return cleaning.covered_returns(deduplicate(returns), matching(sales, returns, LINE))
+def _layout(warehouse: Warehouse) -> Partitioning:
+    """A fact table keeps the slices that merges gave it; any other is arranged by month."""
+    current = warehouse.manifest(FACT_TABLE)
+    return BY_SLICE if current and current.partition_by == BY_SLICE.column else BY_ORDER_MONTH
 
 
 def update_performance(warehouse: Warehouse, targets: DataFrame) -> None:
@@ -125,12 +102,12 @@ def update_performance(warehouse: Warehouse, targets: DataFrame) -> None:
     The figures are labelled with the fact's version, so a stop between the two writes is made up
     for by the next call. All months are compared anew with ``targets``, which may have changed.
     """
-    fact = warehouse.arranged(FACT_TABLE, BY_ORDER_MONTH)
+    fact = warehouse.arranged(FACT_TABLE, _layout(warehouse))
     origin, _, version = (warehouse.label(PERFORMANCE_TABLE) or "").partition(" ")
     reported = int(version) if origin == MERGED else 0
-    stale = {month for month, written in fact.partitions.items() if written > reported}
-    totals = summarize(warehouse.read(FACT_TABLE, stale), MONTH_AND_CHANNEL)
-    if unchanged := sorted(fact.partitions.keys() - stale):
+    stale = {_month_of(name) for name, written in fact.partitions.items() if written > reported}
+    totals = summarize(warehouse.read(FACT_TABLE, [*stale, *slices_of(stale)]), MONTH_AND_CHANNEL)
+    if unchanged := sorted(set(map(_month_of, fact.partitions)) - stale):
         stored = warehouse.read(PERFORMANCE_TABLE).where(F.col("month").isin(unchanged))
         totals = totals.unionByName(stored.select(*totals.columns).distinct())
     figures = with_targets(with_ratios(totals), targets)
@@ -155,7 +132,9 @@ def backfill_months(warehouse: Warehouse, fact: DataFrame, months: Sequence[date
     sales, so only those months are deduplicated and joined.
     """
     first_days = [month.replace(day=1) for month in months]
-    warehouse.replace_partitions(FACT_TABLE, fact, BY_ORDER_MONTH, first_days)
+    layout = _layout(warehouse)
+    partitions = slices_of(first_days) if layout is BY_SLICE else first_days
+    warehouse.replace_partitions(FACT_TABLE, fact, layout, partitions)
 
 
 def backfill_from_silver(warehouse: Warehouse, months: Sequence[date]) -> None:

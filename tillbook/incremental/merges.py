@@ -2,43 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
-from tillbook.feeds import CUSTOMERS, PRODUCTS, RETURNS, SALES, Feed
-from tillbook.incremental import fact_updates, latest, product_versions
+from pyspark.sql import DataFrame
+
+from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES, Feed
+from tillbook.incremental import latest, product_versions
+from tillbook.incremental.deliveries import FACT_FEEDS, merge_deliveries
 from tillbook.plans.gold import FACT_TABLE
+from tillbook.plans.bronze import ingest
+from tillbook.plans.options import DEFAULTS, Options
 from tillbook.plans.tables import Tables
-from tillbook.session import scratch_scope
+from tillbook.session import materialize, run_together, scratch_scope
 from tillbook.sources.extracts import delivered_between
 from tillbook.sources.warehouse import Warehouse
 
-FACT_FEEDS = (SALES, PRODUCTS, RETURNS)
-
+# Tables that each follow one feed by rules of their own: the feed, and what merges its raw rows.
+_SIDE_TABLES = {
+    latest.ORDER_LINES_TABLE: (SALES, latest.merge_order_lines),
+    latest.CUSTOMERS_TABLE: (CUSTOMERS, latest.merge_customers),
+    product_versions.HISTORY_TABLE: (PRODUCTS, product_versions.merge_product_history),
+}
+MERGED_TABLES = (FACT_TABLE, *_SIDE_TABLES)
 
-class Merge(NamedTuple):
-    """``apply`` takes the warehouse and the new raw rows of each of the ``feeds``."""
 
-    apply: Callable[..., None]
-    feeds: tuple[Feed, ...]
+def merge_csv_files(
+    warehouse: Warehouse, raw_dir: str, feeds: Sequence[Feed] = FEEDS, options: Options = DEFAULTS
+) -> None:
+    """Merge a raw folder of CSV files into all three layers."""
 
+    def load(feed: Feed) -> DataFrame:
+        return materialize(ingest(warehouse.spark, raw_dir, feed, options))
 
-MERGES = {
-    FACT_TABLE: Merge(fact_updates.merge_deliveries, FACT_FEEDS),
-    latest.ORDER_LINES_TABLE: Merge(latest.merge_order_lines, (SALES,)),
-    latest.CUSTOMERS_TABLE: Merge(latest.merge_customers, (CUSTOMERS,)),
-    product_versions.HISTORY_TABLE: Merge(product_versions.merge_product_history, (PRODUCTS,)),
-}
+    with scratch_scope(warehouse.spark):
+        arrivals = run_together(warehouse.spark, *[partial(load, feed) for feed in feeds])
+        merge_deliveries(warehouse, dict(zip(feeds, arrivals)), options)
 
 
 def merge_extracts(
-    warehouse: Warehouse, table: str, data_dir: str, cuts: Sequence[date] = ()
+    warehouse: Warehouse,
+    table: str,
+    data_dir: str,
+    cuts: Sequence[date] = (),
+    options: Options = DEFAULTS,
 ) -> None:
-    """Merge a folder of extracts into ``table``, in one increment or cut by time of delivery."""
-    merge = MERGES[table]
-    raw = Tables(warehouse.spark, data_dir).raw_feeds(*merge.feeds).values()
+    """Merge a folder of extracts into ``table``, in one increment or cut by time of delivery.
+
+    A merge into the fact table goes through the bronze and silver tables of its three feeds.
+    """
+    tables = Tables(warehouse.spark, data_dir)
     for start, end in pairwise([None, *cuts, None]):
+        increment = partial(delivered_between, start=start, end=end)
         with scratch_scope(warehouse.spark):
-            merge.apply(warehouse, *[delivered_between(rows, start, end) for rows in raw])
+            if table == FACT_TABLE:
+                arrivals = {feed: increment(tables.as_sent(feed)) for feed in FACT_FEEDS}
+                merge_deliveries(warehouse, arrivals, options)
+            else:
+                feed, merge = _SIDE_TABLES[table]
+                merge(warehouse, increment(tables.raw(feed)))

@@ -1,88 +1,73 @@
 """Start a stream on a landing folder that has a subfolder for each feed, such as ``sales``.
 
-Bronze streams take CSV files; the others take Parquet extracts. With an ``interval`` a stream keeps
-running. Without one it takes what has landed and ends, which suits a scheduler.
+Bronze streams and the stream of all layers take CSV files; the others take Parquet extracts. With
+an ``interval`` a stream keeps running. Without one it takes what has landed and ends, which suits a
+scheduler. All take the warehouse, the landing folder, the interval and the layers' options.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
 from tillbook.plans.gold import PERFORMANCE_TABLE
+from tillbook.plans.options import DEFAULTS, Options
 from tillbook.plans.tables import Tables
 from tillbook.reports.attainment import revenue_plan
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import layers, monitors
 
+Stream = Callable[..., StreamingQuery]
 
-def _folder(landing_dir: str, feed: Feed) -> str:
-    return f"{landing_dir}/{feed.name}"
 
+def _on_folders_of(stream: Stream, *feeds: Feed) -> Stream:
+    def start(
+        warehouse: Warehouse,
+        landing_dir: str,
+        interval: str | None = None,
+        options: Options = DEFAULTS,
+    ) -> StreamingQuery:
+        folders = [f"{landing_dir}/{feed.name}" for feed in feeds]
+        return stream(warehouse, *folders, interval, options)
 
-def bronze(
-    feed: Feed, warehouse: Warehouse, landing_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append a feed's CSV files to its bronze table as they land, each exactly once."""
-    return layers.stream_bronze(warehouse, feed, _folder(landing_dir, feed), interval)
-
-
-def silver_sales(
-    warehouse: Warehouse, landing_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Clean, validate and deduplicate order lines as they land."""
-    return layers.stream_sales(warehouse, _folder(landing_dir, SALES), interval)
-
+    return start
 
-def silver_master(
-    feed: Feed, warehouse: Warehouse, landing_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep customers or products current, withdrawing those whose records come to conflict."""
-    return layers.stream_master(warehouse, feed, _folder(landing_dir, feed), interval)
 
-
-def silver_returns(
-    warehouse: Warehouse, landing_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Accept each return once a sale covers it, whichever of the two lands first."""
-    folders = [_folder(landing_dir, feed) for feed in (SALES, RETURNS)]
-    return layers.stream_returns(warehouse, *folders, interval)
-
-
-def performance(
-    warehouse: Warehouse, landing_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep both gold tables current, with the products and targets stored when it starts."""
-    folders = [_folder(landing_dir, feed) for feed in (SALES, RETURNS)]
-    fixed = [warehouse.read(feed.silver_table) for feed in (PRODUCTS, TARGETS)]
-    return layers.stream_performance(warehouse, *folders, *fixed, interval)
+def _of_feed(stream: Stream, feed: Feed, warehouse: Warehouse, *arguments) -> StreamingQuery:
+    return stream(warehouse, feed, *arguments)
 
 
-def reject_rates(
-    warehouse: Warehouse, landing_dir: str, interval: str | None = None
+def _reject_rates(
+    warehouse: Warehouse, folder: str, interval: str | None, _: Options
 ) -> StreamingQuery:
-    """Raise an alert when too many of a channel's order lines fail validation."""
-    return monitors.watch_reject_rates(warehouse, _folder(landing_dir, SALES), interval)
+    return monitors.watch_reject_rates(warehouse, folder, interval)
 
 
-def targets_reached(
-    warehouse: Warehouse, landing_dir: str, interval: str | None = None
+def _targets_reached(
+    warehouse: Warehouse, folder: str, interval: str | None, _: Options
 ) -> StreamingQuery:
-    """Announce when sales pass a share of one of the targets stored when it starts."""
+    """The plan is that of the targets which are stored when the stream starts."""
     plan = revenue_plan(Tables(warehouse.spark, str(warehouse.root)).raw(TARGETS))
-    return monitors.announce_targets_reached(warehouse, _folder(landing_dir, SALES), plan, interval)
+    return monitors.announce_targets_reached(warehouse, folder, plan, interval)
 
 
 # Each stream by the table that it keeps current.
-STREAMS = {
-    **{feed.bronze_table: partial(bronze, feed) for feed in FEEDS},
-    SALES.silver_table: silver_sales,
-    CUSTOMERS.silver_table: partial(silver_master, CUSTOMERS),
-    PRODUCTS.silver_table: partial(silver_master, PRODUCTS),
-    RETURNS.silver_table: silver_returns,
-    PERFORMANCE_TABLE: performance,
-    monitors.REJECT_RATES_TABLE: reject_rates,
-    monitors.ANNOUNCEMENTS_TABLE: targets_reached,
+STREAMS: dict[str, Stream] = {
+    layers.ALL_LAYERS: layers.stream_all_layers,
+    **{
+        feed.bronze_table: _on_folders_of(partial(_of_feed, layers.stream_bronze, feed), feed)
+        for feed in FEEDS
+    },
+    **{
+        feed.silver_table: _on_folders_of(partial(_of_feed, layers.stream_master, feed), feed)
+        for feed in (CUSTOMERS, PRODUCTS)
+    },
+    SALES.silver_table: _on_folders_of(layers.stream_sales, SALES),
+    RETURNS.silver_table: _on_folders_of(layers.stream_returns, SALES, RETURNS),
+    PERFORMANCE_TABLE: _on_folders_of(layers.stream_performance, SALES, RETURNS),
+    monitors.REJECT_RATES_TABLE: _on_folders_of(_reject_rates, SALES),
+    monitors.ANNOUNCEMENTS_TABLE: _on_folders_of(_targets_reached, SALES),
 }

@@ -1,40 +1,57 @@
 """Streams that keep bronze, silver and gold tables equal to what a full refresh would build.
 
 Each function starts a query and returns it. See :func:`tillbook.streaming.runner.start` for
-``interval``.
+``interval``. Lineage and unlisted columns are kept.
 """
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.feeds import RETURNS, SALES, Feed
-from tillbook.incremental.fact_updates import merge_into_fact, remember, update_performance
-from tillbook.incremental.upserts import append_new
-from tillbook.operators.duplicates import deduplicate, drop_conflicts
-from tillbook.operators.joins import lookup, matching, not_matching, stack
+from tillbook.feeds import FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
+from tillbook.incremental import deliveries
+from tillbook.incremental.deliveries import SILVER_LAYOUTS, append_to_silver, merge_deliveries
+from tillbook.operators.duplicates import new_rows
+from tillbook.operators.joins import lookup, matching, stack
+from tillbook.plans.bronze import feed_files
 from tillbook.plans.cleaning import COVERED, LINE, units_sold, valid_rows
-from tillbook.plans.gold import BY_ORDER_MONTH, PERFORMANCE_TABLE
-from tillbook.session import materialize
-from tillbook.sources.csv_files import read_csv_files, stamp_load_time
-from tillbook.sources.warehouse import STATE_LAYER, Partitioning, Warehouse
+from tillbook.plans.gold import PERFORMANCE_TABLE
+from tillbook.plans.options import DEFAULTS, Options
+from tillbook.session import materialize, materialize_all, run_together
+from tillbook.sources.csv_files import require_visible_names, stamp_load_time
+from tillbook.sources.filesystem import SharedPath
+from tillbook.sources.warehouse import STATE_LAYER, Warehouse
 from tillbook.streaming.runner import (
     append_once,
+    landed_as_sent,
+    landed_feeds,
     landed_files,
-    landed_rows,
     rows_of,
     start,
-    valid_rows_of_feeds,
 )
 
+ALL_LAYERS = "all"
+SET_ASIDE_TABLE = "monitor.files_set_aside"
 SOLD_UNITS_TABLE = f"{STATE_LAYER}.sold_units"
 PENDING_RETURNS_TABLE = f"{STATE_LAYER}.pending_returns"
-BY_RETURN_MONTH = Partitioning("return_month", "trunc(return_date, 'month')")
+# A new return is first looked for among the sales of so many months up to its own.
+RECENT_MONTHS = 3
+
+_log = logging.getLogger(__name__)
 
 
 def stream_bronze(
-    warehouse: Warehouse, feed: Feed, folder: str, interval: str | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    folder: str,
+    interval: str | None = None,
+    options: Options = DEFAULTS,
 ) -> StreamingQuery:
     """Append each CSV file that lands in ``folder`` to the feed's bronze table, exactly once.
 
@@ -43,69 +60,133 @@ def stream_bronze(
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        files = [row.path for row in batch.collect()]
-        rows = read_csv_files(warehouse.spark, folder, feed.columns, files)
-        append_once(warehouse, feed.bronze_table, stamp_load_time(rows), number)
+        paths = [row.path for row in batch.collect()]
+        rows = _read_landed(warehouse, feed, folder, paths, options)
+        append_once(warehouse, feed.bronze_table, rows, number)
 
+    require_visible_names(warehouse.spark, folder)
     stream = landed_files(warehouse.spark, folder)
     return start(stream, warehouse, feed.bronze_table, store, interval)
 
 
-def stream_sales(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
+def stream_all_layers(
+    warehouse: Warehouse, landing_dir: str, interval: str | None = None, options: Options = DEFAULTS
+) -> StreamingQuery:
+    """Keep all twelve tables current as CSV files land in the feeds' folders.
+
+    It goes on from a refresh, and a file that bronze already holds adds nothing.
+    """
+    root = SharedPath(warehouse.spark, landing_dir).absolute()
+
+    def load(feed: Feed, paths: list[str]) -> DataFrame:
+        return materialize(_read_landed(warehouse, feed, str(root / feed.name), paths, options))
+
+    def store(batch: DataFrame, _: int) -> None:
+        paths = [row.path for row in batch.collect()]
+        loads = {
+            feed: partial(load, feed, own)
+            for feed in FEEDS
+            if (own := [path for path in paths if path.startswith(f"{root}/{feed.name}/")])
+        }
+        if loads:
+            arrivals = run_together(warehouse.spark, *loads.values())
+            merge_deliveries(warehouse, dict(zip(loads, arrivals)), options)
+
+    require_visible_names(warehouse.spark, landing_dir)
+    return start(landed_files(warehouse.spark, landing_dir), warehouse, ALL_LAYERS, store, interval)
+
+
+def _read_landed(
+    warehouse: Warehouse, feed: Feed, folder: str, paths: list[str], options: Options
+) -> DataFrame:
+    """The files' rows. A file that names none of the feed's columns is reported instead."""
+    files = feed_files(warehouse.spark, folder, paths, feed, options)
+    foreign = files.foreign_files()
+    if not options.any_headers and (set_aside := {unquote(row.path) for row in foreign.collect()}):
+        _log.warning("These files are not of the %s feed: %s", feed.name, sorted(set_aside))
+        report = foreign.drop("path").select(F.lit(feed.name).alias("feed"), "*")
+        reported = warehouse.read_or_empty(SET_ASIDE_TABLE, report)
+        warehouse.append(SET_ASIDE_TABLE, new_rows(report, reported))
+        files = feed_files(warehouse.spark, folder, sorted(set(paths) - set_aside), feed, options)
+    return stamp_load_time(files.rows())
+
+
+def stream_sales(
+    warehouse: Warehouse, folder: str, interval: str | None = None, options: Options = DEFAULTS
+) -> StreamingQuery:
     """Add the valid order lines that ``silver.sales`` does not have yet."""
 
     def store(batch: DataFrame, _: int) -> None:
-        append_new(warehouse, SALES.silver_table, batch, BY_ORDER_MONTH)
+        append_to_silver(warehouse, SALES, batch, options)
 
-    stream = valid_rows(landed_rows(warehouse.spark, folder, SALES), SALES).select(*SALES.columns)
+    stream = valid_rows(landed_as_sent(warehouse.spark, folder, SALES), SALES)
     return start(stream, warehouse, SALES.silver_table, store, interval)
 
 
 def stream_master(
-    warehouse: Warehouse, feed: Feed, folder: str, interval: str | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    folder: str,
+    interval: str | None = None,
+    options: Options = DEFAULTS,
 ) -> StreamingQuery:
     """Add new customers or products to silver and withdraw those whose records come to conflict."""
-    key = [feed.key]
 
     def store(batch: DataFrame, _: int) -> None:
-        records = remember(warehouse, feed, batch)
-        if warehouse.exists(feed.silver_table):
-            stored = warehouse.read(feed.silver_table)
-            judged = drop_conflicts(matching(records, batch, key, nulls_match=True), key)
-            rows = stack([not_matching(stored, batch, key, nulls_match=True), judged])
-        else:
-            rows = drop_conflicts(records, key)
-        warehouse.replace(feed.silver_table, rows)
-
-    stream = valid_rows(landed_rows(warehouse.spark, folder, feed), feed).select(*feed.columns)
+        deliveries.record_in_bronze(warehouse, feed, batch, options)
+        deliveries.merge_master(warehouse, feed, batch, options)
+
+    deliveries.require_history(warehouse, [feed])
+    stream = landed_as_sent(warehouse.spark, folder, feed)
     return start(stream, warehouse, feed.silver_table, store, interval)
 
 
 def stream_returns(
-    warehouse: Warehouse, sales_folder: str, returns_folder: str, interval: str | None = None
+    warehouse: Warehouse,
+    sales_folder: str,
+    returns_folder: str,
+    interval: str | None = None,
+    options: Options = DEFAULTS,
 ) -> StreamingQuery:
     """Add returns to ``silver.returns`` once a sale covers them; until then they are pending.
 
-    Sales count if they came through ``sales_folder`` or are in ``silver.sales``. A return stops
-    being pending only after it is in silver, so a stop loses none.
+    Pending returns are only held against each batch's new sales. New returns are held against the
+    sales that came through ``sales_folder`` or are in ``silver.sales``: those of recent months
+    first, and older ones only for what is still unmatched. A return stops being pending only after
+    it is in silver, so a stop loses none.
     """
+    by_sale, by_return = SILVER_LAYOUTS[SALES], SILVER_LAYOUTS[RETURNS]
+    is_covered = F.expr(f"({COVERED}) IS TRUE")
+
+    def judged(returns: DataFrame, sales: DataFrame) -> DataFrame:
+        return lookup(returns.drop("units_sold"), units_sold(matching(sales, returns, LINE)), LINE)
 
     def store(batch: DataFrame, number: int) -> None:
-        units = rows_of(batch, SALES).select(*LINE, "units")
-        append_once(warehouse, SOLD_UNITS_TABLE, units, number)
-        sources = (SOLD_UNITS_TABLE, SALES.silver_table)
-        sales = stack(warehouse.read(table) for table in sources if warehouse.exists(table))
-
-        arrived = rows_of(batch, RETURNS).dropna(subset=LINE)
-        waiting = warehouse.read_or_empty(PENDING_RETURNS_TABLE, arrived).unionByName(arrived)
-        sold = units_sold(matching(sales, waiting, LINE))
-        judged = materialize(lookup(deduplicate(waiting), sold, LINE))
-        accepted = judged.where(COVERED).select(*RETURNS.columns)
-        append_new(warehouse, RETURNS.silver_table, accepted, BY_RETURN_MONTH)
-        pending = judged.where(f"({COVERED}) IS NOT TRUE").select(*RETURNS.columns)
-        warehouse.replace(PENDING_RETURNS_TABLE, pending)
-
-    stream = valid_rows_of_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
+        new_sales, arrived = materialize_all(
+            valid_rows(rows_of(batch, SALES), SALES).select(*LINE, "order_date", "units"),
+            valid_rows(rows_of(batch, RETURNS), RETURNS).where("order_line_id IS NOT NULL"),
+        )
+        append_once(warehouse, SOLD_UNITS_TABLE, new_sales, number, by_sale)
+        tables = (SOLD_UNITS_TABLE, SALES.silver_table)
+        sales = stack(warehouse.read(name) for name in tables if warehouse.arranged(name, by_sale))
+        earlier = [F.add_months("return_date", -back) for back in range(RECENT_MONTHS)]
+        months = by_sale.values_in(arrived.select(F.explode(F.array(earlier)).alias("order_date")))
+        pending = warehouse.read_or_empty(PENDING_RETURNS_TABLE, by_return.gathered(arrived))
+
+        recent, waited = materialize_all(
+            judged(arrived, by_sale.within(sales, months)), judged(pending, new_sales)
+        )
+        older_sales = sales.where(~F.col(by_sale.column).isin(months))
+        rest = materialize(judged(recent.where(~is_covered), older_sales))
+        accepted = stack([recent, rest, waited]).where(is_covered)
+        append_to_silver(warehouse, RETURNS, accepted.drop("units_sold", by_return.column), options)
+
+        relieved = by_return.values_in(waited.where(is_covered))
+        new, old = (rows.where(~is_covered).drop("units_sold") for rows in (rest, waited))
+        carried = by_return.within(old, relieved)
+        warehouse.append(PENDING_RETURNS_TABLE, new, by_return, replacing=relieved, carried=carried)
+
+    stream = landed_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
     return start(stream, warehouse, RETURNS.silver_table, store, interval)
 
 
@@ -113,20 +194,16 @@ def stream_performance(
     warehouse: Warehouse,
     sales_folder: str,
     returns_folder: str,
-    products: DataFrame,
-    targets: DataFrame,
     interval: str | None = None,
+    options: Options = DEFAULTS,
 ) -> StreamingQuery:
-    """Keep both gold tables current, restating the months that each batch touches.
-
-    ``products`` and ``targets`` are the fixed silver tables.
-    """
+    """Keep both gold tables current from sales and returns, with the stored products and targets."""
 
     def store(batch: DataFrame, _: int) -> None:
-        new_returns = rows_of(batch, RETURNS)
-        all_returns = remember(warehouse, RETURNS, new_returns)
-        merge_into_fact(warehouse, rows_of(batch, SALES), products, all_returns, new_returns)
-        update_performance(warehouse, targets)
+        merge_deliveries(warehouse, {feed: rows_of(batch, feed) for feed in folders}, options)
 
-    stream = valid_rows_of_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
+    for table in (PRODUCTS.silver_table, TARGETS.silver_table):
+        warehouse.require(table)
+    folders = {SALES: sales_folder, RETURNS: returns_folder}
+    stream = landed_feeds(warehouse.spark, folders)
     return start(stream, warehouse, PERFORMANCE_TABLE, store, interval)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.feeds import DELIVERED_AT, SALES
-from tillbook.functions.arithmetic import ratio, sums
+from tillbook.functions.arithmetic import or_zero, ratio, sums
 from tillbook.incremental.upserts import not_yet_stored
-from tillbook.operators.joins import lookup, not_matching
+from tillbook.operators.joins import lookup, not_matching, stack
+from tillbook.operators.ordered import running_totals
 from tillbook.operators.validation import breaks_any, evaluate_once
 from tillbook.plans.cleaning import typed_rows, valid_rows
 from tillbook.plans.fact import with_sale_measures
@@ -17,7 +18,7 @@ from tillbook.plans.gold import BY_ORDER_MONTH
 from tillbook.plans.performance import MONTH_AND_CHANNEL
 from tillbook.session import materialize
 from tillbook.sources.warehouse import STATE_LAYER, Warehouse
-from tillbook.streaming.runner import append_once, landed_rows, start
+from tillbook.streaming.runner import landed_rows, start
 
 REJECT_RATES_TABLE = "monitor.reject_rates"
 MIN_ROWS_FOR_ALERT = 20
@@ -25,7 +26,7 @@ ALERT_ABOVE_PERCENT = 20
 
 ANNOUNCEMENTS_TABLE = "monitor.targets_reached"
 COUNTED_SALES_TABLE = f"{STATE_LAYER}.counted_sales"
-DELIVERY_REVENUE_TABLE = f"{STATE_LAYER}.delivery_revenue"
+REVENUE_TOTALS_TABLE = f"{STATE_LAYER}.revenue_totals"
 THRESHOLD_PERCENTS = (50, 75, 100)
 
 
@@ -78,12 +79,18 @@ def watch_reject_rates(
     return start(stream, warehouse, REJECT_RATES_TABLE, store, interval, "complete")
 
 
-def thresholds_reached(delivery_revenue: DataFrame, plan: DataFrame) -> DataFrame:
-    """The delivery with which each month and channel first reached each share of its target."""
-    so_far = Window.partitionBy(*MONTH_AND_CHANNEL).orderBy(DELIVERED_AT)
+def thresholds_reached(deliveries: DataFrame, earlier: DataFrame, plan: DataFrame) -> DataFrame:
+    """The first of the ``deliveries`` at which each month and channel has a share of its target.
+
+    Their revenue is added up across tasks, on top of the ``earlier`` total of month and channel.
+    """
+    amounts = {"gained": F.col("sales_net_revenue")}
+    running = running_totals(deliveries, MONTH_AND_CHANNEL, [DELIVERED_AT], amounts)
+    standing = lookup(plan, earlier.toDF(*MONTH_AND_CHANNEL, "earlier"), MONTH_AND_CHANNEL)
+    total = F.col("gained").cast("decimal(37,10)") + or_zero("earlier").cast("decimal(37,10)")
     return (
-        lookup(delivery_revenue, plan, MONTH_AND_CHANNEL, "inner")
-        .withColumn("total", F.sum("sales_net_revenue").over(so_far))
+        lookup(running, standing, MONTH_AND_CHANNEL, "inner")
+        .withColumn("total", total)
         .withColumn("threshold_pct", F.explode(F.lit(list(THRESHOLD_PERCENTS))))
         .where("total >= revenue_target * threshold_pct * 0.01")
         .groupBy(*MONTH_AND_CHANNEL, "threshold_pct", "revenue_target")
@@ -108,14 +115,18 @@ def announce_targets_reached(
         firsts = materialize(
             not_yet_stored(warehouse, COUNTED_SALES_TABLE, batch, BY_ORDER_MONTH, [DELIVERED_AT])
         )
-        deliveries = with_sale_measures(firsts).groupBy(*MONTH_AND_CHANNEL, DELIVERED_AT)
-        revenue = deliveries.agg(*sums("sales_net_revenue"))
-        append_once(warehouse, DELIVERY_REVENUE_TABLE, revenue, number)
-
-        reached = thresholds_reached(warehouse.read(DELIVERY_REVENUE_TABLE), plan)
-        announced = warehouse.read_or_empty(ANNOUNCEMENTS_TABLE, reached)
-        news = not_matching(reached, announced, [*MONTH_AND_CHANNEL, "threshold_pct"])
-        warehouse.append(ANNOUNCEMENTS_TABLE, news)
+        if warehouse.label(REVENUE_TOTALS_TABLE) != (label := f"batch {number}"):
+            by_delivery = with_sale_measures(firsts).groupBy(*MONTH_AND_CHANNEL, DELIVERED_AT)
+            deliveries = materialize(by_delivery.agg(*sums("sales_net_revenue")))
+            earlier = warehouse.read_or_empty(REVENUE_TOTALS_TABLE, deliveries.drop(DELIVERED_AT))
+
+            reached = thresholds_reached(deliveries, earlier, plan)
+            announced = warehouse.read_or_empty(ANNOUNCEMENTS_TABLE, reached)
+            news = not_matching(reached, announced, [*MONTH_AND_CHANNEL, "threshold_pct"])
+            warehouse.append(ANNOUNCEMENTS_TABLE, news)
+            by_month = stack([earlier, deliveries]).groupBy(*MONTH_AND_CHANNEL)
+            totals = by_month.agg(*sums("sales_net_revenue"))
+            warehouse.replace(REVENUE_TOTALS_TABLE, totals, label=label)
         warehouse.append(COUNTED_SALES_TABLE, firsts, BY_ORDER_MONTH)
 
     stream = valid_rows(landed_rows(warehouse.spark, sales_folder, SALES, max_files=None), SALES)

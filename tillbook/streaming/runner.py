@@ -7,12 +7,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillbook.feeds import Feed
 from tillbook.operators.joins import stack
-from tillbook.plans.cleaning import valid_rows
 from tillbook.session import materialize, scratch_scope
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Partitioning, Warehouse
 
 MAX_FILES_PER_BATCH = 1_000
 
@@ -26,10 +26,21 @@ def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader
 def landed_rows(
     spark: SparkSession, folder: str, feed: Feed, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The stream of a feed's Parquet extracts as they land in ``folder`` or below it."""
+    """The stream of a feed's listed columns, as Parquet extracts land in ``folder`` or below it."""
     return _file_reader(spark, max_files).schema(feed.raw_schema).parquet(folder)
 
 
+def landed_as_sent(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Like :func:`landed_rows`, with the unlisted columns of all files that have landed so far."""
+    schema = StructType.fromDDL(feed.raw_schema)
+    landed = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+    if landed.load(folder, "binaryFile").inputFiles():
+        for field in landed.parquet(folder).schema:
+            if field.name.lower() not in schema.names:
+                schema.add(field)
+    return _file_reader(spark, MAX_FILES_PER_BATCH).schema(schema).parquet(folder)
+
+
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of the ``path`` of each file that lands in ``folder``. No file is opened."""
     schema = "path string, modificationTime timestamp, length long, content binary"
@@ -37,26 +48,26 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path")
 
 
-def valid_rows_of_feeds(spark: SparkSession, folders: Mapping[Feed, str]) -> DataFrame:
-    """One stream of the valid rows of several feeds, which then share one checkpoint."""
+def landed_feeds(spark: SparkSession, folders: Mapping[Feed, str]) -> DataFrame:
+    """One stream of the raw rows of several feeds, which then share one checkpoint."""
     return stack(
-        valid_rows(landed_rows(spark, folder, feed), feed).select(
-            F.lit(feed.name).alias("feed"), *feed.columns
-        )
+        landed_as_sent(spark, folder, feed).select(F.struct("*").alias(feed.name))
         for feed, folder in folders.items()
     )
 
 
 def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's share of a batch of :func:`valid_rows_of_feeds`."""
-    return batch.where(F.col("feed") == feed.name).select(*feed.columns)
+    """One feed's share of a batch of :func:`landed_feeds`."""
+    return batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
 
 
-def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch_number: int) -> None:
+def append_once(
+    warehouse: Warehouse, table: str, rows: DataFrame, number: int, by: Partitioning | None = None
+) -> None:
     """Append a batch's rows, unless a run that stopped before its checkpoint already did."""
-    label = f"batch {batch_number}"
+    label = f"batch {number}"
     if warehouse.label(table) != label:
-        warehouse.append(table, rows, label=label)
+        warehouse.append(table, rows, by, label)
 
 
 def start(
