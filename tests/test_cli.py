@@ -46,9 +46,10 @@ def test_layers_then_a_merge_then_a_report(spark, command, raw_dir, tmp_path):
 
 
 def test_csv_delivery_is_merged_through_a_staging_warehouse(spark, command, raw_dir, tmp_path):
+    tables = ("--warehouse", tmp_path / "tables", "--schema-prefix", "merged_")
     command("bronze", raw_dir, "--warehouse", tmp_path / "staging", "--schema-prefix", "staging_")
-    command("merge", "current.customers", tmp_path / "staging", "--warehouse", tmp_path / "tables")
-    assert spark.table("current.customers").first().region == "West"
+    command("merge", "current.customers", tmp_path / "staging", *tables)
+    assert spark.table("merged_current.customers").first().region == "West"
 
 
 def test_strict_refresh_names_the_unreadable_number(command, raw_dir, tmp_path):

@@ -7,26 +7,34 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.feeds import FEEDS
+from tillbook.incremental.deliveries import MissingHistory
 from tillbook.incremental.fact_updates import backfill_from_silver
-from tillbook.incremental.merges import MERGES, merge_extracts
+from tillbook.incremental.merges import MERGED_TABLES, merge_extracts
+from tillbook.incremental.rollback import withdraw_deliveries
 from tillbook.plans.bronze import build_bronze, describe_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
 from tillbook.plans.gold import build_gold
 from tillbook.plans.options import Options
+from tillbook.plans.quality_gate import Limits, gated_refresh
 from tillbook.plans.refresh import (
+    ReadFeed,
     control_totals,
+    csv_input,
+    extract_input,
+    full_refresh,
     is_consistent,
-    refresh_from_csv,
-    refresh_from_extracts,
 )
 from tillbook.plans.silver import account_for_rows, build_silver
 from tillbook.registry import JOBS, JOBS_BY_TOPIC, Job, purpose
 from tillbook.session import build_session
+from tillbook.sources.csv_files import UnreadableDelivery
 from tillbook.sources.warehouse import MissingTable, Warehouse
 from tillbook.streaming.jobs import STREAMS
 
@@ -35,14 +43,30 @@ class UsageError(Exception):
     """The arguments are well-formed but do not fit the job."""
 
 
+_FAULTS = (
+    UsageError,
+    UnreadableNumbers,
+    UnreadableDelivery,
+    MissingTable,
+    MissingHistory,
+    FileNotFoundError,
+)
+_RAW_DIR_HELP = "holds a folder FEED or a file FEED_raw.csv for each feed"
+
+
 def refresh(args: Namespace) -> DataFrame:
     """Rebuild all bronze, silver and gold tables from the raw folder."""
     warehouse = _warehouse(args)
-    rebuild = refresh_from_extracts if args.extracts else refresh_from_csv
-    rebuild(warehouse, args.raw_dir, _options(args), args.resume)
+    full_refresh(warehouse, *_raw_input(args), _options(args), args.resume)
     return control_totals(warehouse)
 
 
+def publish(args: Namespace) -> DataFrame:
+    """Refresh only if no feed is missing, largely rejected or much smaller than before."""
+    limits = Limits(args.max_rejected, args.min_kept)
+    return gated_refresh(_warehouse(args), *_raw_input(args), _options(args), limits)
+
+
 def bronze(args: Namespace) -> DataFrame:
     """Load the CSV files of all five feeds, unchanged, into bronze."""
     warehouse = _warehouse(args)
@@ -54,7 +78,7 @@ def silver(args: Namespace) -> DataFrame:
     """Clean bronze into silver and account for every row."""
     warehouse = _warehouse(args)
     build_silver(warehouse, options=_options(args))
-    return account_for_rows(warehouse)
+    return account_for_rows(warehouse, _options(args))
 
 
 def gold(args: Namespace) -> DataFrame:
@@ -64,7 +88,7 @@ def gold(args: Namespace) -> DataFrame:
 
 def merge(args: Namespace) -> None:
     """Merge one delivery into a stored table."""
-    merge_extracts(_warehouse(args), args.table, args.delivery_dir)
+    merge_extracts(_warehouse(args), args.table, args.delivery_dir, options=_options(args))
 
 
 def backfill(args: Namespace) -> None:
@@ -72,9 +96,18 @@ def backfill(args: Namespace) -> None:
     backfill_from_silver(_warehouse(args), args.months)
 
 
+def withdraw(args: Namespace) -> DataFrame:
+    """Take the deliveries of a period back out of all layers."""
+    warehouse = _warehouse(args)
+    feeds = [feed for feed in FEEDS if feed.name in args.feeds]
+    withdraw_deliveries(warehouse, feeds, args.start, args.end, _options(args))
+    return control_totals(warehouse)
+
+
 def stream(args: Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
-    STREAMS[args.table](_warehouse(args), args.landing_dir, args.every).awaitTermination()
+    start = STREAMS[args.table]
+    start(_warehouse(args), args.landing_dir, args.every, _options(args)).awaitTermination()
 
 
 def compact(args: Namespace) -> None:
@@ -125,20 +158,26 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse, args.schema_prefix, args.format)
 
 
+def _raw_input(args: Namespace) -> tuple[ReadFeed, str]:
+    if args.extracts:
+        return extract_input(_session(args), args.raw_dir)
+    return csv_input(_session(args), args.raw_dir, _options(args))
+
+
 def _options(args: Namespace) -> Options:
     return Options(**{each.name: getattr(args, each.name, False) for each in fields(Options)})
 
 
 def _job_option(job: Job, name: str, text: str) -> object:
-    """Read an option as the same type as that parameter's default."""
+    """Read an option as the type that its parameter is declared with."""
     parameters = inspect.signature(job).parameters.values()
-    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
-    if name not in defaults:
-        raise UsageError(f"{job.__name__} has no option {name}; it has {list(defaults)}.")
+    kinds = {each.name: each.annotation for each in parameters if each.default is not each.empty}
+    if name not in kinds:
+        raise UsageError(f"{job.__name__} has no option {name}; it has {list(kinds)}.")
     try:
-        if isinstance(defaults[name], tuple):
+        if kinds[name] == "Days":
             return tuple(map(date.fromisoformat, text.split(",")))
-        return date.fromisoformat(text) if isinstance(defaults[name], date) else text
+        return date.fromisoformat(text) if kinds[name].startswith("date") else text
     except ValueError as error:
         raise UsageError(f"{name} takes dates written as YYYY-MM-DD.") from error
 
@@ -158,13 +197,15 @@ def _shared_arguments() -> tuple[ArgumentParser, ...]:
     stored.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     stored.add_argument("--schema-prefix", default="", help="put before each schema in the catalog")
     stored.add_argument("--format", default="parquet", choices=("parquet", "orc"))
-    loading.add_argument("raw_dir", help="holds a folder FEED or a file FEED_raw.csv for each feed")
+    loading.add_argument(
+        "--any-headers", action="store_true", help="load files whose headers name no known column"
+    )
     loading.add_argument(
         "--loose-headers", action="store_true", help="read OrderLineID as order_line_id and so on"
     )
     cleaning.add_argument("--strict", action="store_true", help="stop at an unreadable number")
     cleaning.add_argument(
-        "--compare-unlisted", action="store_true", help="let extra columns tell rows apart"
+        "--ignore-unlisted", action="store_true", help="do not let extra columns tell rows apart"
     )
     fact.add_argument("--by-month", action="store_true", help="partition the fact table by month")
     return stored, loading, cleaning, fact
@@ -184,21 +225,33 @@ def _parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    command = add(refresh, loading, stored, cleaning, fact)
-    command.add_argument("--extracts", action="store_true", help="read FEED_raw.parquet, not CSV")
-    command.add_argument("--resume", action="store_true", help="go on where a refresh stopped")
-
-    add(bronze, loading, stored)
+    rebuilds = [add(action, loading, stored, cleaning, fact) for action in (refresh, publish)]
+    for command in rebuilds:
+        command.add_argument("raw_dir", help=_RAW_DIR_HELP)
+        command.add_argument("--extracts", action="store_true", help="read FEED_raw.parquet")
+    plain, gated = rebuilds
+    plain.add_argument("--resume", action="store_true", help="go on where a refresh stopped")
+    share = {"type": Fraction, "metavar": "SHARE"}
+    gated.add_argument("--max-rejected", **share, default=Limits.max_rejected, help="of a feed")
+    gated.add_argument("--min-kept", **share, default=Limits.min_kept, help="of a silver table")
+
+    add(bronze, loading, stored).add_argument("raw_dir", help=_RAW_DIR_HELP)
     add(silver, stored, cleaning)
     add(gold, stored, fact)
 
-    command = add(merge, stored)
-    command.add_argument("table", choices=MERGES)
+    command = add(merge, stored, cleaning)
+    command.add_argument("table", choices=MERGED_TABLES)
     command.add_argument("delivery_dir", help="a folder of extracts, or a staging warehouse")
 
     add(backfill, stored).add_argument("months", nargs="+", type=month, metavar="YYYY-MM")
 
-    command = add(stream, stored)
+    names = [feed.name for feed in FEEDS]
+    command = add(withdraw, stored, cleaning, fact)
+    command.add_argument("start", type=datetime.fromisoformat, help="the first day or moment")
+    command.add_argument("end", type=datetime.fromisoformat, help="the first one that stays")
+    command.add_argument("--feeds", nargs="+", choices=names, default=names)
+
+    command = add(stream, loading, stored, cleaning)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("landing_dir", help="holds a folder for each feed")
     command.add_argument("--every", help='keep running at an interval, such as "10 minutes"')
@@ -223,7 +276,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         rows = args.action(args)
-    except (UsageError, UnreadableNumbers, MissingTable, FileNotFoundError) as error:
+    except _FAULTS as error:
         raise SystemExit(f"tillbook: {error}") from error
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

@@ -11,19 +11,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.feeds import PRODUCTS
+from tillbook.feeds import FEEDS, PRODUCTS
+from tillbook.incremental import star_schema
 from tillbook.incremental.change_feed import changes_since
+from tillbook.incremental.deliveries import FACT_FEEDS
 from tillbook.incremental.fact_updates import backfill_months, fact_from_raw
 from tillbook.incremental.historic_costs import historic_margins
 from tillbook.incremental.latest import BY_FIRST_YEAR, CUSTOMERS_TABLE, ORDER_LINES_TABLE
-from tillbook.incremental.merges import FACT_FEEDS, merge_extracts
+from tillbook.incremental.merges import merge_extracts
 from tillbook.incremental.product_versions import (
     BY_START_YEAR,
     HISTORY_TABLE,
     product_records,
     versions_of,
 )
+from tillbook.incremental.rollback import withdraw_deliveries
+from tillbook.plans.fact import FACT_COLUMNS
 from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE
+from tillbook.plans.refresh import refresh_from_extracts
 from tillbook.plans.tables import Tables, open_warehouse
 from tillbook.sources.extracts import delivered_between
 
@@ -46,7 +51,7 @@ def incremental_fact_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Days = CUTS
 ) -> DataFrame:
     """Keep ``gold.fact_sales`` current by merging sales, products and returns as they come."""
-    return _merged(FACT_TABLE, spark, data_dir, warehouse_dir, cuts)
+    return _merged(FACT_TABLE, spark, data_dir, warehouse_dir, cuts).select(*FACT_COLUMNS)
 
 
 def order_line_upsert(
@@ -88,7 +93,45 @@ def fact_month_backfill(
         first_load = [delivered_between(rows, None, first_load_end) for rows in raw]
         warehouse.replace(FACT_TABLE, fact_from_raw(*first_load), BY_ORDER_MONTH)
     backfill_months(warehouse, fact_from_raw(*raw), months)
-    return warehouse.read(FACT_TABLE)
+    return warehouse.read(FACT_TABLE).select(*FACT_COLUMNS)
+
+
+def delivery_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date = date(2024, 11, 1),
+    end: date = date(2024, 12, 1),
+) -> DataFrame:
+    """Withdraw the deliveries of a period from all layers and give the fact that remains.
+
+    A warehouse without a fact table is first filled from the folder's extracts.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    if not warehouse.exists(FACT_TABLE):
+        refresh_from_extracts(warehouse, data_dir)
+    withdraw_deliveries(warehouse, FEEDS, start, end)
+    return warehouse.read(FACT_TABLE).select(*FACT_COLUMNS)
+
+
+def star_schema_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_load_end: date = FIRST_LOAD_END,
+) -> DataFrame:
+    """Load the star schema and show each member's key, status and sales, and what they were.
+
+    A warehouse without a star first gets one from the deliveries before ``first_load_end``.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    raw = Tables(spark, data_dir).raw_feeds(*star_schema.STAR_FEEDS)
+    if not warehouse.exists(star_schema.STAR_FACT_TABLE):
+        early = {feed: delivered_between(rows, None, first_load_end) for feed, rows in raw.items()}
+        star_schema.load_star(warehouse, early)
+    earlier = star_schema.members(warehouse)
+    star_schema.load_star(warehouse, raw)
+    return star_schema.member_report(warehouse, earlier)
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD_END) -> DataFrame:

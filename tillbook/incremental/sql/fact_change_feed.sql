@@ -1,4 +1,4 @@
-WITH old_fact AS (SELECT * FROM $fact_before(TIMESTAMP '2025-10-01'))
+WITH old_fact AS (SELECT * FROM $fact_where(delivered_at < TIMESTAMP '2025-10-01'))
 SELECT
     CASE
         WHEN NOT is_new THEN 'update_before'

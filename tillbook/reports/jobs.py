@@ -13,6 +13,7 @@ from tillbook.reports import (
     attainment,
     baskets,
     breakdowns,
+    currencies,
     customers,
     estimates,
     products,
@@ -20,6 +21,7 @@ from tillbook.reports import (
     target_misses,
     trends,
 )
+from tillbook.sources.extracts import read_exchange_rates
 
 SCORING_DAY = date(2026, 1, 1)
 
@@ -45,6 +47,14 @@ def performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.rolled_up(Tables(spark, data_dir).fact())
 
 
+def revenue_in_one_currency(
+    spark: SparkSession, data_dir: str, rates_dir: str | None = None
+) -> DataFrame:
+    """The monthly channel figures in euros, at the exchange rate of each order date."""
+    tables, rates = Tables(spark, data_dir), read_exchange_rates(spark, rates_dir or data_dir)
+    return currencies.performance_in_euros(tables.fact(), tables.targets, rates)
+
+
 def order_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one row for each order as ``gold.fact_orders``."""
     orders = breakdowns.by_order(Tables(spark, data_dir).fact())

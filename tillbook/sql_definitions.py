@@ -12,8 +12,8 @@ name the tables of ``plans/sql/layers.sql`` and use these shorthands:
     ``a / b`` rounded half-up to a decimal, which DuckDB's own division does not offer.
 ``$integer`` and ``$decimal``
     The patterns of a readable number, with the number as their group.
-``$fact_before(moment)``
-    The fact table built from only the rows delivered before a moment.
+``$fact_where(condition)``
+    The fact table built from only the raw rows that meet a condition.
 """
 
 from __future__ import annotations
@@ -46,11 +46,11 @@ HALF_UP_QUOTIENT_SQL = """(
     ) * {unit}
 )::DECIMAL(38, {scale})"""
 
-FACT_BEFORE_SQL = """(
+FACT_WHERE_SQL = """(
     WITH
-        early_sales AS (SELECT * FROM sales_raw WHERE delivered_at < {moment}),
-        early_products AS (SELECT * FROM products_raw WHERE delivered_at < {moment}),
-        early_returns AS (SELECT * FROM returns_raw WHERE delivered_at < {moment})
+        early_sales AS (SELECT * FROM sales_raw WHERE {condition}),
+        early_products AS (SELECT * FROM products_raw WHERE {condition}),
+        early_returns AS (SELECT * FROM returns_raw WHERE {condition})
     SELECT * FROM (
         WITH
             sales_raw AS (SELECT * FROM early_sales),
@@ -73,13 +73,13 @@ def _quotient(match: re.Match) -> str:
     return HALF_UP_QUOTIENT_SQL.format(a=a, b=b, zeros="0" * scale, unit=unit, scale=scale)
 
 
-def _fact_before(match: re.Match) -> str:
-    return FACT_BEFORE_SQL.format(moment=match[1], layers=_read(_LAYERS))
+def _fact_where(match: re.Match) -> str:
+    return FACT_WHERE_SQL.format(condition=match[1], layers=_read(_LAYERS))
 
 
 def _expand(query: str) -> str:
     query = re.sub(r"\$job\((\w+)\)", lambda job: f"(\n{_expand(_read(_FILES[job[1]]))})", query)
-    query = re.sub(r"\$fact_before\((.+?)\)", _fact_before, query)
+    query = re.sub(r"\$fact_where\((.+?)\)", _fact_where, query)
     return re.sub(r"\$quotient\(([^,]+), ([^,]+), (\d+)\)", _quotient, query)
 
 
