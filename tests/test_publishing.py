@@ -47,7 +47,7 @@ def test_gate_refuses_beyond_its_limits_and_publishes_at_them(warehouse, tmp_pat
 
 
 def test_rollback_undoes_a_return_and_a_conflict_but_keeps_a_resent_sale(warehouse, tmp_path):
-    faulty_sales = [row(SALES, order_line_id=line, delivered_at=FAULTY) for line in ("L1", "L2", "L2")]
+    faulty_sales = [row(SALES, order_line_id=f"L{n}", delivered_at=FAULTY) for n in (1, 2, 2)]
     feeds = {
         SALES: [*faulty_sales, row(SALES, channel="ONLINE", delivered_at=datetime(2025, 2, 2))],
         RETURNS: [row(RETURNS, delivered_at=FAULTY), row(RETURNS, order_line_id="L2")],

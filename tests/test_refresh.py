@@ -219,7 +219,8 @@ def test_unlisted_columns_tell_returns_apart_and_make_conflicts(spark, tmp_path)
         PRODUCTS: [row(PRODUCTS, supplier=name) for name in "AAB"],
     }
     counts = JOBS["run_silver_layer"](spark, write_extracts(tmp_path, feeds)).where("rows_in = 3")
-    assert_same_rows(counts, [("silver.returns", 3, 0, 1, 0, 2), ("silver.products", 3, 0, 1, 2, 0)])
+    expected = [("silver.returns", 3, 0, 1, 0, 2), ("silver.products", 3, 0, 1, 2, 0)]
+    assert_same_rows(counts, expected)
 
 
 def test_refresh_with_unknown_headers_stops_before_it_replaces_anything(refreshed):

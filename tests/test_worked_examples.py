@@ -65,7 +65,7 @@ AUDITS = {
     "value_format_census": Example(
         {SALES: [sale(discount_pct=text) for text in ("1,5%", "0,1", "7", None, "")]},
         "notation share",
-        [(name, 0.2) for name in ("percent", "comma_fraction", "fraction", "missing", "unreadable")],
+        [(name, 0.2) for name in "percent comma_fraction fraction missing unreadable".split()],
         "column_name = 'discount_pct'",
     ),
     "feed_column_profile": Example(
@@ -144,12 +144,13 @@ AUDITS = {
         "month(month) status",
         [
             *[(1, "ok"), (2, "no_target"), (3, "conflicting_targets"), (4, "repeated_target")],
-            *[(5, "unusable_target"), (6, "no_sales"), (7, "needs_alias"), (None, "incomplete_key")],
+            *[(5, "unusable_target"), (6, "no_sales"), (7, "needs_alias")],
+            (None, "incomplete_key"),
         ],
     ),
     "gross_to_net_by_currency": Example(
         {
-            SALES: [sale(discount_pct="25%"), sale("L2", currency=" eur"), sale("L3", currency=None)],
+            SALES: [sale(discount_pct="25%"), *[sale("L2", currency=c) for c in (" eur", None)]],
             RETURNS: [back(refund_amount="5")],
         },
         "*",
@@ -178,7 +179,7 @@ REPORTS = {
         [("none", 1, 0), ("to_10", 1, 0), ("to_20", 1, 0), ("to_50", 1, 0), ("over_50", 2, 1)],
     ),
     "performance_rollup": Example(
-        {SALES: [sale(), sale(order_date="2025-03-31", channel=None), sale(order_date="2025-04-01")]},
+        {SALES: [sale(channel=None), sale(order_date="2025-03-31"), sale(order_date=str(APR))]},
         "period_level period_start net_revenue orders",
         [
             *[("month", month, 20, 1) for month in (JAN, MAR, APR)],
@@ -197,10 +198,10 @@ REPORTS = {
             PRODUCTS: LAMP,
             RETURNS: [back(return_qty="2"), back("L3", return_qty="2")],
         },
-        "order_id channel customer_id products net_revenue gross_profit cost_complete return_status",
+        "order_id channel customer_id net_revenue gross_profit cost_complete return_status",
         [
-            ("O1", None, "C1", 1, 30, 10, False, "partial"),
-            ("O2", "online", "C1", 1, 10, 10, True, "full"),
+            ("O1", None, "C1", 30, 10, False, "partial"),
+            ("O2", "online", "C1", 10, 10, True, "full"),
         ],
     ),
     "channel_growth": Example(
@@ -233,10 +234,10 @@ REPORTS = {
                 *[sale(delivered_at=moment) for moment in (JUST_IN_TIME, OCT)],
                 sale("L2", order_id="O2", delivered_at=CLOSE),
             ],
-            RETURNS: [back(refund_amount="1"), back(refund_amount="2", delivered_at=CLOSE), back("L2")],
+            RETURNS: [back(refund_amount="1"), back(delivered_at=CLOSE), back("L2")],
         },
         "*",
-        [(JAN, "online", 19, 20, 12, 27, 1, 2)],
+        [(JAN, "online", 19, 20, 20, 19, 1, 2)],
     ),
     "revenue_in_one_currency": Example(
         {

@@ -18,7 +18,7 @@ _MILLIONTHS = 1_000_000
 
 
 def daily_rates(raw_rates: DataFrame) -> DataFrame:
-    """Each currency's ``rate`` on every ``day`` from its first quote to its last, which ``is_last``.
+    """Each currency's ``rate`` on every ``day`` from its first quote to the last one.
 
     Of several quotes for a day, the latest delivery wins and then the largest. A day without one
     takes the quote before it, so the calendar bounds the table, whatever the size of the sales.
@@ -53,7 +53,7 @@ def with_rate(fact: DataFrame, rates: DataFrame) -> DataFrame:
 def performance_in_euros(fact: DataFrame, targets: DataFrame, raw_rates: DataFrame) -> DataFrame:
     """The figures of each month and channel after converting every line's revenue to the cent.
 
-    Costs and targets are in euros already. Lines without a rate count only as ``unconverted_lines``.
+    Costs and targets are in euros. Lines without a rate count only as ``unconverted_lines``.
     """
     has_rate = F.isnotnull("rate")
     millionths = (F.col("rate") * _MILLIONTHS).cast("long")
@@ -67,5 +67,6 @@ def performance_in_euros(fact: DataFrame, targets: DataFrame, raw_rates: DataFra
         }
     )
     unconverted = F.count_if(~has_rate).alias("unconverted_lines")
-    figures = with_targets(with_ratios(summarize(restated, MONTH_AND_CHANNEL, unconverted)), targets)
+    totals = summarize(restated, MONTH_AND_CHANNEL, unconverted)
+    figures = with_targets(with_ratios(totals), targets)
     return figures.selectExpr("* EXCEPT (unconverted_lines)", "unconverted_lines")

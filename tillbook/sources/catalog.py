@@ -113,7 +113,8 @@ def _create(spark: SparkSession, name: str, table: StoredTable, exists: bool) ->
     schema = name.rpartition(".")[0]
     spark.sql(f"DROP TABLE {name}" if exists else f"CREATE SCHEMA IF NOT EXISTS {schema}")
     marks = ", ".join(f"'{key}' = '{value}'" for key, value in table.marks.items())
-    spark.sql(f"CREATE TABLE {name} {table.shape} LOCATION {table.location} TBLPROPERTIES ({marks})")
+    definition = f"{table.shape} LOCATION {table.location} TBLPROPERTIES ({marks})"
+    spark.sql(f"CREATE TABLE {name} {definition}")
 
 
 def _point_partitions(spark: SparkSession, name: str, folders: dict[str, str]) -> None:

@@ -197,7 +197,7 @@ def stream_performance(
     interval: str | None = None,
     options: Options = DEFAULTS,
 ) -> StreamingQuery:
-    """Keep both gold tables current from sales and returns, with the stored products and targets."""
+    """Keep gold current from sales and returns, with the stored products and targets."""
 
     def store(batch: DataFrame, _: int) -> None:
         merge_deliveries(warehouse, {feed: rows_of(batch, feed) for feed in folders}, options)
