@@ -41,7 +41,11 @@ def test_layers_then_a_merge_then_a_report(spark, command, raw_dir, tmp_path):
     command("run", "customer_rfm_scores", tmp_path / "tables", *as_of, "--output", output)
     scores = spark.read.parquet(str(output)).first()
     assert (scores.recency_days, scores.net_revenue) == (10, 30)
-    assert len(command("superseded", *tables).splitlines()) == 2
+    rewritten = {Path(line).parts[-3:-1] for line in command("superseded", *tables).splitlines()}
+    assert rewritten == {
+        *[("silver", name) for name in ("sales", "products", "returns")],
+        *[("gold", name) for name in ("fact_sales", "monthly_channel_performance")],
+    }
     assert "From one finished refresh: no" in command("tables", *tables)
 
 

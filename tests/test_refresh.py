@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.interruptions import run_with_interruptions
 from tests.made_up_feeds import raw_frame, row, write_extracts
-from tillbook.feeds import INGESTED_AT, RETURNS, SALES, TARGETS
+from tillbook.feeds import INGESTED_AT, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.plans import refresh
 from tillbook.plans.bronze import describe_bronze, store_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
