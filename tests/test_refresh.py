@@ -14,8 +14,9 @@ from tillbook.plans.bronze import describe_bronze, store_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
 from tillbook.plans.gold import FACT_TABLE, PERFORMANCE_TABLE
 from tillbook.plans.options import Options
-from tillbook.plans.performance import in_report_order
+from tillbook.plans.performance import ZeroDivisor, in_report_order
 from tillbook.plans.silver import account_for_rows, build_silver
+from tillbook.plans.tables import Tables
 from tillbook.registry import JOBS
 from tillbook.sources.csv_files import UnreadableDelivery
 from tillbook.sources.warehouse import Warehouse
@@ -200,6 +201,15 @@ def test_strict_load_stops_before_replacing_the_table(spark, warehouse):
     assert warehouse.read(SALES.silver_table).count() == 1
 
 
+def test_strict_refresh_stops_at_a_zero_divisor(warehouse, tmp_path):
+    feeds = {SALES: [row(SALES)], TARGETS: [row(TARGETS, revenue_target="0")]}
+    with pytest.raises(ZeroDivisor, match="2025-01 online"):
+        refresh.refresh_from_extracts(
+            warehouse, write_extracts(tmp_path / "raw", feeds), Options(strict=True)
+        )
+    assert not warehouse.exists(PERFORMANCE_TABLE)
+
+
 @pytest.mark.parametrize(("ignore", "count"), [(True, 1), (False, 2)])
 def test_unlisted_columns_pass_through(warehouse, tmp_path, ignore, count):
     header = "order_line_id,order_date,units,unit_price,discount_pct,export.batch"
@@ -221,6 +231,8 @@ def test_unlisted_columns_tell_returns_apart_and_make_conflicts(spark, tmp_path)
     counts = JOBS["run_silver_layer"](spark, write_extracts(tmp_path, feeds)).where("rows_in = 3")
     expected = [("silver.returns", 3, 0, 1, 0, 2), ("silver.products", 3, 0, 1, 2, 0)]
     assert_same_rows(counts, expected)
+    line = Tables(spark, str(tmp_path)).fact().first()
+    assert (line.refund_amount, line.standard_unit_cost) == (20, None)
 
 
 def test_refresh_with_unknown_headers_stops_before_it_replaces_anything(refreshed):

@@ -22,6 +22,7 @@ from tillbook.plans.bronze import build_bronze, describe_bronze
 from tillbook.plans.cleaning import UnreadableNumbers
 from tillbook.plans.gold import build_gold
 from tillbook.plans.options import Options
+from tillbook.plans.performance import ZeroDivisor
 from tillbook.plans.quality_gate import Limits, gated_refresh
 from tillbook.plans.refresh import (
     ReadFeed,
@@ -47,6 +48,7 @@ _FAULTS = (
     UsageError,
     UnreadableNumbers,
     UnreadableDelivery,
+    ZeroDivisor,
     MissingTable,
     MissingHistory,
     FileNotFoundError,
@@ -203,7 +205,7 @@ def _shared_arguments() -> tuple[ArgumentParser, ...]:
     loading.add_argument(
         "--loose-headers", action="store_true", help="read OrderLineID as order_line_id and so on"
     )
-    cleaning.add_argument("--strict", action="store_true", help="stop at an unreadable number")
+    cleaning.add_argument("--strict", action="store_true", help="stop at bad numbers and divisors")
     cleaning.add_argument(
         "--ignore-unlisted", action="store_true", help="do not let extra columns tell rows apart"
     )

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feeds import LAYOUT, PRODUCTS, RETURNS, SALES, TARGETS
+from tillbook.feeds import LAYOUT, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.operators.duplicates import new_rows
 from tillbook.operators.joins import apply_changes, matching
 from tillbook.plans import cleaning
@@ -119,9 +119,9 @@ def fact_from_raw(
 ) -> DataFrame:
     """The fact rows straight from the three feeds."""
     return build_fact(
-        cleaning.clean_sales(raw_sales.select(*SALES.columns)),
-        cleaning.clean_master(raw_products.select(*PRODUCTS.columns), PRODUCTS),
-        cleaning.chargeable_returns(raw_returns.select(*RETURNS.columns), raw_sales),
+        cleaning.clean_sales(raw_sales.drop(*LINEAGE)),
+        cleaning.clean_master(raw_products.drop(*LINEAGE), PRODUCTS),
+        cleaning.chargeable_returns(raw_returns.drop(*LINEAGE), raw_sales),
     )
 
 

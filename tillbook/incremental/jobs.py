@@ -88,7 +88,7 @@ def fact_month_backfill(
     A warehouse without a fact table first gets one from the deliveries before ``first_load_end``.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    raw = Tables(spark, data_dir).raw_feeds(*FACT_FEEDS).values()
+    raw = list(map(Tables(spark, data_dir).as_sent, FACT_FEEDS))
     if not warehouse.exists(FACT_TABLE):
         first_load = [delivered_between(rows, None, first_load_end) for rows in raw]
         warehouse.replace(FACT_TABLE, fact_from_raw(*first_load), BY_ORDER_MONTH)
@@ -125,7 +125,7 @@ def star_schema_load(
     A warehouse without a star first gets one from the deliveries before ``first_load_end``.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    raw = Tables(spark, data_dir).raw_feeds(*star_schema.STAR_FEEDS)
+    raw = {feed: Tables(spark, data_dir).as_sent(feed) for feed in star_schema.STAR_FEEDS}
     if not warehouse.exists(star_schema.STAR_FACT_TABLE):
         early = {feed: delivered_between(rows, None, first_load_end) for feed, rows in raw.items()}
         star_schema.load_star(warehouse, early)

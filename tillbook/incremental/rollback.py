@@ -60,4 +60,4 @@ def withdraw_deliveries(
     if warehouse.label(FACT_TABLE) != (label := origin(SALES, PRODUCTS, RETURNS)):
         store_fact(warehouse, options, label)
     if warehouse.label(PERFORMANCE_TABLE) != (label := origin(SALES, PRODUCTS, RETURNS, TARGETS)):
-        store_performance(warehouse, warehouse.read(FACT_TABLE), label)
+        store_performance(warehouse, warehouse.read(FACT_TABLE), options, label)

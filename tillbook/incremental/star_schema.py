@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feeds import CUSTOMERS, PRODUCTS, RETURNS, SALES, Feed
+from tillbook.feeds import CUSTOMERS, LINEAGE, PRODUCTS, RETURNS, SALES, Feed
 from tillbook.functions.arithmetic import or_zero, sums
 from tillbook.incremental.fact_updates import fact_from_raw
 from tillbook.operators.joins import lookup, stack
@@ -107,7 +107,7 @@ def _load_dimension(
     numbered = running_totals(ids.where(F.isnull(key)), [], [member], {"nth": F.lit(1)})
     new = numbered.withColumn(key, F.col("nth") + stored.agg(F.max(key)).first()[0])
 
-    known = clean_master(raw.select(*feed.columns), feed).withColumn("known", F.lit(True))
+    known = clean_master(raw.drop(*LINEAGE), feed).selectExpr(*feed.columns, "true AS known")
     status = (
         F.when(F.isnull(member), "no_id")
         .when(F.col("known"), "known")

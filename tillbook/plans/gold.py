@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.plans.fact import SALE_MEASURES, build_fact
 from tillbook.plans.options import DEFAULTS, Options
-from tillbook.plans.performance import channel_performance, in_report_order
+from tillbook.plans.performance import channel_performance, in_report_order, require_divisors
+from tillbook.session import materialize
 from tillbook.sources.warehouse import Partitioning, Warehouse
 
 FACT_TABLE = "gold.fact_sales"
@@ -26,9 +27,13 @@ def store_fact(warehouse: Warehouse, options: Options = DEFAULTS, label: str | N
     warehouse.replace(FACT_TABLE, fact_from_silver(warehouse), layout, label)
 
 
-def store_performance(warehouse: Warehouse, fact: DataFrame, label: str | None = None) -> None:
+def store_performance(
+    warehouse: Warehouse, fact: DataFrame, options: Options = DEFAULTS, label: str | None = None
+) -> None:
     """Replace the monthly channel figures with those of ``fact`` and the stored targets."""
     figures = channel_performance(fact, warehouse.read(TARGETS.silver_table))
+    if options.strict:
+        require_divisors(figures := materialize(figures))
     warehouse.replace(PERFORMANCE_TABLE, figures, label=label)
 
 
@@ -38,5 +43,5 @@ def build_gold(warehouse: Warehouse, options: Options = DEFAULTS) -> DataFrame:
     The figures come from the stored fact table, so its joins run only once.
     """
     store_fact(warehouse, options)
-    store_performance(warehouse, warehouse.read(FACT_TABLE))
+    store_performance(warehouse, warehouse.read(FACT_TABLE), options)
     return in_report_order(warehouse.read(PERFORMANCE_TABLE))

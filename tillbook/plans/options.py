@@ -17,7 +17,8 @@ class Options:
             Otherwise headers must match to the letter.
         any_headers: Load a feed even if no header names any of its columns. Otherwise the load
             stops, before the feed's rows would all turn null and empty the later tables.
-        strict: Fail on an unreadable number, before its table is replaced, instead of reading null.
+        strict: Fail on an unreadable number or a zero divisor, before the table is replaced,
+            instead of storing null.
         ignore_unlisted: Take rows for copies even if they differ in columns that the feed does not
             list, such as a batch number. Those columns are passed through either way.
         by_month: Partition the fact table by month. This costs one more shuffle and lets later jobs

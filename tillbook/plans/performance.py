@@ -22,6 +22,10 @@ TOTALS = (
 )
 
 
+class ZeroDivisor(ValueError):
+    """A strict load met a ratio that it would have had to leave null."""
+
+
 def summarize(fact: DataFrame, by: Sequence[str], *first: Column) -> DataFrame:
     """The ``TOTALS`` of each group, after any further aggregates given in ``first``.
 
@@ -83,6 +87,13 @@ def channel_performance(fact: DataFrame, targets: DataFrame) -> DataFrame:
     return with_targets(with_ratios(summarize(fact, MONTH_AND_CHANNEL)), targets)
 
 
+def require_divisors(figures: DataFrame) -> None:
+    """Raise :class:`ZeroDivisor` if a month and channel would divide by zero."""
+    if groups := figures.where("0 IN (orders, revenue_with_known_cost, revenue_target)").take(5):
+        listed = ", ".join(f"{group.month:%Y-%m} {group.channel}" for group in groups)
+        raise ZeroDivisor(f"Orders, costed revenue or the target are zero in: {listed}")
+
+
 def in_report_order(performance: DataFrame) -> DataFrame:
     """Sort the finished figures, a few rows a month, and number their months and channels."""
     position = F.dense_rank().over(Window.orderBy(*MONTH_AND_CHANNEL)).cast("bigint")

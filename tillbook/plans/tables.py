@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.feeds import CUSTOMERS, DELIVERED_AT, PRODUCTS, RETURNS, SALES, TARGETS, Feed
+from tillbook.feeds import CUSTOMERS, DELIVERED_AT, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS, Feed
 from tillbook.operators.joins import matching
 from tillbook.plans import cleaning, fact
 from tillbook.plans.cleaning import LINE
@@ -90,9 +90,10 @@ class Tables:
         """The silver returns, and a small part of the silver sales with all rows of their lines."""
         if self._warehouse.exists(RETURNS.silver_table):
             return self.returns, materialize(matching(self.sales, self.returns, LINE))
-        raw_sales, raw_returns = (self.raw(feed).drop(DELIVERED_AT) for feed in (SALES, RETURNS))
-        sales = materialize(cleaning.clean_sales(matching(raw_sales, raw_returns, LINE)))
-        return cleaning.clean_returns(raw_returns, sales), sales
+        raw_sales, raw_returns = map(self._compared, (SALES, RETURNS))
+        returned = cleaning.clean_sales(matching(raw_sales, raw_returns, LINE))
+        sales = materialize(returned.select(*SALES.columns))
+        return cleaning.clean_returns(raw_returns, sales).select(*RETURNS.columns), sales
 
     def fact(self, products: bool = True, returns: bool = True) -> DataFrame:
         """The fact rows. A job that needs no products or no returns may leave that feed out."""
@@ -119,4 +120,7 @@ class Tables:
     def _silver(self, feed: Feed, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self._warehouse.exists(feed.silver_table):
             return self._warehouse.read(feed.silver_table).select(*feed.silver_columns)
-        return clean(self.raw(feed).drop(DELIVERED_AT))
+        return clean(self._compared(feed)).select(*feed.silver_columns)
+
+    def _compared(self, feed: Feed) -> DataFrame:
+        return self.as_sent(feed).drop(*LINEAGE)

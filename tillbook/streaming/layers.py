@@ -1,7 +1,8 @@
 """Streams that keep bronze, silver and gold tables equal to what a full refresh would build.
 
 Each function starts a query and returns it. See :func:`tillbook.streaming.runner.start` for
-``interval``. Lineage and unlisted columns are kept.
+``interval``. Lineage and unlisted columns are kept, and a stream that writes a silver table also
+records the raw rows in bronze, so that later merges, rollbacks and rebuilds know them.
 """
 
 from __future__ import annotations
@@ -15,8 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.feeds import FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
-from tillbook.incremental import deliveries
-from tillbook.incremental.deliveries import SILVER_LAYOUTS, append_to_silver, merge_deliveries
+from tillbook.incremental.deliveries import (
+    SILVER_LAYOUTS,
+    append_to_silver,
+    merge_deliveries,
+    merge_master,
+    record_in_bronze,
+    require_history,
+)
 from tillbook.operators.duplicates import new_rows
 from tillbook.operators.joins import lookup, matching, stack
 from tillbook.plans.bronze import feed_files
@@ -117,9 +124,11 @@ def stream_sales(
     """Add the valid order lines that ``silver.sales`` does not have yet."""
 
     def store(batch: DataFrame, _: int) -> None:
-        append_to_silver(warehouse, SALES, batch, options)
+        record_in_bronze(warehouse, SALES, batch, options)
+        append_to_silver(warehouse, SALES, materialize(valid_rows(batch, SALES)), options)
 
-    stream = valid_rows(landed_as_sent(warehouse.spark, folder, SALES), SALES)
+    require_history(warehouse, [SALES])
+    stream = landed_as_sent(warehouse.spark, folder, SALES)
     return start(stream, warehouse, SALES.silver_table, store, interval)
 
 
@@ -133,10 +142,10 @@ def stream_master(
     """Add new customers or products to silver and withdraw those whose records come to conflict."""
 
     def store(batch: DataFrame, _: int) -> None:
-        deliveries.record_in_bronze(warehouse, feed, batch, options)
-        deliveries.merge_master(warehouse, feed, batch, options)
+        record_in_bronze(warehouse, feed, batch, options)
+        merge_master(warehouse, feed, batch, options)
 
-    deliveries.require_history(warehouse, [feed])
+    require_history(warehouse, [feed])
     stream = landed_as_sent(warehouse.spark, folder, feed)
     return start(stream, warehouse, feed.silver_table, store, interval)
 
@@ -162,6 +171,7 @@ def stream_returns(
         return lookup(returns.drop("units_sold"), units_sold(matching(sales, returns, LINE)), LINE)
 
     def store(batch: DataFrame, number: int) -> None:
+        record_in_bronze(warehouse, RETURNS, rows_of(batch, RETURNS), options)
         new_sales, arrived = materialize_all(
             valid_rows(rows_of(batch, SALES), SALES).select(*LINE, "order_date", "units"),
             valid_rows(rows_of(batch, RETURNS), RETURNS).where("order_line_id IS NOT NULL"),
@@ -186,6 +196,7 @@ def stream_returns(
         carried = by_return.within(old, relieved)
         warehouse.append(PENDING_RETURNS_TABLE, new, by_return, replacing=relieved, carried=carried)
 
+    require_history(warehouse, [RETURNS])
     stream = landed_feeds(warehouse.spark, {SALES: sales_folder, RETURNS: returns_folder})
     return start(stream, warehouse, RETURNS.silver_table, store, interval)
 
