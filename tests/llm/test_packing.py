@@ -91,7 +91,8 @@ def test_sequences_hold_every_piece_of_odd_documents_without_gaps(spark):
     expected = []
     for doc_id, text in ODD_DOCUMENTS:
         ids = library_ids(TRAINING_TOKENIZER, text) + [1]
-        expected += [(doc_id, at // 64, at, ids[at : at + 64], "x") for at in range(0, len(ids), 64)]
+        for piece, start in enumerate(range(0, len(ids), 64)):
+            expected.append((doc_id, piece, start, ids[start : start + 64], "x"))
     assert_same_rows(packed.select("doc_id", "piece", "start", "token_ids", "key"), expected)
 
     sequences = {row.sequence_id: row.token_ids for row in assemble_sequences(packed).collect()}

@@ -43,9 +43,9 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
         assert_same_rows(docs, documents(spark, CLEAN + left))
     pieces = sorted(packing(spark, docs, folder).collect(), key=lambda piece: piece.start)
     for doc_id, text in CLEAN:
-        ids = [token for piece in pieces if piece.doc_id == doc_id for token in piece.token_ids]
-        assert ids == library_ids(TRAINING_TOKENIZER, text) + [1]
-    assert all(piece.ids_crc32 == checksum(piece.token_ids) for piece in pieces)
+        ids = b"".join(piece.token_ids for piece in pieces if piece.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == library_ids(TRAINING_TOKENIZER, text) + [1]
+    assert all(piece.ids_crc32 == zlib.crc32(piece.token_ids) for piece in pieces)
 
 
 @pytest.mark.parametrize("docs", [[], CLEAN[:2]], ids=["no documents", "no labels"])
@@ -58,7 +58,8 @@ def test_token_jobs_agree_with_the_libraries_on_the_sample(spark, small_sample):
     texts = dict(read_table(spark, small_sample, "documents").select("doc_id", "text").collect())
     counts, digests, pieces, stored, start = [], [], [], [], 0
     for doc_id, text in sorted(texts.items()):
-        count, ids = len(library_ids(COUNTING_TOKENIZER, text)), library_ids(TRAINING_TOKENIZER, text)
+        count = len(library_ids(COUNTING_TOKENIZER, text))
+        ids = library_ids(TRAINING_TOKENIZER, text)
         counts.append((doc_id, len(text.encode()), count, count > 512))
         digests.append((doc_id, hashlib.sha256(text.encode()).hexdigest()))
         for at in range(0, len(ids) + 1, 4096):

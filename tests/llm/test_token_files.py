@@ -1,6 +1,5 @@
 """Token files give back exactly what was written, frame by frame. Damage is made up here."""
 
-import io
 from itertools import accumulate
 
 import numpy as np
@@ -41,7 +40,7 @@ def test_requested_documents_keep_their_start(spark, folder):
 
 def test_plain_zstandard_sees_the_bare_ids(folder):
     content = b"".join(path.read_bytes() for path in sorted(folder.glob("*.zst")))
-    stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
+    stream = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True)
     expected = [token for *_, ids in in_file_order(ODD_DOCUMENTS, 2) for token in ids]
     assert np.frombuffer(stream.readall(), "<u2").tolist() == expected
 

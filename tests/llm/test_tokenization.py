@@ -21,7 +21,8 @@ from tillbook.llm.boundaries import Boundaries
 from tillbook.llm.hashing import IntegerTable
 from tillbook.llm.settings import CODEC_RANKS, COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from tillbook.llm.token_counts import count_tokens
-from tillbook.llm.tokenization import JsonEncoder, load_encoder, vocabulary_path
+from tillbook.llm.tokenization import IdFormat, JsonEncoder, load_encoder, vocabulary_path
+from tillbook.llm.word_memo import WordMemo
 
 PIECES = "piece_bpe_32k.model"
 FRAGMENTS = (
@@ -54,7 +55,7 @@ def test_ids_equal_those_of_the_whole_text(name, texts):
     encoder, library = ours_and_theirs(name)
     expected = [library(text) for text in texts]
     assert encoder.boundaries.separators
-    assert encoder.ids(pa.array(texts)).to_pylist() == expected
+    assert IdFormat.LIST.column(*encoder.ids(pa.array(texts))).to_pylist() == expected
     assert encoder.lengths(pa.array(texts)).tolist() == list(map(len, expected))
 
 
@@ -64,11 +65,14 @@ def test_tokenizer_that_joins_words_is_never_cut():
     assert JsonEncoder(json.dumps(definition).encode()).boundaries == Boundaries()
 
 
-def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr("tillbook.llm.tokenization.MEMO_BYTES", 100)
-    encoder, library = ours_and_theirs(TRAINING_TOKENIZER)
-    for text in map(prose, range(3)):
-        assert encoder.ids(pa.array([text, ""]), 9).to_pylist() == [library(text) + [9], [9]]
+@given(st.lists(st.sets(st.text("abc", min_size=1, max_size=30), max_size=6)))
+def test_small_memo_collides_and_forgets_but_never_errs(batches):
+    def encode(words):
+        return [word.upper().encode() for word in words]
+
+    memo = WordMemo(entries=5)
+    for words in map(list, batches * 2):
+        assert memo.ids_of(pa.array(words, pa.string()), encode).to_pylist() == encode(words)
 
 
 def test_batches_are_balanced_by_bytes_and_long_texts_are_cut():

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillbook.llm.batches import batched, byte_view, list_view, map_texts, strings_between
 from tillbook.llm.hashing import IntegerTable
 from tillbook.llm.texts import id_and_text
-from tillbook.llm.tokenization import Encoder, vocabulary_path
+from tillbook.llm.tokenization import Encoder, IdFormat, vocabulary_path
 
 # The split pattern of the public 50k rank files: contractions, letters, digits, other, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,9 @@ WIDEST_MATRIX = 1024
 _PADDING = _NO_MERGE = np.iinfo(np.int32).max
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN, form: IdFormat = IdFormat.LIST
+) -> DataFrame:
     """Each row's ``doc_id`` and ``token_ids`` by a ``.tiktoken`` file, without a shuffle.
 
     Every match of ``pattern`` is encoded on its own, and special strings are ordinary text. A null
@@ -42,15 +44,15 @@ def encode(docs: DataFrame, ranks: str, pattern: str = SPLIT_PATTERN) -> DataFra
     codec = docs.sparkSession.sparkContext.broadcast(ByteBpe.load(ranks, pattern))
     return map_texts(
         id_and_text(docs),
-        lambda ids, texts: (ids, codec.value.ids(texts)),
-        "doc_id long, token_ids array<int>",
+        lambda ids, texts: (ids, form.column(*codec.value.ids(texts))),
+        f"doc_id long, token_ids {form.value}",
     )
 
 
 def decode(token_ids: Column, ranks: str) -> Column:
-    """The bytes that a list of ids stands for. Null gives no bytes; an unknown id is an error."""
+    """The bytes that ids in either format stand for. Null gives none; an unknown id is an error."""
     codec = SparkSession.active().sparkContext.broadcast(ByteBpe.load(ranks))
-    return batched(lambda lists: codec.value.decode(lists), "binary", token_ids)
+    return batched(lambda batch: codec.value.decode(batch), "binary", token_ids)
 
 
 class ByteBpe(Encoder):
@@ -73,8 +75,12 @@ class ByteBpe(Encoder):
         ids = dict(self._encode_pieces({piece for pieces in matches for piece in pieces}))
         return [b"".join([ids[piece] for piece in pieces]) for pieces in matches]
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        ids, ids_before = list_view(lists)
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        if pa.types.is_nested(token_ids.type):
+            ids, ids_before = list_view(token_ids)
+        else:
+            packed, offsets = byte_view(token_ids)
+            ids, ids_before = packed.view("<u4"), offsets // 4
         tokens = self._tokens.take(ids)
         if tokens.null_count:
             raise IndexError("An id is not in the table of ranks.")

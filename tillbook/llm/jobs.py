@@ -25,7 +25,7 @@ from tillbook.llm.settings import (
 from tillbook.llm.stages import fit_classifier, fit_rules, is_held_out, read_table, training_pieces
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.token_files import read_token_files, write_token_files
-from tillbook.llm.tokenization import id_bytes
+from tillbook.llm.tokenization import IdFormat
 from tillbook.llm.warc import page_id_of, read_warc, write_warc
 from tillbook.session import scratch_folder
 
@@ -67,12 +67,11 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again; give a digest of both."""
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), CODEC_RANKS)
-    ids = F.col("token_ids")
-    return encoded.select(
+    docs, ids = read_table(spark, data_dir, "documents"), F.col("token_ids")
+    return byte_bpe.encode(docs, CODEC_RANKS, form=IdFormat.BYTES).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(ids), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4 AS n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, CODEC_RANKS), 256).alias("decoded_sha256"),
     )
 
@@ -100,11 +99,11 @@ def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
     folder = folder or scratch_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, TRAINING_TOKENIZER, FILE_END_ID)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, form=IdFormat.BYTES).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(id_bytes(F.col("token_ids"))).alias("ids_crc32"),
+        F.expr("length(token_ids) div 4 AS n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

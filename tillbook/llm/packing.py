@@ -13,15 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Columns, list_view, lists_between, map_texts, offsets_of, owners
+from tillbook.llm.batches import Columns, map_texts, offsets_of, owners
 from tillbook.llm.packing_plan import Run, plan_packing
 from tillbook.llm.texts import id_and_text
-from tillbook.llm.tokenization import load_encoder
+from tillbook.llm.tokenization import IdFormat, load_encoder
 from tillbook.operators.ordered import running_totals
 from tillbook.session import materialize
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, form: IdFormat = IdFormat.LIST
+) -> DataFrame:
     """Encode each document, append ``end_id`` and cut it after every ``capacity`` ids.
 
     A row has the ``doc_id``, the ``piece`` from 0, its ``start`` in the document, its ``length``
@@ -31,14 +33,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer))
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> Columns:
-        ids, ids_before = list_view(encoder.value.ids(texts, end_id))
+        ids, ids_before = encoder.value.ids(texts, end_id)
         pieces_before = offsets_of(-(-np.diff(ids_before) // capacity))
         doc = owners(pieces_before)
         piece = np.arange(len(doc)) - pieces_before[doc]
         edges = np.append(ids_before[doc] + piece * capacity, len(ids))
-        return doc_ids.take(doc), piece, piece * capacity, np.diff(edges), lists_between(ids, edges)
+        return doc_ids.take(doc), piece, piece * capacity, np.diff(edges), form.column(ids, edges)
 
-    schema = "doc_id long, piece int, start long, length long, token_ids array<int>"
+    schema = f"doc_id long, piece int, start long, length long, token_ids {form.value}"
     return map_texts(id_and_text(docs), cut, schema)
 
 
@@ -77,12 +79,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row for each ``sequence_id``: its ``token_ids``, ``doc_ids`` and their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    later = "slice(pieces.token_ids, 2, size(pieces))"
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .selectExpr(
             "sequence_id",
-            "flatten(pieces.token_ids) AS token_ids",
+            f"reduce({later}, pieces[0].token_ids, (ids, more) -> ids || more) AS token_ids",
             "pieces.doc_id AS doc_ids",
             "pieces.offset AS offsets",
         )

@@ -21,7 +21,7 @@ from tillbook.llm.settings import (
     SEQUENCE_TOKENS,
     TRAINING_TOKENIZER,
 )
-from tillbook.llm.tokenization import id_bytes
+from tillbook.llm.tokenization import IdFormat
 from tillbook.operators.joins import broadcast_if_few
 
 
@@ -54,7 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' pieces, each with its token ids and its place in a training sequence.
 
-    Every row gives at least one piece, which for a null or empty text is the end id alone.
+    The ids are little-endian unsigned 32-bit integers. Every row gives at least one piece, which
+    for a null or empty text is the end id alone.
     """
     packed = pack(training_pieces(docs), SEQUENCE_TOKENS)
     return packed.select(*packed.drop("token_ids").columns, "token_ids")
@@ -83,5 +84,5 @@ def fit_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityRul
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    pieces = cut_pieces(docs, TRAINING_TOKENIZER, SEQUENCE_TOKENS, SEQUENCE_END_ID)
-    return pieces.withColumn("ids_crc32", F.crc32(id_bytes(F.col("token_ids"))))
+    pieces = cut_pieces(docs, TRAINING_TOKENIZER, SEQUENCE_TOKENS, SEQUENCE_END_ID, IdFormat.BYTES)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))

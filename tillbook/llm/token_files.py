@@ -18,18 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import (
-    BATCH_BYTES,
-    Columns,
-    list_view,
-    lists_between,
-    map_partitions,
-    offsets_of,
-    text_batches,
-)
+from tillbook.llm.batches import BATCH_BYTES, Columns, map_partitions, offsets_of, text_batches
 from tillbook.llm.seekable import SeekableReader, SeekableWriter
 from tillbook.llm.texts import id_and_text
-from tillbook.llm.tokenization import load_encoder
+from tillbook.llm.tokenization import IdFormat, load_encoder
 from tillbook.llm.workers import list_files, new_folder, open_file, publish_file
 from tillbook.operators.ordered import running_totals
 from tillbook.session import materialize
@@ -67,7 +59,7 @@ def write_token_files(
         with publish_file(path) as stream:
             writer = SeekableWriter(stream, level)
             for batch_ids, texts in text_batches(chain([first], batches)):
-                ids, ids_before = list_view(encoder.value.ids(texts, end_id))
+                ids, ids_before = encoder.value.ids(texts, end_id)
                 stored = ids.astype(f"<u{id_bytes}")
                 for start, end in pairwise(ids_before.tolist()):
                     writer.add_frame(stored[start:end].tobytes())
@@ -79,15 +71,19 @@ def write_token_files(
 
     ranges = rows.repartitionByRange(files or max(rows.rdd.getNumPartitions(), 1), "doc_id")
     in_order = ranges.sortWithinPartitions("doc_id", "text")
-    written = materialize(map_partitions(in_order, write, "path string, n_docs long, n_tokens long"))
+    schema = "path string, n_docs long, n_tokens long"
+    written = materialize(map_partitions(in_order, write, schema))
     (SharedPath(spark, target) / _COMPLETE).write_text("")
     return written
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None
+    spark: SparkSession,
+    folder: str,
+    doc_ids: Collection[int] | None = None,
+    form: IdFormat = IdFormat.LIST,
 ) -> DataFrame:
-    """The ``doc_id``, ``start`` and ``token_ids`` of all documents, or only of those in ``doc_ids``.
+    """The ``doc_id``, ``start`` and ``token_ids`` of all documents, or of those in ``doc_ids``.
 
     ``start`` counts the ids of all documents before it in the folder, and comes from the seek
     tables alone. Only requested frames are read and decompressed. A frame that fails its checksum
@@ -105,7 +101,8 @@ def read_token_files(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(row["path"]) as file:
-                for ids, starts, token_ids in TokenFile(file, row["path"]).batches(wanted.value):
+                documents = TokenFile(file, row["path"])
+                for ids, starts, token_ids in documents.batches(wanted.value, form):
                     yield ids, row["start"] + starts, token_ids
 
     files = list_files(spark, folder, f"*{_SUFFIX}")
@@ -113,7 +110,7 @@ def read_token_files(
     placed = running_totals(sizes, [], ["path"], {"end": F.col("n_tokens")})
     starts = placed.select("path", (F.col("end") - F.col("n_tokens")).alias("start"))
     dealt = starts.repartition(max(sizes.count(), 1))
-    return map_partitions(dealt, read, "doc_id long, start long, token_ids array<int>")
+    return map_partitions(dealt, read, f"doc_id long, start long, token_ids {form.value}")
 
 
 class TokenFile:
@@ -130,12 +127,12 @@ class TokenFile:
         """The ids of the file's n-th document."""
         return np.frombuffer(self._frames.frame(range(len(self.doc_ids))[number]), self._id_type)
 
-    def batches(self, wanted: Collection[int] | None = None) -> Iterator[Columns]:
+    def batches(self, wanted: Collection[int] | None, form: IdFormat) -> Iterator[Columns]:
         """The doc ids, starts within the file and token ids of the wanted documents."""
         numbers = np.flatnonzero([wanted is None or doc_id in wanted for doc_id in self.doc_ids])
         lengths = np.diff(self.starts)
         batch_of = 4 * np.cumsum(lengths[numbers]) // BATCH_BYTES
         for batch in filter(len, np.split(numbers, np.flatnonzero(np.diff(batch_of)) + 1)):
-            ids = np.concatenate([self[number] for number in batch]).astype(np.int32)
+            ids = np.concatenate([self[number] for number in batch])
             doc_ids = [self.doc_ids[number] for number in batch]
-            yield doc_ids, self.starts[batch], lists_between(ids, offsets_of(lengths[batch]))
+            yield doc_ids, self.starts[batch], form.column(ids, offsets_of(lengths[batch]))

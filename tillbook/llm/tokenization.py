@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from abc import ABC, abstractmethod
 from array import array
+from enum import Enum
 from functools import cached_property
 from pathlib import Path
 
@@ -17,21 +18,10 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
-from pyspark.sql import Column
-
-from tillbook.llm.batches import (
-    batched,
-    byte_view,
-    list_view,
-    lists_between,
-    strings_between,
-    sums_between,
-)
-from tillbook.llm.boundaries import Boundaries, safe_boundaries
 
-MEMO_BYTES = 160 << 20
-# What Python spends on a remembered word besides its letters and ids.
-_ENTRY_BYTES = 130
+from tillbook.llm.batches import byte_view, lists_between, strings_between, sums_between
+from tillbook.llm.boundaries import Boundaries, safe_boundaries
+from tillbook.llm.word_memo import WordMemo
 
 
 def vocabulary_path(name: str) -> Path:
@@ -40,15 +30,10 @@ def vocabulary_path(name: str) -> Path:
 
 
 class Encoder(ABC):
-    """Encodes batches of texts by cutting them into words and encoding only the new words.
-
-    The memory of words is emptied whenever it has grown beyond ``MEMO_BYTES``.
-    """
+    """Encodes batches of texts by cutting them into words and encoding only the new words."""
 
     def __init__(self, vocabulary: bytes):
         self._vocabulary = vocabulary
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
 
     @property
     @abstractmethod
@@ -63,32 +48,29 @@ class Encoder(ABC):
     def boundaries(self) -> Boundaries:
         return safe_boundaries(self.encode_each)
 
-    def ids(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
-        """The ids of each text, followed by ``end_id`` if one is given."""
+    def ids(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each followed by any ``end_id``, and their offsets."""
         packed, words, words_before = self._encode_words(texts)
         data, bytes_before = byte_view(packed.take(words))
         ids, offsets = data.view(np.int32), bytes_before[words_before] // 4
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return lists_between(ids, offsets)
+        return ids, offsets
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text, without putting the ids together."""
         packed, words, words_before = self._encode_words(texts)
         return sums_between(np.diff(byte_view(packed)[1])[words] // 4, words_before)
 
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo()
+
     def _encode_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of the distinct words, which of them each word is, and each text's offsets."""
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
         parts, words_before = self.boundaries.split(texts)
-        words, memo = parts.dictionary_encode(), self._memo
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in memo]
-        new_ids = self.encode_each(new) if new else []
-        memo.update(zip(new, new_ids))
-        self._memo_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new_ids))
-        packed = pa.array([memo[word] for word in distinct], pa.large_binary())
+        words = parts.dictionary_encode()
+        packed = self._memo.ids_of(words.dictionary, self.encode_each)
         return packed, words.indices.to_numpy(), words_before
 
 
@@ -137,11 +119,15 @@ def load_encoder(tokenizer: str) -> Encoder:
     return kinds[path.suffix](path.read_bytes())
 
 
-def id_bytes(token_ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, ready for a checksum."""
+class IdFormat(Enum):
+    """How a column holds token ids. The value is the column's type."""
 
-    def pack(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_view(lists)
-        return strings_between(ids.astype("<u4").view(np.uint8), 4 * offsets, pa.binary())
+    LIST = "array<int>"
+    # Little-endian unsigned 32-bit integers, as checksums and data loaders take them.
+    BYTES = "binary"
 
-    return batched(pack, "binary", token_ids)
+    def column(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """One value for each stretch of ``ids`` between two offsets."""
+        if self is IdFormat.LIST:
+            return lists_between(ids.astype(np.int32, copy=False), offsets)
+        return strings_between(ids.astype("<u4").view(np.uint8), 4 * offsets, pa.binary())
