@@ -6,12 +6,14 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_rows
 from tests.llm.made_up_texts import ODD_DOCUMENTS, ODD_TEXTS, documents, library_ids, prose
@@ -28,7 +30,7 @@ PIECES = "piece_bpe_32k.model"
 FRAGMENTS = (
     *(" ", " ", " ", "\n", "\t", "\r", ".", ",", "'", "s", "'re", "the", "A", "7", "<", "é", "Σ"),
     *(" ", "\u0085", " ", "　", "́", "▁", "\x1c", "語", "🙂"),
-    *("<|endoftext|>", "<s>"),
+    *("<|endoftext|>", "<s>", "İ", "!", "*", " a", " Ab"),
 )
 AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
 
@@ -65,14 +67,21 @@ def test_tokenizer_that_joins_words_is_never_cut():
     assert JsonEncoder(json.dumps(definition).encode()).boundaries == Boundaries()
 
 
+def test_added_token_is_never_cut():
+    library = Tokenizer.from_file(str(vocabulary_path(COUNTING_TOKENIZER)))
+    library.add_tokens(["two words"])
+    ids, _ = JsonEncoder(library.to_str().encode()).ids(pa.array(["just two words here"]))
+    assert ids.tolist() == library.encode("just two words here").ids
+
+
 @given(st.lists(st.sets(st.text("abc", min_size=1, max_size=30), max_size=6)))
 def test_small_memo_collides_and_forgets_but_never_errs(batches):
     def encode(words):
-        return [word.upper().encode() for word in words]
+        return pc.ascii_upper(words).cast(pa.binary())
 
     memo = WordMemo(entries=5)
-    for words in map(list, batches * 2):
-        assert memo.ids_of(pa.array(words, pa.string()), encode).to_pylist() == encode(words)
+    for words in (pa.array(list(batch), pa.string()) for batch in batches * 2):
+        assert memo.ids_of(words, encode) == encode(words)
 
 
 def test_batches_are_balanced_by_bytes_and_long_texts_are_cut():

@@ -64,9 +64,8 @@ class Boundaries:
         return strings_between(data, edges, pa.string()), parts_before
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        is_mark = np.zeros(len(data) + 1, bool)
-        for mark in self.separators + self.punctuation:
-            is_mark[:-1] |= data == mark
+        marks = _byte_set(self.separators + self.punctuation).tobytes()
+        is_mark = np.append(np.frombuffer(data.tobytes().translate(marks), bool), False)
         # Both neighbours of a cut must belong to the same text.
         is_mark[offsets] = is_mark[offsets - 1] = False
         at = np.flatnonzero(is_mark)
@@ -76,20 +75,23 @@ class Boundaries:
 
 
 _FINEST_FIRST = (
-    Boundaries(b" \n", b".,"),
+    Boundaries(b" \n", b"!\"#$%&)*,.:;?"),
     Boundaries(b" "),
     Boundaries(b" ", drops_separator=True),
 )
 
 
-def safe_boundaries(encode: Callable[[list[str]], list[bytes]]) -> Boundaries:
+def safe_boundaries(
+    encode: Callable[[list[str]], list[bytes]], added_tokens: Iterable[str]
+) -> Boundaries:
     """The finest boundaries that leave the ids of some awkward texts alone; else none at all."""
 
     def keeps_ids(boundaries: Boundaries, text: str) -> bool:
         parts, _ = boundaries.split(pa.array([text]))
         return [b"".join(encode(parts.to_pylist()))] == encode([text])
 
+    trials = [*_TRIAL_TEXTS, *(f"a  {token} b{token}\nc" for token in added_tokens)]
     for boundaries in _FINEST_FIRST:
-        if all(keeps_ids(boundaries, text) for text in _TRIAL_TEXTS):
+        if all(keeps_ids(boundaries, text) for text in trials):
             return boundaries
     return Boundaries()

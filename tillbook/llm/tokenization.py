@@ -16,13 +16,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.batches import byte_view, lists_between, strings_between, sums_between
 from tillbook.llm.boundaries import Boundaries, safe_boundaries
 from tillbook.llm.word_memo import WordMemo
 
+_WORDS_PER_CALL = 256
+
 
 def vocabulary_path(name: str) -> Path:
     """A vocabulary file. A bare name is looked up in the folder that TOKENIZER_DIR names."""
@@ -46,7 +50,7 @@ class Encoder(ABC):
 
     @cached_property
     def boundaries(self) -> Boundaries:
-        return safe_boundaries(self.encode_each)
+        return safe_boundaries(self.encode_each, self._added_tokens())
 
     def ids(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by any ``end_id``, and their offsets."""
@@ -62,6 +66,14 @@ class Encoder(ABC):
         packed, words, words_before = self._encode_words(texts)
         return sums_between(np.diff(byte_view(packed)[1])[words] // 4, words_before)
 
+    def _added_tokens(self) -> list[str]:
+        """Strings that are tokens wherever they stand, and that no boundary may run through."""
+        return []
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(self.encode_each(texts) if texts else [], pa.binary())
+
     @cached_property
     def _memo(self) -> WordMemo:
         return WordMemo()
@@ -70,7 +82,7 @@ class Encoder(ABC):
         """The ids of the distinct words, which of them each word is, and each text's offsets."""
         parts, words_before = self.boundaries.split(texts)
         words = parts.dictionary_encode()
-        packed = self._memo.ids_of(words.dictionary, self.encode_each)
+        packed = self._memo.ids_of(words.dictionary, self._encode_new)
         return packed, words.indices.to_numpy(), words_before
 
 
@@ -94,6 +106,35 @@ class JsonEncoder(Encoder):
         encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._library.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray | None:
+        """For each id, whether it ends a word; None unless every word is sure to get such an id."""
+        suffix = getattr(self._library.model, "end_of_word_suffix", None)
+        ids = self._library.get_vocab() if suffix else {}
+        if not all(f"{byte}{suffix}" in ids for byte in ByteLevel.alphabet()):
+            return None
+        return np.isin(range(self.id_limit), [ids[name] for name in ids if name.endswith(suffix)])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Words of letters go to the library in runs, at half the cost, if word ends part them."""
+        separators = self.boundaries.separators.decode()
+        if self._ends_word is None or not separators:
+            return super()._encode_new(words)
+        is_plain = pc.match_substring_regex(words, rf"^[{separators}]\p{{L}}+$")
+        data, offsets = byte_view(words.filter(is_plain))
+        runs = strings_between(data, np.append(offsets[::_WORDS_PER_CALL], len(data)), pa.string())
+        packed, _ = byte_view(super()._encode_new(runs))
+        edges = np.append(0, np.flatnonzero(self._ends_word[packed.view(np.int32)]) + 1)
+        if len(edges) != len(offsets):
+            return super()._encode_new(words)
+        plain = strings_between(packed, 4 * edges, pa.binary())
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_plain, plain)
+        is_other = pc.invert(is_plain)
+        return pc.replace_with_mask(ids, is_other, super()._encode_new(words.filter(is_other)))
+
 
 class SentencePieceEncoder(Encoder):
     """A ``.model`` file of the sentencepiece library."""

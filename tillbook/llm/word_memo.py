@@ -11,9 +11,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh32_intdigest
 
 from tillbook.llm.batches import byte_view
+from tillbook.llm.hashing import scramble
 
 ENTRIES = 3 << 19
 _SLOTS_PER_ENTRY = 3
@@ -27,16 +27,13 @@ class WordMemo:
         self._entry_in_slot = np.zeros(_SLOTS_PER_ENTRY * entries, np.int32)
         self._words, self._ids = _Shelf(entries, _WORD_BYTES), _Shelf(entries, _ID_BYTES)
 
-    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The packed ids of each of some distinct words. Only unknown ones are encoded."""
-        spellings = words.cast(pa.binary())
-        hashes = map(xxh32_intdigest, spellings.to_numpy(zero_copy_only=False))
-        slots = np.fromiter(hashes, np.int64, len(words)) % len(self._entry_in_slot)
+        slots = _hashes(words) % len(self._entry_in_slot)
         entries = self._entry_in_slot[slots]
-        is_new = pc.not_equal(self._words.take(entries), spellings)
+        is_new = pc.not_equal(self._words.take(entries), words.cast(pa.binary()))
         new_words = words.filter(is_new)
-        texts = new_words.to_numpy(zero_copy_only=False).tolist()
-        new_ids = pa.array(encode(texts) if texts else [], pa.binary())
+        new_ids = encode(new_words)
         ids = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
         self._remember(slots[is_new.to_numpy(zero_copy_only=False)], new_words, new_ids)
         return ids
@@ -51,6 +48,18 @@ class WordMemo:
             self._words.size = self._ids.size = 1
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of the length and of eight bytes each from a word's start, middle and end."""
+    data, offsets = byte_view(words)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    lengths = np.diff(offsets)
+    beyond_end = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    last, hashes = np.maximum(lengths - 8, 0), lengths.astype(np.uint64)
+    for skipped in (0, last // 2, last):
+        hashes = scramble(hashes + (eight_from[offsets[:-1] + skipped] << beyond_end))
+    return (hashes >> np.uint64(32)).astype(np.int64)
+
+
 class _Shelf:
     """Byte strings in a row that can only grow. The first is empty and stands for no entry."""
 
