@@ -16,7 +16,7 @@ from tillbook.llm import jobs
 from tillbook.llm.count_tree import CountTrees
 from tillbook.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from tillbook.llm.jaccard_join import JaccardJoin
-from tillbook.llm.shingles import Similarity
+from tillbook.llm.shingles import SHARED_SIGNATURES, Similarity
 from tillbook.llm.tiles import Entry, all_links, connecting_links
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -80,7 +80,7 @@ def test_groups_and_pairs_equal_a_comparison_of_all_pairs(spark, width, threshol
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.9, 1])
-def test_sets_at_the_threshold_share_a_signature(threshold):
+def test_sets_at_the_threshold_share_enough_signatures(threshold):
     similarity, random = Similarity.of(1, threshold), np.random.default_rng(1)
     for union in [*range(1, 300), *range(1, 300)]:
         hashes = random.integers(0, 2**64, union, np.uint64)
@@ -88,7 +88,7 @@ def test_sets_at_the_threshold_share_a_signature(threshold):
         only_ours = random.choice([0, differences // 2, differences])
         ours, theirs = hashes[: union - differences + only_ours], hashes[only_ours:]
         signatures = [set(similarity.signatures(np.sort(side))) for side in (ours, theirs)]
-        assert signatures[0] & signatures[1]
+        assert len(signatures[0] & signatures[1]) >= SHARED_SIGNATURES
 
 
 def test_tree_prunes_boxes_but_no_link():

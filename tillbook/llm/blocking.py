@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Columns, lists_between, map_texts, offsets_of
-from tillbook.llm.shingles import Similarity
+from tillbook.llm.batches import list_view, lists_between, offsets_of, owners
+from tillbook.llm.shingles import SHARED_SIGNATURES, Similarity
 from tillbook.operators.joins import broadcast_if_few, lookup, matching, not_matching
 from tillbook.session import materialize
 
 # How often a signature must turn up in the sample to count as crowded.
 _SAMPLE_HITS = 8
+_BUNDLE_BYTES = 4 << 20
 
 
 def as_lists(hashes: list[np.ndarray]) -> pa.Array:
@@ -38,8 +40,9 @@ def blocks(docs: DataFrame, signed: DataFrame, similarity: Similarity, crowd: in
     """The distinct pairs of ``block`` and ``doc_id``, given each document's ``signatures``.
 
     A signature that more than about ``crowd`` documents share stems from boilerplate or a large
-    family of near copies. Its documents are blocked by their rarest shingles instead. A sample
-    tells which signatures these are; both ways are exact, so it cannot change the result.
+    family of near copies, and forms no block. Alike documents share several signatures, so this can
+    only part two that both have as many crowded ones; these are also blocked by their rarest
+    shingles. A sample tells which signatures are crowded, and cannot change the result.
     """
     keys = signed.select("doc_id", F.explode("signatures").alias("key"))
     hits = min(_SAMPLE_HITS, crowd)
@@ -54,7 +57,8 @@ def blocks(docs: DataFrame, signed: DataFrame, similarity: Similarity, crowd: in
         F.max("doc_id").over(sharing).alias("last"),
     )
     if n_crowded:
-        in_crowds = texts_of(docs, matching(keys, crowded, ["key"]))
+        held = matching(keys, crowded, ["key"]).groupBy("doc_id").count()
+        in_crowds = texts_of(docs, held.where(F.col("count") >= SHARED_SIGNATURES))
         members = members.unionByName(_by_rarest_shingles(in_crowds, similarity))
     return members.where("block < last").select("block", "doc_id").distinct()
 
@@ -62,25 +66,34 @@ def blocks(docs: DataFrame, signed: DataFrame, similarity: Similarity, crowd: in
 def _by_rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Prefix filtering: a set's commonest shingles are too few to make it alike another.
 
-    Boilerplate therefore drops out, unless it makes up nearly all of a document. Frequent shingles
-    are summed before they are shuffled and looked up by joins that Spark can split.
+    Boilerplate therefore drops out, unless it makes up nearly all of a document. The documents are
+    dealt into bundles of a few megabytes. A bundle reports each of its shingles once and learns
+    its total once, however many of its documents hold it.
     """
 
-    def spell(ids: pa.Array, texts: pa.Array) -> Columns:
-        return ids, as_lists(similarity.shingle_sets(texts))
-
-    sets = materialize(map_texts(docs, spell, "doc_id long, shingles array<long>"))
-    # The version tells apart different texts with one id.
-    shingles = sets.selectExpr(
-        "doc_id", "xxhash64(shingles) AS version", "bigint(size(shingles)) AS size", "shingles"
-    ).select("doc_id", "version", "size", F.explode("shingles").alias("key"))
-    shared = shingles.groupBy("key").count().where("count > 1")
-    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "key")
-    rarest = materialize(
-        lookup(shingles, shared, ["key"], "inner")
-        .withColumn("place", F.row_number().over(commonest_first).cast("long"))
-        .where(similarity.holds(F.col("place"), F.col("size")))
-        .select("doc_id", "key")
-    )
+    def count(texts: pa.Table) -> pa.Table:
+        sets = similarity.shingle_sets(texts["text"].combine_chunks())
+        keys, counts = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
+        bundle = pa.repeat(texts["bundle"][0], len(keys))
+        return pa.table({"bundle": bundle, "key": keys, "count": counts})
+
+    def choose(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        sets = as_lists(similarity.shingle_sets(texts["text"].combine_chunks()))
+        keys, keys_before = list_view(sets)
+        totals = shared["total"].take(pc.index_in(keys, shared["key"].combine_chunks()))
+        owner = owners(keys_before)
+        commonest_first = np.lexsort((keys, -totals.fill_null(1).to_numpy(), owner))
+        place = np.arange(len(keys)) - keys_before[owner] + 1
+        rare = commonest_first[similarity.holds(place, np.diff(keys_before)[owner])]
+        chosen = pa.table({"doc_id": texts["doc_id"].take(owner[rare]), "key": keys[rare]})
+        return chosen.filter(totals.take(rare).is_valid())
+
+    docs = materialize(docs)
+    n_bundles = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUNDLE_BYTES + 1
+    bundles = docs.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), n_bundles)).groupBy("bundle")
+    counts = materialize(bundles.applyInArrow(count, "bundle long, key long, count long"))
+    totals = counts.groupBy("key").agg(F.sum("count").alias("total")).where("total > 1")
+    answers = lookup(counts.drop("count"), totals, ["key"], "inner").groupBy("bundle")
+    rarest = materialize(bundles.cogroup(answers).applyInArrow(choose, "doc_id long, key long"))
     ends = rarest.groupBy("key").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
     return lookup(rarest, ends, ["key"], "inner").drop("key")

@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 
 from tillbook.llm.hashing import scramble, window_hashes, word_hashes
 
+# How many signatures two alike sets are sure to share.
+SHARED_SIGNATURES = 5
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,10 +51,10 @@ class Similarity:
         return sets
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of whole groups of shingles, of which two alike sets always share one.
+        """Hashes of whole groups of shingles, of which two alike sets always share a few.
 
         Alike sets differ in at most ``d`` shingles, so at most ``d`` of their hash groups differ.
-        If both rank their groups by one order, the first ``d + 1`` must then have one in common.
+        If both rank their groups by one order, the first ``d + k`` must then have ``k`` in common.
         The fullest groups rank first, since unrelated sets are least likely to agree on those. The
         smaller set decides the number of groups, so a set signs for each that a partner may have.
         """
@@ -65,13 +68,13 @@ class Similarity:
             content = scramble(sums[1:] - sums[:-1] + scramble(groups + np.uint64(1 << bits)))
             emptiness = (255 - np.minimum(edges[1:] - edges[:-1], 255)).astype(np.uint64)
             ranked = np.sort(emptiness << np.uint64(56) | content >> np.uint64(8))
-            chosen.append(ranked[: min(self._differences(size) + 1, (4 << bits) // 5)])
+            chosen.append(ranked[: min(self._signing_groups(size), (4 << bits) // 5)])
         return np.concatenate(chosen)
 
-    def _differences(self, size: int) -> int:
-        """The most shingles in which a set of this size can differ from an alike one."""
-        return size * (self.denominator - self.numerator) // self.numerator
+    def _signing_groups(self, size: int) -> int:
+        most_differences = size * (self.denominator - self.numerator) // self.numerator
+        return most_differences + SHARED_SIGNATURES
 
     def _group_bits(self, size: int) -> int:
         """So many groups that at least a fifth of them, the emptiest, need not sign."""
-        return (-(-5 * (self._differences(size) + 1) // 4) - 1).bit_length()
+        return (-(-5 * self._signing_groups(size) // 4) - 1).bit_length()
