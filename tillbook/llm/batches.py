@@ -21,6 +21,7 @@ BATCH_BYTES = 2 << 20
 # What a row counts for besides its content, so that tiny rows make no huge batch.
 _ROW_BYTES = 1 << 10
 _PYTHON_ROWS = 128
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -75,9 +76,19 @@ def balanced_slices(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterato
         yield slice(start, start := max(fitting, start + 1))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and have Spark send smaller batches unless the session chose a size.
+
+    Each task holds several copies of a batch outside the heap, by default of up to 64 MB.
+    """
+    ship_library(spark.sparkContext)
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, 4 * BATCH_BYTES)
+
+
 def batched(compute: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
     """A column computed from another, batch by batch."""
-    ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(batch[rows]) for rows in balanced_slices(batch)])
@@ -87,7 +98,7 @@ def batched(compute: Callable[[pa.Array], pa.Array], result_type: str, values: C
 
 def row_by_row(compute: Callable, result_type: str, *arguments: Column) -> Column:
     """A column computed from plain Python values, of which only a few exist at a time."""
-    ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*batch: pa.Array) -> pa.Array:
@@ -104,7 +115,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Like ``mapInArrow``, but ``compute`` yields plain columns in the order of ``schema``."""
-    ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

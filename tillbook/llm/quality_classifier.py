@@ -50,10 +50,12 @@ class QualityClassifier:
         examples = _examples(docs, labels, max_examples).toArrow().sort_by("doc_id")
         terms = list_view(examples["terms"].combine_chunks())[0].reshape(-1, TERMS)
         has_words = terms.any(axis=1)
-        terms = terms[has_words].astype(np.float64)
-        projection = _latent_axes(terms, dimensions)
+        terms = terms[has_words]
+        blocks = np.array_split(terms, len(terms) // 512 + 1)
+        projection = _latent_axes(blocks, dimensions)
+        vectors = np.vstack([block @ projection for block in blocks])
         quality = examples["quality"].to_numpy()[has_words]
-        return cls(projection, _unit_rows(terms @ projection), quality, neighbours)
+        return cls(projection, _unit_rows(vectors), quality, neighbours)
 
     def score(self, text: Column | str = "text") -> Column:
         """The mean label of a text's nearest examples, weighted by similarity; from 0 to 1.
@@ -98,9 +100,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return map_texts(texts.agg(F.max("text").alias("text")), describe, schema)
 
 
-def _latent_axes(terms: np.ndarray, dimensions: int) -> np.ndarray:
+def _latent_axes(blocks: list[np.ndarray], dimensions: int) -> np.ndarray:
     """The leading right singular vectors of the text-by-term matrix, as columns."""
-    energies, axes = np.linalg.eigh(terms.T @ terms)
+    energies, axes = np.linalg.eigh(sum(block.T @ block.astype(np.float64) for block in blocks))
     return np.ascontiguousarray(axes[:, energies > _TIE][:, -dimensions:])
 
 
