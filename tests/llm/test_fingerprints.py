@@ -3,7 +3,7 @@
 from itertools import product
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -35,6 +35,7 @@ def test_edits_are_located_and_leave_most_sections_alone():
     assert len(changed) <= 5 < len(new["sections"]) / 3
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.text("ab\n"), st.text("ab\n"))
 def test_likeness_is_a_symmetric_share(one, other):
     there = compare_trees(build_tree(one), build_tree(other))

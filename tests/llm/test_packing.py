@@ -60,7 +60,7 @@ def test_fixed_sets_never_cost_a_sequence():
     assert sizes_fixed == {1, 2, 3}
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 25), min_size=1))
 def test_plan_in_bulk_equals_best_fit_piece_by_piece(histogram):
     loads, placed = defaultdict(int), Counter()

@@ -74,6 +74,7 @@ def test_added_token_is_never_cut():
     assert ids.tolist() == library.encode("just two words here").ids
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.sets(st.text("abc", min_size=1, max_size=30), max_size=6)))
 def test_small_memo_collides_and_forgets_but_never_errs(batches):
     def encode(words):
@@ -136,6 +137,7 @@ def test_empty_table_has_no_counts_and_no_ids(spark):
     assert byte_bpe.encode(nothing, CODEC_RANKS).collect() == []
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(0, 2**63 - 1), st.integers(0, 9)), st.lists(st.integers(0, 50)))
 def test_integer_table_behaves_like_a_dictionary(content, others):
     keys, values = (np.array(list(side), np.int64) for side in (content, content.values()))

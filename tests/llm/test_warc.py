@@ -4,6 +4,7 @@ import gzip
 import io
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,9 @@ def test_odd_pages_come_back_with_revisits_from_a_thousand_bytes(spark, tmp_path
     ]
     assert_same_rows(records, expected)
 
+    pq.write_table(frame(spark, PAGE_SCHEMA, rows).toArrow(), tmp_path / "pages.parquet")
+    assert_matches_sql(jobs.archived_pages(spark, str(tmp_path)), ARCHIVED_PAGES_SQL, str(tmp_path))
+
 
 def test_empty_table_gives_no_records(spark, tmp_path):
     assert write_warc(frame(spark, PAGE_SCHEMA, []), str(tmp_path / "out")).collect() == []
