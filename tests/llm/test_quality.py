@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,8 @@ def test_all_examples_that_tie_vote_and_odd_labels_are_passed_over(spark):
 
 def test_bounded_sample_tells_junk_and_takes_odd_documents(spark):
     model = classifier(spark, GOOD + BAD, LABELS, max_examples=40)
-    scored = documents(spark, [*ODD_DOCUMENTS, (9, junk(9))]).select("text", model.score()).collect()
+    docs = documents(spark, [*ODD_DOCUMENTS, (9, junk(9))])
+    scored = docs.select("text", model.score()).collect()
     assert len(model.labels) == 40 and len(scored) == len(ODD_DOCUMENTS) + 1
     assert all(0 <= score <= bool(words_of(text)) for text, score in scored)
     assert (dict(scored)[prose(1)], dict(scored)[junk(9)]) == (1, 0)
@@ -95,7 +97,7 @@ def base_measures(text):
     words, lines = words_of(text), list(filter(words_of, (text or "").split("\n")))
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = {at + step for at, five in enumerate(windows) if counts[five] > 1 for step in range(5)}
+    repeats = {at + n for at, five in enumerate(windows) if counts[five] > 1 for n in range(5)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 10 or 5 * len(repeats) > len(words)
     duplicates = len(lines) - len(set(lines))
@@ -110,7 +112,7 @@ def test_base_rules_at_their_boundaries(spark):
     texts += [" ".join("abcdefghij"[:size]) for size in (9, 10)]
     rows = [*ODD_DOCUMENTS, *enumerate(texts)]
     nothing = documents(spark, [])
-    judged = QualityRules.fit(nothing, nothing, buckets=16).judge(documents(spark, rows))
+    judged = QualityRules.fit(nothing, nothing, bucket_bits=4).judge(documents(spark, rows))
     measures = [(doc_id, *base_measures(text)) for doc_id, text in rows]
     assert_same_rows(judged, [(*row, not row[-1], 0.0) for row in measures])
 
@@ -121,7 +123,7 @@ def test_log_ratio_follows_the_counts_of_both_corpora(spark):
         return [*words, *zip(words, [*words[1:], None])]
 
     trusted, raw = ["a b a b c", "b c"], ["a b a b c", "b c", "x x x a", None]
-    in_trusted, in_raw = (Counter(g for text in side for g in grams(text)) for side in (trusted, raw))
+    in_trusted, in_raw = (Counter(chain(*map(grams, side))) for side in (trusted, raw))
     scale = in_trusted.total() / in_raw.total()
     corpora = [documents(spark, enumerate(side)) for side in (raw, trusted)]
     for row in QualityRules.fit(*corpora, smoothing=1).judge(corpora[0]).collect():

@@ -19,22 +19,24 @@ from pyspark.sql import functions as F
 from tillbook.llm.texts import whole_text
 
 MIN_WORDS = 10
-REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
+_WINDOW = 5
 
 # In Java, \s is the space and the control characters from tab to carriage return.
 _WHITE_SPACE = r"\s+"
 _SYMBOL = r"[#*$%&|<>]"
 # Ratios are whole thousandths of a nat, so that their sums are exact on any machine.
 _UNITS_PER_NAT = 1000
+# The low bits of a sort key hold a window's position, which is an array index; the rest its hash.
+_POSITION_MASK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The log-likelihood ratio of every bucket, as a JSON array, and the lowest mean that passes."""
+    """Each bucket's log-likelihood ratio, as a JSON array, and the lowest mean that passes."""
 
     ratios: str
-    buckets: int
+    bucket_bits: int
     threshold: float
 
     @classmethod
@@ -43,7 +45,7 @@ class QualityRules:
         raw: DataFrame,
         trusted: DataFrame,
         threshold: float = -0.15,
-        buckets: int = 1 << 16,
+        bucket_bits: int = 16,
         smoothing: float = 8.0,
     ) -> QualityRules:
         """Count the n-grams in the ``text`` of all rows of both corpora.
@@ -53,12 +55,12 @@ class QualityRules:
         are 0. The ``threshold``, in nats per n-gram, is below 0 because in a raw corpus that is
         already clean, good texts scatter around 0.
         """
-        every_bucket = raw.sparkSession.range(buckets, numPartitions=1)
+        every_bucket = raw.sparkSession.range(1 << bucket_bits, numPartitions=1)
         counts = (
-            _buckets_of(raw, buckets)
+            _buckets_of(raw, bucket_bits)
             .selectExpr("bucket", "1 AS raw", "0 AS trusted")
-            .union(_buckets_of(trusted, buckets).selectExpr("bucket", "0", "1"))
-            .union(every_bucket.selectExpr("int(id)", "0", "0"))
+            .union(_buckets_of(trusted, bucket_bits).selectExpr("bucket", "0", "1"))
+            .union(every_bucket.selectExpr("id", "0", "0"))
             .groupBy("bucket")
             .agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
         )
@@ -73,7 +75,7 @@ class QualityRules:
             return F.rint(nats * _UNITS_PER_NAT).cast("int")
 
         ratios = table.select(F.to_json(F.transform("counts", ratio))).first()[0]
-        return cls(ratios, buckets, threshold)
+        return cls(ratios, bucket_bits, threshold)
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, its measures and whether it is ``kept``.
@@ -100,41 +102,44 @@ class QualityRules:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that :meth:`judge` keeps, with all their columns."""
-        return docs.where(self._verdict(whole_text())["kept"])
+
+        def passes(words: Column, singles: Column, pairs: Column) -> Column:
+            repeats = _repeated_words(words, singles, pairs).cast("long")
+            failed = _fails_base_rules(F.size(words).cast("long"), repeats)
+            return (self._log_ratio(singles, pairs) >= self.threshold) & ~failed
+
+        return docs.where(_with_grams(whole_text(), passes))
 
     def _verdict(self, text: Column) -> Column:
-        def measure(words: Column) -> Column:
+        def measure(words: Column, singles: Column, pairs: Column) -> Column:
             return F.struct(
                 F.size(words).cast("long").alias("n_words"),
                 F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
                 F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
                 _duplicate_lines(text).cast("long").alias("n_dup_lines"),
-                _repeated_words(words).cast("long").alias("n_repeat_words"),
-                self._log_ratio(words).alias("log_ratio"),
+                _repeated_words(words, singles, pairs).cast("long").alias("n_repeat_words"),
+                self._log_ratio(singles, pairs).alias("log_ratio"),
             )
 
         def decide(measures: Column) -> Column:
-            words, repeats = measures["n_words"], measures["n_repeat_words"]
-            failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-            kept = ~failed & (measures["log_ratio"] >= self.threshold)
+            failed = _fails_base_rules(measures["n_words"], measures["n_repeat_words"])
             return (
                 measures.dropFields("log_ratio")
                 .withField("base_failed", failed)
-                .withField("kept", kept)
+                .withField("kept", ~failed & (measures["log_ratio"] >= self.threshold))
                 .withField("log_ratio", measures["log_ratio"])
             )
 
-        return _let(_let(_words(text), measure), decide)
+        return _let(_with_grams(text, measure), decide)
 
-    def _log_ratio(self, words: Column) -> Column:
-        ratios = F.from_json(F.lit(self.ratios), "array<int>")
+    def _log_ratio(self, singles: Column, pairs: Column) -> Column:
+        ratios = F.from_json(F.lit(self.ratios), "array<long>")
 
-        def add(total: Column, pair: Column) -> Column:
-            single, double = _hashed(pair["word"], pair["next"], self.buckets)
-            return total + ratios[single] + ratios[double]
+        def add(total: Column, gram: Column) -> Column:
+            return total + ratios[_bucket(gram, self.bucket_bits)]
 
-        total = F.aggregate(_word_pairs(words), F.lit(0).cast("long"), add)
-        return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(words), F.lit(1)))
+        total = F.aggregate(F.concat(singles, pairs), F.lit(0).cast("long"), add)
+        return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(singles), F.lit(1)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -146,59 +151,89 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _WHITE_SPACE), "")
 
 
-def _word_pairs(words: Column) -> Column:
-    """Each ``word`` with the ``next``, which is null after the last."""
-    return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("next"))
+def _after_first(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
+
+
+def _pair_hash(first: Column, second: Column) -> Column:
+    """The hash of two words from theirs. After the last word, the second is null."""
+    return first.bitwiseXOR(F.shiftleft(F.coalesce(second, F.lit(-1)), 17))
+
+
+def _bucket(gram: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(gram, 64 - bits)
+
+
+def _with_grams(text: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+    """Call ``body`` with the words, their hashes and the hashes of the pairs that they begin."""
 
+    def with_hashes(words: Column, singles: Column) -> Column:
+        pairs = F.zip_with(singles, _after_first(singles), _pair_hash)
+        return _let(pairs, lambda once: body(words, singles, once))
 
-def _hashed(word: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a word and of the pair that it begins."""
-    hashes = F.xxhash64(word), F.xxhash64(word, F.coalesce(following, F.lit("")))
-    return [F.pmod(value, buckets).cast("int") for value in hashes]
+    def with_words(words: Column) -> Column:
+        singles = F.transform(words, lambda word: F.xxhash64(word))
+        return _let(singles, lambda once: with_hashes(words, once))
 
+    return _let(_words(text), with_words)
 
-def _buckets_of(docs: DataFrame, buckets: int) -> DataFrame:
-    words = docs.select(_words(whole_text()).alias("words"))
-    pairs = words.select(F.inline(_word_pairs(F.col("words"))))
-    both = F.array(_hashed(F.col("word"), F.col("next"), buckets))
-    return pairs.select(F.explode(both).alias("bucket"))
 
+def _buckets_of(docs: DataFrame, bits: int) -> DataFrame:
+    """One row for each n-gram. Generators are compiled, which functions of arrays are not."""
+    words = F.col("words")
+    neighbours = F.arrays_zip(words.alias("word"), _after_first(words).alias("next"))
+    single, following = F.xxhash64("word"), F.when(F.isnotnull("next"), F.xxhash64("next"))
+    return (
+        docs.select(_words(whole_text()).alias("words"))
+        .select(F.inline(neighbours))
+        .select(F.explode(F.array(single, _pair_hash(single, following))).alias("gram"))
+        .select(_bucket(F.col("gram"), bits).alias("bucket"))
+    )
 
-def _repeats(values: Column) -> Column:
-    return _let(values, lambda once: F.size(once) - F.size(F.array_distinct(once)))
+
+def _fails_base_rules(words: Column, repeats: Column) -> Column:
+    return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
 
 
 def _duplicate_lines(text: Column) -> Column:
-    return _repeats(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    return _let(lines, lambda once: F.size(once) - F.size(F.array_distinct(once)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Hashes clear most texts cheaply. The others are decided by the words themselves."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+def _repeated_words(words: Column, singles: Column, pairs: Column) -> Column:
+    """Sorted hashes name the few windows that may repeat; then the words themselves decide."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
+    def hashed(start: Column) -> Column:
+        later = F.shiftleft(pairs[start + 2], 3).bitwiseXOR(F.shiftleft(singles[start + 4], 7))
+        return pairs[start].bitwiseXOR(later).bitwiseAND(~_POSITION_MASK).bitwiseOR(start)
 
-    def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+    def same_hash(key: Column, other: Column) -> Column:
+        return key.bitwiseXOR(other).bitwiseAND(~_POSITION_MASK) == 0
 
-    def with_equal_neighbour(windows: Column) -> Column:
-        def has_one(this: Column, index: Column) -> Column:
-            neighbours = (F.get(windows, index + step)["words"] for step in (-1, 1))
-            return this["words"].isin(*neighbours)
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(_POSITION_MASK).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, _WINDOW))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-        return F.filter(windows, has_one)["start"]
+    def covered(starts: Column) -> Column:
+        own = F.zip_with(starts, _after_first(starts), lambda a, b: F.least(b - a, F.lit(_WINDOW)))
+        return F.aggregate(own, F.lit(0), lambda total, more: total + more)
 
-    def covered(repeated: Column) -> Column:
-        def own_words(start: Column, index: Column) -> Column:
-            return F.least(F.get(repeated, index + 1) - start, F.lit(REPEAT_WINDOW))
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), hashed)
+    suspects = F.transform(_with_a_twin(keys, same_hash), spelled)
+    repeated = _with_a_twin(suspects, lambda one, other: one["words"] == other["words"])
+    total = _let(F.sort_array(repeated["start"]), covered)
+    return F.when(F.size(words) > _WINDOW, total).otherwise(0)
 
-        return F.aggregate(F.transform(repeated, own_words), F.lit(0), lambda a, b: a + b)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    repeated = _let(F.sort_array(F.transform(starts, spelled)), with_equal_neighbour)
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(_repeats(hashes) == 0, 0)
-        .otherwise(_let(F.sort_array(repeated), covered))
-    )
+def _with_a_twin(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The values that stand next to a twin once they are sorted."""
+
+    def pick(ordered: Column) -> Column:
+        def has_twin(value: Column, index: Column) -> Column:
+            before, after = (F.get(ordered, index + step) for step in (-1, 1))
+            return are_twins(value, before) | are_twins(value, after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(values), pick)
