@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.made_up_texts import ODD_TEXTS, documents, prose
@@ -17,7 +18,7 @@ from tillbook.llm.count_tree import CountTrees
 from tillbook.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from tillbook.llm.jaccard_join import JaccardJoin
 from tillbook.llm.shingles import SHARED_SIGNATURES, Similarity
-from tillbook.llm.tiles import Entry, all_links, connecting_links
+from tillbook.llm.tiles import Entry, all_links, connecting_links, search_tiles
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -116,6 +117,26 @@ def test_family_of_near_copies_takes_one_verification_for_each_member(monkeypatc
     assert len(verified) == 999
 
 
+@pytest.mark.parametrize("edits", [3, 4], ids=["alike the original", "just too far"])
+def test_large_family_around_one_original_needs_no_comparison_of_all(spark, monkeypatch, edits):
+    def variant(number):
+        words = prose(1, 150).split()
+        for place in Random(number).sample(range(5, 145, 5), edits):
+            words[place] = f"w{number}"
+        return " ".join(words)
+
+    def counted_search(pages, partners, *others):
+        placements.append(pages.select(F.explode(partners)).count())
+        return search_tiles(pages, partners, *others)
+
+    placements = []
+    monkeypatch.setattr("tillbook.llm.tiles.search_tiles", counted_search)
+    docs = documents(spark, [(500, prose(1, 150)), *[(n, variant(n)) for n in range(1, 1200, 2)]])
+    groups = JaccardJoin(docs, crowd=2, page_bytes=30_000).groups()
+    assert groups.select("component_id").distinct().count() == (1 if edits == 3 else 601)
+    assert placements[0] < 601 * 20 and not any(placements[1:])
+
+
 def test_one_row_of_each_group_survives_with_its_columns(spark):
     long, other = prose(1, 30_000), prose(2)
     staying = [(1, long), (3, other), (5, None), (6, None), (7, " "), (None, long), (None, long)]

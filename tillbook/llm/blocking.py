@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import list_view, lists_between, offsets_of, owners
 from tillbook.llm.shingles import SHARED_SIGNATURES, Similarity
-from tillbook.operators.joins import broadcast_if_few, lookup, matching, not_matching
+from tillbook.operators.joins import broadcast_if_few, lookup, matching, not_matching, stack
 from tillbook.session import materialize
 
 # How often a signature must turn up in the sample to count as crowded.
@@ -37,7 +37,7 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def blocks(docs: DataFrame, signed: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
-    """The distinct pairs of ``block`` and ``doc_id``, given each document's ``signatures``.
+    """Each ``block`` and ``doc_id`` with its ``centrality``, given the documents' ``signatures``.
 
     A signature that more than about ``crowd`` documents share stems from boilerplate or a large
     family of near copies, and forms no block. Alike documents share several signatures, so this can
@@ -55,12 +55,14 @@ def blocks(docs: DataFrame, signed: DataFrame, similarity: Similarity, crowd: in
         "doc_id",
         F.min("doc_id").over(sharing).alias("block"),
         F.max("doc_id").over(sharing).alias("last"),
+        F.lit(0).alias("centrality"),
     )
     if n_crowded:
         held = matching(keys, crowded, ["key"]).groupBy("doc_id").count()
         in_crowds = texts_of(docs, held.where(F.col("count") >= SHARED_SIGNATURES))
-        members = members.unionByName(_by_rarest_shingles(in_crowds, similarity))
-    return members.where("block < last").select("block", "doc_id").distinct()
+        members = stack([members, _by_rarest_shingles(in_crowds, similarity)])
+    in_company = members.where("block < last").groupBy("block", "doc_id")
+    return in_company.agg(F.max("centrality").alias("centrality"))
 
 
 def _by_rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -69,6 +71,11 @@ def _by_rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     Boilerplate therefore drops out, unless it makes up nearly all of a document. The documents are
     dealt into bundles of a few megabytes. A bundle reports each of its shingles once and learns
     its total once, however many of its documents hold it.
+
+    A shingle's ``place`` counts from the commonest, and so bounds the overlap of a pair for which
+    it is the rarest in common. If that is too little even for the smallest set with the shingle,
+    the document stays out of its block. ``centrality`` is the total of a document's rarest shingle,
+    which is greatest for the original of a family.
     """
 
     def count(texts: pa.Table) -> pa.Table:
@@ -80,13 +87,19 @@ def _by_rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def choose(texts: pa.Table, shared: pa.Table) -> pa.Table:
         sets = as_lists(similarity.shingle_sets(texts["text"].combine_chunks()))
         keys, keys_before = list_view(sets)
-        totals = shared["total"].take(pc.index_in(keys, shared["key"].combine_chunks()))
-        owner = owners(keys_before)
-        commonest_first = np.lexsort((keys, -totals.fill_null(1).to_numpy(), owner))
-        place = np.arange(len(keys)) - keys_before[owner] + 1
-        rare = commonest_first[similarity.holds(place, np.diff(keys_before)[owner])]
-        chosen = pa.table({"doc_id": texts["doc_id"].take(owner[rare]), "key": keys[rare]})
-        return chosen.filter(totals.take(rare).is_valid())
+        found = pc.index_in(keys, shared["key"].combine_chunks())
+        totals, owner = shared["total"].take(found).fill_null(1).to_numpy(), owners(keys_before)
+        commonest_first = np.lexsort((keys, -totals, owner))
+        place, size = np.arange(len(keys)) - keys_before[owner] + 1, np.diff(keys_before)[owner]
+        totals = totals[commonest_first]
+        rows = {
+            "doc_id": texts["doc_id"].take(owner),
+            "key": keys[commonest_first],
+            "place": place,
+            "size": size,
+            "centrality": totals[keys_before[owner + 1] - 1],
+        }
+        return pa.table(rows).filter(similarity.holds(place, size) & (totals > 1))
 
     docs = materialize(docs)
     n_bundles = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUNDLE_BYTES + 1
@@ -94,6 +107,10 @@ def _by_rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     counts = materialize(bundles.applyInArrow(count, "bundle long, key long, count long"))
     totals = counts.groupBy("key").agg(F.sum("count").alias("total")).where("total > 1")
     answers = lookup(counts.drop("count"), totals, ["key"], "inner").groupBy("bundle")
-    rarest = materialize(bundles.cogroup(answers).applyInArrow(choose, "doc_id long, key long"))
-    ends = rarest.groupBy("key").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
-    return lookup(rarest, ends, ["key"], "inner").drop("key")
+    schema = "doc_id long, key long, place long, size long, centrality long"
+    rarest = materialize(bundles.cogroup(answers).applyInArrow(choose, schema))
+    holders = rarest.groupBy("key").agg(
+        F.min("doc_id").alias("block"), F.max("doc_id").alias("last"), F.min("size").alias("least")
+    )
+    within_reach = similarity.holds(F.col("place"), F.expr("size + least - place"))
+    return lookup(rarest, holders, ["key"], "inner").where(within_reach)

@@ -77,7 +77,7 @@ class JaccardJoin:
         roots = component_roots(found.select("left", "right").union(copies))
         groups = _relabelled(self.classes().withColumn("label", F.col("doc_id")), roots)
 
-        unfinished = pages.where("pages > 2").select("block", "doc_id", "weight", "label")
+        unfinished = pages.where("pages > 2").select(*self._members.columns)
         if not unfinished.isEmpty():
             members = _outside_main_component(materialize(_relabelled(unfinished, roots)))
             pages = tiles.paged(materialize(members), self._page_bytes)

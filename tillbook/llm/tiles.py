@@ -47,8 +47,9 @@ def weight(text: str) -> Column:
 def paged(members: DataFrame, page_bytes: int) -> DataFrame:
     """Add each member's ``page``, and its block's ``pages`` and ``open_pages``.
 
-    Members have a ``block``, a ``doc_id``, a ``weight`` and a flag ``is_open``. Pairs matter only
-    if one of the two is open, so the open members get pages of their own, which come first.
+    Members have a ``block``, ``doc_id``, ``weight``, ``centrality`` and a flag ``is_open``. Pairs
+    matter only if one of the two is open, so the open members get pages of their own, which come
+    first. The most central of them is on page 0, since it is the likeliest to link the others.
     """
 
     def pages_for(members_in: Column) -> Column:
@@ -56,13 +57,15 @@ def paged(members: DataFrame, page_bytes: int) -> DataFrame:
 
     open_pages, other_pages = pages_for(F.col("is_open")), pages_for(~F.col("is_open"))
     sizes = members.groupBy("block").agg(
-        open_pages.alias("open_pages"), (open_pages + other_pages).alias("pages")
+        open_pages.alias("open_pages"),
+        (open_pages + other_pages).alias("pages"),
+        F.max(F.struct("is_open", "centrality", "doc_id"))["doc_id"].alias("centre"),
     )
-    page = """if(
-        is_open,
-        pmod(xxhash64(block, doc_id), open_pages),
-        open_pages + pmod(xxhash64(block, doc_id), pages - open_pages)
-    )"""
+    page = """CASE
+        WHEN doc_id = centre THEN 0
+        WHEN is_open THEN pmod(xxhash64(block, doc_id), open_pages)
+        ELSE open_pages + pmod(xxhash64(block, doc_id), pages - open_pages)
+    END"""
     searched = lookup(members, sizes.where("open_pages > 0"), ["block"], "inner")
     return searched.withColumn("page", F.expr(page))
 
