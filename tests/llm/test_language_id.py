@@ -58,7 +58,7 @@ def test_code_lengths_are_those_of_method_c_with_exclusion(spark, order):
 
 
 def test_pruned_tree_still_shares_out_a_probability_of_one(spark):
-    tree = fit(spark, TRAINING, max_grams=300).trees["aa"]
+    tree = fit(spark, TRAINING, min_share=0.005).trees["aa"]
     for gram in grams_of(pa.array(["the tamo ?x"]), 4)[0]:
         every_byte = (gram >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(1, 257)
         assert np.exp2(-tree.bits(every_byte)).sum() == pytest.approx(1)

@@ -1,13 +1,14 @@
 """Identify a text's language as the one whose model compresses it best.
 
-Spark counts the byte n-grams of all training texts. One context tree for each language is built
-from the counts and broadcast, and every text is then coded whole under each tree, without a shuffle.
+Spark counts the byte n-grams of all training texts. The counts are broadcast and give one context
+tree for each language, and every text is coded whole under each tree, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,35 +19,40 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import Columns, map_partitions, map_texts, sums_between, text_batches
 from tillbook.llm.context_tree import MAX_ORDER, ContextTree, grams_of, suffix_mask
 from tillbook.llm.texts import id_and_text, whole_text
-from tillbook.operators.joins import broadcast_if_few, lookup
 from tillbook.session import materialize
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in alphabetical order."""
+    """The n-grams of each language, in alphabetical order, and how often each was seen."""
 
-    trees: dict[str, ContextTree]
+    counts: dict[str, tuple[np.ndarray, np.ndarray]]
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
+    def fit(cls, docs: DataFrame, order: int = 4, min_share: float = 2e-6) -> LanguageModel:
         """Count every byte of every ``text`` that has a ``lang``, after up to ``order`` bytes.
 
-        The trees vary in depth: together they hold at most ``max_grams`` n-grams, those that are
-        most frequent within their language, and a shorter context stands in for the others. That
-        bounds what is collected and broadcast. A language without any text is not learned.
+        The trees vary in depth. They hold the n-grams that make up at least ``min_share`` of their
+        language's bytes, and a shorter context stands in for the others. At any size of corpus, a
+        language thus has at most ``(order + 1) / min_share``. One without any text is not learned.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
-        counts = _most_frequent(materialize(_gram_counts(docs, order)), max_grams).toArrow()
-        trees = {}
+        counts = _frequent(materialize(_gram_counts(docs, order)), min_share).toArrow()
+        by_language = {}
         for language in sorted(counts["lang"].unique().to_pylist()):
             own = counts.filter(pc.field("lang") == language)
-            trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-        return cls(trees, order)
+            by_language[language] = own["gram"].to_numpy(), own["count"].to_numpy()
+        return cls(by_language, order)
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """Built where they are used, since they are ten times the size of the counts."""
+        return {language: ContextTree(*own, self.order) for language, own in self.counts.items()}
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``lang_pred``, ``score`` and the winner's code length in ``bits``.
@@ -111,16 +117,11 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+def _frequent(counts: DataFrame, min_share: float) -> DataFrame:
     """Cut by share of the language's bytes. No n-gram is more frequent than its suffixes."""
     single_bytes = counts.where(F.col("gram") <= suffix_mask(1))
     sizes = materialize(single_bytes.groupBy("lang").agg(F.sum("count").alias("bytes")))
-    ranked = lookup(counts, broadcast_if_few(sizes, sizes.count()), ["lang"]).withColumn(
-        "rarity", F.floor(4 * F.log2(F.col("bytes") / F.col("count")))
-    )
-    rarest, room = -1, max_grams
-    for rarity, grams in sorted(ranked.groupBy("rarity").count().collect()):
-        room -= grams
-        if room >= 0:
-            rarest = rarity
-    return ranked.where(F.col("rarity") <= rarest).select("lang", "gram", "count")
+    if (languages := sizes.count()) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has {languages} values, too many to be languages.")
+    sized = counts.join(F.broadcast(sizes), "lang")
+    return sized.where(F.col("count") >= F.col("bytes") * min_share).drop("bytes")
