@@ -1,8 +1,8 @@
 """Declare stored tables in the session catalog, so that they can be queried in SQL.
 
 An entry belongs to the warehouse that made it, and no other replaces it; only the entries of
-scratch warehouses give way. While a table keeps its columns, its entry is pointed at the new files
-in place, so a reader never finds it missing.
+scratch warehouses give way. While a lasting table keeps its columns, its entry is pointed at the new
+files in place, so a reader never finds it missing.
 """
 
 from __future__ import annotations
@@ -93,7 +93,8 @@ def declare_table(spark: SparkSession, name: str, table: StoredTable) -> None:
             if not is_own and found.get("tillbook.scratch") != str(True):
                 _report_clash(spark, name, table)
                 return
-        if not marks.items() <= found.items():
+        # Nobody else reads a scratch table, and making it anew is cheaper than moving partitions.
+        if not marks.items() <= found.items() or (table.partition_by and is_scratch(table.home)):
             _create(spark, name, table, exists=bool(found))
         elif table.is_one_folder:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {table.location}")
