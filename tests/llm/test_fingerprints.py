@@ -35,6 +35,34 @@ def test_edits_are_located_and_leave_most_sections_alone():
     assert len(changed) <= 5 < len(new["sections"]) / 3
 
 
+def test_edit_within_one_long_line_is_narrowed_to_its_sentence():
+    sentences = [prose(number, 12) for number in range(100)]
+    before = " ".join(sentences)
+    after = before.replace(sentences[60], f"Inserted {sentences[60]}")
+    found = compare_trees(build_tree(before), build_tree(after))
+    [removed], [added] = cut_out(before, found["removed"]), cut_out(after, found["added"])
+    assert f"{sentences[60]} ".startswith(removed) and added == f"Inserted {removed}"
+
+
+@pytest.mark.parametrize("separator", ["", " ", "。"])
+def test_half_of_a_single_line_gives_half_the_likeness(separator):
+    def line(*numbers):
+        return build_tree(separator.join(map(str, numbers)))
+
+    whole = line(*range(1000, 2000))
+    halved = compare_trees(whole, line(*range(1000, 1500), *range(7000, 7500)))
+    assert halved["likeness"] == pytest.approx(0.5, abs=0.02)
+    assert compare_trees(whole, line(*range(7000, 8000)))["likeness"] == 0
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.tuples(st.sampled_from("aé🙂 .。\r\n"), st.integers(1, 400)), min_size=1))
+def test_phrases_cover_every_code_point(runs):
+    text = "".join(character * count for character, count in runs)
+    found = compare_trees(build_tree(text), build_tree(""))
+    assert found == {"likeness": 0, "removed": [{"start": 0, "length": len(text)}], "added": []}
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.text("ab\n"), st.text("ab\n"))
 def test_likeness_is_a_symmetric_share(one, other):

@@ -1,21 +1,25 @@
 """Merkle trees over a text's sections and paragraphs.
 
 Equal roots mean equal texts. If the roots differ, only the sections that differ are opened, and
-their unmatched paragraphs are the edits; neither text is needed for that.
+their unmatched paragraphs hold the edits; neither text is needed for that.
 
 A paragraph is a line with the line feeds after it. A section ends at a blank line, and also after
-about every eighth paragraph, chosen by its digest, so that an insertion moves no later border.
+about every eighth paragraph, chosen by its digest, so that an insertion moves no later border. Each
+paragraph also carries checksums of its phrases, which narrow an edit down within a long line.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from tillbook.llm.batches import row_by_row
 from tillbook.llm.texts import whole_text
@@ -23,7 +27,9 @@ from tillbook.llm.texts import whole_text
 TREE_TYPE = """struct<
     root: string,
     sections: array<struct<
-        digest: binary, length: long, paragraphs: array<struct<digest: binary, length: long>>
+        digest: binary,
+        length: long,
+        paragraphs: array<struct<digest: binary, length: long, phrases: binary>>
     >>
 >"""
 COMPARISON_TYPE = """struct<
@@ -35,8 +41,13 @@ COMPARISON_TYPE = """struct<
 PARAGRAPHS_PER_SECTION = 8
 
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
+# A phrase ends with its sentence, or else with the word that takes it past 32 code points.
+_STOPS = ".!?。！？"
+_PHRASE = re.compile(rf"(?!\Z)[^{_STOPS}]{{,32}}[^\s{_STOPS}]{{,32}}[\s{_STOPS}]{{,32}}")
+# A paragraph stores seven bytes of each phrase's checksum, and its length.
+_PACKED_PHRASE = struct.Struct("7sB")
 
-# A section or paragraph of a tree, with the position of its first code point in the text.
+# A section, paragraph or phrase, with the position of its first code point in the text.
 _Placed = tuple[int, dict]
 
 
@@ -60,7 +71,7 @@ def compare(before: Column, after: Column) -> Column:
 
     ``removed`` are spans of the first text and ``added`` of the second, in code points from 0.
     ``likeness`` is the share of both texts outside these spans, and 1 for two empty texts. A
-    paragraph that only moved is no edit.
+    paragraph or phrase that only moved is no edit.
     """
     return row_by_row(compare_trees, COMPARISON_TYPE, before, after)
 
@@ -69,7 +80,8 @@ def build_tree(text: str) -> dict:
     sections, paragraphs = [], []
     for paragraph in _PARAGRAPH.findall(text):
         digest = _digest(b"paragraph", paragraph.rstrip("\n").encode())
-        paragraphs.append({"digest": digest, "length": len(paragraph)})
+        phrases = b"".join(map(_packed_phrase, _PHRASE.findall(paragraph)))
+        paragraphs.append({"digest": digest, "length": len(paragraph), "phrases": phrases})
         if paragraph.endswith("\n\n") or digest[0] % PARAGRAPHS_PER_SECTION == 0:
             sections.append(_section(paragraphs))
             paragraphs = []
@@ -83,12 +95,10 @@ def compare_trees(before: dict | None, after: dict | None) -> dict | None:
         return None
     if before["root"] == after["root"]:
         return {"likeness": 1.0, "removed": [], "added": []}
-    sections = [list(_placed(0, tree["sections"])) for tree in (before, after)]
-    paragraphs = [
-        [placed for start, section in side for placed in _placed(start, section["paragraphs"])]
-        for side in _unmatched(*sections)
-    ]
-    removed, added = map(_spans, _unmatched(*paragraphs))
+    sides = [(0, before)], [(0, after)]
+    for children in (itemgetter("sections"), itemgetter("paragraphs"), _phrases):
+        sides = _unmatched(*[list(_opened(side, children)) for side in sides])
+    removed, added = map(_spans, sides)
     edited = sum(span["length"] for span in removed + added)
     whole = sum(section["length"] for section in before["sections"] + after["sections"])
     return {"likeness": 1 - edited / whole, "removed": removed, "added": added}
@@ -112,10 +122,20 @@ def _section(paragraphs: list[dict]) -> dict:
     }
 
 
-def _placed(start: int, nodes: list[dict]) -> Iterator[_Placed]:
-    for node in nodes:
-        yield start, node
-        start += node["length"]
+def _packed_phrase(phrase: str) -> bytes:
+    return _PACKED_PHRASE.pack(xxh3_64_digest(phrase.encode()), len(phrase))
+
+
+def _phrases(paragraph: dict) -> list[dict]:
+    unpacked = _PACKED_PHRASE.iter_unpack(paragraph["phrases"])
+    return [{"digest": digest, "length": length} for digest, length in unpacked]
+
+
+def _opened(nodes: list[_Placed], children: Callable[[dict], list[dict]]) -> Iterator[_Placed]:
+    for start, node in nodes:
+        for child in children(node):
+            yield start, child
+            start += child["length"]
 
 
 def _unmatched(left: list[_Placed], right: list[_Placed]) -> Iterator[list[_Placed]]:
@@ -123,17 +143,18 @@ def _unmatched(left: list[_Placed], right: list[_Placed]) -> Iterator[list[_Plac
     for ours, theirs in ((left, right), (right, left)):
         spare, rest = Counter(node["digest"] for _, node in theirs), []
         for start, node in ours:
-            spare[node["digest"]] -= 1
-            if spare[node["digest"]] < 0:
+            if spare.get(node["digest"]):
+                spare[node["digest"]] -= 1
+            else:
                 rest.append((start, node))
         yield rest
 
 
-def _spans(paragraphs: Iterable[_Placed]) -> list[dict]:
+def _spans(phrases: Iterable[_Placed]) -> list[dict]:
     spans: list[dict] = []
-    for start, paragraph in paragraphs:
+    for start, phrase in phrases:
         if spans and spans[-1]["start"] + spans[-1]["length"] == start:
-            spans[-1]["length"] += paragraph["length"]
+            spans[-1]["length"] += phrase["length"]
         else:
-            spans.append({"start": start, "length": paragraph["length"]})
+            spans.append({"start": start, "length": phrase["length"]})
     return spans
