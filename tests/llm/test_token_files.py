@@ -8,7 +8,7 @@ import pytest
 import zstandard
 
 from tests.comparison import assert_same_rows
-from tests.llm.made_up_texts import ODD_DOCUMENTS, documents, library_ids
+from tests.llm.made_up_texts import ODD_DOCUMENTS, documents, library_ids, prose
 from tillbook.llm.seekable import DamagedFile
 from tillbook.llm.settings import TRAINING_TOKENIZER
 from tillbook.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -38,6 +38,15 @@ def test_requested_documents_keep_their_start(spark, folder):
     assert_same_rows(read_token_files(spark, str(folder), [3, 40, 999]), expected)
 
 
+@pytest.mark.parametrize("frequent_id", [None, 7])
+def test_frequent_id_is_divided_among_the_files(spark, tmp_path, frequent_id):
+    rows = [(frequent_id if number < 90 else number, prose(number, 20)) for number in range(120)]
+    path = str(tmp_path / "tokens")
+    files = write_token_files(documents(spark, rows), path, TRAINING_TOKENIZER, 2, files=6)
+    assert max(file.n_docs for file in files.collect()) <= 30
+    assert_same_rows(read_token_files(spark, path), in_file_order(rows, 2))
+
+
 def test_plain_zstandard_sees_the_bare_ids(folder):
     content = b"".join(path.read_bytes() for path in sorted(folder.glob("*.zst")))
     stream = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True)

@@ -29,6 +29,7 @@ from tillbook.sources.filesystem import SharedPath
 
 _SUFFIX = ".tokens.zst"
 _COMPLETE = "_SUCCESS"
+_BORDER_CHARS = 64
 
 
 def write_token_files(
@@ -69,7 +70,9 @@ def write_token_files(
             writer.finish()
         yield [path], [len(doc_ids)], [n_tokens]
 
-    ranges = rows.repartitionByRange(files or max(rows.rdd.getNumPartitions(), 1), "doc_id")
+    # The opening words sort as the texts do, so they can divide a frequent id among several files.
+    borders = "doc_id", F.substring("text", 1, _BORDER_CHARS)
+    ranges = rows.repartitionByRange(files or max(rows.rdd.getNumPartitions(), 1), *borders)
     in_order = ranges.sortWithinPartitions("doc_id", "text")
     schema = "path string, n_docs long, n_tokens long"
     written = materialize(map_partitions(in_order, write, schema))
