@@ -2,7 +2,8 @@
 
 Pieces of similar length are the rows of one padded matrix of ids. In each step every row merges
 its leftmost pair of the lowest rank and closes the gap; rows without such a pair leave the matrix.
-The ids are those that tiktoken gives for ordinary text.
+The ids are those that tiktoken gives for ordinary text. Letters and digits are those that the regex
+package knows, so a character newer than tiktoken's edition of Unicode may be split differently.
 """
 
 from __future__ import annotations
