@@ -13,15 +13,18 @@ import threading
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.functions.names import quoted, sql_string
-from tillbook.session import is_scratch
+from tillbook.session import is_scratch, run_together
 
 # A table of several folders is declared with this partition column, which numbers them.
 FOLDER_NUMBER = "_folder"
+# A statement can move only one partition, so this many run side by side.
+_MOVERS = 8
 
 _lock = threading.Lock()
 _log = logging.getLogger(__name__)
@@ -124,14 +127,18 @@ def _point_partitions(spark: SparkSession, name: str, folders: dict[str, str]) -
         pairs = (part.split("=") for part in partition.split("/"))
         return f"PARTITION ({', '.join(f'{key} = {sql_string(value)}' for key, value in pairs)})"
 
+    def move(partitions: list[str]) -> None:
+        for each in partitions:
+            spark.sql(f"ALTER TABLE {name} {clause(each)} SET LOCATION {sql_string(folders[each])}")
+
     declared = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     earlier = _pointed_at.pop(name, {})
     if added := folders.keys() - declared:
         clauses = (f"{clause(each)} LOCATION {sql_string(folders[each])}" for each in added)
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
-    for each in declared & folders.keys():
-        if earlier.get(each) != folders[each]:
-            spark.sql(f"ALTER TABLE {name} {clause(each)} SET LOCATION {sql_string(folders[each])}")
+    if moved := [each for each in declared & folders.keys() if earlier.get(each) != folders[each]]:
+        shares = filter(None, (moved[first::_MOVERS] for first in range(_MOVERS)))
+        run_together(spark, *[partial(move, share) for share in shares])
     if dropped := declared - folders.keys():
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(clause, dropped))}")
     _pointed_at[name] = folders
