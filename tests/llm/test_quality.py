@@ -147,3 +147,12 @@ def test_verdicts_match_their_definition_and_the_labels(spark, medium_sample):
     shares = labelled.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
     kept = dict(shares.collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.3
+
+
+def test_rules_judge_documents_that_are_not_in_the_trusted_corpus(spark, medium_sample):
+    docs, labels = (read_table(spark, medium_sample, name) for name in ("documents", "labels"))
+    trusted = docs.join(labels.where(~is_held_out()).where("quality = 1"), "doc_id", "left_semi")
+    judged = QualityRules.fit(docs, trusted).judge(docs.where(is_held_out())).join(labels, "doc_id")
+    shares = judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
+    kept = dict(shares.collect())
+    assert kept[1] >= 0.99 and kept[0] <= 0.1
