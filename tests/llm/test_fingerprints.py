@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.made_up_texts import ODD_DOCUMENTS, documents, prose
-from tillbook.llm.fingerprints import build_tree, compare, compare_trees, fingerprint, merkle_tree
+from tillbook.llm.fingerprints import (
+    build_tree,
+    compare,
+    compare_trees,
+    compare_versions,
+    fingerprint,
+    merkle_tree,
+)
 
 LINES = [f"Zeile {number}: {prose(number, 8)} 🙂\n" for number in range(200)]
 
@@ -72,6 +79,15 @@ def test_likeness_is_a_symmetric_share(one, other):
     assert (there["removed"], there["added"]) == (back["added"], back["removed"])
 
 
+def test_versions_compare_as_their_stored_trees_do(spark):
+    docs = documents(spark, ODD_DOCUMENTS)
+    versions = (F.col("text"), F.substring("text", 1, 300), F.lit(None).cast("string"))
+    tree, others = merkle_tree("text"), map(merkle_tree, versions)
+    expected = F.array(*[F.struct(other["root"], compare(tree, other)) for other in others])
+    rows = docs.select(compare_versions("text", *versions), F.struct(tree["root"], expected))
+    assert [found == wanted for found, wanted in rows.collect()] == [True] * len(ODD_DOCUMENTS)
+
+
 def test_odd_documents_in_spark(spark):
     trees = fingerprint(documents(spark, ODD_DOCUMENTS))
     tree = F.col("tree")

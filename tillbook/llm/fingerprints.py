@@ -37,6 +37,9 @@ COMPARISON_TYPE = """struct<
     removed: array<struct<start: long, length: long>>,
     added: array<struct<start: long, length: long>>
 >"""
+VERSIONS_TYPE = f"""struct<
+    root: string, versions: array<struct<root: string, changes: {COMPARISON_TYPE}>>
+>"""
 
 PARAGRAPHS_PER_SECTION = 8
 
@@ -76,6 +79,21 @@ def compare(before: Column, after: Column) -> Column:
     return row_by_row(compare_trees, COMPARISON_TYPE, before, after)
 
 
+def compare_versions(text: Column | str, *versions: Column | str) -> Column:
+    """The root of a text, and each version's root and ``changes`` from it, as ``VERSIONS_TYPE``.
+
+    This equals :func:`compare` on the texts' trees, but the trees never leave the Python worker.
+    A null text or version counts as empty.
+    """
+
+    def compare_row(*texts: str) -> dict:
+        first, *others = map(build_tree, texts)
+        found = [{"root": tree["root"], "changes": compare_trees(first, tree)} for tree in others]
+        return {"root": first["root"], "versions": found}
+
+    return row_by_row(compare_row, VERSIONS_TYPE, *map(whole_text, (text, *versions)))
+
+
 def build_tree(text: str) -> dict:
     sections, paragraphs = [], []
     for paragraph in _PARAGRAPH.findall(text):
