@@ -116,6 +116,15 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark):
     assert_same_rows(both, expected)
 
 
+def test_byte_pairs_equal_the_library_across_unicode():
+    codec, library = ours_and_theirs(CODEC_RANKS)
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 61)]
+    # The apostrophe joins a symbol, but begins a contraction after a letter or digit.
+    texts = [f"a{chr(point)}'s" for point in points]
+    found = IdFormat.LIST.column(*codec.ids(pa.array(texts))).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != library(text)] == []
+
+
 def test_heap_and_matrix_make_the_same_merges(monkeypatch):
     codec = ours_and_theirs(CODEC_RANKS)[0]
     texts = [*filter(None, ODD_TEXTS), "a" * 37, prose(5).replace(" ", "")]

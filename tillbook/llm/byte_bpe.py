@@ -2,8 +2,8 @@
 
 Pieces of similar length are the rows of one padded matrix of ids. In each step every row merges
 its leftmost pair of the lowest rank and closes the gap; rows without such a pair leave the matrix.
-The ids are those that tiktoken gives for ordinary text. Letters and digits are those that the regex
-package knows, so a character newer than tiktoken's edition of Unicode may be split differently.
+The ids are those that tiktoken gives for ordinary text. That library encodes no document here; it
+is only asked, once, which characters its edition of Unicode has, so that texts are split alike.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ import heapq
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.llm.batches import batched, byte_view, list_view, map_texts, strings_between
@@ -32,6 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WIDEST_MATRIX = 1024
 
 _PADDING = _NO_MERGE = np.iinfo(np.int32).max
+_NEVER_ASSIGNED = "\uffff"
 
 
 def encode(
@@ -61,7 +63,7 @@ class ByteBpe(Encoder):
 
     def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__(vocabulary)
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._too_new = regex.compile(pattern), _too_new_characters()
 
     @classmethod
     def load(cls, ranks: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -72,7 +74,7 @@ class ByteBpe(Encoder):
         return max(self._ranks.values()) + 1
 
     def encode_each(self, texts: list[str]) -> list[bytes]:
-        matches = [[piece.encode() for piece in self._pattern.findall(text)] for text in texts]
+        matches = [[piece.encode() for piece in self._split(text)] for text in texts]
         ids = dict(self._encode_pieces({piece for pieces in matches for piece in pieces}))
         return [b"".join([ids[piece] for piece in pieces]) for pieces in matches]
 
@@ -115,6 +117,13 @@ class ByteBpe(Encoder):
         left, right, merged = np.array(splits, np.int32).reshape(-1, 3).T
         return IntegerTable(_pair_keys(left, right), merged, default=_NO_MERGE)
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern, which sees characters that are too new as unassigned."""
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = "".join(_NEVER_ASSIGNED if char in self._too_new else char for char in text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
         buckets = defaultdict(list)
         for piece in pieces:
@@ -155,6 +164,16 @@ class ByteBpe(Encoder):
             ranks[rows, at] = self._merges[_pair_keys(merged, ids[rows, at + 1])]
 
 
+@cache
+def _too_new_characters() -> frozenset[str]:
+    """The characters that the regex package knows and tiktoken still takes for unassigned."""
+    every = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    # Without merges, the ids are the bytes of whatever the pattern matches.
+    ranks = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return frozenset(bytes(sieve.encode_ordinary(regex.sub(r"\p{Cn}+", "", every))).decode())
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
