@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.llm.made_up_texts import ODD_DOCUMENTS, documents, prose
 from tests.made_up_feeds import frame
 from tillbook.llm import jobs
 from tillbook.llm.context_tree import SYMBOL_BITS, grams_of
-from tillbook.llm.language_id import LanguageModel
+from tillbook.llm.language_id import GRAMS_PER_PASS, LanguageModel
 from tillbook.llm.stages import read_table
 
 OTHER_SYLLABLES = ("öz", "gry", "wä", "chen", "bü")
@@ -53,12 +54,13 @@ def test_code_lengths_are_those_of_method_c_with_exclusion(spark, order):
     texts = ["", "\x00", prose(9), prose(9, syllables=OTHER_SYLLABLES), "the 東京 qq!"]
     corpora = [[text for lang, text in TRAINING if lang == own and text] for own in ("aa", "bb")]
     expected = [[plain_bits(corpus, text, order) for corpus in corpora] for text in texts]
-    assert list(model.trees) == ["aa", "bb"]
-    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
+    assert model.passes(GRAMS_PER_PASS) == [["aa", "bb"]]
+    found = model.forest(["aa", "bb"]).code_lengths(pa.array(texts))
+    assert found == pytest.approx(np.array(expected))
 
 
 def test_pruned_tree_still_shares_out_a_probability_of_one(spark):
-    tree = fit(spark, TRAINING, min_share=0.005).trees["aa"]
+    tree = fit(spark, TRAINING, min_share=0.005).forest(["aa"]).trees["aa"]
     for gram in grams_of(pa.array(["the tamo ?x"]), 4)[0]:
         every_byte = (gram >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(1, 257)
         assert np.exp2(-tree.bits(every_byte)).sum() == pytest.approx(1)
@@ -74,6 +76,26 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_languag
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_languages_that_take_turns_give_the_result_of_one_pass(spark):
+    twin = [("zz", text) for language, text in TRAINING if language == "aa"]
+    model = fit(spark, TRAINING + twin)
+    docs = documents(spark, [*ODD_DOCUMENTS, (7, prose(9, syllables=OTHER_SYLLABLES))])
+    at_once = model.predict(docs).collect()
+    assert {row.lang_pred for row in at_once} == {"aa", "bb", "und"}
+    just_too_few = model.counts.count() - 1
+    for limit, passes in ((1, [["aa"], ["bb"], ["zz"]]), (just_too_few, [["aa", "bb"], ["zz"]])):
+        assert model.passes(limit) == passes
+        assert_same_rows(model.predict(docs, limit), at_once)
+    assert model.predict(documents(spark, []), just_too_few).collect() == []
+
+
+def test_stored_counts_predict_alike(spark, tmp_path):
+    model, docs = fit(spark, TRAINING), documents(spark, ODD_DOCUMENTS)
+    model.counts.write.parquet(str(tmp_path / "counts"))
+    stored = LanguageModel(spark.read.parquet(str(tmp_path / "counts")), model.order)
+    assert_same_rows(stored.predict(docs), model.predict(docs))
+
+
 def test_nothing_to_learn_from(spark):
     model = fit(spark, [])
     assert model.predict(documents(spark, [(1, "words")])).collect() == [(1, "und", 0.0, None)]

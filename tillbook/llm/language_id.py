@@ -1,12 +1,13 @@
 """Identify a text's language as the one whose model compresses it best.
 
 Spark counts the byte n-grams of all training texts. The counts are broadcast and give one context
-tree for each language, and every text is coded whole under each tree, without a shuffle.
+tree for each language, and every text is coded whole under each tree. No text is shuffled. If the
+trees are too many for one broadcast, they take turns in several passes over the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,17 +20,20 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import Columns, map_partitions, map_texts, sums_between, text_batches
 from tillbook.llm.context_tree import MAX_ORDER, ContextTree, grams_of, suffix_mask
 from tillbook.llm.texts import id_and_text, whole_text
+from tillbook.operators.joins import lookup, stack
 from tillbook.session import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+# As many as one language can have by default: 40 MB of counts.
+GRAMS_PER_PASS = 2_500_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The n-grams of each language, in alphabetical order, and how often each was seen."""
+    """A table of each ``lang``, ``gram`` and ``count``, which may be stored and used again."""
 
-    counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    counts: DataFrame
     order: int
 
     @classmethod
@@ -42,32 +46,73 @@ class LanguageModel:
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
-        counts = _frequent(materialize(_gram_counts(docs, order)), min_share).toArrow()
+        if min_share <= 0:
+            raise ValueError("Only a share above 0 bounds the size of a tree.")
+        counts = materialize(_gram_counts(docs, order))
+        return cls(materialize(_frequent(counts, min_share)), order)
+
+    def predict(self, docs: DataFrame, grams_per_pass: int = GRAMS_PER_PASS) -> DataFrame:
+        """Each row's ``doc_id``, ``lang_pred``, ``score`` and the winner's code length in ``bits``.
+
+        The score is the winner's probability if all languages are equally likely beforehand. A tie
+        goes to the first language in the alphabet. A text that is null or has no letter, and every
+        text if no language was learned, is ``und`` with score 0 and null bits.
+
+        One broadcast holds a single language or at most ``grams_per_pass`` n-grams. That number
+        only decides how the work is divided, never the result.
+        """
+        rows, passes = id_and_text(docs), self.passes(grams_per_pass)
+        if len(passes) == 1:
+            return self.forest(*passes).judge(rows, "doc_id")
+        rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        winners = stack(
+            materialize(self.forest(languages).judge(rows, "digest").dropDuplicates(["digest"]))
+            for languages in passes
+        )
+        return lookup(rows.drop("text"), _overall(winners), ["digest"]).drop("digest")
+
+    def passes(self, grams_per_pass: int) -> list[list[str]]:
+        """The languages in alphabetical order, cut into groups by their counted n-grams."""
+        passes, room = [[]], grams_per_pass
+        for language, grams in sorted(self.counts.groupBy("lang").count().collect()):
+            if grams > room and passes[-1]:
+                passes.append([])
+                room = grams_per_pass
+            passes[-1].append(language)
+            room -= grams
+        return passes
+
+    def forest(self, languages: Sequence[str]) -> Forest:
+        """Fetch the counts of some of the learned languages."""
+        counts = self.counts.where(F.col("lang").isin(*languages)).toArrow()
         by_language = {}
-        for language in sorted(counts["lang"].unique().to_pylist()):
+        for language in sorted(languages):
             own = counts.filter(pc.field("lang") == language)
             by_language[language] = own["gram"].to_numpy(), own["count"].to_numpy()
-        return cls(by_language, order)
+        return Forest(by_language, self.order)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The n-grams of some languages, in alphabetical order, and how often each was seen."""
+
+    counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    order: int
 
     @cached_property
     def trees(self) -> dict[str, ContextTree]:
         """Built where they are used, since they are ten times the size of the counts."""
         return {language: ContextTree(*own, self.order) for language, own in self.counts.items()}
 
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``lang_pred``, ``score`` and the winner's code length in ``bits``.
+    def judge(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each row's ``key`` and the winner among these languages for its ``text``."""
+        forest = rows.sparkSession.sparkContext.broadcast(self)
 
-        The score is the winner's probability if all languages are equally likely beforehand. A tie
-        goes to the first language in the alphabet. A text that is null or has no letter, and every
-        text if no language was learned, is ``und`` with score 0 and null bits.
-        """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        def decide(keys: pa.Array, texts: pa.Array) -> Columns:
+            return keys, *forest.value._decide(texts)
 
-        def decide(ids: pa.Array, texts: pa.Array) -> Columns:
-            return ids, *model.value._decide(texts)
-
-        schema = "doc_id long, lang_pred string, score double, bits double"
-        return map_texts(id_and_text(docs), decide, schema)
+        schema = f"{key} {dict(rows.dtypes)[key]}, lang_pred string, score double, bits double"
+        return map_texts(rows.select(key, "text"), decide, schema)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (row) in each language (column)."""
@@ -92,6 +137,22 @@ class LanguageModel:
         )
 
 
+def _overall(winners: DataFrame) -> DataFrame:
+    """The best of each text's winners. A winner's score tells how likely its whole pass is."""
+    ranked = F.sort_array(F.collect_list(F.struct("bits", "lang_pred", "score")))
+    odds = "try_divide(pow(2, ranked[0].bits - winner.bits), winner.score)"
+    return (
+        winners.groupBy("digest")
+        .agg(ranked.alias("ranked"))
+        .selectExpr(
+            "digest",
+            "ranked[0].lang_pred AS lang_pred",
+            f"coalesce(1 / reduce(ranked, 0D, (total, winner) -> total + {odds}), 0D) AS score",
+            "ranked[0].bits AS bits",
+        )
+    )
+
+
 def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     """Tasks count only the longest n-grams; the shorter ones are sums over these."""
 
