@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.made_up_texts import ODD_DOCUMENTS, documents, library_ids
-from tillbook.llm.packing import assemble_sequences, cut_pieces, pack
+from tillbook.llm.packing import assemble_sequences, cut_pieces, index_runs, pack
 from tillbook.llm.packing_plan import fix_dominant_sets, plan_packing
 from tillbook.llm.settings import TRAINING_TOKENIZER
 from tillbook.session import materialize
@@ -79,6 +79,26 @@ def test_plan_stays_small_for_a_trillion_pieces():
     assert len(plan_packing(histogram, 512)) < 5000
 
 
+def test_pieces_of_a_frequent_length_meet_few_of_its_many_runs():
+    histogram = dict.fromkeys(range(300, 500), 10**6) | {3: 10**10}
+    runs = plan_packing(histogram, 512)
+    assert sum(run.length == 3 for run in runs) > 150
+    index = index_runs(runs)
+    assert len(index) <= 2 * len(runs)
+    assert sum(index["stride"].to_pylist()) <= 2 * sum(histogram.values())
+
+
+def test_frequent_length_fills_the_room_that_all_others_leave(spark):
+    length = "if(id < 60, 33 + id div 2, 2) AS length"
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "0 AS piece", length)
+    packed, loads = pack(pieces, 64).collect(), defaultdict(int)
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == loads[row.sequence_id]
+        loads[row.sequence_id] += row.length
+    assert sorted(row.doc_id for row in packed) == list(range(1000))
+    assert sorted(loads.values()) == sorted(best_fit_loads([row.length for row in packed], 64))
+
+
 @pytest.mark.parametrize("length", [None, 0, 61])
 def test_impossible_length_is_refused(length):
     with pytest.raises(ValueError, match="between 1 and 60"):

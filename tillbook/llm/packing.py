@@ -6,11 +6,11 @@ possible length. Spark then numbers the pieces of each length and looks up their
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Columns, map_texts, offsets_of, owners
@@ -56,12 +56,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     lengths = stored.select("key", "row.doc_id", "row.piece", "row.length")
     histogram = dict(lengths.groupBy("length").count().limit(capacity + 1).collect())
-    runs = _run_table(pieces.sparkSession, plan_packing(histogram, capacity))
+    runs = pieces.sparkSession.createDataFrame(index_runs(plan_packing(histogram, capacity)))
 
     numbered = running_totals(lengths, ["length"], ["doc_id", "piece", "key"], {"nth": F.lit(1)})
     # At worst the plan has a few times capacity ** 1.5 runs, whatever the size of the corpus.
     places = (
-        numbered.join(F.broadcast(runs), "length")
+        numbered.join(F.broadcast(runs.select("length", "stride").distinct()), "length")
+        .selectExpr("key", "length", "nth", "(nth - 1) div stride AS part")
+        .join(F.broadcast(runs), ["length", "part"])
         .withColumn("slot", F.col("nth") - F.col("pieces_before") - 1)
         .where("slot >= 0 AND slot < sequences * per_sequence")
         .selectExpr(
@@ -92,12 +94,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _run_table(spark: SparkSession, runs: list[Run]) -> DataFrame:
-    """The runs, each with the number of pieces of its length that earlier runs hold."""
-    rows, placed = [], Counter()
+def index_runs(runs: list[Run]) -> pa.Table:
+    """The runs, each with the ``pieces_before`` it of its length, under every ``part`` it touches.
+
+    A frequent length may have thousands of runs. Its pieces are cut into as many parts, ``stride``
+    pieces each, so that a piece is held against about two runs on average instead of all.
+    """
+    rows, by_length = [], defaultdict(list)
     for run in runs:
-        rows.append((*run, placed[run.length]))
-        placed[run.length] += run.pieces
-    names = [*Run._fields, "pieces_before"]
-    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
-    return spark.createDataFrame(pa.table(list(columns), names))
+        by_length[run.length].append(run)
+    for alike in by_length.values():
+        edges = offsets_of([run.pieces for run in alike]).tolist()
+        stride = -(-edges[-1] // len(alike))
+        for run, before in zip(alike, edges):
+            parts = range(before // stride, (before + run.pieces - 1) // stride + 1)
+            rows += [(*run, before, stride, part) for part in parts]
+    names = [*Run._fields, "pieces_before", "stride", "part"]
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
