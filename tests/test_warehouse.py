@@ -33,8 +33,9 @@ def test_files_and_catalog_agree_after_each_kind_of_write(spark, tmp_path, prefi
     warehouse.compact(TABLE)
     assert ids(warehouse.read(TABLE)) == ids(spark.table(prefix + TABLE)) == [2, 3, 11]
     live = warehouse.read(TABLE).inputFiles()
-    superseded = [folder.rpartition("/")[2] for folder in warehouse.superseded_folders(TABLE)]
-    assert len(superseded) == (2 if by else 3)
+    superseded = [folder.partition("=")[2] for folder in warehouse.superseded_folders(TABLE)]
+    # Of the second write, a partitioned table keeps one partition and has replaced the other.
+    assert ["/" in folder for folder in superseded] == [False, bool(by), False]
     assert not any(folder in path for folder in superseded for path in live)
 
 

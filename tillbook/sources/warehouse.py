@@ -226,10 +226,14 @@ class Warehouse:
             self._declare(table, self.manifest(table))
 
     def superseded_folders(self, table: str) -> list[str]:
-        """Folders of replaced and failed writes, for a retention policy to clear."""
-        home = self._home(table)
-        live = {folder.partition("/")[0] for folder in self.manifest(table).folders}
-        return [str(home / name) for name in home.names() if name not in {_MANIFESTS, *live}]
+        """Folders of replaced tables, replaced partitions and failed writes, to be cleared."""
+        home, live = self._home(table), self.manifest(table).folders
+        partitioned = {folder.partition("/")[0] for folder in live} - live.keys()
+        found = []
+        for write in home.names():
+            inside = [f"{write}/{name}" for name in (home / write).names() if "=" in name]
+            found += inside if write in partitioned else [write]
+        return [str(home / name) for name in found if name != _MANIFESTS and name not in live]
 
     def _home(self, table: str) -> SharedPath:
         return self.root / table.replace(".", "/", 1)
