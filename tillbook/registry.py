@@ -18,7 +18,8 @@ from tillbook.reports import jobs as reports
 Job = Callable[..., DataFrame]
 
 
-def _public_functions(module: ModuleType) -> dict[str, Job]:
+def public_functions(module: ModuleType) -> dict[str, Job]:
+    """The functions that a module defines itself and does not hide, by name."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -29,12 +30,12 @@ def _public_functions(module: ModuleType) -> dict[str, Job]:
 
 
 JOBS_BY_TOPIC = {
-    "Layers": _public_functions(layers),
-    "Single steps": _public_functions(steps),
-    "Audits": _public_functions(audits),
-    "Reports": _public_functions(reports),
-    "Incremental loads": _public_functions(incremental),
-    "Models": _public_functions(models),
+    "Layers": public_functions(layers),
+    "Single steps": public_functions(steps),
+    "Audits": public_functions(audits),
+    "Reports": public_functions(reports),
+    "Incremental loads": public_functions(incremental),
+    "Models": public_functions(models),
 }
 JOBS = {name: job for jobs in JOBS_BY_TOPIC.values() for name, job in jobs.items()}
 
