@@ -11,7 +11,7 @@ from tillbook import feeds
 from tillbook.audits.profiles import value_counts
 from tillbook.feeds import CUSTOMERS, PRODUCTS, RETURNS, SALES, Feed
 from tillbook.functions.arithmetic import or_zero
-from tillbook.functions.labels import lookup_form, to_code
+from tillbook.functions.labels import lookup_form, loose_id
 from tillbook.operators.joins import lookup, matching, not_matching, stack
 from tillbook.operators.spelling import nearest_spellings
 from tillbook.session import materialize
@@ -69,7 +69,7 @@ def orphan_ids(raw: Mapping[Feed, DataFrame]) -> DataFrame:
         for child, parent in RELATIONS
         for feed in (child, parent)
     ).where("id IS NOT NULL")
-    loose = F.nullif(F.ltrim(to_code(F.col("id")), F.lit("0")), F.lit(""))
+    loose = loose_id(F.col("id"))
     orphans = materialize(
         ids.groupBy("relation", "id")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feeds import FEEDS
 from tillbook.incremental.deliveries import MissingHistory
+from tillbook.incremental.erasure import erase_customers
 from tillbook.incremental.fact_updates import backfill_from_silver
 from tillbook.incremental.merges import MERGED_TABLES, merge_extracts
 from tillbook.incremental.rollback import withdraw_deliveries
@@ -106,6 +107,12 @@ def withdraw(args: Namespace) -> DataFrame:
     return control_totals(warehouse)
 
 
+def erase(args: Namespace) -> None:
+    """Erase expired customers from all tables, and list the old folders that must be cleared."""
+    for folder in erase_customers(_warehouse(args), args.cutoff):
+        print(folder)
+
+
 def stream(args: Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     start = STREAMS[args.table]
@@ -253,6 +260,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("end", type=datetime.fromisoformat, help="the first one that stays")
     command.add_argument("--feeds", nargs="+", choices=names, default=names)
 
+    command = add(erase, stored)
+    command.add_argument("cutoff", type=date.fromisoformat, help="customers heard of since stay")
+
     command = add(stream, loading, stored, cleaning)
     command.add_argument("table", choices=STREAMS)
     command.add_argument("landing_dir", help="holds a folder for each feed")

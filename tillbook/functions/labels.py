@@ -18,6 +18,11 @@ def to_code(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
+def loose_id(text: Column) -> Column:
+    """An id in upper case, without outer spaces and leading zeros; null if nothing is left."""
+    return F.nullif(F.ltrim(to_code(text), F.lit("0")), F.lit(""))
+
+
 def translate(text: Column, dictionary: Mapping[str, object]) -> Column:
     """The dictionary's entry for the text's lookup form, or null."""
     entries = F.create_map(*[F.lit(part) for entry in dictionary.items() for part in entry])

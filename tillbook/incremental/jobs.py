@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.feeds import FEEDS, PRODUCTS
+from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES
 from tillbook.incremental import star_schema
 from tillbook.incremental.change_feed import changes_since
 from tillbook.incremental.deliveries import FACT_FEEDS
+from tillbook.incremental.erasure import erase_customers, rows_by_customer
 from tillbook.incremental.fact_updates import backfill_months, fact_from_raw
 from tillbook.incremental.historic_costs import historic_margins
 from tillbook.incremental.latest import BY_FIRST_YEAR, CUSTOMERS_TABLE, ORDER_LINES_TABLE
@@ -26,10 +28,13 @@ from tillbook.incremental.product_versions import (
     versions_of,
 )
 from tillbook.incremental.rollback import withdraw_deliveries
+from tillbook.operators.joins import stack
 from tillbook.plans.fact import FACT_COLUMNS
-from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE
+from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, store_fact
 from tillbook.plans.refresh import refresh_from_extracts
+from tillbook.plans.silver import build_silver
 from tillbook.plans.tables import Tables, open_warehouse
+from tillbook.session import run_together
 from tillbook.sources.extracts import delivered_between
 
 Days = Sequence[date]
@@ -114,6 +119,29 @@ def delivery_rollback(
     return warehouse.read(FACT_TABLE).select(*FACT_COLUMNS)
 
 
+def customer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Erase customers not heard of since the cut-off, and count each layer's rows by customer id.
+
+    A warehouse without a fact table is first filled from the folder's extracts. The folders that
+    the erasure replaces are not deleted; ``Warehouse.superseded_folders`` lists them.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    if not warehouse.exists(FACT_TABLE):
+        raw = {feed: Tables(spark, data_dir).as_sent(feed) for feed in (*FACT_FEEDS, CUSTOMERS)}
+        loads = [partial(warehouse.replace, feed.bronze_table, raw[feed]) for feed in raw]
+        run_together(spark, *loads, partial(build_silver, warehouse, raw))
+        store_fact(warehouse)
+    erase_customers(warehouse, cutoff)
+    masters = CUSTOMERS.bronze_table, CUSTOMERS.silver_table
+    sales = SALES.bronze_table, SALES.silver_table, FACT_TABLE
+    return stack(rows_by_customer(warehouse, table) for table in masters + sales)
+
+
 def star_schema_load(
     spark: SparkSession,
     data_dir: str,

@@ -24,6 +24,8 @@ from tillbook.sources.warehouse import Warehouse
 
 STAR_FACT_TABLE = "star.fact_sales"
 STAR_FEEDS = (SALES, CUSTOMERS, PRODUCTS, RETURNS)
+# The key of the member that stands for a null id.
+NOBODY = 0
 
 
 class Dimension(NamedTuple):
@@ -42,10 +44,8 @@ class Dimension(NamedTuple):
         return f"{self.name}_key"
 
 
-DIMENSIONS = (
-    Dimension("product", PRODUCTS, "product_category"),
-    Dimension("customer", CUSTOMERS, "customer_segment"),
-)
+CUSTOMER_DIMENSION = Dimension("customer", CUSTOMERS, "customer_segment")
+DIMENSIONS = (Dimension("product", PRODUCTS, "product_category"), CUSTOMER_DIMENSION)
 
 
 def load_star(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
@@ -97,7 +97,7 @@ def _load_dimension(
     warehouse: Warehouse, dimension: Dimension, raw: DataFrame, fact: DataFrame
 ) -> None:
     feed, member, key = dimension.feed, dimension.feed.key, dimension.key
-    nobody = warehouse.spark.sql(f"SELECT string(NULL) AS {member}, 0L AS {key}")
+    nobody = warehouse.spark.sql(f"SELECT string(NULL) AS {member}, {NOBODY}L AS {key}")
     stored = warehouse.read_or_empty(dimension.table, nobody).select(member, key).union(nobody)
     ids = materialize(
         stack([stored, fact.select(member), raw.selectExpr(member, "true AS sent")])
