@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import stages
-from tillbook.session import materialize
+from tillbook.llm.packing import assemble_sequences
+from tillbook.llm.resumable import run_stages
+from tillbook.session import build_session, materialize
 
 STAGES = [
     ("quality_classifier", stages.keep_by_classifier),
@@ -25,3 +30,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus, going on where an earlier run stopped."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="keeps each stage's result for a later run")
+    parser.add_argument("output", help="a new folder for the training sequences")
+    args = parser.parse_args(argv)
+    results = run_stages(build_session(), STAGES, args.data_dir, args.work_dir)
+    for name, rows in results.items():
+        print(f"{name:<20}{rows.count():>16,} rows")
+    assemble_sequences(results["best_fit_packing"]).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
