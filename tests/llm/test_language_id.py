@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.made_up_texts import ODD_DOCUMENTS, documents, prose
 from tests.made_up_feeds import frame
-from tillbook.llm import jobs
+from tillbook.llm import jobs, language_id
 from tillbook.llm.context_tree import SYMBOL_BITS, grams_of
 from tillbook.llm.language_id import GRAMS_PER_PASS, LanguageModel
 from tillbook.llm.stages import read_table
@@ -59,13 +59,51 @@ def test_code_lengths_are_those_of_method_c_with_exclusion(spark, order):
     assert found == pytest.approx(np.array(expected))
 
 
-def test_pruned_tree_still_shares_out_a_probability_of_one(spark):
+def test_tree_with_rare_grams_shares_out_a_probability_of_one(spark):
     tree = fit(spark, TRAINING, min_share=0.005).forest(["aa"]).trees["aa"]
     for gram in grams_of(pa.array(["the tamo ?x"]), 4)[0]:
         every_byte = (gram >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(1, 257)
         assert np.exp2(-tree.bits(every_byte)).sum() == pytest.approx(1)
 
 
+def assert_plain_verdicts(found, training, docs, order):
+    languages = sorted({lang for lang, text in training if lang and text})
+    corpora = [[text for lang, text in training if lang == own and text] for own in languages]
+    for row, (doc_id, text) in zip(sorted(found.collect()), docs, strict=True):
+        bits = np.array([plain_bits(corpus, text, order) for corpus in corpora])
+        assert (row.doc_id, row.lang_pred) == (doc_id, languages[bits.argmin()])
+        assert row.bits == pytest.approx(bits.min(), rel=1e-9)
+        assert row.score == pytest.approx(1 / np.exp2(bits.min() - bits).sum())
+
+
+def test_copies_of_one_text_do_not_push_out_the_rest_of_their_language(spark):
+    ordinary = [("aa", "quick jumping foxes"), ("aa", prose(1))]
+    others = [("bb", "quiet jungle boxes"), ("bb", "muffins in pink cups")]
+    training = [*ordinary, *others, *[("aa", prose(2, 3000))] * 2]
+    docs = [(1, "quick jumping foxes"), (2, "quiet jungle boxes"), (3, prose(2, 50))]
+    found = fit(spark, training, min_share=0.001).predict(documents(spark, docs))
+    assert [row.lang_pred for row in sorted(found.collect())] == ["aa", "bb", "aa"]
+    assert_plain_verdicts(found, training, docs, 4)
+
+
+@pytest.mark.parametrize(("order", "min_share"), [(0, 0.05), (4, 0.005), (6, 1.0)])
+def test_rare_grams_are_coded_exactly_across_shards(spark, monkeypatch, order, min_share):
+    monkeypatch.setattr(language_id, "GRAMS_PER_SHARD", 1000)
+    monkeypatch.setattr(language_id, "GRAMS_PER_LANE", 100)
+    docs = list(enumerate(["w", prose(9), prose(9, syllables=OTHER_SYLLABLES), "the 東京 qq!"]))
+    found = fit(spark, TRAINING, order=order, min_share=min_share).predict(documents(spark, docs))
+    assert_plain_verdicts(found, TRAINING, docs, order)
+
+
+def test_share_that_is_broadcast_changes_no_row(spark):
+    twin = [("zz", text) for language, text in TRAINING if language == "aa"]
+    whole, docs = fit(spark, TRAINING + twin), documents(spark, ODD_DOCUMENTS)
+    split, expected = LanguageModel(whole.counts, whole.order, 0.005), whole.predict(docs).collect()
+    assert_same_rows(split.predict(docs), expected)
+    assert_same_rows(split.predict(docs.coalesce(1), grams_per_pass=10), expected)
+    assert split.predict(documents(spark, [])).collect() == []
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_language(spark):
     model = fit(spark, [("bb", prose(1)), ("aa", prose(1))])
     found = model.predict(documents(spark, ODD_DOCUMENTS)).drop("bits").collect()

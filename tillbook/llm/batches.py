@@ -125,6 +125,24 @@ def map_partitions(
     return rows.mapInArrow(apply, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_partitions`, but ``compute`` gets both sides' rows of one key at a time."""
+    _prepare(left.sparkSession)
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        parts = [pa.record_batch(list(columns), schema=fields) for columns in compute(ours, theirs)]
+        return pa.Table.from_batches(parts, fields)
+
+    return left.groupBy(*on).cogroup(right.groupBy(*on)).applyInArrow(apply, schema)
+
+
 def text_batches(
     batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[list[pa.Array]]:

@@ -1,8 +1,9 @@
 """Identify a text's language as the one whose model compresses it best.
 
-Spark counts the byte n-grams of all training texts. The counts are broadcast and give one context
-tree for each language, and every text is coded whole under each tree. No text is shuffled. If the
-trees are too many for one broadcast, they take turns in several passes over the corpus.
+Spark counts the byte n-grams of all training texts. All counts together give one context tree for
+each language, and every text is coded whole under each tree. Frequent n-grams are looked up in a
+broadcast, and the others are joined with the stored counts. No text is shuffled. If the languages
+are too many for one broadcast, they take turns in several passes over the corpus.
 """
 
 from __future__ import annotations
@@ -14,19 +15,35 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Columns, map_partitions, map_texts, sums_between, text_batches
-from tillbook.llm.context_tree import MAX_ORDER, ContextTree, grams_of, suffix_mask
+from tillbook.llm.batches import (
+    Columns,
+    lists_between,
+    map_cogroups,
+    map_partitions,
+    map_texts,
+    sums_between,
+    text_batches,
+)
+from tillbook.llm.context_tree import MAX_ORDER, SYMBOL_BITS, ContextTree, grams_of, suffix_mask
+from tillbook.llm.hashing import IntegerTable
 from tillbook.llm.texts import id_and_text, whole_text
 from tillbook.operators.joins import lookup, stack
 from tillbook.session import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+MIN_SHARE = 2e-6
 # As many as one language can have by default: 40 MB of counts.
 GRAMS_PER_PASS = 2_500_000
+# About how many counts a task of the join holds at once, and how many n-grams it codes with them.
+GRAMS_PER_SHARD = 250_000
+GRAMS_PER_LANE = 1_000_000
+
+_SHARD_MIXER = 2_654_435_761
+_VERDICT = "lang_pred string, score double, bits double"
 
 
 @dataclass(frozen=True)
@@ -35,21 +52,24 @@ class LanguageModel:
 
     counts: DataFrame
     order: int
+    min_share: float = MIN_SHARE
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, min_share: float = 2e-6) -> LanguageModel:
+    def fit(cls, docs: DataFrame, order: int = 4, min_share: float = MIN_SHARE) -> LanguageModel:
         """Count every byte of every ``text`` that has a ``lang``, after up to ``order`` bytes.
 
-        The trees vary in depth. They hold the n-grams that make up at least ``min_share`` of their
-        language's bytes, and a shorter context stands in for the others. At any size of corpus, a
-        language thus has at most ``(order + 1) / min_share``. One without any text is not learned.
+        All n-grams are kept. Only those that make up at least ``min_share`` of their language's
+        bytes are ever broadcast: at most ``(order + 1) / min_share`` for a language. The share
+        never changes the result. A language without any text is not learned.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
         if min_share <= 0:
-            raise ValueError("Only a share above 0 bounds the size of a tree.")
+            raise ValueError("Only a share above 0 bounds the size of a broadcast.")
         counts = materialize(_gram_counts(docs, order))
-        return cls(materialize(_frequent(counts, min_share)), order)
+        if (languages := counts.select("lang").distinct().count()) > MAX_LANGUAGES:
+            raise ValueError(f"The column lang has {languages} values, too many to be languages.")
+        return cls(counts, order, min_share)
 
     def predict(self, docs: DataFrame, grams_per_pass: int = GRAMS_PER_PASS) -> DataFrame:
         """Each row's ``doc_id``, ``lang_pred``, ``score`` and the winner's code length in ``bits``.
@@ -63,18 +83,16 @@ class LanguageModel:
         """
         rows, passes = id_and_text(docs), self.passes(grams_per_pass)
         if len(passes) == 1:
-            return self.forest(*passes).judge(rows, "doc_id")
+            return self._judge(rows, "doc_id", *passes, grams_per_pass)
         rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        winners = stack(
-            materialize(self.forest(languages).judge(rows, "digest").dropDuplicates(["digest"]))
-            for languages in passes
-        )
+        judged = (self._judge(rows, "digest", languages, grams_per_pass) for languages in passes)
+        winners = stack(materialize(each.dropDuplicates(["digest"])) for each in judged)
         return lookup(rows.drop("text"), _overall(winners), ["digest"]).drop("digest")
 
     def passes(self, grams_per_pass: int) -> list[list[str]]:
-        """The languages in alphabetical order, cut into groups by their counted n-grams."""
+        """The languages in alphabetical order, cut into groups by their frequent n-grams."""
         passes, room = [[]], grams_per_pass
-        for language, grams in sorted(self.counts.groupBy("lang").count().collect()):
+        for language, (grams, _) in sorted(self._sizes.items()):
             if grams > room and passes[-1]:
                 passes.append([])
                 room = grams_per_pass
@@ -91,6 +109,36 @@ class LanguageModel:
             by_language[language] = own["gram"].to_numpy(), own["count"].to_numpy()
         return Forest(by_language, self.order)
 
+    @cached_property
+    def _marked(self) -> DataFrame:
+        """The counts, and whether each is ``frequent`` by its share of the language's bytes."""
+        single_bytes = self.counts.where(F.col("gram") <= suffix_mask(1))
+        sizes = single_bytes.groupBy("lang").agg(F.sum("count").alias("bytes"))
+        frequent = F.col("count") >= F.col("bytes") * self.min_share
+        return self.counts.join(F.broadcast(sizes), "lang").withColumn("frequent", frequent)
+
+    @cached_property
+    def _sizes(self) -> dict[str, tuple[int, int]]:
+        """How many frequent n-grams each language has, and how many in all."""
+        sizes = self._marked.groupBy("lang").agg(F.count_if("frequent"), F.count("*"))
+        return {language: (frequent, total) for language, frequent, total in sizes.collect()}
+
+    def _judge(self, rows: DataFrame, key: str, languages: list[str], room: int) -> DataFrame:
+        """One pass. Whole trees are broadcast only if all their n-grams are frequent."""
+        sizes = [self._sizes[language] for language in languages]
+        if all(frequent == total for frequent, total in sizes):
+            return self.forest(languages).judge(rows, key)
+        commonest = (
+            self._marked.where("frequent")
+            .groupBy("gram")
+            .agg(F.sum("count").alias("count"))
+            .orderBy(F.desc("count"), "gram")
+            .limit(room // len(languages))
+        )
+        shards = -(-sum(total for _, total in sizes) // GRAMS_PER_SHARD)
+        forest = ShardedForest.of(self.counts, languages, self.order, shards)
+        return forest.judge(rows, key, forest.code_table(commonest))
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -111,30 +159,208 @@ class Forest:
         def decide(keys: pa.Array, texts: pa.Array) -> Columns:
             return keys, *forest.value._decide(texts)
 
-        schema = f"{key} {dict(rows.dtypes)[key]}, lang_pred string, score double, bits double"
+        schema = f"{key} {dict(rows.dtypes)[key]}, {_VERDICT}"
         return map_texts(rows.select(key, "text"), decide, schema)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (row) in each language (column)."""
         grams, offsets = grams_of(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        distinct, which = _distinct(grams)
         trees = self.trees.values()
         return np.column_stack([sums_between(t.bits(distinct)[which], offsets) for t in trees])
 
     def _decide(self, texts: pa.Array) -> Columns:
         if not self.trees:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        bits = self.code_lengths(texts)
-        fewest = bits.min(axis=1)
-        winners = np.array(list(self.trees), object)[bits.argmin(axis=1)]
-        score = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-        return (
-            np.where(has_letter, winners, UNDETERMINED),
-            score * has_letter,
-            pa.array(fewest, mask=~has_letter),
+        return _verdicts(list(self.trees), self.code_lengths(texts), _has_letter(texts))
+
+
+@dataclass(frozen=True)
+class CodeTable:
+    """The bits of some n-grams (columns) in each language (row). A last column holds zeros."""
+
+    grams: np.ndarray
+    bits: np.ndarray
+    order: int
+
+    @cached_property
+    def _columns(self) -> IntegerTable:
+        return IntegerTable(self.grams, np.arange(len(self.grams)), default=len(self.grams))
+
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's bits for the listed n-grams, then all other n-grams and the text of each."""
+        grams, offsets = grams_of(texts, self.order)
+        distinct, which = _distinct(grams)
+        columns = self._columns[distinct][which]
+        bits = np.column_stack([sums_between(own[columns], offsets) for own in self.bits])
+        rest = np.flatnonzero(columns == len(self.grams))
+        return bits, grams[rest], np.searchsorted(offsets, rest, "right") - 1
+
+
+@dataclass(frozen=True)
+class ShardedForest:
+    """Trees that stay in a table, divided into shards by the last two bytes of the contexts.
+
+    Every shard also has all contexts of fewer bytes. It thus holds each context that its n-grams
+    escape to, with all followers, and codes them exactly as the whole tree does.
+    """
+
+    branches: DataFrame
+    languages: list[str]
+    order: int
+    shards: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, languages: list[str], order: int, shards: int) -> ShardedForest:
+        everywhere, own = F.sequence(F.lit(0), F.lit(shards - 1)), F.array(_shard_column(shards))
+        homes = F.when(F.col("gram") <= suffix_mask(2), everywhere).otherwise(own)
+        branches = (
+            counts.where(F.col("lang").isin(*languages))
+            .withColumn("shard", F.explode(homes))
+            .groupBy("shard", "lang")
+            .agg(F.sort_array(F.collect_list(F.struct("gram", "count"))).alias("counted"))
+            .select("shard", "lang", "counted.gram", "counted.count")
+        )
+        return cls(materialize(branches), sorted(languages), order, shards)
+
+    def code_table(self, grams: DataFrame) -> CodeTable:
+        """Fetch the code lengths of each ``gram``."""
+        order = self.order
+
+        def code(branches: pa.Table, wanted: pa.Table) -> Iterator[Columns]:
+            own, trees = wanted["gram"].to_numpy(), _trees_of(branches, order)
+            yield _one_list(own), _one_list(np.column_stack([t.bits(own) for t in trees]).ravel())
+
+        wanted = grams.select(_shard_column(self.shards).alias("shard"), "gram")
+        schema = "grams array<long>, bits array<double>"
+        coded = map_cogroups(self.branches, wanted, ["shard"], code, schema).toArrow()
+        bits = _flat(coded["bits"]).reshape(-1, len(self.languages))
+        return CodeTable(_flat(coded["grams"]), np.pad(bits, [(0, 1), (0, 0)]).T.copy(), order)
+
+    def judge(self, rows: DataFrame, key: str, known: CodeTable) -> DataFrame:
+        """Like :meth:`Forest.judge`. The more n-grams are ``known``, the fewer are shuffled."""
+        languages, batches = self.languages, materialize(self._batches(rows, key, known))
+
+        def decide(batch: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+            bits = _flat(batch["bits"]).reshape(-1, len(languages)).copy()
+            # Adding in a fixed order gives equal texts equal bits, and keeps ties.
+            answers = answers.sort_by("shard")
+            more = _flat(answers["bits"]).reshape(-1, len(languages))
+            np.add.at(bits, _flat(answers["texts"]), more)
+            keys = batch["keys"].combine_chunks().flatten()
+            yield keys, *_verdicts(languages, bits, _flat(batch["has_letter"]))
+
+        answers = self._answers(batches.select("batch", F.inline("requests")))
+        schema = f"{key} {dict(rows.dtypes)[key]}, {_VERDICT}"
+        return map_cogroups(batches.drop("requests"), answers, ["batch"], decide, schema)
+
+    def _batches(self, rows: DataFrame, key: str, known: CodeTable) -> DataFrame:
+        """One row for each batch of texts, with the known bits and what it asks of each shard."""
+        table, shards = rows.sparkSession.sparkContext.broadcast(known), self.shards
+
+        def split(keys: pa.Array, texts: pa.Array) -> Columns:
+            bits, grams, owners = table.value.split(texts)
+            requests = list(_requests(grams, owners, shards))
+            return *map(_one_list, (keys, _has_letter(texts), bits.ravel())), [requests]
+
+        schema = (
+            f"keys array<{dict(rows.dtypes)[key]}>, has_letter array<boolean>, bits array<double>, "
+            "requests array<struct<shard: int, size: long, packed: binary>>"
         )
+        batches = map_texts(rows.select(key, "text"), split, schema)
+        return batches.withColumn("batch", F.monotonically_increasing_id())
+
+    def _answers(self, requests: DataFrame) -> DataFrame:
+        """The bits that each request adds to its texts. A busy shard is copied to several lanes."""
+        order = self.order
+
+        def answer(branches: pa.Table, asked: pa.Table) -> Iterator[Columns]:
+            trees = _trees_of(branches, order) if len(asked) else []
+            for request in asked.to_pylist():
+                grams, owners = _unpack(request["packed"], request["size"])
+                (distinct, which), (texts, owner) = _distinct(grams), _distinct(owners)
+                bits = np.column_stack([np.bincount(owner, t.bits(distinct)[which]) for t in trees])
+                yield [request["batch"]], [request["shard"]], *map(_one_list, (texts, bits.ravel()))
+
+        needed = F.ceil(F.sum("size") / GRAMS_PER_LANE).alias("lanes")
+        lanes = F.broadcast(materialize(requests.groupBy("shard").agg(needed)))
+        every_lane = F.expr("explode(sequence(0L, lanes - 1))")
+        one_lane = F.expr("pmod(xxhash64(batch), lanes)")
+        return map_cogroups(
+            self.branches.join(lanes, "shard").withColumn("lane", every_lane).drop("lanes"),
+            requests.join(lanes, "shard").withColumn("lane", one_lane).drop("lanes"),
+            ["shard", "lane"],
+            answer,
+            "batch long, shard int, texts array<long>, bits array<double>",
+        )
+
+
+def _shard_column(shards: int) -> Column:
+    """The shard of each ``gram``, as :func:`_shard_of` gives it in tasks."""
+    branch = F.shiftright("gram", SYMBOL_BITS).bitwiseAND(suffix_mask(2))
+    return (F.shiftright(branch * _SHARD_MIXER, 16) % shards).cast("int")
+
+
+def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    branch = (grams >> SYMBOL_BITS) & suffix_mask(2)
+    return (branch * _SHARD_MIXER >> 16) % shards
+
+
+def _trees_of(branches: pa.Table, order: int) -> list[ContextTree]:
+    """One shard's part of each tree, in the alphabetical order of the languages."""
+    ordered = branches.sort_by("lang")
+    return [
+        ContextTree(grams.values.to_numpy(), counts.values.to_numpy(), order)
+        for grams, counts in zip(ordered["gram"], ordered["count"], strict=True)
+    ]
+
+
+def _requests(grams: np.ndarray, owners: np.ndarray, shards: int) -> Iterator[dict]:
+    """The n-grams and their texts by shard. Gaps compress well when stored byte plane by plane."""
+    homes = _shard_of(grams, shards)
+    ordered = np.lexsort((grams, homes))
+    asked, starts = np.unique(homes[ordered], return_index=True)
+    for shard, own in zip(asked.tolist(), np.split(ordered, starts)[1:], strict=True):
+        pairs = np.column_stack([np.diff(grams[own], prepend=0), owners[own]]).astype("<i8")
+        packed = pa.compress(pairs.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+        yield {"shard": shard, "size": len(own), "packed": packed}
+
+
+def _unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a request, and the text of each."""
+    planes = np.frombuffer(pa.decompress(packed, 16 * size, "zstd"), np.uint8)
+    gaps, owners = planes.reshape(16, size).T.copy().view("<i8").T
+    return np.cumsum(gaps), owners
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's place among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return lists_between(values, np.array([0, len(values)]))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+
+
+def _verdicts(languages: list[str], bits: np.ndarray, has_letter: np.ndarray) -> Columns:
+    """Each text's winner, score and bits, from its bits in all languages."""
+    fewest = bits.min(axis=1)
+    winners = np.array(languages, object)[bits.argmin(axis=1)]
+    score = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
+    return (
+        np.where(has_letter, winners, UNDETERMINED),
+        score * has_letter,
+        pa.array(fewest, mask=~has_letter),
+    )
 
 
 def _overall(winners: DataFrame) -> DataFrame:
@@ -176,13 +402,3 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
         .groupBy("lang", "gram")
         .agg(total)
     )
-
-
-def _frequent(counts: DataFrame, min_share: float) -> DataFrame:
-    """Cut by share of the language's bytes. No n-gram is more frequent than its suffixes."""
-    single_bytes = counts.where(F.col("gram") <= suffix_mask(1))
-    sizes = materialize(single_bytes.groupBy("lang").agg(F.sum("count").alias("bytes")))
-    if (languages := sizes.count()) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has {languages} values, too many to be languages.")
-    sized = counts.join(F.broadcast(sizes), "lang")
-    return sized.where(F.col("count") >= F.col("bytes") * min_share).drop("bytes")
