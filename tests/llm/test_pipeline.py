@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tests.llm.made_up_texts import documents, library_ids, prose
 from tests.made_up_feeds import frame
 from tillbook.llm import jobs
 from tillbook.llm.settings import COUNTING_TOKENIZER, TRAINING_TOKENIZER
-from tillbook.llm.stages import read_table
+from tillbook.llm.stages import fit_rules, keep_by_classifier, keep_by_rules, read_table
 from tillbook.session import materialize
 
 CLEAN = [*[(number, prose(number)) for number in range(50)], (None, prose(50, 9000))]
@@ -48,6 +49,23 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert all(piece.ids_crc32 == zlib.crc32(piece.token_ids) for piece in pieces)
 
 
+def test_rules_know_the_words_of_junk_that_the_classifier_removed(spark, tmp_path):
+    def advert(seed, words):
+        # Spam made up for the test.
+        slogans = ("win", "cash", "bonus", "jackpot", "free", "now", "click", "prize")
+        return " ".join(Random(seed).choices(slogans, k=words))
+
+    spam = [(number + 200, f"{text} {text} {advert(number, 60)}") for number, text in JUNK]
+    tainted = [(400, f"{prose(70, 40)} {advert(0, 40)}")]
+    folder = write_tables(spark, tmp_path, CLEAN + JUNK + spam + tainted, LABELS)
+
+    docs = read_table(spark, folder, "documents")
+    left = materialize(keep_by_classifier(spark, docs, folder))
+    assert_same_rows(left, documents(spark, CLEAN + tainted))
+    assert fit_rules(spark, docs, folder).judge(left).where("base_failed").isEmpty()
+    assert_same_rows(keep_by_rules(spark, left, folder), documents(spark, CLEAN))
+
+
 @pytest.mark.parametrize("docs", [[], CLEAN[:2]], ids=["no documents", "no labels"])
 def test_pipeline_without_anything_to_learn_from(spark, tmp_path, docs):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, []))

@@ -1,7 +1,7 @@
 """The stages that turn raw documents into packed training data.
 
-A stage takes a session, the documents that are left and the folder with ``labels.parquet``. It
-learns whatever it needs from those documents alone. The filters return their input's columns.
+A stage takes a session, the documents that are left and the folder with ``labels.parquet`` and
+the unfiltered ``documents.parquet``. The filters return their input's columns.
 """
 
 from __future__ import annotations
@@ -39,8 +39,11 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Null and empty texts go. Repeated rows and null ids are judged by their text like any other.
     If no document is labelled good, the base rules decide alone.
+
+    The ratios are learned from all documents in the folder. What an earlier filter left is so like
+    the good documents that it no longer shows which words mark junk.
     """
-    return fit_rules(spark, docs, data_dir).keep(docs)
+    return fit_rules(spark, read_table(spark, data_dir, "documents"), data_dir).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
