@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.arithmetic import or_zero
 from tillbook.operators.itemsets import SMALL_BASKET, Baskets
-from tillbook.operators.joins import lookup, matching, stack
+from tillbook.operators.joins import broadcast_if_few, lookup, matching, stack
 from tillbook.operators.ordered import running_totals, top_k
 from tillbook.session import materialize, materialize_all
 
@@ -21,6 +22,8 @@ from tillbook.session import materialize, materialize_all
 MIN_COMMON_BUYERS = 3
 # A product's buyers are taken to have made this many more purchases in the overall proportions.
 PRIOR_PURCHASES = 50
+# A product's ties are fetched so many at a time. The offers are the same for any value.
+TIES_PER_PAGE = 128
 
 
 def recommend(
@@ -35,29 +38,76 @@ def recommend(
     A customer who has n products can rule out at most n entries of any ranking, so the first
     ``n + offers`` of each are sure to hold the best. ``small_basket`` only divides the work.
     """
-    earlier = sales.where(F.col("order_date") < trained_before)
-    histories = Baskets(earlier, "customer_id", "product_id", small_basket)
-    on_offer = _on_offer(histories, products)
+    earlier = sales.where(F.col("order_date") < trained_before).select("customer_id", "product_id")
+    numbers = _numbered(earlier)
+    purchases = lookup(earlier.dropna(), numbers, ["product_id"], "inner")
+    histories = Baskets(purchases, "customer_id", "product", small_basket)
+    active = matching(numbers, products.where("active_flag"), ["product_id"])
+    on_offer = _on_offer(histories, active)
     ties = _ties(histories, on_offer)
 
-    reach = F.col("size") + offers
-    popular = histories.sizes.withColumn("place", F.explode(F.sequence(F.lit(1), reach)))
-    purchases = lookup(histories.members, histories.sizes, ["basket"])
-    tied = lookup(purchases, ties.where("place = 1").select("item", "partners"), ["item"], "inner")
-    places = F.explode(F.sequence(F.lit(1), F.least(reach, "partners"))).alias("place")
-    entries = [
-        lookup(popular, on_offer, ["place"], "inner"),
-        lookup(tied.select("basket", "item", places), ties, ["item", "place"], "inner"),
-        histories.members.selectExpr("basket", "item AS product_id", "true AS owned"),
-    ]
+    owned = histories.members.selectExpr("basket", "item AS product", "true AS owned")
     scored = (
-        stack(entries)
-        .groupBy(F.col("basket").alias("customer_id"), "product_id")
+        stack([_contenders(histories, on_offer, ties, offers), owned])
+        .groupBy(F.col("basket").alias("customer_id"), "product")
         .agg(F.max("share").alias("score"), F.bool_or("owned").alias("owned"))
         .where("owned IS NULL")
     )
-    best = top_k(scored, ["customer_id"], [F.desc("score"), "product_id"], offers, "offer_rank")
-    return best.select("customer_id", "offer_rank", "product_id")
+    best = top_k(scored, ["customer_id"], [F.desc("score"), "product"], offers, "offer_rank")
+    return lookup(best, numbers, ["product"]).select("customer_id", "offer_rank", "product_id")
+
+
+def _numbered(sales: DataFrame) -> DataFrame:
+    """A ``product`` number for each id, which sorts like the id and is far smaller to shuffle."""
+    ids = materialize(sales.select("product_id").dropna().distinct())
+    ranked = running_totals(ids, [], ["product_id"], {"product": F.lit(1)})
+    return materialize(ranked.selectExpr("product_id", "int(product) AS product"))
+
+
+def _contenders(histories: Baskets, on_offer: DataFrame, ties: DataFrame, offers: int) -> DataFrame:
+    """The entries of the overall ranking and of the ties that reach a customer's bar."""
+    longest = histories.largest + offers
+    popular = broadcast_if_few(on_offer.where(F.col("place") <= longest), longest)
+    bars = _bars(histories, popular, ties, offers)
+    customer = ["basket", "reach", "bar"]
+    places = bars.select(*customer).distinct().selectExpr("*", "explode(sequence(1, reach)) place")
+    pages = bars.select(*customer, F.inline("sources")).select(
+        *customer,
+        "item",
+        F.expr(f"explode(sequence(0, least(reach, partners) DIV {TIES_PER_PAGE})) AS page"),
+    )
+    paged = ties.drop("partners").withColumn("page", F.expr(f"place DIV {TIES_PER_PAGE}"))
+    entries = [
+        lookup(places, popular, ["place"], "inner"),
+        lookup(pages, paged, ["item", "page"], "inner"),
+    ]
+    reaching = stack(entries).where("place <= reach AND share >= bar")
+    return reaching.select("basket", "product", "share")
+
+
+def _bars(histories: Baskets, popular: DataFrame, ties: DataFrame, offers: int) -> DataFrame:
+    """For each customer, a ``bar`` that ``offers`` products they lack are known to reach, or 0.
+
+    The overall ranking gives one, at the place ``reach``. The strongest ties of the customer's own
+    products mostly give a higher one. Only the ``sources`` among those products have a tie that
+    reaches it. A very long history comes in several rows, with the overall ranking's bar.
+    """
+    tie = F.struct("share", "product", "item", "partners")
+    strongest = lookup(histories.members, ties.where("place = 1"), ["item"])
+    listed = histories.in_blocks(strongest).agg(
+        F.collect_list("item").alias("owned"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("share"), tie)), asc=False).alias("ties"),
+    )
+    last = F.get(F.array_except("ties.product", "owned"), offers - 1)
+    its_share = F.try_element_at("ties.share", F.array_position("ties.product", last).cast("int"))
+    bar = or_zero(F.greatest("share", F.when(F.isnull("size"), its_share)))
+    reach = F.coalesce("size", F.size("owned")) + offers
+    return materialize(
+        lookup(listed.withColumn("place", reach), popular, ["place"])
+        .select("basket", F.col("place").alias("reach"), bar.alias("bar"), "ties")
+        .withColumn("ties", F.filter("ties", lambda each: each["share"] >= F.col("bar")))
+        .selectExpr("basket", "reach", "bar", "arrays_zip(ties.item, ties.partners) AS sources")
+    )
 
 
 def _ties(histories: Baskets, on_offer: DataFrame) -> DataFrame:
@@ -67,23 +117,22 @@ def _ties(histories: Baskets, on_offer: DataFrame) -> DataFrame:
         histories.frequent_pairs(MIN_COMMON_BUYERS).select("item_a", "item_b", "baskets"),
         purchases.groupBy("item").agg(F.sum(F.col("size") - 1).alias("others")),
     )
-    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, product_id)"
-    overall = on_offer.selectExpr("product_id", "share AS overall")
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, product)"
+    overall = on_offer.selectExpr("product", "share AS overall")
     share = f"(baskets + {PRIOR_PURCHASES} * overall) / (others + {PRIOR_PURCHASES}) AS share"
     directed = lookup(pairs.selectExpr(both_ways, "baskets"), others, ["item"])
     ties = (
-        lookup(directed, overall, ["product_id"], "inner")
+        lookup(directed, overall, ["product"], "inner")
         .where("baskets > others * overall")
-        .selectExpr("item", "product_id", share)
+        .selectExpr("item", "product", share)
     )
-    ranked = running_totals(ties, ["item"], [F.desc("share"), "product_id"], {"place": F.lit(1)})
+    ranked = running_totals(ties, ["item"], [F.desc("share"), "product"], {"place": F.lit(1)})
     return materialize(ranked.withColumnRenamed("place_total", "partners"))
 
 
-def _on_offer(histories: Baskets, products: DataFrame) -> DataFrame:
+def _on_offer(histories: Baskets, active: DataFrame) -> DataFrame:
     """The active products that someone bought, with their ``place`` and ``share`` by buyers."""
-    active = products.where("active_flag")
-    buyers = matching(histories.item_counts.toDF("product_id", "count"), active, ["product_id"])
+    buyers = matching(histories.item_counts.toDF("product", "count"), active, ["product"])
     amounts = {"place": F.lit(1), "buyers": F.col("count")}
-    ranked = running_totals(buyers, [], [F.desc("count"), "product_id"], amounts)
-    return materialize(ranked.selectExpr("product_id", "place", "count / buyers_total AS share"))
+    ranked = running_totals(buyers, [], [F.desc("count"), "product"], amounts)
+    return materialize(ranked.selectExpr("product", "place", "count / buyers_total AS share"))

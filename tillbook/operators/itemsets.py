@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import or_zero
-from tillbook.operators.joins import lookup, matching, stack
+from tillbook.functions.arithmetic import or_zero, sum_if
+from tillbook.operators.joins import broadcast_if_few, lookup, matching, stack
 from tillbook.operators.ordered import top_k
 from tillbook.session import materialize, materialize_all
 
 # These sizes decide how the work is spread. The counts are the same for any values.
-SMALL_BASKET = 32
+SMALL_BASKET = 1024
 MAX_SET_ASIDE = 16
 ITEMS_PER_BLOCK = 512
+PAIRS_PER_TASK = 1_000_000
+BESTSELLER_BASKETS = 100_000
 
 
 class Baskets:
@@ -24,17 +26,29 @@ class Baskets:
         item_counts: The number of ``baskets`` that hold each ``item``.
         sizes: The ``size`` of each ``basket``.
         total: The number of baskets.
+        largest: The size of the largest basket.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, small_basket: int = SMALL_BASKET):
-        self._small_basket = small_basket
         pairs = rows.select(basket, item).toDF("basket", "item")
         self.members = materialize(pairs.dropna().distinct())
         self.item_counts, self.sizes = materialize_all(
             self.members.groupBy("item").agg(F.count("*").alias("baskets")),
             self.members.groupBy("basket").agg(F.count("*").alias("size")),
         )
-        self.total = self.sizes.count()
+        is_large = F.col("size") > small_basket
+        overview = self.sizes.agg(
+            F.count("*"), or_zero(F.max("size")), F.count_if(is_large), _pairs_in(~is_large)
+        )
+        self.total, self.largest, large_count, self._small_pairs = overview.first()
+        self._large_sizes = broadcast_if_few(self.sizes.where(is_large), large_count)
+
+    def in_blocks(self, members: DataFrame) -> GroupedData:
+        """Group rows of a ``basket`` and an ``item`` by basket, and large baskets by ``block`` too.
+
+        The ``size`` of a group's basket is null if the basket is small and so forms one group.
+        """
+        return _in_blocks(lookup(members, self._large_sizes, ["basket"]))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
@@ -49,7 +63,10 @@ class Baskets:
         """
         depth = min(min_baskets - 1, MAX_SET_ASIDE)
         small, large = self._members_by_size(min_baskets, depth)
-        met = _count_meetings(small, large.where("NOT aside"))
+        paired = large.where("NOT aside")
+        remains = paired.groupBy("basket").agg(F.count("*").alias("size"))
+        pair_count = self._small_pairs + remains.agg(_pairs_in(F.lit(True))).first()[0]
+        met = _count_meetings(_partner_lists(small, paired), int(pair_count))
         candidates = materialize(met.where(F.col("met") + F.col("unseen") >= min_baskets))
         pairs = (
             lookup(candidates, _count_set_aside(candidates, large), ["item_a", "item_b"])
@@ -88,16 +105,15 @@ class Baskets:
     def _members_by_size(self, min_baskets: int, depth: int) -> tuple[DataFrame, DataFrame]:
         """The frequent items of the small baskets, and of the large ones, marked if ``aside``.
 
-        ``unseen`` is the number of baskets that the item sets aside in all.
+        ``unseen`` is how many of its ``baskets`` the item sets aside in all.
         """
-        is_large = F.col("size") > self._small_basket
-        sized = lookup(self.members, self.sizes.where("size > 1"), ["basket"], "inner")
-        in_large = matching(self.members, self.sizes.where(is_large), ["basket"])
+        is_large = F.isnotnull("size")
+        sized = lookup(self.members, self._large_sizes, ["basket"])
         frequent = lookup(
             self.item_counts.where(F.col("baskets") >= min_baskets),
-            in_large.groupBy("item").count(),
+            sized.where(is_large).groupBy("item").count(),
             ["item"],
-        ).select("item", F.least(or_zero("count"), F.lit(depth)).alias("unseen"))
+        ).select("item", "baskets", F.least(or_zero("count"), F.lit(depth)).alias("unseen"))
         members = lookup(sized, materialize(frequent), ["item"], "inner")
         large = members.where(is_large)
         largest = top_k(large, ["item"], [F.desc("size"), "basket"], depth, "place")
@@ -115,34 +131,71 @@ class Baskets:
         return held.select("basket", F.array_append("items", F.col("item")).alias("items"))
 
 
-def _count_meetings(small: DataFrame, large: DataFrame) -> DataFrame:
-    """How often two items ``met``, and in how many ``unseen`` baskets they may have besides.
+def _pairs_in(chosen: Column) -> Column:
+    return sum_if(chosen, F.expr("size / 2 * (size - 1)"))
+
+
+def _spread(rows: DataFrame, *by: str, at_least: int = 1) -> DataFrame:
+    """Shuffle rows that are about to multiply, which Spark would merge into too few tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, at_least), *by)
+
+
+def _block_count() -> Column:
+    return F.ceil(F.coalesce("size", F.lit(1)) / ITEMS_PER_BLOCK)
+
+
+def _in_blocks(members: DataFrame) -> GroupedData:
+    blocked = members.withColumn("block", F.pmod(F.xxhash64("item"), _block_count()))
+    return _spread(blocked, "basket", "block").groupBy("basket", "block", "size")
+
+
+def _partner_lists(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Each ``item`` of each basket with the commoner items in it, its ``partners``.
 
     What remains of a large basket is split over tasks in blocks.
     """
+    member = F.struct("baskets", "item", "unseen")
+    rarest_first = F.sort_array(F.collect_list(member)).alias("members")
     in_small = (
-        small.groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "unseen"))).alias("items"))
-        .select("items", F.posexplode("items").alias("index", "a"))
-        .selectExpr("a", "explode(slice(items, index + 2, size(items))) AS b")
-        .selectExpr("a.item AS item_a", "b.item AS item_b", "least(a.unseen, b.unseen) AS unseen")
+        _in_blocks(small)
+        .agg(rarest_first)
+        .select("members", F.col("members.item").alias("items"))
+        .select("items", F.posexplode("members").alias("index", "own"))
+        .selectExpr("own.*", "slice(items, index + 2, size(items)) AS partners")
+    )
+    every_block = F.explode(F.sequence(F.lit(0), _block_count() - 1)).alias("block")
+    in_large = (
+        _spread(large.select("basket", every_block, member.alias("own")), "basket", "block")
+        .join(_in_blocks(large).agg(rarest_first), ["basket", "block"])
+        .selectExpr("own.*", "filter(members, other -> other > own).item AS partners")
+    )
+    return stack([in_small, in_large])
+
+
+def _count_meetings(lists: DataFrame, pair_count: int) -> DataFrame:
+    """How often two items ``met``, and in how many ``unseen`` baskets they may have besides.
+
+    Most pairs meet once, so counting them before a shuffle would save little. The lists travel
+    instead, and an item's pairs exist only in the task that counts them. A bestseller has few
+    commoner partners and too many lists for one task, so its pairs are counted where they are.
+    """
+    is_bestseller = F.col("baskets") > BESTSELLER_BASKETS
+    gathered = _spread(lists.where(~is_bestseller), "item", at_least=pair_count // PAIRS_PER_TASK)
+    counts = stack(
+        part.select("item", "unseen", F.explode("partners").alias("partner"))
+        .groupBy("item", "partner")
+        .agg(F.count("*").alias("met"), F.max("unseen").alias("unseen"))
+        for part in (gathered, lists.where(is_bestseller))
     )
-    blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)
-    own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    firsts = large.select("basket", own_block, F.col("item").alias("item_a"), "unseen")
-    seconds = large.select("basket", every_block, F.col("item").alias("item_b"))
-    # The blocks are small before they are paired, so Spark would merge them into one task.
-    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = seconds.repartition(tasks, "basket", "block")
-    in_large = spread.join(firsts, ["basket", "block"]).where("item_a < item_b")
-    pairs = stack([in_small, in_large]).groupBy("item_a", "item_b")
-    return pairs.agg(F.count("*").alias("met"), F.max("unseen").alias("unseen"))
+    pair = ["least(item, partner) AS item_a", "greatest(item, partner) AS item_b"]
+    return counts.selectExpr(*pair, "met", "unseen")
 
 
 def _count_set_aside(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """In how many baskets that one of its items set aside each pair is ``found``."""
     aside = large.where("aside").groupBy("item").agg(F.collect_list("basket"))
+    pairs = pairs.where("unseen > 0")
     for side in "ab":
         item = f"item_{side}"
         pairs = lookup(pairs, aside.toDF(item, f"aside_{side}"), [item], "inner")
