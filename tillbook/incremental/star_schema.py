@@ -18,7 +18,9 @@ from tillbook.functions.arithmetic import or_zero, sums
 from tillbook.incremental.fact_updates import fact_from_raw
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.ordered import running_totals
+from tillbook.operators.routing import skewed_lookup
 from tillbook.plans.cleaning import clean_master
+from tillbook.plans.fact import MEASURES, line_measures, sample_lines
 from tillbook.session import materialize, run_together
 from tillbook.sources.warehouse import Warehouse
 
@@ -52,15 +54,16 @@ def load_star(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
     """Update both dimensions from all raw rows and replace the fact.
 
     The dimensions come first and never lose a member, so the stored fact's keys are valid at all
-    times, even after a stop.
+    times, even after a stop. The measures would double a row's size, so they are computed last.
     """
-    fact = materialize(fact_from_raw(raw[SALES], raw[PRODUCTS], raw[RETURNS]))
+    fact = materialize(fact_from_raw(raw[SALES], raw[PRODUCTS], raw[RETURNS]).drop(*MEASURES))
+    sample = sample_lines(fact)
     loads = [partial(_load_dimension, warehouse, each, raw[each.feed], fact) for each in DIMENSIONS]
     run_together(warehouse.spark, *loads)
     for dimension in DIMENSIONS:
         keys = warehouse.read(dimension.table).select(dimension.feed.key, dimension.key)
-        fact = lookup(fact, keys, [dimension.feed.key], nulls_match=True)
-    warehouse.replace(STAR_FACT_TABLE, fact)
+        fact = skewed_lookup(fact, keys, dimension.feed.key, sample, nulls_match=True)
+    warehouse.replace(STAR_FACT_TABLE, line_measures(fact))
 
 
 def members(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import quoted
-from tillbook.operators.joins import broadcast_if_few, lookup, matching, stack
+from tillbook.operators.joins import broadcast_if_few, lookup, stack
+from tillbook.operators.routing import is_large, sparse_matching, split_by_keys
 from tillbook.session import materialize
 
 
@@ -54,6 +55,21 @@ def deduplicate(
     return firsts.selectExpr(*[holders.get(name, "") + name for name in map(quoted, rows.columns)])
 
 
+def deduplicate_by_key(
+    rows: DataFrame, key: Sequence[str], ignore: Sequence[str], origin: DataFrame
+) -> DataFrame:
+    """:func:`deduplicate`, for rows whose ``key`` comes unchanged from ``origin`` and seldom twice.
+
+    A row that is alone with its key has no copy. So of a large table only the keys are shuffled,
+    and the rows of those that repeat.
+    """
+    if not is_large(origin):
+        return deduplicate(rows, ignore, origin)
+    repeated = materialize(origin.groupBy(*key).count().where("count > 1").select(*key))
+    suspects, singles = split_by_keys(rows, repeated, key)
+    return stack([singles, deduplicate(suspects, ignore, origin)])
+
+
 def _with_nulls(names: Sequence[str]) -> str:
     """Arguments for a hash, which would otherwise not tell in which column a null stands."""
     return ", ".join(f"{name}, isnull({name})" for name in names)
@@ -72,7 +88,7 @@ def new_rows(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> D
     record = f"struct({', '.join(compared)})"
     packed = [f"{record} AS _record", f"xxhash64({record}) AS _hash"]
     arrived = rows.selectExpr(*packed, *carried, "false AS _known")
-    again = matching(known.selectExpr(*packed, "true AS _known"), arrived, ["_hash"])
+    again = sparse_matching(known.selectExpr(*packed, "true AS _known"), arrived, ["_hash"])
     return (
         stack([arrived, again])
         .groupBy("_record")

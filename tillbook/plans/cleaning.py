@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import LINEAGE, RETURNS, SALES, TARGETS, Feed
 from tillbook.functions.names import quoted
-from tillbook.operators.duplicates import deduplicate, drop_conflicts
-from tillbook.operators.joins import confirmed_by, matching, not_refuted_by
+from tillbook.operators.duplicates import deduplicate, deduplicate_by_key, drop_conflicts
+from tillbook.operators.joins import confirmed_by, not_refuted_by
+from tillbook.operators.routing import sparse_matching
 from tillbook.operators.validation import keep_valid
 
 LINE = ("order_line_id",)
@@ -40,7 +41,7 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def clean_sales(raw: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
     """The distinct valid order lines. Differing rows that share a line id all stay."""
-    return deduplicate(valid_rows(raw, SALES), ignore, origin=raw)
+    return deduplicate_by_key(valid_rows(raw, SALES), LINE, ignore, origin=raw)
 
 
 def clean_master(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) -> DataFrame:
@@ -50,7 +51,7 @@ def clean_master(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) ->
 
 def sales_of_lines(raw_sales: DataFrame, lines: DataFrame) -> DataFrame:
     """The valid sales rows of the line ids in ``lines``. The many others are never parsed."""
-    return valid_rows(matching(raw_sales, lines, LINE), SALES)
+    return valid_rows(sparse_matching(raw_sales, lines, LINE), SALES)
 
 
 def units_sold(sales: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import LAYOUT, SALES
 from tillbook.functions.arithmetic import or_zero
-from tillbook.operators.joins import lookup
+from tillbook.operators.routing import skewed_lookup, sparse_lookup
 from tillbook.plans.cleaning import LINE
 
 PRODUCT_ATTRIBUTES = ("product_category", "standard_unit_cost")
@@ -30,6 +30,8 @@ DERIVED = (
     "month",
 )
 FACT_COLUMNS = (*SALES.columns, *DERIVED)
+# One line in so many tells which products and customers are common. No result depends on it.
+SAMPLED_ONE_IN = 8
 
 SALE_MEASURES = {
     "gross_revenue": "units * unit_price",
@@ -47,6 +49,7 @@ PROFIT_MEASURES = {
     "cogs": "net_units * standard_unit_cost",
     "gross_profit": "CAST(net_revenue - cogs AS DECIMAL(38, 8))",
 }
+MEASURES = SALE_MEASURES | NET_MEASURES | PROFIT_MEASURES
 
 
 def return_totals(returns: DataFrame) -> DataFrame:
@@ -56,17 +59,34 @@ def return_totals(returns: DataFrame) -> DataFrame:
     )
 
 
-def with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Add category and unit cost. A sale whose product is unknown stays, with nulls."""
-    return lookup(sales, products.select("product_id", *PRODUCT_ATTRIBUTES), ["product_id"])
+def sample_lines(sales: DataFrame) -> DataFrame:
+    """Some of the sales, chosen by a filter that Spark applies before it parses or joins them."""
+    return sales.where(F.xxhash64(*LINE) % SAMPLED_ONE_IN == 0)
+
+
+def with_product(
+    sales: DataFrame, products: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
+    """Add category and unit cost. A sale whose product is unknown stays, with nulls.
+
+    A ``sample`` of the sales spares a pass over all of them to find the bestsellers.
+    """
+    attributes = products.select("product_id", *PRODUCT_ATTRIBUTES)
+    return skewed_lookup(sales, attributes, "product_id", sales if sample is None else sample)
 
 
 def with_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Add the line's return totals, or zeros. Rows that share a line id each get them in full."""
-    attached = lookup(sales, return_totals(returns), LINE)
+    attached = sparse_lookup(sales, return_totals(returns), LINE)
     return attached.withColumns({name: or_zero(name) for name in RETURN_TOTALS})
 
 
+def enrich(sales: DataFrame, products: DataFrame | None, returns: DataFrame | None) -> DataFrame:
+    """Add the return totals and the product attributes, of those feeds that are given."""
+    lines = sales if returns is None else with_returns(sales, returns)
+    return lines if products is None else with_product(lines, products, sample_lines(sales))
+
+
 def _with(lines: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """Add measures, or compute them anew. Each may use those before it."""
     formulas = [f"{formula} AS {name}" for name, formula in measures.items()]
@@ -83,7 +103,7 @@ def line_measures(lines: DataFrame) -> DataFrame:
 
     The fact's own columns come first; lineage and unlisted sales columns follow.
     """
-    measured = _with(lines, SALE_MEASURES | NET_MEASURES | PROFIT_MEASURES)
+    measured = _with(lines, MEASURES)
     return measured.selectExpr(*FACT_COLUMNS, f"* EXCEPT ({', '.join(FACT_COLUMNS)})")
 
 
@@ -99,9 +119,7 @@ def build_fact(
 
     Without ``products`` or ``returns``, the columns that depend on that feed are left out.
     """
-    sales = as_fact_input(sales)
-    lines = sales if products is None else with_product(sales, products)
+    lines = enrich(as_fact_input(sales), products, returns)
     if returns is None:
         return with_sale_measures(lines)
-    lines = with_returns(lines, returns)
     return _with(lines, SALE_MEASURES | NET_MEASURES) if products is None else line_measures(lines)
