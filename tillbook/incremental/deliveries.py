@@ -29,6 +29,7 @@ from tillbook.incremental.fact_updates import BY_SLICE, MERGED, merge_into_fact,
 from tillbook.incremental.upserts import append_new
 from tillbook.operators.duplicates import new_rows
 from tillbook.operators.joins import matching, not_matching, stack
+from tillbook.operators.routing import sparse_matching
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
 from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, fact_from_silver
@@ -100,7 +101,7 @@ def record_in_bronze(warehouse: Warehouse, feed: Feed, raw: DataFrame, options:
         first, last = (F.lit(bound).cast(raw.schema[origin].dataType) for bound in bounds)
         ours = stack([stored.limit(0), raw]).drop(INGESTED_AT)
         theirs = stack([stored.where(F.col(origin).between(first, last)), raw.limit(0)])
-        unseen = ours.exceptAll(theirs.drop(INGESTED_AT))
+        unseen = ours if theirs.isEmpty() else ours.exceptAll(theirs.drop(INGESTED_AT))
         if INGESTED_AT in raw.columns:
             unseen = unseen.withColumn(INGESTED_AT, raw.agg(F.max(INGESTED_AT)).scalar())
         raw = unseen
@@ -153,7 +154,7 @@ def _merge_layers(
         )
         append_to_silver(warehouse, SALES, sales, options)
         sold = warehouse.read(SALES.silver_table).select(*LINE, "units", "order_date", "product_id")
-        returned = materialize(matching(sold, returns, LINE))
+        returned = materialize(sparse_matching(sold, returns, LINE))
         append_to_silver(warehouse, RETURNS, cleaning.covered_returns(returns, returned), options)
         return sales, returned
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.feeds import LAYOUT, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.operators.duplicates import new_rows
 from tillbook.operators.joins import apply_changes, matching
+from tillbook.operators.routing import sparse_lookup
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
 from tillbook.plans.fact import (
@@ -23,7 +24,7 @@ from tillbook.plans.fact import (
     return_totals,
     with_product,
 )
-from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, PERFORMANCE_TABLE, fact_from_silver
+from tillbook.plans.gold import FACT_BY_MONTH, FACT_TABLE, PERFORMANCE_TABLE, fact_from_silver
 from tillbook.plans.options import Options
 from tillbook.plans.performance import MONTH_AND_CHANNEL, summarize, with_ratios, with_targets
 from tillbook.session import materialize, materialize_all, run_together
@@ -34,7 +35,8 @@ MERGED = "merged"
 # A merged fact table cuts each month by product, so a changed product spares most of its months.
 PRODUCT_BUCKETS = 8
 _PRODUCT_BUCKET = f"pmod(xxhash64(product_id), {PRODUCT_BUCKETS})"
-BY_SLICE = Partitioning(LAYOUT, f"concat_ws('_', {BY_ORDER_MONTH.formula}, {_PRODUCT_BUCKET})")
+_SLICE = f"concat_ws('_', {FACT_BY_MONTH.formula}, {_PRODUCT_BUCKET})"
+BY_SLICE = Partitioning(LAYOUT, _SLICE, derive=line_measures)
 
 
 def slices_of(months: Iterable[date | str]) -> list[str]:
@@ -71,8 +73,8 @@ def merge_into_fact(
     )
 
     def restated(lines: DataFrame) -> DataFrame:
-        lines = apply_changes(lines, return_totals(returns), LINE)
-        return apply_changes(lines, attributes, [PRODUCTS.key])
+        lines = apply_changes(lines, return_totals(returns), LINE, sparse_lookup)
+        return apply_changes(lines, attributes, [PRODUCTS.key], sparse_lookup)
 
     def changed_slices() -> list[str]:
         buckets = Partitioning(LAYOUT, _PRODUCT_BUCKET).values_in(attributes)
@@ -93,7 +95,7 @@ def merge_into_fact(
 def _layout(warehouse: Warehouse) -> Partitioning:
     """A fact table keeps the slices that merges gave it; any other is arranged by month."""
     current = warehouse.manifest(FACT_TABLE)
-    return BY_SLICE if current and current.partition_by == BY_SLICE.column else BY_ORDER_MONTH
+    return BY_SLICE if current and current.partition_by == BY_SLICE.column else FACT_BY_MONTH
 
 
 def update_performance(warehouse: Warehouse, targets: DataFrame) -> None:

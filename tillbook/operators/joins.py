@@ -11,7 +11,7 @@ No side is forced into a broadcast: Spark chooses one from the size that it meas
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -75,12 +75,14 @@ def not_refuted_by(
     return _join(children, parents, on, "left_anti", condition=f"NOT ({condition})")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
+def apply_changes(
+    rows: DataFrame, changes: DataFrame, on: Sequence[str], join: Callable = lookup
+) -> DataFrame:
     """Overwrite the other columns of ``changes``, nulls included, in the rows that have its key."""
     names = [name for name in changes.columns if name not in on]
     packed = changes.selectExpr(*on, f"struct({', '.join(names)}) AS _new")
     values = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in names}
-    return lookup(rows, packed, on).withColumns(values).drop("_new")
+    return join(rows, packed, on).withColumns(values).drop("_new")
 
 
 def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.feeds import PRODUCTS, RETURNS, SALES, TARGETS
-from tillbook.plans.fact import SALE_MEASURES, build_fact
+from tillbook.plans.fact import SALE_MEASURES, build_fact, line_measures
 from tillbook.plans.options import DEFAULTS, Options
 from tillbook.plans.performance import channel_performance, in_report_order, require_divisors
 from tillbook.session import materialize
@@ -14,6 +14,7 @@ from tillbook.sources.warehouse import Partitioning, Warehouse
 FACT_TABLE = "gold.fact_sales"
 PERFORMANCE_TABLE = "gold.monthly_channel_performance"
 BY_ORDER_MONTH = Partitioning("month", SALE_MEASURES["month"])
+FACT_BY_MONTH = BY_ORDER_MONTH._replace(derive=line_measures)
 
 
 def fact_from_silver(warehouse: Warehouse) -> DataFrame:
@@ -23,7 +24,7 @@ def fact_from_silver(warehouse: Warehouse) -> DataFrame:
 
 def store_fact(warehouse: Warehouse, options: Options = DEFAULTS, label: str | None = None) -> None:
     """Replace the fact table from the stored silver tables."""
-    layout = BY_ORDER_MONTH if options.by_month else None
+    layout = FACT_BY_MONTH if options.by_month else None
     warehouse.replace(FACT_TABLE, fact_from_silver(warehouse), layout, label)
 
 

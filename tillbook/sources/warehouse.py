@@ -17,7 +17,7 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -42,10 +42,14 @@ class MissingTable(LookupError):
 
 
 class Partitioning(NamedTuple):
-    """A partition column of dates or integers without nulls, and the SQL that derives it."""
+    """A partition column of dates or integers without nulls, and the SQL that derives it.
+
+    ``derive`` computes columns anew from the others, so that they need not be shuffled.
+    """
 
     column: str
     formula: str
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
     def values_in(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall into: months or years, so the calendar bounds them."""
@@ -58,7 +62,8 @@ class Partitioning(NamedTuple):
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffled so that small partitions make few files and large ones spread over tasks."""
-        return rows.withColumn(self.column, F.expr(self.formula)).hint("rebalance", self.column)
+        moved = rows.withColumn(self.column, F.expr(self.formula)).hint("rebalance", self.column)
+        return self.derive(moved) if self.derive else moved
 
 
 @dataclass(frozen=True)
