@@ -56,3 +56,19 @@ def test_slices_are_gathered_without_their_measures(fact):
     gathered = fact_updates.BY_SLICE.gathered(fact)
     assert_same_rows(gathered.select(*fact.columns), fact)
     assert largest_shuffle(gathered, "revenue") == 0 < largest_shuffle(gathered, "units")
+
+
+def test_tables_are_smaller_than_plain_parquet(spark, warehouse, fact):
+    warehouse.replace(gold.FACT_TABLE, fact)
+    stored = warehouse.read(gold.FACT_TABLE)
+    ours, plain = (sum(SharedPath(spark, f).size() for f in t.inputFiles()) for t in (stored, fact))
+    assert_same_rows(stored, fact)
+    assert ours < 0.6 * plain
+
+
+def test_returns_are_checked_without_shuffling_all_sales(warehouse, raw, configure):
+    silver.build_silver(warehouse, {SALES: raw[0]})
+    configure(ALL_LARGE)
+    returns = silver.silver_rows(warehouse, RETURNS, raw[2])
+    assert len(returns.collect()) == 100
+    assert largest_shuffle(returns) < 300
