@@ -72,3 +72,11 @@ def test_returns_are_checked_without_shuffling_all_sales(warehouse, raw, configu
     returns = silver.silver_rows(warehouse, RETURNS, raw[2])
     assert len(returns.collect()) == 100
     assert largest_shuffle(returns) < 300
+
+
+def test_change_feed_joins_only_lines_that_may_have_changed(raw, configure):
+    expected = change_feed.changes_since(*raw, date(2025, 2, 2)).collect()
+    configure(ALL_LARGE)
+    changes = change_feed.changes_since(*raw, date(2025, 2, 2))
+    assert_same_rows(changes, expected)
+    assert 0 < largest_shuffle(changes) < 300

@@ -13,6 +13,7 @@ from tillbook.feeds import DELIVERED_AT, PRODUCTS, SALES
 from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.periods import wall_clock
 from tillbook.operators.joins import lookup, stack
+from tillbook.operators.routing import is_large, split_by_keys
 from tillbook.plans.cleaning import LINE, clean_master, clean_returns, clean_sales, sales_of_lines
 from tillbook.plans.fact import (
     FACT_COLUMNS,
@@ -21,7 +22,7 @@ from tillbook.plans.fact import (
     line_measures,
     return_totals,
 )
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_all
 from tillbook.sources.extracts import delivered_between
 
 
@@ -30,8 +31,9 @@ def changes_since(
 ) -> DataFrame:
     """The fact rows that the deliveries from ``since`` on insert, and update from and to.
 
-    A sales row never changes or goes; only its product and its returns do. So the sales are read
-    once and given both states of these, instead of building two fact tables and joining them.
+    A sales row never changes or goes; only its product and its returns do. So the sales are given
+    both states of these, instead of building two fact tables and joining them. Of a large table,
+    the old sales whose product and returns surely stayed the same are left out before the joins.
     """
     earlier = partial(delivered_between, start=None, end=since)
     products = _then_and_now(
@@ -48,12 +50,20 @@ def changes_since(
         RETURN_TOTALS,
     )
 
+    sales, is_new = clean_sales(raw_sales), F.col(DELIVERED_AT) >= wall_clock(since)
+    if is_large(raw_sales):
+        products, totals = materialize_all(products, totals)
+        known = sales.where(~is_new.eqNullSafe(True))
+        revised, rest = split_by_keys(known, _changed(products, PRODUCT_ATTRIBUTES), [PRODUCTS.key])
+        refunded, _ = split_by_keys(rest, _changed(totals, RETURN_TOTALS), LINE)
+        sales = stack([sales.where(is_new), revised, refunded])
+
     old, new = _attached("old"), _attached("new")
     inserted = F.create_map(F.lit("insert"), new)
     updated = F.create_map(F.lit("update_before"), old, F.lit("update_after"), new)
-    changes = F.when(F.col(DELIVERED_AT) >= wall_clock(since), inserted).when(old != new, updated)
+    changes = F.when(is_new, inserted).when(old != new, updated)
     lines = (
-        lookup(lookup(clean_sales(raw_sales), products, [PRODUCTS.key]), totals, LINE)
+        lookup(lookup(sales, products, [PRODUCTS.key]), totals, LINE)
         .select(*SALES.columns, F.explode(changes).alias("change_type", "attached"))
         .select(*SALES.columns, "change_type", "attached.*")
     )
@@ -69,6 +79,10 @@ def _then_and_now(old: DataFrame, new: DataFrame, key: str, columns: Sequence[st
     return both.groupBy(key).agg(*[F.max(name).alias(name) for name in both.columns[1:]])
 
 
+def _changed(states: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return states.where(" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in columns))
+
+
 def _attached(state: str) -> Column:
     attributes = [F.col(f"{state}_{name}").alias(name) for name in PRODUCT_ATTRIBUTES]
     totals = [or_zero(f"{state}_{name}").alias(name) for name in RETURN_TOTALS]
