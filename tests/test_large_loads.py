@@ -80,3 +80,9 @@ def test_change_feed_joins_only_lines_that_may_have_changed(raw, configure):
     changes = change_feed.changes_since(*raw, date(2025, 2, 2))
     assert_same_rows(changes, expected)
     assert 0 < largest_shuffle(changes) < 300
+
+
+def test_backfill_gathers_months_without_their_measures(warehouse, fact, written):
+    fact_updates.backfill_months(warehouse, fact, [date(2025, 1, 1)])
+    assert_same_rows(warehouse.read(gold.FACT_TABLE), fact)
+    assert largest_shuffle(written[0], "revenue") == 0 < largest_shuffle(written[0], "units")

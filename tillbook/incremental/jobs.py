@@ -30,7 +30,7 @@ from tillbook.incremental.product_versions import (
 from tillbook.incremental.rollback import withdraw_deliveries
 from tillbook.operators.joins import stack
 from tillbook.plans.fact import FACT_COLUMNS
-from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, store_fact
+from tillbook.plans.gold import BY_ORDER_MONTH, FACT_BY_MONTH, FACT_TABLE, store_fact
 from tillbook.plans.refresh import refresh_from_extracts
 from tillbook.plans.silver import build_silver
 from tillbook.plans.tables import Tables, open_warehouse
@@ -96,7 +96,7 @@ def fact_month_backfill(
     raw = list(map(Tables(spark, data_dir).as_sent, FACT_FEEDS))
     if not warehouse.exists(FACT_TABLE):
         first_load = [delivered_between(rows, None, first_load_end) for rows in raw]
-        warehouse.replace(FACT_TABLE, fact_from_raw(*first_load), BY_ORDER_MONTH)
+        warehouse.replace(FACT_TABLE, fact_from_raw(*first_load), FACT_BY_MONTH)
     backfill_months(warehouse, fact_from_raw(*raw), months)
     return warehouse.read(FACT_TABLE).select(*FACT_COLUMNS)
 
