@@ -86,3 +86,12 @@ def test_backfill_gathers_months_without_their_measures(warehouse, fact, written
     fact_updates.backfill_months(warehouse, fact, [date(2025, 1, 1)])
     assert_same_rows(warehouse.read(gold.FACT_TABLE), fact)
     assert largest_shuffle(written[0], "revenue") == 0 < largest_shuffle(written[0], "units")
+
+
+def test_upsert_carries_untouched_lines_without_a_shuffle(spark, warehouse, written, configure):
+    configure(ALL_LARGE)
+    for delivery in (sales(spark), sales(spark, count=20, units=2, day=1)):
+        latest.merge_order_lines(warehouse, delivery)
+    lines = warehouse.read(latest.ORDER_LINES_TABLE)
+    assert_same_rows(lines.agg(F.count("*"), F.sum("units")), [(3000, 3020)])
+    assert 0 < largest_shuffle(written[-1]) < 300

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.duplicates import deduplicate, new_rows
-from tillbook.operators.joins import matching, not_matching, stack
+from tillbook.operators.joins import not_matching, stack
+from tillbook.operators.routing import sparse_lookup, sparse_matching
 from tillbook.session import materialize
 from tillbook.sources.warehouse import Partitioning, Warehouse
 
@@ -75,8 +76,9 @@ def upsert(
         return
     arrivals = materialize(arrivals)
     stored = warehouse.read(table)
+    known = sparse_matching(stored, arrivals, key)
     changes = materialize(
-        stack([arrivals, matching(stored, arrivals, key).withColumn("is_stored", F.lit(True))])
+        stack([arrivals, known.withColumn("is_stored", F.lit(True))])
         .groupBy(*key)
         .agg(
             F.max(F.when(F.col("is_stored"), F.struct(*arrivals.columns))).alias("old"),
@@ -87,5 +89,7 @@ def upsert(
     old, new = changes.where("old IS NOT NULL").select("old.*"), changes.select("new.*")
     if not changes.isEmpty():
         losing = by.values_in(old)
-        others = not_matching(by.within(stored, losing), old, key)
+        replaced = old.selectExpr(*key, "true AS _replaced")
+        marked = sparse_lookup(by.within(stored, losing), replaced, key)
+        others = marked.where("_replaced IS NULL").drop("_replaced")
         warehouse.append(table, new, by, replacing=losing, carried=others)
