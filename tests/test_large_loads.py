@@ -95,3 +95,12 @@ def test_upsert_carries_untouched_lines_without_a_shuffle(spark, warehouse, writ
     lines = warehouse.read(latest.ORDER_LINES_TABLE)
     assert_same_rows(lines.agg(F.count("*"), F.sum("units")), [(3000, 3020)])
     assert 0 < largest_shuffle(written[-1]) < 300
+
+
+def test_enriched_sales_shuffle_only_returned_lines(spark, raw, tmp_path, configure):
+    for feed, rows in zip(deliveries.FACT_FEEDS, raw):
+        rows.write.parquet(str(tmp_path / f"{feed.name}_raw.parquet"))
+    configure(ALL_LARGE)
+    lines = steps.enriched_sales(spark, str(tmp_path))
+    assert len(lines.collect()) == 3000
+    assert 0 < largest_shuffle(lines) < 300

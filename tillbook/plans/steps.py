@@ -77,7 +77,8 @@ def returns_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order lines with category, cost and return totals, before any measure."""
     tables = Tables(spark, data_dir)
-    return fact.with_returns(fact.with_product(tables.sales, tables.products), tables.returns)
+    lines = fact.enrich(tables.sales, tables.products, tables.returns)
+    return lines.select(*SALES.columns, *fact.ATTACHED)
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
