@@ -104,3 +104,11 @@ def test_enriched_sales_shuffle_only_returned_lines(spark, raw, tmp_path, config
     lines = steps.enriched_sales(spark, str(tmp_path))
     assert len(lines.collect()) == 3000
     assert 0 < largest_shuffle(lines) < 300
+
+
+def test_rollup_joins_only_the_lines_of_spanning_orders(fact, configure):
+    expected = breakdowns.rolled_up(fact).collect()
+    configure(ALL_LARGE)
+    figures = breakdowns.rolled_up(fact)
+    assert_same_rows(figures, expected)
+    assert 0 < largest_shuffle(figures, "standard_unit_cost") < 300

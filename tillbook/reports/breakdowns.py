@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.arithmetic import sums
 from tillbook.functions.periods import ROLLUP_KEY, rollup_groups
 from tillbook.operators.joins import lookup
+from tillbook.operators.routing import sparse_lookup
 from tillbook.plans.performance import MONTH_AND_CHANNEL, TOTALS, summarize, with_ratios
 
 # The deepest discount of each band; anything deeper is "over_50".
@@ -63,7 +64,8 @@ def rolled_up(fact: DataFrame) -> DataFrame:
         .where("count > 1")
         .selectExpr("order_id", "order_id AS spanning_id")
     )
-    cells = summarize(lookup(fact, spanning, ["order_id"]), [*MONTH_AND_CHANNEL, "spanning_id"])
+    marked = sparse_lookup(fact, spanning, ["order_id"])
+    cells = summarize(marked, [*MONTH_AND_CHANNEL, "spanning_id"])
     once = {
         name: F.expr(f"if(spanning_id IS NULL, {name}, least({name}, 1))")
         for name in ("orders", "returned_orders")
