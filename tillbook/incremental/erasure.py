@@ -19,7 +19,7 @@ from tillbook.feeds import CUSTOMERS, SALES
 from tillbook.functions.labels import loose_id
 from tillbook.functions.periods import wall_clock
 from tillbook.incremental.latest import CUSTOMERS_TABLE
-from tillbook.incremental.rollback import quarantine_table
+from tillbook.incremental.rollback import ERASURES_TABLE, quarantine_table
 from tillbook.incremental.star_schema import CUSTOMER_DIMENSION, NOBODY, STAR_FACT_TABLE
 from tillbook.operators.joins import broadcast_if_few, lookup, not_matching, stack
 from tillbook.plans.gold import FACT_TABLE
@@ -27,8 +27,6 @@ from tillbook.session import materialize, run_together
 from tillbook.sources.extracts import arrival_time
 from tillbook.sources.warehouse import Partitioning, Warehouse
 
-ERASURES_TABLE = "monitor.erasures"
-
 # Their rows describe a customer and go. Every other table with a customer id only loses that id.
 _MASTER_TABLES = (
     CUSTOMERS.bronze_table,

@@ -2,19 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from tillbook.feeds import FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
+from pyspark.sql import Column, DataFrame
+
+from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
 from tillbook.functions.periods import wall_clock
-from tillbook.plans.gold import FACT_TABLE, PERFORMANCE_TABLE, store_fact, store_performance
+from tillbook.operators.joins import stack
+from tillbook.operators.routing import key_filter
+from tillbook.plans.cleaning import LINE
+from tillbook.plans.fact import build_fact
+from tillbook.plans.gold import (
+    FACT_BY_MONTH,
+    FACT_TABLE,
+    PERFORMANCE_TABLE,
+    store_fact,
+    store_performance,
+)
 from tillbook.plans.options import DEFAULTS, Options
-from tillbook.plans.silver import CHAINS, build_silver
-from tillbook.session import run_together
+from tillbook.plans.refresh import is_consistent, refresh_label
+from tillbook.plans.silver import CHAINS, build_silver, silver_rows
+from tillbook.session import materialize, run_together, scratch_scope
 from tillbook.sources.extracts import arrival_time
 from tillbook.sources.warehouse import Warehouse
 
+ERASURES_TABLE = "monitor.erasures"
+
+# The feeds whose bronze tables each later table comes from.
+_SOURCES = {
+    **{feed.silver_table: chain[: chain.index(feed) + 1] for chain in CHAINS for feed in chain},
+    FACT_TABLE: (SALES, PRODUCTS, RETURNS),
+    PERFORMANCE_TABLE: (SALES, PRODUCTS, RETURNS, TARGETS),
+}
+
 
 def quarantine_table(feed: Feed) -> str:
     return f"withdrawn.{feed.name}"
@@ -32,32 +54,100 @@ def withdraw_deliveries(
     The rows go to a quarantine verbatim. Silver and gold then equal a refresh without them, so a
     row that was also sent at another time stays. Each table is labelled with the bronze versions
     that it comes from: a rollback that stopped goes on, and a repeated one writes nothing.
+
+    Tables that are known to follow from bronze only have the withdrawn keys judged anew. Otherwise,
+    as after a stop, they are rebuilt.
     """
 
-    def move(feed: Feed) -> None:
-        bronze = warehouse.read(feed.bronze_table)
+    def is_faulty(bronze: DataFrame) -> Column:
         arrived = arrival_time(bronze)
-        is_faulty = (arrived >= wall_clock(start)) & (arrived < wall_clock(end))
-        if bronze.where(is_faulty).isEmpty():
-            return
+        return (arrived >= wall_clock(start)) & (arrived < wall_clock(end))
+
+    def move(feed: Feed) -> DataFrame:
+        bronze = warehouse.read(feed.bronze_table)
+        if feed not in feeds or (faulty := bronze.where(is_faulty(bronze))).isEmpty():
+            return bronze.limit(0)
         label = f"{start} to {end} of {origin(feed)}"
         if warehouse.label(quarantine_table(feed)) != label:
-            warehouse.append(quarantine_table(feed), bronze.where(is_faulty), label=label)
-        warehouse.replace(feed.bronze_table, bronze.where(~is_faulty.eqNullSafe(True)))
+            warehouse.append(quarantine_table(feed), faulty, label=label)
+        warehouse.replace(feed.bronze_table, bronze.where(~is_faulty(bronze).eqNullSafe(True)))
+        return faulty
 
     def origin(*sources: Feed) -> str:
         return " ".join(f"{f.name}@{warehouse.manifest(f.bronze_table).version}" for f in sources)
 
+    def missing_label(table: str) -> str | None:
+        label = refresh_label(origin(*_SOURCES[table]), options)
+        return None if warehouse.label(table) == label else label
+
     def clean(*chain: Feed) -> None:
-        for count, feed in enumerate(chain, start=1):
-            if warehouse.label(feed.silver_table) != (label := origin(*chain[:count])):
-                build_silver(warehouse, {feed: warehouse.read(feed.bronze_table)}, options, label)
+        for feed in chain:
+            if label := missing_label(feed.silver_table):
+                update.silver(feed, label)
 
     for feed in FEEDS:
         warehouse.require(feed.bronze_table)
-    run_together(warehouse.spark, *[partial(move, feed) for feed in feeds])
-    run_together(warehouse.spark, *[partial(clean, *chain) for chain in CHAINS])
-    if warehouse.label(FACT_TABLE) != (label := origin(SALES, PRODUCTS, RETURNS)):
-        store_fact(warehouse, options, label)
-    if warehouse.label(PERFORMANCE_TABLE) != (label := origin(SALES, PRODUCTS, RETURNS, TARGETS)):
-        store_performance(warehouse, warehouse.read(FACT_TABLE), options, label)
+    # An erasure keeps the labels, but may leave equal sales that a refresh would merge.
+    follows_bronze = not warehouse.exists(ERASURES_TABLE) and (
+        _is_refreshed(warehouse, options) or not any(map(missing_label, _SOURCES))
+    )
+    withdrawn = run_together(warehouse.spark, *[partial(move, feed) for feed in FEEDS])
+    if not any(map(missing_label, _SOURCES)):
+        return
+    with scratch_scope(warehouse.spark):
+        update = _Update(warehouse, options, dict(zip(FEEDS, withdrawn)) if follows_bronze else {})
+        run_together(warehouse.spark, *[partial(clean, *chain) for chain in CHAINS])
+        if label := missing_label(FACT_TABLE):
+            update.fact(label)
+        if label := missing_label(PERFORMANCE_TABLE):
+            store_performance(warehouse, warehouse.read(FACT_TABLE), options, label)
+
+
+def _is_refreshed(warehouse: Warehouse, options: Options) -> bool:
+    same_options = refresh_label("", options)
+    return is_consistent(warehouse) and warehouse.label(FACT_TABLE).endswith(same_options)
+
+
+class _Update:
+    """Derives anew the keys that the ``withdrawn`` rows name, or all keys if none are given.
+
+    One filter picks both the stored rows to drop and the source rows to derive, so a key that it
+    lets through by mistake is merely derived again. All other rows are copied without a shuffle.
+    """
+
+    def __init__(self, warehouse: Warehouse, options: Options, withdrawn: Mapping[Feed, DataFrame]):
+        self._warehouse, self._options, self._filters = warehouse, options, {}
+        if withdrawn:
+            line_ids = stack(withdrawn[feed].select(*LINE) for feed in (SALES, RETURNS))
+            lines, products, customers = run_together(
+                warehouse.spark,
+                partial(key_filter, line_ids, LINE),
+                partial(key_filter, withdrawn[PRODUCTS], [PRODUCTS.key]),
+                partial(key_filter, withdrawn[CUSTOMERS], [CUSTOMERS.key]),
+            )
+            self._filters = {SALES: lines, RETURNS: lines, PRODUCTS: products, CUSTOMERS: customers}
+
+    def silver(self, feed: Feed, label: str) -> None:
+        warehouse, split = self._warehouse, self._filters.get(feed)
+        bronze = warehouse.read(feed.bronze_table)
+        if split is None:
+            build_silver(warehouse, {feed: bronze}, self._options, label)
+            return
+        (named, _), (_, kept) = split(bronze), split(warehouse.read(feed.silver_table))
+        rows = silver_rows(warehouse, feed, materialize(named), self._options)
+        warehouse.replace(feed.silver_table, rows, label=label, carried=kept)
+
+    def fact(self, label: str) -> None:
+        warehouse = self._warehouse
+        if not self._filters:
+            store_fact(warehouse, self._options, label)
+            return
+        sales, *others = (warehouse.read(feed.silver_table) for feed in _SOURCES[FACT_TABLE])
+        (named, _), (_, kept) = map(self._split_sales, (sales, warehouse.read(FACT_TABLE)))
+        layout = FACT_BY_MONTH if self._options.by_month else None
+        warehouse.replace(FACT_TABLE, build_fact(materialize(named), *others), layout, label, kept)
+
+    def _split_sales(self, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+        of_lines, rest = self._filters[SALES](sales)
+        of_products, others = self._filters[PRODUCTS](rest)
+        return stack([of_lines, of_products]), others

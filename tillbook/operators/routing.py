@@ -8,7 +8,7 @@ route and must be the same every time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -39,16 +39,20 @@ def split_by_keys(
     rows: DataFrame, keys: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the stored ``keys``, nulls being equal, and all others."""
-    if rows.select(*on).dtypes != keys.select(*on).dtypes:
-        # Equal values of different types have different hashes.
-        return rows, rows.limit(0)
+    return key_filter(keys, on)(rows)
+
+
+def key_filter(
+    keys: DataFrame, on: Sequence[str]
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """:func:`split_by_keys` for several tables. A key falls on the same side in all of them."""
     size = WORDS_PER_BLOCK * min(keys.count() // (KEYS_PER_WORD * WORDS_PER_BLOCK) + 1, MAX_BLOCKS)
     hashed = f"xxhash64({', '.join(on)})"
     word = f"pmod({hashed} >> 18, {size})"
     bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
     blocks = materialize(
         keys.selectExpr(f"{word} AS word", f"{bits} AS bits")
-        .union(rows.sparkSession.range(size).selectExpr("id", "0L"))
+        .union(keys.sparkSession.range(size).selectExpr("id", "0L"))
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))
         .groupBy(F.expr(f"word DIV {WORDS_PER_BLOCK} AS _block"))
@@ -56,7 +60,14 @@ def split_by_keys(
     )
     own_word = f"_words[int({word} % {WORDS_PER_BLOCK})]"
     is_set = F.expr(f"{word} DIV {WORDS_PER_BLOCK} = _block AND (~{own_word} & ({bits})) = 0")
-    return tuple(rows.join(F.broadcast(blocks), is_set, how) for how in ("semi", "anti"))
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if rows.select(*on).dtypes != keys.select(*on).dtypes:
+            # Equal values of different types have different hashes.
+            return rows, rows.limit(0)
+        return tuple(rows.join(F.broadcast(blocks), is_set, how) for how in ("semi", "anti"))
+
+    return split
 
 
 def sparse_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

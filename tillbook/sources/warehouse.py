@@ -89,6 +89,15 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _laid_out(rows: DataFrame, by: Partitioning | None, carried: DataFrame | None) -> DataFrame:
+    rows = by.gathered(rows) if by else rows
+    if carried is None:
+        return rows
+    if by and by.column not in carried.columns:
+        carried = carried.withColumn(by.column, F.expr(by.formula))
+    return carried.unionByName(rows, allowMissingColumns=True)
+
+
 class Warehouse:
     """The tables under ``root``, addressed as ``layer.name``.
 
@@ -154,10 +163,15 @@ class Warehouse:
         return self.read(table) if self.exists(table) else like.limit(0)
 
     def replace(
-        self, table: str, rows: DataFrame, by: Partitioning | None = None, label: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Partitioning | None = None,
+        label: str | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
-        """Replace the whole table with ``rows``."""
-        self._write(table, by.gathered(rows) if by else rows, by, {}, label)
+        """Replace the whole table with ``rows``, and with ``carried`` ones that need no shuffle."""
+        self._write(table, _laid_out(rows, by, carried), by, {}, label)
 
     def append(
         self,
@@ -176,11 +190,9 @@ class Warehouse:
         current, replaced = self.arranged(table, by), set(map(str, replacing))
         folders = current.folders.items() if current else ()
         kept = {path: version for path, version in folders if _partition_of(path) not in replaced}
-        rows = by.gathered(rows) if by else rows
-        if current:
-            carried = self.read(table, []) if carried is None else carried
-            rows = carried.unionByName(rows, allowMissingColumns=True)
-        self._write(table, rows, by, kept, label)
+        if current and carried is None:
+            carried = self.read(table, [])
+        self._write(table, _laid_out(rows, by, carried), by, kept, label)
 
     def replace_partitions(
         self,
