@@ -6,11 +6,12 @@ from functools import partial
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.shuffles import largest_shuffle, made_up_rows
+from tests.shuffles import ALL_LARGE, largest_shuffle, made_up_rows
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.incremental import rollback
-from tillbook.plans import refresh
+from tillbook.plans import cleaning, refresh
 from tillbook.plans.options import Options
+from tillbook.session import materialize
 from tillbook.sources.warehouse import Warehouse
 
 # Line ids repeat, as copies and with other prices, and some are null. One product sells most.
@@ -70,3 +71,12 @@ def test_rollback_derives_only_the_withdrawn_keys(
     for table in refresh.ALL_TABLES:
         assert warehouse.read(table).dtypes == rebuilt.read(table).dtypes
         assert_same_rows(warehouse.read(table), rebuilt.read(table))
+
+
+def test_only_returns_of_repeated_lines_are_compared(raw, configure):
+    sales = materialize(cleaning.clean_sales(raw[SALES]))
+    expected = cleaning.clean_returns(raw[RETURNS], sales).collect()
+    configure(ALL_LARGE)
+    returns = cleaning.clean_returns(raw[RETURNS], sales)
+    assert_same_rows(returns, expected)
+    assert 0 < largest_shuffle(returns, "_record") < 40

@@ -6,14 +6,14 @@ task before the shuffle, however many of them share a key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import quoted
 from tillbook.operators.joins import broadcast_if_few, lookup, stack
-from tillbook.operators.routing import is_large, sparse_matching, split_by_keys
+from tillbook.operators.routing import Routed, is_large, sparse_matching, split_by_keys
 from tillbook.session import materialize
 
 
@@ -55,19 +55,27 @@ def deduplicate(
     return firsts.selectExpr(*[holders.get(name, "") + name for name in map(quoted, rows.columns)])
 
 
-def deduplicate_by_key(
-    rows: DataFrame, key: Sequence[str], ignore: Sequence[str], origin: DataFrame
-) -> DataFrame:
-    """:func:`deduplicate`, for rows whose ``key`` comes unchanged from ``origin`` and seldom twice.
+def split_by_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their ``key`` with another, and those that surely do not."""
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
+    return split_by_keys(rows, repeated, key)
 
-    A row that is alone with its key has no copy. So of a large table only the keys are shuffled,
-    and the rows of those that repeat.
+
+def deduplicate_by_key(
+    origin: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    ignore: Sequence[str],
+) -> Routed:
+    """:func:`deduplicate` of ``prepare(origin)``, for a ``key`` that seldom comes twice.
+
+    ``prepare`` works row by row and leaves the key as it is. A row that is alone with its key has
+    no copy. So of a large table only the keys are shuffled, and the rows of those that repeat.
     """
     if not is_large(origin):
-        return deduplicate(rows, ignore, origin)
-    repeated = materialize(origin.groupBy(*key).count().where("count > 1").select(*key))
-    suspects, singles = split_by_keys(rows, repeated, key)
-    return stack([singles, deduplicate(suspects, ignore, origin)])
+        return Routed(deduplicate(prepare(origin), ignore, origin))
+    suspects, singles = map(prepare, split_by_repeats(origin, key))
+    return Routed(deduplicate(suspects, ignore, origin), singles)
 
 
 def _with_nulls(names: Sequence[str]) -> str:

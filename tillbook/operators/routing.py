@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,17 @@ WORDS_PER_BLOCK = 1024
 MAX_BLOCKS = 4096
 
 
+class Routed(NamedTuple):
+    """The rows that a shuffle has ``moved``, and any that ``stayed`` where they were read."""
+
+    moved: DataFrame
+    stayed: DataFrame | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.moved if self.stayed is None else stack([self.stayed, self.moved])
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts, but the files behind ``rows`` exceed its limit."""
     spark = rows.sparkSession

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tillbook.feeds import LINEAGE, RETURNS, SALES, TARGETS, Feed
 from tillbook.functions.names import quoted
 from tillbook.operators.duplicates import deduplicate, deduplicate_by_key, drop_conflicts
 from tillbook.operators.joins import confirmed_by, not_refuted_by
-from tillbook.operators.routing import sparse_matching
+from tillbook.operators.routing import Routed, sparse_matching
 from tillbook.operators.validation import keep_valid
 
 LINE = ("order_line_id",)
@@ -39,9 +39,14 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return keep_valid(typed_rows(raw, feed), feed.rules)
 
 
+def distinct_valid_rows(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) -> Routed:
+    """The valid sales or returns without their repeats."""
+    return deduplicate_by_key(raw, partial(valid_rows, feed=feed), LINE, ignore)
+
+
 def clean_sales(raw: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
     """The distinct valid order lines. Differing rows that share a line id all stay."""
-    return deduplicate_by_key(valid_rows(raw, SALES), LINE, ignore, origin=raw)
+    return distinct_valid_rows(raw, SALES, ignore).rows
 
 
 def clean_master(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) -> DataFrame:
@@ -69,7 +74,7 @@ def covered_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
 
 def clean_returns(raw: DataFrame, sales: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
     """The distinct complete returns that one of the valid ``sales`` covers."""
-    return deduplicate(covered_returns(valid_rows(raw, RETURNS), sales), ignore, origin=raw)
+    return covered_returns(distinct_valid_rows(raw, RETURNS, ignore).rows, sales)
 
 
 def chargeable_returns(raw: DataFrame, raw_sales: DataFrame) -> DataFrame:
