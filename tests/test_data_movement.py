@@ -7,9 +7,10 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.shuffles import ALL_LARGE, largest_shuffle, made_up_rows
-from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS
-from tillbook.incremental import rollback
-from tillbook.plans import cleaning, refresh
+from tillbook.feeds import CUSTOMERS, FEEDS, LAYOUT, PRODUCTS, RETURNS, SALES, TARGETS
+from tillbook.incremental import deliveries, fact_updates, rollback
+from tillbook.operators import routing
+from tillbook.plans import cleaning, gold, refresh
 from tillbook.plans.options import Options
 from tillbook.session import materialize
 from tillbook.sources.warehouse import Warehouse
@@ -80,3 +81,21 @@ def test_only_returns_of_repeated_lines_are_compared(raw, configure):
     returns = cleaning.clean_returns(raw[RETURNS], sales)
     assert_same_rows(returns, expected)
     assert 0 < largest_shuffle(returns, "_record") < 40
+
+
+@pytest.fixture(scope="module")
+def fact(raw):
+    return materialize(fact_updates.fact_from_raw(*map(raw.get, deliveries.FACT_FEEDS)))
+
+
+@pytest.mark.parametrize("products_broadcast", [30, 50])
+def test_first_merge_gathers_only_scattered_lines(
+    warehouse, raw, fact, watch, configure, monkeypatch, products_broadcast
+):
+    configure(ALL_LARGE)
+    monkeypatch.setattr(routing, "BROADCAST_ROW_LIMIT", products_broadcast)
+    moved = watch(LAYOUT)
+    deliveries.merge_deliveries(warehouse, {feed: raw[feed] for feed in deliveries.FACT_FEEDS})
+    assert_same_rows(warehouse.read(gold.FACT_TABLE).select(*fact.columns), fact)
+    assert 0 < moved[SALES.silver_table] < 100
+    assert 0 < moved[gold.FACT_TABLE] < 2000

@@ -32,7 +32,8 @@ from tillbook.operators.joins import matching, not_matching, stack
 from tillbook.operators.routing import sparse_matching
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
-from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE, fact_from_silver
+from tillbook.plans.fact import routed_fact
+from tillbook.plans.gold import BY_ORDER_MONTH, FACT_TABLE
 from tillbook.plans.options import DEFAULTS, Options
 from tillbook.plans.silver import build_silver
 from tillbook.session import materialize, materialize_all, run_together
@@ -72,7 +73,9 @@ def merge_deliveries(
     else:
         bronze = {feed: warehouse.read(feed.bronze_table) for feed in {*arrivals, RETURNS}}
         build_silver(warehouse, bronze, options, layouts=SILVER_LAYOUTS)
-        warehouse.replace(FACT_TABLE, fact_from_silver(warehouse), BY_SLICE, MERGED)
+        # Silver is stored by month, so only the rows that a join has scattered need gathering.
+        fact = routed_fact(*[warehouse.read(feed.silver_table) for feed in FACT_FEEDS])
+        warehouse.replace(FACT_TABLE, fact.moved, BY_SLICE, MERGED, fact.stayed)
     if warehouse.exists(TARGETS.silver_table):
         update_performance(warehouse, warehouse.read(TARGETS.silver_table))
 

@@ -111,8 +111,28 @@ def skewed_lookup(
     """
     if not is_large(rows):
         return lookup(rows, table, [key], nulls_match=nulls_match)
+    return skewed_router(table, key, sample, nulls_match)(rows).rows
+
+
+def skewed_router(
+    table: DataFrame, key: str, sample: DataFrame, nulls_match: bool = False
+) -> Callable[[DataFrame], Routed]:
+    """:func:`skewed_lookup` for several large sets of rows, which share its broadcast."""
+
+    def join(rows: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
+        return lookup(rows, entries, [key], how, nulls_match)
+
+    def all_in_place(rows: DataFrame) -> Routed:
+        joined = join(rows, F.broadcast(table))
+        return Routed(joined.limit(0), joined)
+
+    def common_in_place(rows: DataFrame) -> Routed:
+        keys = common.selectExpr(f"{key} AS _common")
+        rare = rows.join(keys, F.expr(f"{key} <=> _common"), "anti")
+        return Routed(join(rare, table), join(rows, common, "inner"))
+
     if table.count() <= BROADCAST_ROW_LIMIT:
-        return lookup(rows, F.broadcast(table), [key], nulls_match=nulls_match)
+        return all_in_place
     table, uses = materialize_all(table, sample.groupBy(key).agg(F.count("*").alias("uses")))
     # There are fewer different counts than the square root of twice the number of rows.
     levels = sorted(uses.groupBy("uses").count().collect(), reverse=True)
@@ -120,6 +140,4 @@ def skewed_lookup(
     too_rare = [level.uses for level, total in zip(levels, totals) if total > BROADCAST_ROW_LIMIT]
     common_keys = uses.where(F.col("uses") > max(too_rare, default=0))
     common = F.broadcast(materialize(matching(table, common_keys, [key], nulls_match)))
-    rare = rows.join(common.selectExpr(f"{key} AS _common"), F.expr(f"{key} <=> _common"), "anti")
-    routes = [(rows, common, "inner"), (rare, table, "left")]
-    return stack(lookup(part, entries, [key], how, nulls_match) for part, entries, how in routes)
+    return common_in_place

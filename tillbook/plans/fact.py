@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import LAYOUT, SALES
 from tillbook.functions.arithmetic import or_zero
-from tillbook.operators.routing import skewed_lookup, sparse_lookup
+from tillbook.operators.joins import lookup, stack
+from tillbook.operators.routing import (
+    Routed,
+    is_large,
+    skewed_lookup,
+    skewed_router,
+    sparse_lookup,
+    split_by_keys,
+)
 from tillbook.plans.cleaning import LINE
 
 PRODUCT_ATTRIBUTES = ("product_category", "standard_unit_cost")
@@ -77,8 +85,11 @@ def with_product(
 
 def with_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Add the line's return totals, or zeros. Rows that share a line id each get them in full."""
-    attached = sparse_lookup(sales, return_totals(returns), LINE)
-    return attached.withColumns({name: or_zero(name) for name in RETURN_TOTALS})
+    return _or_no_returns(sparse_lookup(sales, return_totals(returns), LINE))
+
+
+def _or_no_returns(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: or_zero(name) for name in RETURN_TOTALS})
 
 
 def enrich(sales: DataFrame, products: DataFrame | None, returns: DataFrame | None) -> DataFrame:
@@ -123,3 +134,16 @@ def build_fact(
     if returns is None:
         return with_sale_measures(lines)
     return _with(lines, SALE_MEASURES | NET_MEASURES) if products is None else line_measures(lines)
+
+
+def routed_fact(sales: DataFrame, products: DataFrame, returns: DataFrame) -> Routed:
+    """:func:`build_fact` of stored tables. Unreturned sales of common products stay in place."""
+    if not is_large(sales):
+        return Routed(build_fact(sales, products, returns))
+    likely, others = split_by_keys(as_fact_input(sales), returns, LINE)
+    returned = lookup(likely, return_totals(returns), LINE)
+    attributes = products.select("product_id", *PRODUCT_ATTRIBUTES)
+    add_product = skewed_router(attributes, "product_id", sample_lines(sales))
+    rare, common = add_product(stack([returned.limit(0), others]))
+    moved = stack([rare, add_product(returned).rows])
+    return Routed(*(line_measures(_or_no_returns(lines)) for lines in (moved, common)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
 from tillbook.operators.joins import stack
-from tillbook.operators.routing import sparse_matching
+from tillbook.operators.routing import Routed, sparse_matching
 from tillbook.plans import cleaning
 from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import run_together
@@ -24,16 +24,20 @@ def silver_rows(
     warehouse: Warehouse, feed: Feed, bronze: DataFrame, options: Options = DEFAULTS
 ) -> DataFrame:
     """One feed's silver rows. Returns are checked against the warehouse's ``silver.sales``."""
+    return _routed_rows(warehouse, feed, bronze, options).rows
+
+
+def _routed_rows(warehouse: Warehouse, feed: Feed, bronze: DataFrame, options: Options) -> Routed:
     if options.strict:
         cleaning.require_readable_numbers(bronze, feed)
     ignore = options.ignored(feed, bronze.columns)
     if feed is SALES:
-        return cleaning.clean_sales(bronze, ignore)
+        return cleaning.distinct_valid_rows(bronze, SALES, ignore)
     if feed is RETURNS:
-        return cleaning.clean_returns(bronze, _sales_of(warehouse, bronze), ignore)
+        return Routed(cleaning.clean_returns(bronze, _sales_of(warehouse, bronze), ignore))
     if feed is TARGETS:
-        return cleaning.clean_targets(bronze)
-    return cleaning.clean_master(bronze, feed, ignore)
+        return Routed(cleaning.clean_targets(bronze))
+    return Routed(cleaning.clean_master(bronze, feed, ignore))
 
 
 def _sales_of(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
@@ -53,9 +57,13 @@ def build_silver(
 
     def store(chain: tuple[Feed, ...]) -> None:
         for feed in chain:
-            if feed in bronze:
-                rows = silver_rows(warehouse, feed, bronze[feed], options)
-                warehouse.replace(feed.silver_table, rows, (layouts or {}).get(feed), label)
+            if feed not in bronze:
+                continue
+            routed = _routed_rows(warehouse, feed, bronze[feed], options)
+            if layout := (layouts or {}).get(feed):
+                warehouse.replace(feed.silver_table, routed.moved, layout, label, routed.stayed)
+            else:
+                warehouse.replace(feed.silver_table, routed.rows, label=label)
 
     run_together(warehouse.spark, *[partial(store, chain) for chain in CHAINS])
 
