@@ -8,8 +8,8 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.shuffles import ALL_LARGE, largest_shuffle, made_up_rows
 from tillbook.feeds import CUSTOMERS, FEEDS, LAYOUT, PRODUCTS, RETURNS, SALES, TARGETS
-from tillbook.incremental import deliveries, fact_updates, rollback
-from tillbook.operators import routing
+from tillbook.incremental import deliveries, erasure, fact_updates, rollback
+from tillbook.operators import joins, routing
 from tillbook.plans import cleaning, gold, refresh
 from tillbook.plans.options import Options
 from tillbook.session import materialize
@@ -99,3 +99,19 @@ def test_first_merge_gathers_only_scattered_lines(
     assert_same_rows(warehouse.read(gold.FACT_TABLE).select(*fact.columns), fact)
     assert 0 < moved[SALES.silver_table] < 100
     assert 0 < moved[gold.FACT_TABLE] < 2000
+
+
+def test_erasing_many_customers_shuffles_only_their_rows(
+    spark, warehouse, raw, watch, configure, monkeypatch
+):
+    sales = made_up_rows(spark, SALES, 3000, *SOLD, day="if(id BETWEEN 1000 AND 1199, 0, 9)")
+    warehouse.replace(SALES.bronze_table, sales)
+    warehouse.replace(CUSTOMERS.bronze_table, raw[CUSTOMERS])
+    configure(ALL_LARGE)
+    for module in (joins, erasure):
+        monkeypatch.setattr(module, "BROADCAST_ROW_LIMIT", 5, raising=False)
+    moved = watch("unit_price")
+    erasure.erase_customers(warehouse, date(2025, 2, 9))
+    expected = sales.replace([str(buyer) for buyer in range(40, 48)], None, "customer_id")
+    assert_same_rows(warehouse.read(SALES.bronze_table), expected)
+    assert 0 < moved[SALES.bronze_table] < 300

@@ -8,7 +8,7 @@ gone for good only when these have been cleared.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -21,7 +21,8 @@ from tillbook.functions.periods import wall_clock
 from tillbook.incremental.latest import CUSTOMERS_TABLE
 from tillbook.incremental.rollback import ERASURES_TABLE, quarantine_table
 from tillbook.incremental.star_schema import CUSTOMER_DIMENSION, NOBODY, STAR_FACT_TABLE
-from tillbook.operators.joins import broadcast_if_few, lookup, not_matching, stack
+from tillbook.operators.joins import BROADCAST_ROW_LIMIT, lookup, not_matching, stack
+from tillbook.operators.routing import key_filter
 from tillbook.plans.gold import FACT_TABLE
 from tillbook.session import materialize, run_together
 from tillbook.sources.extracts import arrival_time
@@ -36,6 +37,7 @@ _MASTER_TABLES = (
     CUSTOMER_DIMENSION.table,
 )
 _PERSON, _EXPIRED = "_person", "_expired"
+_Marker = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -52,13 +54,13 @@ def erase_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
     tables = [name for name in warehouse.tables() if _has_customers(warehouse, name)]
     raw = {SALES.bronze_table, CUSTOMERS.bronze_table}
     raw |= {quarantine_table(SALES), quarantine_table(CUSTOMERS)}.intersection(tables)
-    expired = _expired_customers(map(warehouse.read, raw), cutoff)
-    due = _record_erasures(warehouse, tables, expired, cutoff)
+    mark = _marker(_expired_customers(map(warehouse.read, raw), cutoff))
+    due = _record_erasures(warehouse, tables, mark, cutoff)
 
     # No sale may point at a missing member, and the raw rows must tell who expired until the end.
     masters = due.intersection(_MASTER_TABLES)
     for step in filter(None, (due - masters - raw, masters - raw, due & raw)):
-        run_together(warehouse.spark, *[partial(_erase, warehouse, name, expired) for name in step])
+        run_together(warehouse.spark, *[partial(_erase, warehouse, name, mark) for name in step])
 
     leftovers = [folder for name in tables for folder in warehouse.superseded_folders(name)]
     if leftovers:
@@ -81,24 +83,33 @@ def _expired_customers(raw: Iterable[DataFrame], cutoff: date) -> DataFrame:
     person = loose_id(F.col(CUSTOMERS.key)).alias(_PERSON)
     arrivals = stack(rows.select(person, arrival_time(rows).alias("arrived")) for rows in raw)
     latest = arrivals.dropna().groupBy(_PERSON).agg(F.max("arrived").alias("arrived"))
-    expired = materialize(latest.where(F.col("arrived") < wall_clock(cutoff)).select(_PERSON))
-    return broadcast_if_few(expired.withColumn(_EXPIRED, F.lit(True)), expired.count())
+    expired = latest.where(F.col("arrived") < wall_clock(cutoff))
+    return materialize(expired.select(_PERSON, F.lit(True).alias(_EXPIRED)))
 
 
-def _marked(rows: DataFrame, expired: DataFrame) -> DataFrame:
-    named = rows.withColumn(_PERSON, loose_id(F.col(CUSTOMERS.key)))
-    return lookup(named, expired, [_PERSON]).drop(_PERSON)
+def _marker(expired: DataFrame) -> _Marker:
+    """What flags a table's rows of ``expired`` customers, leaving the others out of the shuffle."""
+    split = key_filter(expired, [_PERSON]) if expired.count() > BROADCAST_ROW_LIMIT else None
+
+    def mark(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn(_PERSON, loose_id(F.col(CUSTOMERS.key)))
+        if split is None:
+            return lookup(named, F.broadcast(expired), [_PERSON]).drop(_PERSON)
+        likely, others = split(named)
+        return stack([lookup(likely, expired.hint("merge"), [_PERSON]), others]).drop(_PERSON)
+
+    return mark
 
 
 def _record_erasures(
-    warehouse: Warehouse, tables: list[str], expired: DataFrame, cutoff: date
+    warehouse: Warehouse, tables: list[str], mark: _Marker, cutoff: date
 ) -> set[str]:
     """Record how many rows each table is about to lose or blank, and return the tables with any.
 
     A record names the version that was counted, so a restart does not count it twice.
     """
     counts = stack(
-        _marked(warehouse.read(name), expired).select(
+        mark(warehouse.read(name)).select(
             F.lit(cutoff).alias("cutoff"),
             F.lit(name).alias("table_name"),
             F.lit(warehouse.manifest(name).version).alias("from_version"),
@@ -113,8 +124,8 @@ def _record_erasures(
     return {row.table_name for row in due.collect()}
 
 
-def _erase(warehouse: Warehouse, table: str, expired: DataFrame) -> None:
-    marked, stays = _marked(warehouse.read(table), expired), F.isnull(_EXPIRED)
+def _erase(warehouse: Warehouse, table: str, mark: _Marker) -> None:
+    marked, stays = mark(warehouse.read(table)), F.isnull(_EXPIRED)
     if table in _MASTER_TABLES:
         rows = marked.where(stays)
     else:
