@@ -115,3 +115,12 @@ def test_erasing_many_customers_shuffles_only_their_rows(
     expected = sales.replace([str(buyer) for buyer in range(40, 48)], None, "customer_id")
     assert_same_rows(warehouse.read(SALES.bronze_table), expected)
     assert 0 < moved[SALES.bronze_table] < 300
+
+
+def test_only_doubtful_returns_are_joined_with_their_sales(raw, configure):
+    sales = materialize(cleaning.clean_sales(raw[SALES]))
+    expected = cleaning.clean_returns(raw[RETURNS], sales).collect()
+    configure(ALL_LARGE)
+    returns = cleaning.clean_returns(raw[RETURNS], sales)
+    assert_same_rows(returns, expected)
+    assert 0 < largest_shuffle(returns, "refund_amount") < 40

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import LINEAGE, RETURNS, SALES, TARGETS, Feed
+from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.names import quoted
 from tillbook.operators.duplicates import deduplicate, deduplicate_by_key, drop_conflicts
-from tillbook.operators.joins import confirmed_by, not_refuted_by
-from tillbook.operators.routing import Routed, sparse_matching
+from tillbook.operators.joins import confirmed_by, not_refuted_by, stack
+from tillbook.operators.routing import Routed, is_large, sparse_matching, split_by_keys
 from tillbook.operators.validation import keep_valid
+from tillbook.session import materialize
 
 LINE = ("order_line_id",)
 COVERED = "return_qty <= units_sold"
@@ -73,8 +75,24 @@ def covered_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def clean_returns(raw: DataFrame, sales: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
-    """The distinct complete returns that one of the valid ``sales`` covers."""
-    return covered_returns(distinct_valid_rows(raw, RETURNS, ignore).rows, sales)
+    """The distinct complete returns that one of the valid ``sales`` covers.
+
+    Of a large feed, only lines and quantities are shuffled to find the few lines whose largest
+    return is not covered. The returns of those lines are then judged one by one.
+    """
+    returns = distinct_valid_rows(raw, RETURNS, ignore).rows
+    if not is_large(raw):
+        return covered_returns(returns, sales)
+    claims = typed_rows(raw, RETURNS).select(*LINE, "return_qty")
+    doubtful = materialize(
+        stack([claims, sales.select(*LINE, "units")])
+        .groupBy(*LINE)
+        .agg(F.max("return_qty").alias("return_qty"), or_zero(F.max("units")).alias("units_sold"))
+        .where(f"NOT ({COVERED})")
+        .drop("return_qty")
+    )
+    suspects, covered = split_by_keys(returns.where("order_line_id IS NOT NULL"), doubtful, LINE)
+    return stack([covered, not_refuted_by(suspects, doubtful, LINE, COVERED)])
 
 
 def chargeable_returns(raw: DataFrame, raw_sales: DataFrame) -> DataFrame:

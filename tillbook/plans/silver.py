@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import CUSTOMERS, FEEDS, PRODUCTS, RETURNS, SALES, TARGETS, Feed
-from tillbook.operators.joins import stack
-from tillbook.operators.routing import Routed, sparse_matching
+from tillbook.operators.joins import matching, stack
+from tillbook.operators.routing import Routed, is_large, split_by_keys
 from tillbook.plans import cleaning
 from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import run_together
@@ -41,7 +41,11 @@ def _routed_rows(warehouse: Warehouse, feed: Feed, bronze: DataFrame, options: O
 
 
 def _sales_of(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
-    return sparse_matching(warehouse.read(SALES.silver_table), returns, cleaning.LINE)
+    """The silver sales of the returned lines, and perhaps a few others."""
+    sales = warehouse.read(SALES.silver_table)
+    if is_large(sales):
+        return split_by_keys(sales, returns, cleaning.LINE)[0]
+    return matching(sales, returns, cleaning.LINE)
 
 
 def build_silver(
