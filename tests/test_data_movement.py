@@ -124,3 +124,11 @@ def test_only_doubtful_returns_are_joined_with_their_sales(raw, configure):
     returns = cleaning.clean_returns(raw[RETURNS], sales)
     assert_same_rows(returns, expected)
     assert 0 < largest_shuffle(returns, "refund_amount") < 40
+
+
+def test_only_records_of_repeated_ids_are_compared(raw, configure):
+    expected = cleaning.clean_master(raw[CUSTOMERS], CUSTOMERS).collect()
+    configure(ALL_LARGE)
+    customers = cleaning.clean_master(raw[CUSTOMERS], CUSTOMERS)
+    assert_same_rows(customers, expected)
+    assert 0 < largest_shuffle(customers) < 40

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tillbook.feeds import LINEAGE, RETURNS, SALES, TARGETS, Feed
 from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.names import quoted
-from tillbook.operators.duplicates import deduplicate, deduplicate_by_key, drop_conflicts
+from tillbook.operators.duplicates import (
+    deduplicate,
+    deduplicate_by_key,
+    drop_conflicts,
+    split_by_repeats,
+)
 from tillbook.operators.joins import confirmed_by, not_refuted_by, stack
 from tillbook.operators.routing import Routed, is_large, sparse_matching, split_by_keys
 from tillbook.operators.validation import keep_valid
@@ -52,8 +57,14 @@ def clean_sales(raw: DataFrame, ignore: Sequence[str] = LINEAGE) -> DataFrame:
 
 
 def clean_master(raw: DataFrame, feed: Feed, ignore: Sequence[str] = LINEAGE) -> DataFrame:
-    """The distinct customer or product records, without the ids whose records disagree."""
-    return drop_conflicts(typed_rows(raw, feed), [feed.key], ignore)
+    """The distinct customer or product records, without the ids whose records disagree.
+
+    A record that is alone with its id has no copy and no rival, so in a large feed it stays put.
+    """
+    if not is_large(raw):
+        return drop_conflicts(typed_rows(raw, feed), [feed.key], ignore)
+    suspects, singles = (typed_rows(rows, feed) for rows in split_by_repeats(raw, [feed.key]))
+    return stack([singles, drop_conflicts(suspects, [feed.key], ignore)])
 
 
 def sales_of_lines(raw_sales: DataFrame, lines: DataFrame) -> DataFrame:
