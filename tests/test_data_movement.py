@@ -10,7 +10,7 @@ from tests.shuffles import ALL_LARGE, largest_shuffle, made_up_rows
 from tillbook.feeds import CUSTOMERS, FEEDS, LAYOUT, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.incremental import deliveries, erasure, fact_updates, rollback
 from tillbook.operators import joins, routing
-from tillbook.plans import cleaning, gold, refresh
+from tillbook.plans import cleaning, gold, performance, refresh
 from tillbook.plans.options import Options
 from tillbook.session import materialize
 from tillbook.sources.warehouse import Warehouse
@@ -132,3 +132,15 @@ def test_only_records_of_repeated_ids_are_compared(raw, configure):
     customers = cleaning.clean_master(raw[CUSTOMERS], CUSTOMERS)
     assert_same_rows(customers, expected)
     assert 0 < largest_shuffle(customers) < 40
+
+
+def test_orders_of_the_stored_fact_are_counted_apart_from_the_sums(warehouse, raw, fact, watch):
+    targets = cleaning.clean_targets(raw[TARGETS])
+    warehouse.replace(TARGETS.silver_table, targets)
+    warehouse.replace(gold.FACT_TABLE, fact)
+    moved = watch("sum#")
+    gold.store_performance(warehouse, warehouse.read(gold.FACT_TABLE))
+    expected = performance.channel_performance(fact, targets)
+    assert warehouse.read(gold.PERFORMANCE_TABLE).dtypes == expected.dtypes
+    assert_same_rows(warehouse.read(gold.PERFORMANCE_TABLE), expected)
+    assert 0 < moved[gold.PERFORMANCE_TABLE] < 40

@@ -26,7 +26,12 @@ from tillbook.plans.fact import (
 )
 from tillbook.plans.gold import FACT_BY_MONTH, FACT_TABLE, PERFORMANCE_TABLE, fact_from_silver
 from tillbook.plans.options import Options
-from tillbook.plans.performance import MONTH_AND_CHANNEL, summarize, with_ratios, with_targets
+from tillbook.plans.performance import (
+    MONTH_AND_CHANNEL,
+    summarize_stored,
+    with_ratios,
+    with_targets,
+)
 from tillbook.session import materialize, materialize_all, run_together
 from tillbook.sources.warehouse import Partitioning, Warehouse
 
@@ -108,7 +113,8 @@ def update_performance(warehouse: Warehouse, targets: DataFrame) -> None:
     origin, _, version = (warehouse.label(PERFORMANCE_TABLE) or "").partition(" ")
     reported = int(version) if origin == MERGED else 0
     stale = {_month_of(name) for name, written in fact.partitions.items() if written > reported}
-    totals = summarize(warehouse.read(FACT_TABLE, [*stale, *slices_of(stale)]), MONTH_AND_CHANNEL)
+    lines = warehouse.read(FACT_TABLE, [*stale, *slices_of(stale)])
+    totals = summarize_stored(lines, MONTH_AND_CHANNEL)
     if unchanged := sorted(set(map(_month_of, fact.partitions)) - stale):
         stored = warehouse.read(PERFORMANCE_TABLE).where(F.col("month").isin(unchanged))
         totals = totals.unionByName(stored.select(*totals.columns).distinct())

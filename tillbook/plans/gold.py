@@ -32,7 +32,8 @@ def store_performance(
     warehouse: Warehouse, fact: DataFrame, options: Options = DEFAULTS, label: str | None = None
 ) -> None:
     """Replace the monthly channel figures with those of ``fact`` and the stored targets."""
-    figures = channel_performance(fact, warehouse.read(TARGETS.silver_table))
+    stored = warehouse.exists(FACT_TABLE) and fact.sameSemantics(warehouse.read(FACT_TABLE))
+    figures = channel_performance(fact, warehouse.read(TARGETS.silver_table), stored)
     if options.strict:
         require_divisors(figures := materialize(figures))
     warehouse.replace(PERFORMANCE_TABLE, figures, label=label)

@@ -12,6 +12,7 @@ from tillbook.functions.labels import lookup_form
 from tillbook.operators.joins import lookup
 
 MONTH_AND_CHANNEL = ("month", "channel")
+AMOUNTS = ("net_revenue", "gross_profit", "net_units", "revenue_with_known_cost")
 TOTALS = (
     "net_revenue",
     "gross_profit",
@@ -32,16 +33,49 @@ def summarize(fact: DataFrame, by: Sequence[str], *first: Column) -> DataFrame:
     Spark sums the amounts in each task and shuffles only the distinct order ids, by id, so a large
     group spreads over all tasks. Lines without an order id count in the amounts but as no order.
     """
-    costed = F.col("standard_unit_cost").isNotNull()
-    returned = F.col("returned_qty") > 0
-    return fact.groupBy(*by).agg(
+    totals = fact.groupBy(*by).agg(
         *first,
-        *sums("net_revenue", "gross_profit"),
-        F.sum(F.when(costed, F.col("net_revenue"))).alias("revenue_with_known_cost"),
+        *_amounts(),
         F.count_distinct("order_id").alias("orders"),
-        *sums("net_units"),
-        F.count_distinct(F.when(returned, F.col("order_id"))).alias("returned_orders"),
+        F.count_distinct(_returned_order()).alias("returned_orders"),
     )
+    return totals.select(*totals.columns[: -len(TOTALS)], *TOTALS)
+
+
+def summarize_stored(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`summarize` in two scans, so that the order ids travel without room for the sums."""
+    totals = lookup(sum_amounts(fact, by), count_orders(fact, by), by, "inner", nulls_match=True)
+    return totals.select(*by, *TOTALS)
+
+
+def sum_amounts(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``AMOUNTS`` of each group, which add up over groups."""
+    return fact.groupBy(*by).agg(*_amounts())
+
+
+def distinct_orders(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row for each order of each group, with the largest ``returned_qty`` of its lines."""
+    return fact.groupBy(*by, "order_id").agg(F.max("returned_qty").alias("returned_qty"))
+
+
+def count_orders(fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``orders`` and ``returned_orders`` of each group."""
+    groups = distinct_orders(fact, by).groupBy(*by)
+    return groups.agg(
+        F.count("order_id").alias("orders"), F.count(_returned_order()).alias("returned_orders")
+    )
+
+
+def _amounts() -> list[Column]:
+    costed_revenue = F.when(F.col("standard_unit_cost").isNotNull(), F.col("net_revenue"))
+    return [
+        *sums("net_revenue", "gross_profit", "net_units"),
+        F.sum(costed_revenue).alias("revenue_with_known_cost"),
+    ]
+
+
+def _returned_order() -> Column:
+    return F.when(F.col("returned_qty") > 0, F.col("order_id"))
 
 
 def gross_margin(profit: Column | str, revenue: Column | str) -> Column:
@@ -82,9 +116,10 @@ def with_targets(figures: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def channel_performance(fact: DataFrame, targets: DataFrame) -> DataFrame:
-    """The figures of each month and channel beside its targets."""
-    return with_targets(with_ratios(summarize(fact, MONTH_AND_CHANNEL)), targets)
+def channel_performance(fact: DataFrame, targets: DataFrame, stored: bool = False) -> DataFrame:
+    """The figures of each month and channel beside its targets. A ``stored`` fact is read twice."""
+    totals = (summarize_stored if stored else summarize)(fact, MONTH_AND_CHANNEL)
+    return with_targets(with_ratios(totals), targets)
 
 
 def require_divisors(figures: DataFrame) -> None:
