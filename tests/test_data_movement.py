@@ -11,7 +11,7 @@ from tillbook.feeds import CUSTOMERS, FEEDS, LAYOUT, PRODUCTS, RETURNS, SALES, T
 from tillbook.incremental import deliveries, erasure, fact_updates, rollback
 from tillbook.operators import joins, routing
 from tillbook.plans import cleaning, gold, performance, refresh
-from tillbook.plans.options import Options
+from tillbook.plans.options import DEFAULTS, Options
 from tillbook.session import materialize
 from tillbook.sources.warehouse import Warehouse
 
@@ -144,3 +144,21 @@ def test_orders_of_the_stored_fact_are_counted_apart_from_the_sums(warehouse, ra
     assert warehouse.read(gold.PERFORMANCE_TABLE).dtypes == expected.dtypes
     assert_same_rows(warehouse.read(gold.PERFORMANCE_TABLE), expected)
     assert 0 < moved[gold.PERFORMANCE_TABLE] < 40
+
+
+def test_the_ids_of_a_long_delivery_are_not_broadcast(warehouse, raw, monkeypatch, capsys):
+    def explained(*frames):
+        for rows in frames:
+            rows.collect()
+            rows.explain()
+        return map(materialize, frames)
+
+    warehouse.replace(CUSTOMERS.bronze_table, raw[CUSTOMERS])
+    expected = cleaning.clean_master(raw[CUSTOMERS], CUSTOMERS)
+    warehouse.replace(CUSTOMERS.silver_table, expected.where("customer_id LIKE '1%'"))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 100)
+    monkeypatch.setattr(deliveries, "materialize_all", explained)
+    deliveries.merge_master(warehouse, CUSTOMERS, raw[CUSTOMERS], DEFAULTS)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert_same_rows(warehouse.read(CUSTOMERS.silver_table).drop(LAYOUT), expected)

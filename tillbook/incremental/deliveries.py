@@ -28,7 +28,7 @@ from tillbook.feeds import (
 from tillbook.incremental.fact_updates import BY_SLICE, MERGED, merge_into_fact, update_performance
 from tillbook.incremental.upserts import append_new
 from tillbook.operators.duplicates import new_rows
-from tillbook.operators.joins import matching, not_matching, stack
+from tillbook.operators.joins import matching, not_matching, shuffle_if_many, stack
 from tillbook.operators.routing import sparse_matching
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
@@ -130,10 +130,10 @@ def merge_master(warehouse: Warehouse, feed: Feed, raw: DataFrame, options: Opti
     if not warehouse.arranged(table, by):
         warehouse.replace(table, cleaning.clean_master(bronze, feed, ignore), by)
         return
-    stored = warehouse.read(table)
+    stored, named = warehouse.read(table), shuffle_if_many(raw)
     old, new = materialize_all(
-        matching(stored, raw, key, nulls_match=True).drop(LAYOUT),
-        cleaning.clean_master(matching(bronze, raw, key, nulls_match=True), feed, ignore),
+        matching(stored, named, key, nulls_match=True).drop(LAYOUT),
+        cleaning.clean_master(matching(bronze, named, key, nulls_match=True), feed, ignore),
     )
     withdrawn = materialize(new_rows(old, new, ignore).select(*key).dropna())
     losing = by.values_in(withdrawn)
@@ -150,7 +150,7 @@ def _merge_layers(
 
     def sales_and_returns() -> tuple[DataFrame, DataFrame]:
         """The valid new sales, and all sales of the lines whose returns may have changed."""
-        named = raw_sales.select(*LINE).unionByName(raw_returns.select(*LINE))
+        named = shuffle_if_many(raw_sales.select(*LINE).unionByName(raw_returns.select(*LINE)))
         of_named_lines = matching(warehouse.read(RETURNS.bronze_table), named, LINE)
         sales, returns = materialize_all(
             cleaning.valid_rows(raw_sales, SALES), cleaning.valid_rows(of_named_lines, RETURNS)
@@ -158,7 +158,8 @@ def _merge_layers(
         append_to_silver(warehouse, SALES, sales, options)
         sold = warehouse.read(SALES.silver_table).select(*LINE, "units", "order_date", "product_id")
         returned = materialize(sparse_matching(sold, returns, LINE))
-        append_to_silver(warehouse, RETURNS, cleaning.covered_returns(returns, returned), options)
+        covered = materialize(cleaning.covered_returns(returns, shuffle_if_many(returned)))
+        append_to_silver(warehouse, RETURNS, covered, options)
         return sales, returned
 
     steps = [sales_and_returns]

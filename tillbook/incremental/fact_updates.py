@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import LAYOUT, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS
 from tillbook.operators.duplicates import new_rows
-from tillbook.operators.joins import apply_changes, matching
+from tillbook.operators.joins import apply_changes, matching, shuffle_if_many
 from tillbook.operators.routing import sparse_lookup
 from tillbook.plans import cleaning
 from tillbook.plans.cleaning import LINE
@@ -73,7 +73,7 @@ def merge_into_fact(
     known = BY_SLICE.within(stored, BY_SLICE.values_in(arrived)).drop(*DERIVED, LAYOUT)
     added, returns, attributes = materialize_all(
         new_rows(arrived, known, options.ignored(SALES, arrived.columns + known.columns)),
-        matching(returns, returned_sales, LINE).select(*RETURNS.columns),
+        matching(returns, shuffle_if_many(returned_sales), LINE).select(*RETURNS.columns),
         with_product(named_products.select(PRODUCTS.key).distinct(), products),
     )
 

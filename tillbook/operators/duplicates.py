@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import quoted
-from tillbook.operators.joins import broadcast_if_few, lookup, stack
+from tillbook.operators.joins import broadcast_if_few, lookup, shuffle_if_many, stack
 from tillbook.operators.routing import Routed, is_large, sparse_matching, split_by_keys
 from tillbook.session import materialize
 
@@ -96,7 +96,8 @@ def new_rows(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> D
     record = f"struct({', '.join(compared)})"
     packed = [f"{record} AS _record", f"xxhash64({record}) AS _hash"]
     arrived = rows.selectExpr(*packed, *carried, "false AS _known")
-    again = sparse_matching(known.selectExpr(*packed, "true AS _known"), arrived, ["_hash"])
+    hashes = shuffle_if_many(arrived) if is_large(rows) and not is_large(known) else arrived
+    again = sparse_matching(known.selectExpr(*packed, "true AS _known"), hashes, ["_hash"])
     return (
         stack([arrived, again])
         .groupBy("_record")

@@ -90,6 +90,15 @@ def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= BROADCAST_ROW_LIMIT else table
 
 
+def shuffle_if_many(table: DataFrame) -> DataFrame:
+    """Keep stored rows out of a broadcast if they are too many for one.
+
+    Spark guesses the size of a key column as a share of its table's compressed files. That is far
+    too little, so it would send millions of keys through the driver.
+    """
+    return table.hint("merge") if table.count() > BROADCAST_ROW_LIMIT else table
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda whole, part: whole.unionByName(part, allowMissingColumns=True), parts)

@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import BROADCAST_ROW_LIMIT, lookup, matching, stack
+from tillbook.operators.joins import BROADCAST_ROW_LIMIT, lookup, matching, shuffle_if_many, stack
 from tillbook.session import materialize, materialize_all
 from tillbook.sources.filesystem import SharedPath
 
@@ -87,6 +87,7 @@ def sparse_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
     if is_large(rows):
         others = materialize(others.select(*on).dropna().distinct())
         rows, _ = split_by_keys(rows, others, on)
+        others = shuffle_if_many(others)
     return matching(rows, others, on)
 
 

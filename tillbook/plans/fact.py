@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import LAYOUT, SALES
 from tillbook.functions.arithmetic import or_zero
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import lookup, shuffle_if_many, stack
 from tillbook.operators.routing import (
     Routed,
     is_large,
@@ -141,7 +141,7 @@ def routed_fact(sales: DataFrame, products: DataFrame, returns: DataFrame) -> Ro
     if not is_large(sales):
         return Routed(build_fact(sales, products, returns))
     likely, others = split_by_keys(as_fact_input(sales), returns, LINE)
-    returned = lookup(likely, return_totals(returns), LINE)
+    returned = lookup(likely, return_totals(shuffle_if_many(returns)), LINE)
     attributes = products.select("product_id", *PRODUCT_ATTRIBUTES)
     add_product = skewed_router(attributes, "product_id", sample_lines(sales))
     rare, common = add_product(stack([returned.limit(0), others]))
