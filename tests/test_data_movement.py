@@ -162,3 +162,14 @@ def test_the_ids_of_a_long_delivery_are_not_broadcast(warehouse, raw, monkeypatc
     plans = capsys.readouterr().out
     assert "Join" in plans and "Broadcast" not in plans
     assert_same_rows(warehouse.read(CUSTOMERS.silver_table).drop(LAYOUT), expected)
+
+
+def test_a_batch_shuffles_only_the_sales_of_repeated_lines(warehouse, raw, watch, configure):
+    sales = cleaning.valid_rows(raw[SALES], SALES)
+    configure(ALL_LARGE)
+    moved = watch("")
+    for share in ("product_id < 30", "product_id BETWEEN 29 AND 45", "product_id >= 45"):
+        deliveries.append_to_silver(warehouse, SALES, materialize(sales.where(share)), DEFAULTS)
+        assert 0 < moved[SALES.silver_table] < 200
+    stored = warehouse.read(SALES.silver_table)
+    assert_same_rows(stored.select(*SALES.columns), sales.select(*SALES.columns).distinct())

@@ -116,7 +116,7 @@ def append_to_silver(warehouse: Warehouse, feed: Feed, rows: DataFrame, options:
     table = feed.silver_table
     stored = warehouse.read(table, []).columns if warehouse.exists(table) else []
     ignore = options.ignored(feed, rows.columns + stored)
-    append_new(warehouse, table, rows, SILVER_LAYOUTS[feed], ignore)
+    append_new(warehouse, table, rows, SILVER_LAYOUTS[feed], ignore, LINE)
 
 
 def merge_master(warehouse: Warehouse, feed: Feed, raw: DataFrame, options: Options) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.feeds import LAYOUT, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS
-from tillbook.operators.duplicates import new_rows
+from tillbook.operators.duplicates import new_rows_by_key
 from tillbook.operators.joins import apply_changes, matching, shuffle_if_many
 from tillbook.operators.routing import sparse_lookup
 from tillbook.plans import cleaning
@@ -71,8 +71,9 @@ def merge_into_fact(
     products, returns = (warehouse.read(feed.silver_table) for feed in (PRODUCTS, RETURNS))
     arrived = as_fact_input(new_sales)
     known = BY_SLICE.within(stored, BY_SLICE.values_in(arrived)).drop(*DERIVED, LAYOUT)
+    ignore = options.ignored(SALES, arrived.columns + known.columns)
     added, returns, attributes = materialize_all(
-        new_rows(arrived, known, options.ignored(SALES, arrived.columns + known.columns)),
+        new_rows_by_key(arrived, known, LINE, ignore).rows,
         matching(returns, shuffle_if_many(returned_sales), LINE).select(*RETURNS.columns),
         with_product(named_products.select(PRODUCTS.key).distinct(), products),
     )

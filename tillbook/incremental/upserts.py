@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.duplicates import deduplicate, new_rows
+from tillbook.operators.duplicates import deduplicate, new_rows, new_rows_by_key
 from tillbook.operators.joins import not_matching, stack
-from tillbook.operators.routing import sparse_lookup, sparse_matching
+from tillbook.operators.routing import is_large, sparse_lookup, sparse_matching
 from tillbook.session import materialize
 from tillbook.sources.warehouse import Partitioning, Warehouse
 
@@ -30,10 +30,25 @@ def not_yet_stored(
 
 
 def append_new(
-    warehouse: Warehouse, table: str, rows: DataFrame, by: Partitioning, ignore: Sequence[str] = ()
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    by: Partitioning,
+    ignore: Sequence[str] = (),
+    key: Sequence[str] = (),
 ) -> None:
-    """Add the distinct rows that the table does not have yet."""
-    warehouse.append(table, not_yet_stored(warehouse, table, rows, by, ignore), by)
+    """Add the distinct rows that the table does not have yet.
+
+    With a ``key`` that seldom comes twice, most rows of a large stored batch are not shuffled.
+    """
+    if not (key and is_large(rows)):
+        warehouse.append(table, not_yet_stored(warehouse, table, rows, by, ignore), by)
+        return
+    known = rows.limit(0)
+    if warehouse.arranged(table, by):
+        known = warehouse.read(table, by.values_in(rows)).drop(by.column)
+    moved, stayed = new_rows_by_key(rows, known, key, ignore)
+    warehouse.append(table, moved, by, carried=stack([known.limit(0), stayed]))
 
 
 def replace_rows(

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.names import quoted
 from tillbook.operators.joins import broadcast_if_few, lookup, shuffle_if_many, stack
-from tillbook.operators.routing import Routed, is_large, sparse_matching, split_by_keys
-from tillbook.session import materialize
+from tillbook.operators.routing import Routed, is_large, key_filter, sparse_matching, split_by_keys
+from tillbook.session import materialize, materialize_all
+
+# Building a filter of some keys shuffles about as much as so many times these keys would.
+FILTER_COST = 3
 
 
 def _split(rows: DataFrame, ignore: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -107,6 +110,28 @@ def new_rows(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> D
     )
 
 
+def new_rows_by_key(
+    rows: DataFrame, known: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()
+) -> Routed:
+    """:func:`new_rows`, for stored rows whose ``key`` seldom comes twice.
+
+    A row whose key no other row has, new or known, is new. So of a large batch only the keys are
+    shuffled, and the rows of those that repeat.
+    """
+    if not is_large(rows):
+        return Routed(new_rows(rows, known, ignore))
+    rows, known = stack([rows, known.limit(0)]), stack([known, rows.limit(0)])
+    known_keys = known.select(*key)
+    if known.count() > FILTER_COST * rows.count():
+        known_keys, _ = split_by_keys(known_keys, rows, key)
+    uses = stack([rows.selectExpr(*key, "true AS _arrived"), known_keys]).groupBy(*key)
+    judged = uses.agg(F.expr("count(*) > 1 AND bool_or(_arrived) AS _repeated"))
+    split = key_filter(materialize(judged.where("_repeated").select(*key)), key)
+    (suspects, singles), (rivals, _) = split(rows), split(known)
+    unseen = new_rows(*materialize_all(suspects, rivals), ignore)
+    return Routed(unseen, singles)
+
+
 def conflicting_keys(rows: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
     """The non-null keys that have several distinct rows, with their number in ``versions``."""
     versions = rows.where(F.col(key).isNotNull()).drop(*ignore).distinct()

@@ -21,6 +21,8 @@ from tillbook.sources.filesystem import SharedPath
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Version 2 pages store ids by their differences and wide decimals in dictionaries.
+DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 # Results never depend on these settings.
 RECOMMENDED_SETTINGS = {
@@ -95,15 +97,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, dense: bool = False
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there, in ``spark`` if given.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike an RDD checkpoint,
-    the Parquet copy can be read column by column and tells the planner its true size.
+    the Parquet copy can be read column by column and tells the planner its true size. A ``dense``
+    copy is packed as tightly as a warehouse table, which pays for bulky rows.
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.save(path, "parquet", **(DENSE_PARQUET if dense else {}))
     return spark.read.schema(rows.schema).parquet(path)
 
 

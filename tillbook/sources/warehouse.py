@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.names import quoted
+from tillbook.session import DENSE_PARQUET
 from tillbook.sources.catalog import StoredTable, declare_table
 from tillbook.sources.filesystem import SharedPath
 
@@ -33,8 +34,7 @@ from tillbook.sources.filesystem import SharedPath
 STATE_LAYER = "state"
 _WRITE = "_write"
 _MANIFESTS = "_manifests"
-# Version 2 pages store ids by their differences and wide decimals in dictionaries.
-_WRITE_OPTIONS = {"parquet": {"compression": "zstd", "parquet.writer.version": "v2"}}
+_WRITE_OPTIONS = {"parquet": DENSE_PARQUET}
 
 _log = logging.getLogger(__name__)
 

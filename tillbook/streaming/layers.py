@@ -125,7 +125,8 @@ def stream_sales(
 
     def store(batch: DataFrame, _: int) -> None:
         record_in_bronze(warehouse, SALES, batch, options)
-        append_to_silver(warehouse, SALES, materialize(valid_rows(batch, SALES)), options)
+        sales = materialize(valid_rows(batch, SALES), dense=True)
+        append_to_silver(warehouse, SALES, sales, options)
 
     require_history(warehouse, [SALES])
     stream = landed_as_sent(warehouse.spark, folder, SALES)

@@ -87,7 +87,7 @@ def start(
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            store(materialize(batch, warehouse.spark), number)
+            store(materialize(batch, warehouse.spark, dense=True), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
