@@ -12,6 +12,7 @@ from tillbook.incremental import deliveries, erasure, fact_updates, rollback
 from tillbook.operators import joins, routing
 from tillbook.plans import cleaning, gold, performance, refresh
 from tillbook.plans.options import DEFAULTS, Options
+from tillbook.reports import breakdowns
 from tillbook.session import materialize
 from tillbook.sources.warehouse import Warehouse
 
@@ -173,3 +174,12 @@ def test_a_batch_shuffles_only_the_sales_of_repeated_lines(warehouse, raw, watch
         assert 0 < moved[SALES.silver_table] < 200
     stored = warehouse.read(SALES.silver_table)
     assert_same_rows(stored.select(*SALES.columns), sales.select(*SALES.columns).distinct())
+
+
+def test_amounts_of_orders_are_summed_without_sorting_the_lines(fact, capsys):
+    orders = breakdowns.by_order(fact)
+    orders.explain()
+    summing = [line for line in capsys.readouterr().out.splitlines() if "partial_sum" in line]
+    assert summing and all("HashAggregate" in line for line in summing)
+    some = orders.where("order_id IN ('0', '2')").select("channel", "customer_id", "lines")
+    assert_same_rows(some, [("1", "0", 15), (None, None, 10)])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.feeds import CUSTOMERS, DELIVERED_AT, LINEAGE, PRODUCTS, RETURNS, SALES, TARGETS, Feed
 from tillbook.operators.joins import matching
+from tillbook.operators.routing import is_large
 from tillbook.plans import cleaning, fact
 from tillbook.plans.cleaning import LINE
 from tillbook.plans.gold import FACT_TABLE
@@ -36,11 +37,14 @@ class Tables:
 
     If the folder is a warehouse, its stored tables are read. If it holds Parquet extracts of the
     feeds, the same rows are derived from them as part of the query that asks for them.
+
+    ``store_sales`` cleans large sales once, into scratch space, for a job that scans them often.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, store_sales: bool = False):
         self._spark = spark
         self._folder = folder
+        self._store_sales = store_sales
         self._warehouse = Warehouse(spark, folder)
         self._raw: dict[Feed, DataFrame] = {}
 
@@ -55,7 +59,11 @@ class Tables:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self._silver(SALES, cleaning.clean_sales)
+        def clean(raw: DataFrame) -> DataFrame:
+            sales = cleaning.clean_sales(raw).select(*SALES.columns)
+            return materialize(sales, dense=True) if self._store_sales and is_large(raw) else sales
+
+        return self._silver(SALES, clean)
 
     @cached_property
     def sales_with_repeats(self) -> DataFrame:

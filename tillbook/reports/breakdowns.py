@@ -82,11 +82,13 @@ def rolled_up(fact: DataFrame) -> DataFrame:
     return with_ratios(totals)
 
 
-def by_order(fact: DataFrame) -> DataFrame:
+def by_order(fact: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """One row for each order, with its value, profit and return status.
 
     Channel and customer are null unless the lines agree on them. Products are counted apart, since
     a distinct count beside the sums would shuffle all amounts once more, by order and product.
+    So are the texts compared, for which Spark would sort and spill all lines with their amounts.
+    Both read ``sales``, if given: the same lines without what the fact joins to them.
     """
 
     def agreed(name: str) -> Column:
@@ -100,11 +102,12 @@ def by_order(fact: DataFrame) -> DataFrame:
         .when(F.max("net_units") <= 0, "full")
         .otherwise("partial")
     )
-    orders = fact.where("order_id IS NOT NULL").groupBy("order_id")
+    orders, plain_orders = (
+        lines.where("order_id IS NOT NULL").groupBy("order_id")
+        for lines in (fact, fact if sales is None else sales)
+    )
     totals = orders.agg(
         F.min("order_date").alias("order_date"),
-        agreed("channel"),
-        agreed("customer_id"),
         F.count("*").alias("lines"),
         *sums("units", "returned_qty"),
         sum_in_cents("gross_revenue"),
@@ -114,7 +117,10 @@ def by_order(fact: DataFrame) -> DataFrame:
         F.bool_and(F.isnotnull("standard_unit_cost")).alias("cost_complete"),
         return_status.alias("return_status"),
     )
-    products = orders.agg(F.count_distinct("product_id").alias("products"))
+    texts = plain_orders.agg(agreed("channel"), agreed("customer_id"))
+    products = plain_orders.agg(F.count_distinct("product_id").alias("products"))
     leading = ["order_id", "order_date", "channel", "customer_id", "lines", "products"]
     others = [name for name in totals.columns if name not in leading]
-    return totals.join(products, "order_id").select(*leading, *others)
+    # All three are partitioned by order already, and each is as long as the result.
+    whole = totals.join(texts.hint("merge"), "order_id").join(products.hint("merge"), "order_id")
+    return whole.select(*leading, *others)

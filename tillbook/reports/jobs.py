@@ -57,7 +57,8 @@ def revenue_in_one_currency(
 
 def order_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one row for each order as ``gold.fact_orders``."""
-    orders = breakdowns.by_order(Tables(spark, data_dir).fact())
+    tables = Tables(spark, data_dir, store_sales=True)
+    orders = breakdowns.by_order(tables.fact(), tables.fact(products=False, returns=False))
     return store(spark, warehouse_dir, "gold.fact_orders", orders)
 
 
