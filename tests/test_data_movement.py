@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.shuffles import ALL_LARGE, largest_shuffle, made_up_rows
@@ -183,3 +184,14 @@ def test_amounts_of_orders_are_summed_without_sorting_the_lines(fact, capsys):
     assert summing and all("HashAggregate" in line for line in summing)
     some = orders.where("order_id IN ('0', '2')").select("channel", "customer_id", "lines")
     assert_same_rows(some, [("1", "0", 15), (None, None, 10)])
+
+
+def test_customers_are_joined_with_sums_and_orders_instead_of_lines(raw, fact, configure):
+    customers = materialize(cleaning.clean_master(raw[CUSTOMERS], CUSTOMERS))
+    lines = breakdowns.with_customer(fact, customers).withColumn("order_year", F.year("order_date"))
+    buyers = F.count_distinct("customer_id").alias("customers")
+    totals = performance.summarize(lines, ["order_year", "customer_segment", "region"], buyers)
+    configure(ALL_LARGE)
+    figures = breakdowns.by_segment_and_region(fact, customers)
+    assert_same_rows(figures, performance.with_ratios(totals))
+    assert 0 < largest_shuffle(figures) < 1200

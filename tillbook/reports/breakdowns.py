@@ -9,7 +9,16 @@ from tillbook.functions.arithmetic import sums
 from tillbook.functions.periods import ROLLUP_KEY, rollup_groups
 from tillbook.operators.joins import lookup
 from tillbook.operators.routing import sparse_lookup
-from tillbook.plans.performance import MONTH_AND_CHANNEL, TOTALS, summarize, with_ratios
+from tillbook.plans.performance import (
+    AMOUNTS,
+    MONTH_AND_CHANNEL,
+    TOTALS,
+    count_orders,
+    distinct_orders,
+    sum_amounts,
+    summarize,
+    with_ratios,
+)
 
 # The deepest discount of each band; anything deeper is "over_50".
 DISCOUNT_BANDS = {"none": "0", "to_10": "0.10", "to_20": "0.20", "to_30": "0.30", "to_50": "0.50"}
@@ -32,10 +41,17 @@ def by_category(fact: DataFrame) -> DataFrame:
 
 
 def by_segment_and_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """The figures and the number of buyers of each year, customer segment and region."""
-    lines = with_customer(fact, customers).withColumn("order_year", F.year("order_date"))
-    buyers = F.count_distinct("customer_id").alias("customers")
-    return with_ratios(summarize(lines, ["order_year", "customer_segment", "region"], buyers))
+    """The figures and the number of buyers of each year, customer segment and region.
+
+    The customers are joined with each buyer's yearly sums and order ids, not with the lines.
+    """
+    lines = fact.withColumn("order_year", F.year("order_date"))
+    buyer, group = ["order_year", "customer_id"], ["order_year", "customer_segment", "region"]
+    buyers = with_customer(sum_amounts(lines, buyer), customers)
+    amounts = buyers.groupBy(*group).agg(F.count("customer_id").alias("customers"), *sums(*AMOUNTS))
+    orders = count_orders(with_customer(distinct_orders(lines, buyer), customers), group)
+    totals = lookup(amounts, orders, group, "inner", nulls_match=True)
+    return with_ratios(totals.select(*group, "customers", *TOTALS))
 
 
 def by_discount_band(fact: DataFrame) -> DataFrame:
